@@ -49,10 +49,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def column_name(field: Column) -> Column:
+    """The normalised name that a field of a header line stands for."""
+    return normalized_name(unquote(trim_white_space(field)))
+
+
 def header_names(line: Column) -> Column:
     """The normalised column names of a header line."""
-    trimmed = F.transform(split_fields(line), trim_white_space)
-    return F.transform(trimmed, lambda name: normalized_name(unquote(name)))
+    return F.transform(split_fields(line), column_name)
 
 
 def field_named(fields: Column, header: Column, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 There are two levels. *Curated* rows pass the rules of the daily jobs, which keep text as it is
 and do not look at the calendar. *Valid* rows also have a real date and keys that are not blank.
-Everything here works row by row, on batches and on streams alike, except the funnel.
+Everything here works row by row, on batches and on streams alike, except the two that count.
 """
 
 from __future__ import annotations
@@ -98,6 +98,14 @@ def repair_notation(rejected: DataFrame, spec: TableSpec) -> DataFrame:
     return rejected.withColumn("repaired", V.names_where(changed)).withColumns(fixes)
 
 
+def audit(landed: DataFrame, spec: TableSpec, *group_by: str) -> DataFrame:
+    """What a load would read, keep and drop, without writing anything."""
+    counts = landed.groupBy(*group_by).agg(
+        F.count("*").alias("rows_read"), F.count_if(is_curated(spec)).alias("rows_kept")
+    )
+    return counts.withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
+
+
 def funnel(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """How many rows each rule removes in its turn, and how many break it at all, in one scan."""
     conditions = rules(spec)

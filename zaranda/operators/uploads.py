@@ -125,6 +125,16 @@ def header_drift(uploads: DataFrame) -> DataFrame:
     )
 
 
+def column_spellings(uploads: DataFrame) -> DataFrame:
+    """Each way in which senders write a column name, what it is read as, and in how many files."""
+    names = routed_uploads(uploads).select(
+        "table_name",
+        F.explode(F.array_distinct(csv_text.split_fields(F.col("header_line")))).alias("written"),
+    )
+    counts = names.groupBy("table_name", "written").agg(F.count("*").alias("n_files"))
+    return counts.withColumn("column_name", csv_text.column_name(F.col("written")))
+
+
 def malformed_lines(uploads: DataFrame) -> DataFrame:
     """Lines that a tolerant reader would pad (``short``), cut (``long``) or take for data."""
     described = routed_uploads(uploads).withColumn("expected_fields", F.size("header"))

@@ -10,10 +10,23 @@ from zaranda.plans import quarantine
 from zaranda.plans.curation import curate_csv, load_curated
 from zaranda.queries import sql
 from zaranda.queries.common import archived, export_landing, for_both_tables
+from zaranda.sources.landing import read_csv
 from zaranda.sources.workspace import new_folder
 from zaranda.tables import CLIMA, RINDE, TableSpec
 
 
+def scan_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read the landed weather CSV by its header: every value as written, empty fields null."""
+    landed = f"{export_landing(spark, sf_dir, CLIMA)}/{CLIMA.name}.csv"
+    return read_csv(spark, landed, multiline=True)
+
+
+SCAN_CSV_SQL = """
+SELECT nullif(lote_id, '') AS lote_id, nullif(fecha, '') AS fecha,
+       nullif(temperatura, '') AS temperatura, nullif(precipitacion, '') AS precipitacion
+FROM clima_diario"""
+
+
 def _curate_from_csv(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
     landed = f"{export_landing(spark, sf_dir, spec)}/{spec.name}.csv"
     load = curate_csv(spark, spec, landed, new_folder(spark, spec.name), multiline=True)
@@ -79,6 +92,22 @@ SELECT lote_id, fecha, temperatura, precipitacion, {sql.not_blank("lote_id")} AS
 FROM weather"""
 
 
+def curation_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the rows that curation reads, keeps and drops of each delivery."""
+    return for_both_tables(
+        spark, sf_dir, lambda landed, spec: curation.audit(landed, spec, "entrega_id")
+    )
+
+
+CURATION_AUDIT_SQL = f"""
+WITH {sql.BOTH}
+SELECT table_name, entrega_id, count(*) AS rows_read, count(*) FILTER (kept) AS rows_kept,
+       count(*) FILTER (NOT kept) AS rows_dropped
+FROM (SELECT 'rinde_lotes' AS table_name, entrega_id, kept FROM yields
+      UNION ALL SELECT 'clima_diario', entrega_id, kept FROM weather)
+GROUP BY table_name, entrega_id"""
+
+
 def curation_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the rows that each validation rule removes, in the order of the rules."""
     return for_both_tables(spark, sf_dir, curation.funnel)

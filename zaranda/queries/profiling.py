@@ -111,6 +111,21 @@ SELECT nullif(lote_id, '') AS lote_id, date_trunc('month', recibido)::DATE AS ar
 FROM weather GROUP BY 1, 2"""
 
 
+def sanitize_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell in which partition folders each lot id's curated rows are to be found."""
+    return for_both_tables(
+        spark, sf_dir, lambda landed, spec: lot_ids.partition_directory(curate(landed, spec))
+    )
+
+
+SANITIZE_PARTITION_SQL = f"""
+WITH {sql.BOTH}
+SELECT *, count(*) AS n_rows
+FROM (SELECT 'rinde_lotes' AS table_name, lote_id, campana, lote FROM curated_yields
+      UNION ALL SELECT 'clima_diario', lote_id, campana, lote FROM curated_weather)
+GROUP BY ALL"""
+
+
 def partition_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find different lot ids that share a partition folder once they are sanitised."""
     return for_both_tables(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zaranda.operators import history
-from zaranda.operators.suites import suite_for
+from zaranda.operators.suites import offending_rows, run_suite, suite_for
 from zaranda.plans.quality import check_rules, check_table, read_checks
 from zaranda.queries import sql
-from zaranda.queries.common import archived, curated_copy
+from zaranda.queries.common import archived, curated_copy, for_both_tables
 from zaranda.sources import catalog
 from zaranda.sources.archive import archive_path
 from zaranda.sources.parquet import ParquetTable, save
@@ -74,6 +75,61 @@ DQ_RUN_CLIMA_SQL = _suite_sql(
 )
 
 
+def _check_landed(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
+    report = run_suite(archived(spark, sf_dir, spec), suite_for(spec.name))
+    return report.select(F.inline("validations"), "total_rows", "all_success")
+
+
+def _landed_checks_sql(suite_sql: str) -> str:
+    return f"""
+SELECT expectation, column_name, success, null_count, null_percentage, out_of_range, total_rows,
+       all_success
+FROM ({suite_sql}) WHERE database_name = 'landing'"""
+
+
+def dq_suite_rinde(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check the landed yields in one scan, without a catalog and without saving anything."""
+    return _check_landed(spark, sf_dir, RINDE)
+
+
+DQ_SUITE_RINDE_SQL = _landed_checks_sql(DQ_RUN_RINDE_SQL)
+
+
+def dq_suite_clima(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check the landed weather in one scan, without a catalog and without saving anything."""
+    return _check_landed(spark, sf_dir, CLIMA)
+
+
+DQ_SUITE_CLIMA_SQL = _landed_checks_sql(DQ_RUN_CLIMA_SQL)
+
+
+def dq_failing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the rows behind the suites' null and out-of-range counts."""
+    failing = for_both_tables(
+        spark, sf_dir, lambda landed, spec: offending_rows(landed, suite_for(spec.name))
+    )
+    sources = dict.fromkeys(RINDE.columns + CLIMA.columns)
+    return failing.select("table_name", "entrega_id", *sources, "expectations")
+
+
+DQ_FAILING_ROWS_SQL = f"""
+WITH {sql.BOTH}, judged AS (
+    SELECT 'rinde_lotes' AS table_name, entrega_id, lote_id, campana, rinde, fecha_cosecha,
+           NULL AS fecha, NULL AS temperatura, NULL AS precipitacion,
+           list_where(['not_null_lote_id', 'range_rinde_0_20000', 'not_null_campana'],
+                      [NOT {sql.present("lote_id")}, y IS NOT NULL AND NOT y_ok,
+                       NOT {sql.present("campana")}]) AS expectations
+    FROM yields
+    UNION ALL
+    SELECT 'clima_diario', entrega_id, lote_id, NULL, NULL, NULL, fecha, temperatura, precipitacion,
+           list_where(['not_null_lote_id', 'range_temperatura_-20_50', 'range_precipitacion_0_500'],
+                      [NOT {sql.present("lote_id")}, t IS NOT NULL AND NOT t_ok,
+                       p IS NOT NULL AND NOT p_ok])
+    FROM weather
+)
+FROM judged WHERE len(expectations) > 0"""
+
+
 def dq_rule_table_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the checks that the rule table describes, each with its own tolerance."""
     landed = {spec: archived(spark, sf_dir, spec) for spec in SPECS.values()}

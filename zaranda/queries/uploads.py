@@ -94,6 +94,21 @@ SELECT table_name, array_to_string(header, ',') AS layout,
 FROM layouts"""
 
 
+def normalize_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List every spelling of a column name in the uploads, and the name it is normalised to."""
+    return uploads.column_spellings(archived(spark, sf_dir, _UPLOADS))
+
+
+NORMALIZE_COLUMNS_SQL = f"""
+WITH {_PARSED}, names AS (
+    SELECT archivo_id, table_name, unnest(header) AS column_name,
+           unnest(regexp_extract_all(header_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)) AS written
+    FROM described
+)
+SELECT table_name, written, count(DISTINCT archivo_id) AS n_files, column_name
+FROM names GROUP BY ALL"""
+
+
 def malformed_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the lines that a tolerant read would pad, cut or mistake for data."""
     faulty = uploads.malformed_lines(archived(spark, sf_dir, _UPLOADS))
