@@ -26,8 +26,8 @@ from zaranda.sources.landing import read_report_files, read_uploads
 from zaranda.sources.parquet import ParquetTable, save
 from zaranda.sources.workspace import unique_name
 from zaranda.streaming import conditions, curation, quality, silences
-from zaranda.streaming.job import read_inbox
-from zaranda.tables import CLIMA, RINDE, SPECS
+from zaranda.streaming.job import FILES_PER_BATCH, read_inbox
+from zaranda.tables import BY_CAMPAIGN, BY_LOT, CLIMA, RINDE, SPECS
 
 # Streaming job: how it is built, and the tables whose inboxes it reads.
 _STREAMS = {
@@ -56,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Turn a landed CSV into a curated table."""
-    options = {name: getattr(args, name) for name in ("multiline", "strict", "touched_only")}
+    names = ("multiline", "strict", "touched_only", "layout")
+    options = {name: getattr(args, name) for name in names}
     load = curate_csv(spark, SPECS[args.table], args.input, args.output, **options)
     return {name: getattr(load, name) for name in ("rows_read", "rows_kept", "rows_dropped")}
 
@@ -70,8 +71,8 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> list[dict]:
     """Curate, register and check both tables."""
-    run_id = args.run_id or unique_name("run")
-    run = DailyRun(spark, args.landing, args.curated, args.database, run_id, args.multiline)
+    where = args.landing, args.curated, args.database
+    run = DailyRun(spark, *where, args.run_id or unique_name("run"), args.multiline, args.layout)
     return table_summaries(run.execute())
 
 
@@ -130,20 +131,28 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", required=True)
         return sub
 
-    multiline = {"action": "store_true", "help": "allow line breaks inside quoted values"}
+    def loading(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+        sub.add_argument(
+            "--by-campaign",
+            dest="layout",
+            action="store_const",
+            const=BY_CAMPAIGN,
+            default=BY_LOT,
+            help="write a folder per campaign instead of one per campaign and lot",
+        )
+        return sub
 
-    sub = command(_curate, "input", "output")
+    sub = loading(command(_curate, "input", "output"))
     sub.add_argument("table", choices=SPECS)
-    sub.add_argument("--multiline", **multiline)
-    sub.add_argument("--strict", action="store_true", help="ask for real dates; store typed columns")
+    sub.add_argument("--strict", action="store_true", help="ask for real dates; store them typed")
     sub.add_argument("--touched-only", action="store_true", help="keep partitions without new rows")
 
     sub = command(_check, "suite", "database", "table", "results")
     sub.add_argument("--fallback", help="folder to read if the catalog does not list the table")
 
-    sub = command(_daily, "landing", "curated", "database")
+    sub = loading(command(_daily, "landing", "curated", "database"))
     sub.add_argument("--run-id", help="give the id of a stopped run to resume it")
-    sub.add_argument("--multiline", **multiline)
 
     command(_publish, "curated", "database")
     command(_ingest, "uploads", "curated")
@@ -152,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_stream, "inbox", "output")
     sub.add_argument("job", choices=_STREAMS)
-    sub.add_argument("--files-per-batch", type=int, default=1000)
+    sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     sub = command(_query, "archive")
     sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -1,11 +1,18 @@
-"""Iterated sigma clipping: harvester glitches that are in range but far from their neighbours."""
+"""Iterated sigma clipping: harvester glitches that are in range but far from their neighbours.
+
+The yields that survive a round are always all those between two bounds, so the bounds are the
+whole state that a group carries from one round to the next.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.operators.frames import record, union_all
+from zaranda.operators.skew import split_by_group_size
 from zaranda.sources.workspace import materialize
 
 SIGMAS = 3
@@ -21,35 +28,9 @@ def clip_outliers(yields: DataFrame, max_rows_in_task: int = 10_000) -> DataFram
     rounds go on until one removes nothing. Groups of up to ``max_rows_in_task`` rows run all
     their rounds within one task. Larger ones are never gathered: each round is an aggregation.
     """
-    yields = materialize(yields.select(*_GROUP, "rinde"))
-    large = materialize(_describe(yields).where(F.col("rows_kept") > max_rows_in_task))
-    if large.isEmpty():
-        return _clip_within_tasks(yields)
-    small_results = _clip_within_tasks(yields.join(large, _GROUP, "left_anti"))
-    large_rows = materialize(yields.join(large, _GROUP, "left_semi"))
-    return small_results.unionByName(_clip_by_rounds(large_rows, large))
-
-
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-
-def _one_round(values: Column) -> Column:
-    """The values that survive a round. Each ``finish`` step binds a sum so it is taken once."""
-    count = F.size(values)
-
-    def within_reach(total: Column) -> Column:
-        mean = total / count
-        return F.aggregate(
-            values,
-            F.lit(0.0),
-            lambda squares, value: squares + (value - mean) * (value - mean),
-            lambda squares: F.filter(
-                values, lambda value: _is_near(value, mean, F.sqrt(squares / count))
-            ),
-        )
-
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, within_reach)
+    small, large = split_by_group_size(yields.select(*_GROUP, "rinde"), _GROUP, max_rows_in_task)
+    clipped = _clip_within_tasks(small)
+    return clipped if large is None else clipped.unionByName(_clip_by_aggregation(large))
 
 
 def _is_near(value: Column, mean: Column, deviation: Column) -> Column:
@@ -57,54 +38,83 @@ def _is_near(value: Column, mean: Column, deviation: Column) -> Column:
 
 
 def _clip_within_tasks(yields: DataFrame) -> DataFrame:
-    groups = yields.groupBy(*_GROUP).agg(F.collect_list("rinde").alias("values"))
-    values, kept = F.col("values"), F.col("outcome.kept")
+    values = F.col("values")
+
+    def within(state: Column) -> Column:
+        return F.filter(values, lambda value: value.between(state.low, state.high))
+
+    def describe(kept: Column, before: Column) -> Column:
+        settled = F.size(kept) == before.size
+        return record(
+            low=F.array_min(kept),
+            high=F.array_max(kept),
+            size=F.size(kept),
+            rounds=F.when(settled, before.rounds).otherwise(before.rounds + 1),
+            settled=settled,
+        )
 
     def advance(state: Column, _: Column) -> Column:
-        size = F.size(state.kept)
-        after = record(kept=_one_round(state.kept), size_before=size, rounds=state.rounds + 1)
-        return F.when(size == state.size_before, state).otherwise(after)
+        after = _let(_let(within(state), _survivors), lambda kept: describe(kept, state))
+        return F.when(state.settled, state).otherwise(after)
 
-    # A group cannot need more rounds than it has values; the last round removes nothing.
-    start = record(kept=values, size_before=F.lit(0), rounds=F.lit(0))
-    return groups.withColumn("outcome", F.aggregate(values, start, advance)).select(
+    # Folding over the values gives as many steps as a group can possibly need.
+    start = describe(values, record(size=F.lit(0), rounds=F.lit(-1)))
+    groups = yields.groupBy(*_GROUP).agg(F.collect_list("rinde").alias("values"))
+    end = F.col("end")
+    return groups.withColumn("end", F.aggregate(values, start, advance)).select(
         *_GROUP,
         F.size(values).cast("bigint").alias("n_rows"),
-        F.size(kept).cast("bigint").alias("rows_kept"),
-        (F.col("outcome.rounds") - 1).alias("n_rounds"),
+        end.size.cast("bigint").alias("rows_kept"),
+        end.rounds.alias("n_rounds"),
         _mean(values).alias("raw_mean"),
-        _mean(kept).alias("clean_mean"),
-        F.array_min(kept).alias("clean_min"),
-        F.array_max(kept).alias("clean_max"),
+        _let(within(end), _mean).alias("clean_mean"),
+        end.low.alias("clean_min"),
+        end.high.alias("clean_max"),
     )
 
 
-def _describe(yields: DataFrame, *carry: Column | str) -> DataFrame:
-    return yields.groupBy(*_GROUP, *carry).agg(
-        F.count("*").alias("rows_kept"),
-        F.avg("rinde").alias("clean_mean"),
-        F.stddev_pop("rinde").alias("deviation"),
-        F.min("rinde").alias("clean_min"),
-        F.max("rinde").alias("clean_max"),
-    )
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _clip_by_rounds(yields: DataFrame, groups: DataFrame) -> DataFrame:
-    """Survivors always form an interval, so one row per group is the whole state of a round."""
-    active = groups.withColumns(
-        {"n_rows": F.col("rows_kept"), "raw_mean": F.col("clean_mean")}
-    )
-    value = F.col("rinde")
-    survives = value.between(F.col("clean_min"), F.col("clean_max")) & _is_near(
-        value, F.col("clean_mean"), F.col("deviation")
-    )
-    unchanged = F.col("rows_kept") == F.col("rows_before")
+def _mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+
+def _survivors(values: Column) -> Column:
+    def around(mean: Column) -> Column:
+        squares = F.transform(values, lambda value: (value - mean) * (value - mean))
+        return _let(
+            F.sqrt(_let(squares, _mean)),
+            lambda deviation: F.filter(values, lambda value: _is_near(value, mean, deviation)),
+        )
+
+    return _let(_mean(values), around)
+
+
+def _clip_by_aggregation(yields: DataFrame) -> DataFrame:
+    def describe(rows: DataFrame, *carry: Column | str) -> DataFrame:
+        return materialize(
+            rows.groupBy(*_GROUP, *carry).agg(
+                F.count("*").alias("rows_kept"),
+                F.avg("rinde").alias("clean_mean"),
+                F.stddev_pop("rinde").alias("deviation"),
+                F.min("rinde").alias("clean_min"),
+                F.max("rinde").alias("clean_max"),
+            )
+        )
+
+    yields = materialize(yields)
+    value, size, mean = F.col("rinde"), F.col("rows_kept"), F.col("clean_mean")
+    remains = value.between(F.col("clean_min"), F.col("clean_max"))
+    survives = remains & _is_near(value, mean, F.col("deviation"))
+    unchanged = size == F.col("rows_before")
+    active = describe(yields).withColumns({"n_rows": size, "raw_mean": mean})
     settled = []
     while not active.isEmpty():
         survivors = yields.join(active, _GROUP).where(survives)
-        state = materialize(
-            _describe(survivors, "n_rows", "raw_mean", F.col("rows_kept").alias("rows_before"))
-        )
+        state = describe(survivors, "n_rows", "raw_mean", size.alias("rows_before"))
         settled.append(state.where(unchanged).withColumn("n_rounds", F.lit(len(settled))))
         active = state.where(~unchanged).drop("rows_before")
     return union_all(settled).drop("rows_before", "deviation")

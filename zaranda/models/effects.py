@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zaranda.operators.frames import small_frame
 from zaranda.sources.workspace import materialize
 
-# The direct solution is used up to these sizes, which bound what it brings into memory.
+# The direct solution holds a square matrix with one row per campaign in memory.
 MAX_DIRECT_CAMPAIGNS = 200
-_MAX_DIRECT_PATTERNS = 50_000
 # Sweeps end once no campaign effect moves by this many kg/ha.
 _TOLERANCE = 1e-4
 
@@ -28,9 +27,9 @@ def lot_and_campaign_effects(
     cells = materialize(lot_means.select("lote_id", "campana", "rinde_mean"))
     overall = cells.agg(F.avg("rinde_mean")).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("rinde_mean") - overall)
-    campaigns = _solve_directly(cells, max_direct_campaigns)
-    if campaigns is None:
-        campaigns = _solve_by_sweeps(cells)
+    names = [name for (name,) in cells.select("campana").distinct().take(max_direct_campaigns + 1)]
+    is_small = len(names) <= max_direct_campaigns
+    campaigns = _solve_directly(cells, names) if is_small else _solve_by_sweeps(cells)
     lots = _best_effects(cells, "lote_id", campaigns, "campana")
 
     def report(effects: DataFrame, factor: str, member: str) -> DataFrame:
@@ -54,37 +53,39 @@ def _best_effects(cells: DataFrame, factor: str, others: DataFrame, other: str)
     )
 
 
-def _solve_directly(cells: DataFrame, max_campaigns: int) -> DataFrame | None:
-    """Solve the normal equations with the lots eliminated; ``None`` if they are too large.
+def _solve_directly(cells: DataFrame, names: list[str]) -> DataFrame:
+    """Solve the normal equations of the campaigns, with the lots eliminated from them.
 
-    Lots harvested in the same set of campaigns enter the equations alike, so Spark sums them
-    into one row per such pattern.
+    Spark sums one equation per campaign. Lots that were harvested in the same set of campaigns
+    enter the equations alike, so they are added up first.
     """
-    totals = F.count("*").alias("n_cells"), F.sum("excess").alias("excess")
-    campaigns = cells.groupBy("campana").agg(*totals).take(max_campaigns + 1)
-    if len(campaigns) > max_campaigns:
-        return None
     lots = cells.groupBy("lote_id").agg(
-        F.sort_array(F.collect_list("campana")).alias("campaigns"), F.sum("excess").alias("excess")
+        F.sort_array(F.collect_list("campana")).alias("campaigns"),
+        F.collect_list(F.struct("campana", "excess")).alias("cells"),
+        F.sum("excess").alias("lot_excess"),
     )
-    patterns = lots.groupBy("campaigns").agg(*totals).take(_MAX_DIRECT_PATTERNS + 1)
-    if len(patterns) > _MAX_DIRECT_PATTERNS:
-        return None
-
-    position = {row.campana: n for n, row in enumerate(campaigns)}
-    sizes = np.array([row.n_cells for row in campaigns], dtype=np.int64)
-    matrix = np.diag(sizes + 1.0)
-    target = np.array([row.excess for row in campaigns], dtype=float)
-    for names, n_lots, excess in patterns:
-        members = [position[name] for name in names]
-        matrix[np.ix_(members, members)] -= n_lots / (len(members) + 1)
-        target[members] -= excess / (len(members) + 1)
-    solved = {
-        "campana": pa.array(list(position), pa.string()),
-        "n_cells": sizes,
-        "effect": np.linalg.solve(matrix, target),
-    }
-    return cells.sparkSession.createDataFrame(pa.table(solved))
+    shrinkage = F.size("campaigns") + 1
+    alike = (
+        lots.select("campaigns", "lot_excess", F.inline("cells"))
+        .groupBy("campana", "campaigns")
+        .agg(
+            F.count("*").alias("n_lots"),
+            F.sum(F.col("excess") - F.col("lot_excess") / shrinkage).alias("target"),
+        )
+    )
+    weight = F.col("n_lots") / shrinkage
+    shared = (F.sum(F.when(F.array_contains("campaigns", name), weight)) for name in names)
+    equations = alike.groupBy("campana").agg(
+        F.sum("n_lots").alias("n_cells"),
+        F.sum("target").alias("target"),
+        F.array(*shared).alias("shared"),
+    )
+    rows = sorted(equations.collect(), key=lambda row: names.index(row.campana))
+    coupling = [[share or 0.0 for share in row.shared] for row in rows]
+    matrix = np.diag([row.n_cells + 1.0 for row in rows]) - np.array(coupling)
+    effects = np.linalg.solve(matrix, [row.target for row in rows]) if rows else []
+    solved = [{**row.asDict(), "effect": effect} for row, effect in zip(rows, effects)]
+    return small_frame(cells.sparkSession, solved, "campana string, n_cells bigint, effect double")
 
 
 def _solve_by_sweeps(cells: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def _solve_by_sweeps(cells: DataFrame) -> DataFrame:
     while True:
         lots = materialize(_best_effects(cells, "lote_id", campaigns, "campana"))
         before = campaigns.select("campana", F.col("effect").alias("before"))
-        swept = materialize(_best_effects(cells, "campana", lots, "lote_id").join(before, "campana"))
+        swept = _best_effects(cells, "campana", lots, "lote_id")
+        swept = materialize(swept.join(before, "campana"))
         totals = F.sum("effect"), F.count("*")
         lot_sum, n_lots = lots.agg(*totals).first()
         largest_step = F.max(F.abs(F.col("effect") - F.col("before")))

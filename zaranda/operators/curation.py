@@ -48,11 +48,17 @@ def is_valid(spec: TableSpec) -> Column:
 def with_partition_columns(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Set ``campana`` and ``lote`` to folder-safe values. ``lote_id`` remains the lot's key."""
     has_campaign = "campana" in spec.columns
-    campaign = F.col("campana") if has_campaign else F.substring(spec.date_column, 1, 4)
-    partitions = {"campana": V.sanitize(campaign), "lote": V.sanitize("lote_id")}
+    # The year of a shaped date is four digits, which are safe as they are.
+    campaign = V.sanitize("campana") if has_campaign else F.substring(spec.date_column, 1, 4)
+    partitions = {"campana": campaign, "lote": V.sanitize("lote_id")}
     return landed.drop(*spec.discarded).withColumns(partitions)
 
 
+def with_numbers(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Turn the measures into doubles; unreadable text becomes null."""
+    return rows.withColumns({r.column: V.to_number(r.column) for r in spec.ranges})
+
+
 def with_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn the measures into doubles and the date into a date; unreadable text becomes null."""
     columns = {name: F.col(quoted(name)) for name in rows.columns}

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
-from zaranda.operators.frames import record
 from zaranda.sources.workspace import materialize
 from zaranda.tables import CLIMA, RINDE, TableSpec
 
@@ -29,33 +28,37 @@ def duplicate_keys(landed: DataFrame, spec: TableSpec) -> DataFrame:
     return repeats.where(F.col("n_rows") > 1)
 
 
-def resent_deliveries(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Deliveries that hold the same lines as an earlier one, in any order.
+def fingerprints(landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per delivery: when it began to arrive, ``n_rows``, and a ``fingerprint`` of its lines.
 
-    A delivery is known by its row count and by three sums of differently seeded 64-bit line
-    hashes. Sums combine before the shuffle, so no delivery is ever gathered in one place, and
-    192 bits make it negligible that two different deliveries agree by chance.
+    The fingerprint is three sums of differently seeded 64-bit line hashes, so it ignores the order
+    of lines but not their repeats. Sums combine before the shuffle, so no delivery is gathered in
+    one place, and 192 bits make it negligible that two different deliveries agree by chance.
     """
     line = [F.coalesce(name, F.lit("")) for name in spec.columns]
-    lanes = {
-        f"lane_{seed}": F.sum(F.xxhash64(F.lit(seed), *line).cast("decimal(28,0)"))
-        for seed in range(_FINGERPRINT_LANES)
-    }
-    deliveries = materialize(
-        landed.groupBy("entrega_id").agg(
-            F.count("*").alias("n_rows"),
-            F.min("recibido").alias("recibido"),
-            *(total.alias(name) for name, total in lanes.items()),
-        )
+    hashes = (F.xxhash64(F.lit(seed), *line) for seed in range(_FINGERPRINT_LANES))
+    return landed.groupBy("entrega_id").agg(
+        F.min("recibido").alias("recibido"),
+        F.count("*").alias("n_rows"),
+        F.array(*(F.sum(value.cast("decimal(28,0)")) for value in hashes)).alias("fingerprint"),
     )
-    content = ["n_rows", *lanes]
+
+
+def resent_deliveries(fingerprinted: DataFrame, *within: str) -> DataFrame:
+    """The deliveries whose :func:`fingerprints` equal an earlier one's, with that ``original_id``.
+
+    Only deliveries that agree in the columns ``within`` are compared. Both sides of the join are
+    stored first, which lets Spark split it when one file has been sent very many times.
+    """
+    deliveries = materialize(fingerprinted)
+    content = [*within, "n_rows", "fingerprint"]
     originals = deliveries.groupBy(*content).agg(
-        F.min_by("entrega_id", delivery_order()).alias("original_id")
+        F.min_by("entrega_id", delivery_order()).alias("original_id"), F.count("*").alias("sent")
     )
     return (
-        deliveries.join(materialize(originals), content)
+        deliveries.join(materialize(originals.where(F.col("sent") > 1)), content)
         .where(F.col("entrega_id") != F.col("original_id"))
-        .select("entrega_id", "original_id", "n_rows")
+        .select(*within, "entrega_id", "original_id", "n_rows")
     )
 
 
@@ -65,9 +68,8 @@ def delivery_order() -> Column:
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """One weather row per lot and day: the last delivered, the higher measures breaking ties."""
-    measures = {r.column: V.to_number(r.column) for r in CLIMA.ranges}
-    reading = record(recibido=F.col("recibido"), entrega_id=F.col("entrega_id"), **measures)
+    """One weather row per lot and day: the last delivered, the higher numbers breaking ties."""
+    reading = F.struct("recibido", "entrega_id", *(r.column for r in CLIMA.ranges))
     latest = readings.groupBy(*CLIMA.keys).agg(F.max(reading).alias("latest"))
     return latest.select(*CLIMA.keys, "latest.*").select(*CLIMA.columns, "entrega_id", "recibido")
 
@@ -79,21 +81,25 @@ def latest_deliveries(yields: DataFrame) -> DataFrame:
     return latest.select(*RINDE.keys, "latest.*")
 
 
+def newer_deliveries(yields: DataFrame, known: DataFrame) -> DataFrame:
+    """Those :func:`latest_deliveries` that are later than all ``known`` ones of the same key."""
+    seen = known.select(*RINDE.keys, delivery_order().alias("seen"))
+    offered = yields.select(*RINDE.keys, delivery_order().alias("offered"))
+    latest = (
+        offered.unionByName(seen, allowMissingColumns=True)
+        .groupBy(*RINDE.keys)
+        .agg(F.max("offered").alias("offered"), F.max("seen").alias("seen"))
+    )
+    is_newer = F.col("seen").isNull() | (F.col("offered") > F.col("seen"))
+    return latest.where(is_newer).select(*RINDE.keys, "offered.*")
+
+
 def rows_of_deliveries(yields: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The yield rows that the given deliveries brought for the given lots and campaigns."""
     matching = yields.join(deliveries, [*RINDE.keys, "recibido", "entrega_id"], "left_semi")
     return matching.select(*yields.columns)
 
 
-def current_yields(yields: DataFrame) -> DataFrame:
-    """Of each lot and campaign, only the rows of its latest delivery.
-
-    The deliveries are materialised because Spark splits a hot join key only when neither side
-    comes straight out of an aggregation.
-    """
-    return rows_of_deliveries(yields, materialize(latest_deliveries(yields)))
-
-
 def diff_versions(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key whose rows differ, how many were added and removed, counting multiples."""
     sides = before.withColumn("is_after", F.lit(False)).unionByName(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
 from zaranda.operators.curation import is_curated
-from zaranda.tables import PARTITION_COLUMNS, TableSpec
+from zaranda.tables import BY_LOT, TableSpec
 
 # 2**14 registers: at most 16 KB a sketch, and a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -60,7 +60,7 @@ def hot_partitions(curated: DataFrame, least_pct: float = 1) -> DataFrame:
 
     Counts combine before the shuffle, so exact figures cost no more than a sketch would.
     """
-    sizes = curated.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("rows_estimate"))
+    sizes = curated.groupBy(*BY_LOT).agg(F.count("*").alias("rows_estimate"))
     total = sizes.agg(F.sum("rows_estimate")).scalar()
     return sizes.withColumn("total_rows", total).where(
         F.col("rows_estimate") * 100 >= F.col("total_rows") * least_pct

@@ -5,8 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_frame(spark: SparkSession, lines: Sequence[dict], schema: StructType | str) -> DataFrame:
+    """A few lines of figures as a DataFrame. Keys that the schema lacks are left out."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(lines, to_arrow_schema(schema)), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from zaranda.functions.names import fold_lot_id
 from zaranda.functions.values import sanitize
 from zaranda.operators.frames import select_once
-from zaranda.tables import PARTITION_COLUMNS
+from zaranda.tables import BY_LOT
 
 
 def partition_directory(curated: DataFrame) -> DataFrame:
     """The partitions that hold each lot id, with its rows in each."""
-    return curated.groupBy("lote_id", *PARTITION_COLUMNS).agg(F.count("*").alias("n_rows"))
+    return curated.groupBy("lote_id", *BY_LOT).agg(F.count("*").alias("n_rows"))
 
 
 def partition_collisions(curated: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact medians of groups too large for one task."""
+"""Exact medians per group, however large a group is. Neither keys nor values may be null."""
 
 from __future__ import annotations
 
@@ -7,13 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zaranda.operators.skew import split_by_group_size
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
-    """``n_rows`` and ``median`` per group. Neither the keys nor the values may be null.
 
-    Spark's ``median`` gathers all distinct values of a group in one buffer. Here a histogram,
-    at most range / ``bin_width`` rows per group, locates the one or two bins that hold the middle
-    ranks, and only the distinct values inside those bins are put in order.
+def exact_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    bin_width: float,
+    max_rows_in_task: int = 100_000,
+) -> DataFrame:
+    """``n_rows`` and ``median`` per group, where most groups are small.
+
+    Spark's ``median`` gathers a group's values in one buffer, so it is given only the groups of
+    up to ``max_rows_in_task`` rows. The others go to :func:`binned_medians`.
+    """
+    small, large = split_by_group_size(rows, keys, max_rows_in_task)
+    medians = small.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.median(value).alias("median")
+    )
+    if large is None:
+        return medians
+    return medians.unionByName(binned_medians(large, keys, value, bin_width))
+
+
+def binned_medians(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
+    """``n_rows`` and ``median`` per group, without gathering any group.
+
+    A histogram, at most range / ``bin_width`` rows per group, locates the one or two bins that
+    hold the middle ranks, and only the distinct values inside those bins are put in order.
     """
     counted = rows.groupBy(*keys, value).count()
     counted = counted.withColumn("bin", F.floor(F.col(value) / bin_width))

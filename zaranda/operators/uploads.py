@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zaranda.functions import csv_text
 from zaranda.functions.names import quoted
 from zaranda.operators.frames import select_once
-from zaranda.tables import PARTITION_COLUMNS, SPECS, TableSpec
+from zaranda.tables import BY_LOT, SPECS, TableSpec
 
 # A table wider than this points to data lines being taken for headers.
 MAX_FURTHER_COLUMNS = 2000
@@ -26,7 +26,7 @@ def is_upload_of(spec: TableSpec) -> Column:
 
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``table_name``, ``header_line`` and normalised ``header``; any may be null."""
+    """Add ``table_name``, ``header_line`` and the normalised ``header``; any may be null."""
     routes = (F.when(is_upload_of(spec), spec.name) for spec in SPECS.values())
     header_line = csv_text.first_filled_line(csv_text.without_byte_order_mark(F.col("contenido")))
     routed = uploads.withColumns({"table_name": F.coalesce(*routes), "header_line": header_line})
@@ -74,8 +74,8 @@ def header_fault() -> Column:
     )
 
 
-def data_lines(described: DataFrame, *carry: str) -> DataFrame:
-    """One row per filled line after the header, with ``line_no`` counted among all lines."""
+def all_lines(described: DataFrame, *carry: str) -> DataFrame:
+    """One row per line, at least one per file. ``is_data`` marks filled lines after the header."""
     lines = csv_text.split_lines(csv_text.without_byte_order_mark(F.col("contenido")))
     split = described.withColumn("lines", lines).withColumn(
         "header_no", F.array_position("lines", F.col("header_line"))
@@ -84,20 +84,25 @@ def data_lines(described: DataFrame, *carry: str) -> DataFrame:
         *carry, "header_no", F.posexplode_outer("lines").alias("index", "line_text")
     ).withColumn("line_no", F.col("index") + 1)
     is_data = (F.col("line_no") > F.col("header_no")) & csv_text.is_filled_line(F.col("line_text"))
-    return numbered.where(is_data).select(*carry, "line_no", "line_text")
+    return numbered.select(*carry, "line_no", "line_text", is_data.alias("is_data"))
+
+
+def with_fields(lines: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Replace each line by its values of ``columns``, matched by name in its own ``header``."""
+    split = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    fields = {n: csv_text.field_named(F.col("fields"), F.col("header"), n) for n in columns}
+    return select_once(split, {**{name: F.col(name) for name in carry}, **fields})
 
 
 def parse_rows(
     described: DataFrame, columns: Sequence[str], carry: Sequence[str] = ("archivo_id", "line_no")
 ) -> DataFrame:
-    """The data lines as an all-text table of ``columns``, matched by name within each file.
+    """The data lines as an all-text table of ``columns``.
 
     ``carry`` names the columns of the upload, and ``line_no``, that are put in front.
     """
-    lines = data_lines(described, "header", *(name for name in carry if name != "line_no"))
-    split = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
-    fields = {n: csv_text.field_named(F.col("fields"), F.col("header"), n) for n in columns}
-    return select_once(split, {**{name: F.col(name) for name in carry}, **fields})
+    lines = all_lines(described, "header", *(name for name in carry if name != "line_no"))
+    return with_fields(lines.where("is_data"), columns, carry)
 
 
 def header_drift(uploads: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def column_spellings(uploads: DataFrame) -> DataFrame:
 def malformed_lines(uploads: DataFrame) -> DataFrame:
     """Lines that a tolerant reader would pad (``short``), cut (``long``) or take for data."""
     described = routed_uploads(uploads).withColumn("expected_fields", F.size("header"))
-    lines = data_lines(described, "archivo_id", "header_line", "expected_fields")
+    lines = all_lines(described, "archivo_id", "header_line", "expected_fields").where("is_data")
     expected, found = F.col("expected_fields"), F.col("found_fields")
     repeats_header = F.col("line_text") == F.col("header_line")
     problem = F.when(repeats_header, "header").when(found < expected, "short").otherwise("long")
@@ -151,7 +156,7 @@ def malformed_lines(uploads: DataFrame) -> DataFrame:
 
 def further_columns(described: DataFrame, spec: TableSpec) -> list[str]:
     """Sorted names of the columns that these uploads add to the curated table."""
-    known = [*spec.columns, *PARTITION_COLUMNS, *spec.discarded]
+    known = [*spec.columns, *BY_LOT, *spec.discarded]
     names = described.select(F.explode(F.array_except("header", F.lit(known))).alias("name"))
     found = names.distinct().take(MAX_FURTHER_COLUMNS + 1)
     if len(found) > MAX_FURTHER_COLUMNS:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from zaranda.functions import values as V
 from zaranda.operators.curation import curate, valid_rows
 from zaranda.operators.frames import record, rows_of
-from zaranda.operators.medians import exact_medians
+from zaranda.operators.medians import binned_medians, exact_medians
+from zaranda.sources.workspace import materialize
 from zaranda.tables import RINDE
 
 # In kg/ha; curated yields then fall in at most 2,001 bins.
@@ -36,7 +37,7 @@ def yearly_lot_means(landed: DataFrame) -> DataFrame:
 
 
 def harvests(landed: DataFrame) -> DataFrame:
-    """``harvest_start``, ``harvest_end`` and ``rinde_mean`` of each lot's valid rows per campaign."""
+    """``harvest_start``, ``harvest_end`` and ``rinde_mean`` of valid rows per lot and campaign."""
     valid = valid_rows(landed, RINDE)
     return valid.groupBy("lote_id", V.sanitize("campana").alias("campana")).agg(
         F.min("fecha_cosecha").alias("harvest_start"),
@@ -56,7 +57,7 @@ def campaign_summary(landed: DataFrame) -> DataFrame:
         F.min("rinde").alias("rinde_min"),
         F.max("rinde").alias("rinde_max"),
     )
-    medians = exact_medians(yields, ["scope"], "rinde", _MEDIAN_BIN_WIDTH)
+    medians = binned_medians(yields, ["scope"], "rinde", _MEDIAN_BIN_WIDTH)
     return moments.join(medians, "scope").select(
         F.nullif("scope", F.lit(_OVERALL)).alias("campana"),
         "n_rows",
@@ -76,10 +77,10 @@ def top_lots(landed: DataFrame, places: int = 10) -> DataFrame:
     campaign, which is why the number of lots is counted apart.
     """
     yields = curated_yields(landed)
-    medians = exact_medians(yields, RINDE.keys, "rinde", _MEDIAN_BIN_WIDTH)
+    medians = materialize(exact_medians(yields, RINDE.keys, "rinde", _MEDIAN_BIN_WIDTH))
     rank = F.rank().over(Window.partitionBy("campana").orderBy(F.desc("median")))
     leaders = medians.withColumn("lot_rank", rank).where(F.col("lot_rank") <= places)
-    sizes = yields.groupBy("campana").agg(F.count_distinct("lote_id").alias("lots_ranked"))
+    sizes = medians.groupBy("campana").agg(F.count("*").alias("lots_ranked"))
     median = F.col("median").alias("rinde_median")
     return leaders.join(sizes, "campana").select(
         "campana", "lote_id", "lot_rank", median, "n_rows", "lots_ranked"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from zaranda.operators import curation, uploads
 from zaranda.sources.landing import read_csv
 from zaranda.sources.parquet import ParquetTable, save
-from zaranda.sources.workspace import materialize
-from zaranda.tables import PARTITION_COLUMNS, TableSpec
+from zaranda.sources.workspace import scratch_tables
+from zaranda.tables import BY_LOT, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,9 @@ def load_curated(
     *,
     strict: bool = False,
     touched_only: bool = False,
+    layout: Sequence[str] = BY_LOT,
 ) -> Load:
-    """Validate landed rows and write those that pass, partitioned by campaign and lot.
+    """Validate landed rows and write those that pass, partitioned as ``layout`` says.
 
     The load replaces the whole output, or with ``touched_only`` just the partitions for which it
     has rows; either way it is safe to repeat. ``strict`` applies the strict validators and stores
@@ -57,12 +59,13 @@ def load_curated(
     rows = curation.with_partition_columns(landed.withColumn(_KEPT, keep), spec)
     if strict:
         rows = curation.with_types(rows, spec)
-    table = ParquetTable.like(rows.drop(_KEPT), output_path, PARTITION_COLUMNS)
+    table = ParquetTable.like(rows.drop(_KEPT), output_path, layout)
     counts = Observation()
     counted = table.cluster(rows).observe(
         counts, F.count("*").alias("rows_read"), F.count_if(_KEPT).alias("rows_kept")
     )
-    table.overwrite(counted.where(F.col(_KEPT)).drop(_KEPT), touched_only=touched_only, clustered=True)
+    kept = counted.where(F.col(_KEPT)).drop(_KEPT).sortWithinPartitions(*BY_LOT)
+    table.overwrite(kept, touched_only=touched_only, clustered=True)
     load = Load(table, **counts.get)
     log.info(
         "%s: read %d rows, kept %d, dropped %d",
@@ -81,12 +84,14 @@ def curate_csv(
     output_path: str,
     *,
     multiline: bool = False,
-    strict: bool = False,
-    touched_only: bool = False,
+    **options,
 ) -> Load:
-    """Curate a landed CSV file or folder. A read or write error fails the run."""
+    """Curate a landed CSV file or folder, with the ``options`` of :func:`load_curated`.
+
+    A read or write error fails the run.
+    """
     landed = read_csv(spark, input_path, multiline=multiline)
-    return load_curated(landed, spec, output_path, strict=strict, touched_only=touched_only)
+    return load_curated(landed, spec, output_path, **options)
 
 
 def curate_uploads(files: DataFrame, spec: TableSpec, output_path: str, skipped_path: str) -> Load:
@@ -97,10 +102,11 @@ def curate_uploads(files: DataFrame, spec: TableSpec, output_path: str, skipped_
     unnamed = F.when(F.array_contains("header", ""), "unnamed_column")
     described = uploads.uploads_of(files, spec)
     reason = F.coalesce(uploads.header_fault(), unnamed)
-    verdicts = materialize(described.select("archivo_id", "nombre", "header", reason.alias("reason")))
-    skipped = save(verdicts.where(F.col("reason").isNotNull()), skipped_path)
+    with scratch_tables(files.sparkSession) as keep:
+        verdicts = keep(described.select("archivo_id", "nombre", "header", reason.alias("reason")))
+        skipped = save(verdicts.where(F.col("reason").isNotNull()), skipped_path)
+        further = uploads.further_columns(verdicts.where(F.col("reason").isNull()), spec)
     log.info("%s: skipped %d files, listed in %s", spec.name, skipped.count(), skipped_path)
-    further = uploads.further_columns(verdicts.where(F.col("reason").isNull()), spec)
     usable = described.join(skipped, "archivo_id", "left_anti")
     rows = uploads.parse_rows(usable, [*spec.columns, *further], carry=())
     return load_curated(rows, spec, output_path)

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zaranda.operators import uploads
-from zaranda.operators.curation import curate, is_curated
+from zaranda.operators.curation import audit, curate
 from zaranda.operators.frames import union_all
 from zaranda.sources.parquet import ParquetTable
-from zaranda.sources.workspace import materialize
-from zaranda.tables import PARTITION_COLUMNS, SPECS, TableSpec
+from zaranda.sources.workspace import scratch_tables
+from zaranda.tables import BY_LOT, SPECS, TableSpec
 
-_LEDGER_SCHEMA = (
+_LEDGER = (
     "archivo_id bigint, nombre string, recibido timestamp_ntz, digest string, table_name string, "
     "status string, header_fault string, rows_read bigint, rows_kept bigint"
 )
@@ -23,7 +22,7 @@ _LINE = ["digest", "line_no"]
 
 def open_ledger(spark: SparkSession, curated_dir: str) -> ParquetTable:
     """The table that says what became of each file."""
-    return ParquetTable(spark, f"{curated_dir}/ledger", StructType.fromDDL(_LEDGER_SCHEMA))
+    return ParquetTable.declared(spark, f"{curated_dir}/ledger", _LEDGER)
 
 
 def ingest_uploads(files: DataFrame, curated_dir: str) -> DataFrame:
@@ -32,22 +31,31 @@ def ingest_uploads(files: DataFrame, curated_dir: str) -> DataFrame:
     A file is ``ignored`` when its name fits no table, a ``duplicate`` when its table has had the
     same text before, ``refused`` when its header cannot be trusted, and otherwise ``loaded``.
 
-    Curated rows remember the file and line they came from, and the ledger is written last. A run
-    that stopped anywhere can thus be repeated: it adds only the lines that are still missing.
+    A run notes which texts it is about to load, curated rows remember their text and line, and
+    the ledger is written last. A run that stopped anywhere can thus be repeated: it adds only the
+    lines that are still missing. No other run has to read the curated tables.
     """
     ledger = open_ledger(files.sparkSession, curated_dir)
     known = ledger.read()
-    unseen = files.join(known, "archivo_id", "left_anti")
-    described = uploads.describe_uploads(unseen).withColumn("digest", F.sha2("contenido", 256))
+    unseen = uploads.describe_uploads(files.join(known, "archivo_id", "left_anti"))
+    unseen = unseen.withColumn("digest", F.sha2("contenido", 256))
     fault = uploads.header_fault().alias("header_fault")
-    entries = materialize(described.select("archivo_id", "nombre", "recibido", *_CONTENT, fault))
-    if entries.isEmpty():
-        return known
-    entries = materialize(_with_status(entries, known))
-    accepted = described.join(entries.where(F.col("status") == "loaded"), "archivo_id", "left_semi")
-    counts = union_all(_load(accepted, spec, curated_dir) for spec in SPECS.values())
-    outcome = entries.join(counts, "archivo_id", "left").fillna(0, ["rows_read", "rows_kept"])
-    ledger.append(outcome.select(*ledger.schema.names))
+    with scratch_tables(files.sparkSession) as keep:
+        entries = keep(unseen.select("archivo_id", "nombre", "recibido", *_CONTENT, fault))
+        if entries.isEmpty():
+            return known
+        entries = keep(_with_status(entries, known))
+        loading = entries.where(F.col("status") == "loaded")
+        resumed = _note_attempt(loading, curated_dir)
+        accepted = files.join(loading.select("archivo_id", "digest"), "archivo_id")
+        counts = []
+        for spec in SPECS.values():
+            own = uploads.uploads_of(accepted, spec)
+            lines = keep(uploads.parse_rows(own, spec.columns, ["archivo_id", *_LINE]))
+            _append_lines(lines, spec, f"{curated_dir}/{spec.name}", resumed)
+            counts.append(audit(lines, spec, "archivo_id"))
+        outcome = entries.join(union_all(counts), "archivo_id", "left")
+        ledger.append(outcome.fillna(0, ["rows_read", "rows_kept"]).select(*ledger.schema.names))
     return ledger.read()
 
 
@@ -69,13 +77,18 @@ def _with_status(entries: DataFrame, known: DataFrame) -> DataFrame:
     return entries.join(originals, "archivo_id", "left").withColumn("status", status).drop("turn")
 
 
-def _load(accepted: DataFrame, spec: TableSpec, curated_dir: str) -> DataFrame:
-    """Add one table's kept lines and return ``rows_read`` and ``rows_kept`` per file."""
-    own = accepted.where(uploads.is_upload_of(spec))
-    lines = materialize(uploads.parse_rows(own, spec.columns, ["archivo_id", *_LINE]))
+def _note_attempt(loading: DataFrame, curated_dir: str) -> bool:
+    """Note the texts that this run will load, and tell whether a stopped run began any of them."""
+    texts = loading.select(*_CONTENT)
+    attempts = ParquetTable.like(texts, f"{curated_dir}/_attempts")
+    resumed = not texts.join(attempts.read(), _CONTENT, "left_semi").isEmpty()
+    attempts.append(texts)
+    return resumed
+
+
+def _append_lines(lines: DataFrame, spec: TableSpec, path: str, resumed: bool) -> None:
     kept = curate(lines, spec)
-    table = ParquetTable.like(kept, f"{curated_dir}/{spec.name}", PARTITION_COLUMNS)
-    table.append(kept.join(table.read_partitions_of(kept), _LINE, "left_anti"))
-    return lines.groupBy("archivo_id").agg(
-        F.count("*").alias("rows_read"), F.count_if(is_curated(spec)).alias("rows_kept")
-    )
+    table = ParquetTable.like(kept, path, BY_LOT)
+    if resumed:
+        kept = kept.join(table.read_partitions_of(kept), _LINE, "left_anti").select(*kept.columns)
+    table.append(kept)

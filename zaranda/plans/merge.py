@@ -7,24 +7,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zaranda.functions.values import sanitize
 from zaranda.operators import deliveries
-from zaranda.operators.curation import curate
+from zaranda.operators.curation import curate, with_numbers
 from zaranda.sources import files
 from zaranda.sources.parquet import ParquetTable
-from zaranda.sources.workspace import materialize
-from zaranda.tables import CLIMA, PARTITION_COLUMNS, RINDE
+from zaranda.sources.workspace import scratch_tables
+from zaranda.tables import BY_CAMPAIGN, BY_LOT, CLIMA, RINDE
 
-_READINGS_SCHEMA = (
+_READINGS = (
     "lote_id string, fecha string, temperatura double, precipitacion double, entrega_id bigint, "
     "recibido timestamp_ntz, month string"
 )
-_YIELDS_SCHEMA = (
+_YIELDS = (
     "lote_id string, rinde string, fecha_cosecha string, campana string, lote string, "
     "entrega_id bigint, recibido timestamp_ntz"
 )
+_APPLIED = "lote_id string, campana string, recibido timestamp_ntz, entrega_id bigint, lote string"
 
 
 class LatestWeather:
@@ -35,15 +35,16 @@ class LatestWeather:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = ParquetTable(spark, path, StructType.fromDDL(_READINGS_SCHEMA), ("month",))
+        self.table = ParquetTable.declared(spark, path, _READINGS, ["month"])
 
     def merge(self, landed: DataFrame) -> None:
         """Insert the load's new days and correct those for which it has a later reading."""
         month = F.substring("fecha", 1, 7)
-        incoming = deliveries.latest_readings(curate(landed, CLIMA))
-        incoming = materialize(incoming.withColumn("month", month))
-        candidates = self.table.read_partitions_of(incoming).unionByName(incoming)
-        self.table.rewrite(deliveries.latest_readings(candidates).withColumn("month", month))
+        readings = with_numbers(curate(landed, CLIMA), CLIMA).withColumn("month", month)
+        with scratch_tables(self.table.spark) as keep:
+            incoming = keep(readings.select(*self.table.schema.names))
+            candidates = self.table.read_partitions_of(incoming).unionByName(incoming)
+            self.table.rewrite(deliveries.latest_readings(candidates).withColumn("month", month))
 
     def read(self) -> DataFrame:
         """The current readings."""
@@ -51,29 +52,35 @@ class LatestWeather:
 
 
 class CurrentYields:
-    """Of each lot and campaign, the rows of the latest delivery."""
+    """Of each lot and campaign, the rows of the latest delivery, in ``path/rows``.
+
+    ``path/applied`` lists the deliveries that have been merged. A load is judged against that
+    list, so it opens none of the table's many small files unless two lot ids share a partition.
+    The list is written last: a load that stops must be run again, and then does its work again.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = StructType.fromDDL(_YIELDS_SCHEMA)
-        self.table = ParquetTable(spark, path, schema, PARTITION_COLUMNS)
+        self.table = ParquetTable.declared(spark, f"{path}/rows", _YIELDS, BY_LOT)
+        self.applied = ParquetTable.declared(spark, f"{path}/applied", _APPLIED)
 
     def merge(self, landed: DataFrame) -> None:
-        """Replace the lots and campaigns that the load delivers anew.
-
-        Only partitions in which something is replaced are written, so a replay writes nothing.
-        """
+        """Replace the lots and campaigns that the load delivers anew. A replay writes nothing."""
+        keys = list(RINDE.keys)
         incoming = curate(landed, RINDE).select(*self.table.schema.names)
-        stored = self.table.read_partitions_of(incoming)
-        stored = materialize(stored.select(*incoming.columns))
-        known = stored.select(*RINDE.keys, "recibido", "entrega_id")
-        latest = deliveries.latest_deliveries(incoming.unionByName(stored))
-        newer = materialize(latest.join(known.distinct(), known.columns, "left_anti"))
-        replacements = deliveries.rows_of_deliveries(incoming, newer)
-        changed = newer.select("campana", sanitize("lote_id").alias("lote"))
-        bystanders = stored.join(changed, changed.columns, "left_semi").join(
-            newer, list(RINDE.keys), "left_anti"
-        )
-        self.table.rewrite(replacements.unionByName(bystanders))
+        applied = self.applied.read()
+        with scratch_tables(self.table.spark) as keep:
+            newer = deliveries.newer_deliveries(incoming, applied)
+            newer = keep(newer.withColumn("lote", sanitize("lote_id")))
+            if newer.isEmpty():
+                return
+
+            def sharing_a_partition(rows: DataFrame) -> DataFrame:
+                return rows.join(newer, list(BY_LOT), "left_semi").join(newer, keys, "left_anti")
+
+            shared = self.table.read_partitions_of(sharing_a_partition(applied))
+            replacements = deliveries.rows_of_deliveries(incoming, newer)
+            self.table.rewrite(replacements.unionByName(sharing_a_partition(shared)))
+            self.applied.append(newer)
 
     def read(self) -> DataFrame:
         """The surviving rows."""
@@ -94,8 +101,11 @@ class YieldVersions:
         """Write what all of ``landed`` amounts to as the next version, and return its number."""
         version = self.latest() + 1
         table = self._table(version)
-        current = deliveries.current_yields(curate(landed, RINDE))
-        table.overwrite(current.select(*table.schema.names))
+        yields = curate(landed, RINDE).select(*table.schema.names)
+        # Spark splits a hot join key only if neither side comes straight out of an aggregation.
+        with scratch_tables(self.spark) as keep:
+            latest = keep(deliveries.latest_deliveries(yields))
+            table.overwrite(deliveries.rows_of_deliveries(yields, latest))
         files.write_json(self.spark, f"{table.path}.json", {"version": version})
         return version
 
@@ -110,5 +120,4 @@ class YieldVersions:
         return deliveries.diff_versions(self.read(before), self.read(after), RINDE)
 
     def _table(self, version: int) -> ParquetTable:
-        schema = StructType.fromDDL(_YIELDS_SCHEMA)
-        return ParquetTable(self.spark, f"{self.path}/v{version}", schema, ("campana",))
+        return ParquetTable.declared(self.spark, f"{self.path}/v{version}", _YIELDS, BY_CAMPAIGN)

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
 from zaranda.operators import curation
 from zaranda.sources.parquet import ParquetTable, save
-from zaranda.sources.workspace import materialize
-from zaranda.tables import NULL_LIMIT_PCT, TableSpec
+from zaranda.sources.workspace import materialize, scratch_tables
+from zaranda.tables import BY_CAMPAIGN, NULL_LIMIT_PCT, TableSpec
 
 log = logging.getLogger(__name__)
 
 
 def quarantine_rejects(landed: DataFrame, spec: TableSpec, path: str) -> ParquetTable:
     """Store the rows that curation drops, and make sure that no row is unaccounted for."""
-    rejected = curation.rejected_rows(landed, spec)
+    counts = Observation()
+    counted = landed.observe(
+        counts, F.count("*").alias("read"), F.count_if(curation.is_curated(spec)).alias("kept")
+    )
+    rejected = curation.rejected_rows(counted, spec)
     quarantine = ParquetTable.like(rejected, path)
     quarantine.overwrite(rejected)
-    read, kept = landed.agg(F.count("*"), F.count_if(curation.is_curated(spec))).first()
-    stored = quarantine.read().count()
+    read, kept, stored = counts.get["read"], counts.get["kept"], quarantine.read().count()
     if kept + stored != read:
         raise RuntimeError(f"{spec.name}: read {read} rows, but kept {kept} and rejected {stored}.")
     log.info("%s: read %d rows, kept %d, quarantined %d", spec.name, read, kept, stored)
@@ -43,12 +46,13 @@ def replay_repairs(quarantine: ParquetTable, curated: ParquetTable, spec: TableS
     quarantine.recover()
     held = quarantine.read()
     tried = curation.repair_notation(held.withColumn("as held", F.struct("*")), spec)
-    recovered = materialize(curation.curate(tried, spec).select(*curated.schema.names))
-    released = recovered.count()
-    if released:
-        replayed = curated.read_partitions_of(recovered).where(F.col("repaired").isNotNull())
-        curated.append(recovered.exceptAll(replayed.select(*recovered.columns)))
-        quarantine.rewrite(tried.where(~curation.is_curated(spec)).select("`as held`.*"))
+    with scratch_tables(curated.spark) as keep:
+        recovered = keep(curation.curate(tried, spec).select(*curated.schema.names))
+        released = recovered.count()
+        if released:
+            replayed = curated.read_partitions_of(recovered).where(F.col("repaired").isNotNull())
+            curated.append(recovered.exceptAll(replayed.select(*recovered.columns)))
+            quarantine.rewrite(tried.where(~curation.is_curated(spec)).select("`as held`.*"))
     log.info("%s: recovered %d rows from quarantine", spec.name, released)
     return released
 
@@ -75,7 +79,7 @@ def gate_deliveries(
     refused = materialize(decisions.where(F.col("decision") == "held").select("entrega_id"))
     held = save(landed.join(refused, "entrega_id", "left_semi"), holding_path)
     accepted = landed.join(refused, "entrega_id", "left_anti")
-    published = save(curation.curate(accepted, spec), published_path, ["campana"])
+    published = save(curation.curate(accepted, spec), published_path, BY_CAMPAIGN)
     for stored, name in ((published, "rows_published"), (held, "rows_held")):
         found = stored.groupBy("entrega_id").agg(F.count("*").alias(name))
         decisions = decisions.join(found, "entrega_id", "left").fillna({name: 0})

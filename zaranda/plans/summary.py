@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zaranda.functions.values import month_of
 from zaranda.operators.curation import valid_rows
-from zaranda.sources.parquet import ParquetTable
-from zaranda.sources.workspace import materialize
+from zaranda.sources.parquet import ParquetTable, is_plain_folder_name
 from zaranda.tables import CLIMA
 
-_TOTALS_SCHEMA = (
+_TOTALS = (
     "lote_id string, fecha date, n_rows bigint, temperatura_sum double, precipitacion_sum double, "
     "temperatura_min double, temperatura_max double, month_start date, load_id string"
 )
-_SUMMARY_SCHEMA = (
+_SUMMARY = (
     "lote_id string, month_start date, n_days int, temperatura_mean double, "
     "temperatura_min double, temperatura_max double, precipitacion_total double"
 )
@@ -31,17 +31,30 @@ class MonthlyWeather:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        totals, summary = map(StructType.fromDDL, (_TOTALS_SCHEMA, _SUMMARY_SCHEMA))
-        self.totals = ParquetTable(spark, f"{path}/day_totals", totals, ("month_start", "load_id"))
-        self.summary = ParquetTable(spark, f"{path}/summary", summary, ("month_start",))
+        by_month_and_load = ["month_start", "load_id"]
+        self.totals = ParquetTable.declared(spark, f"{path}/day_totals", _TOTALS, by_month_and_load)
+        self.summary = ParquetTable.declared(spark, f"{path}/summary", _SUMMARY, ["month_start"])
 
     def apply(self, load_id: str, landed: DataFrame) -> None:
         """Take in a load and recompute the lots and months that it touches."""
-        totals = materialize(_day_totals(landed).withColumn("load_id", F.lit(load_id)))
-        self.totals.overwrite(totals, touched_only=True)
-        touched = totals.select(*_KEY)
-        relevant = self.totals.read_partitions_of(touched).join(touched.distinct(), _KEY, "left_semi")
-        self.summary.upsert(materialize(_summarise(relevant)), _KEY)
+        if not is_plain_folder_name(load_id):
+            raise ValueError(f"A load id holds only letters, digits, _ and -, unlike {load_id!r}.")
+        months = self._store_totals(load_id, landed)
+        self.summary.recover()
+        own = self.totals.read_partitions([(month, load_id) for month in months])
+        touched = own.select(*_KEY).distinct()
+        folders = [(month,) for month in months]
+        history = self.totals.read_partitions(folders).join(touched, _KEY, "left_semi")
+        untouched = self.summary.read_partitions(folders).join(touched, _KEY, "left_anti")
+        self.summary.rewrite(_summarise(history).unionByName(untouched))
+
+    def _store_totals(self, load_id: str, landed: DataFrame) -> list[date]:
+        """Store the load's day totals and return their months, which the calendar bounds."""
+        totals = self.totals.cluster(_day_totals(landed).withColumn("load_id", F.lit(load_id)))
+        written = Observation()
+        observed = totals.observe(written, F.collect_set("month_start").alias("months"))
+        self.totals.overwrite(observed, touched_only=True, clustered=True)
+        return written.get["months"]
 
     def read(self) -> DataFrame:
         """The current summary."""
@@ -68,7 +81,8 @@ def _summarise(totals: DataFrame) -> DataFrame:
         F.min("temperatura_min").alias("temperatura_min"),
         F.max("temperatura_max").alias("temperatura_max"),
     )
-    days = totals.groupBy(*_KEY, "fecha").agg(
+    # A lot's month has at most 31 totals per load, so one shuffle can serve both aggregations.
+    days = totals.repartition(*_KEY).groupBy(*_KEY, "fecha").agg(
         (F.sum("temperatura_sum") / F.sum("n_rows")).alias("temperatura"),
         (F.sum("precipitacion_sum") / F.sum("n_rows")).alias("precipitacion"),
         *extremes,

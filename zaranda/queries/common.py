@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +12,10 @@ from zaranda.operators.frames import union_all
 from zaranda.plans.curation import load_curated
 from zaranda.session import apply_defaults
 from zaranda.sources.archive import read_archive
-from zaranda.sources.catalog import register_table
 from zaranda.sources.landing import write_csv
 from zaranda.sources.parquet import ParquetTable
-from zaranda.sources.workspace import new_folder, unique_name
-from zaranda.tables import SPECS, TableSpec
+from zaranda.sources.workspace import new_folder
+from zaranda.tables import BY_LOT, SPECS, TableSpec
 
 # Where the archive is cut when a query replays it as an earlier and a later load.
 CUT_OVER = datetime(2023, 1, 1)
@@ -47,20 +45,9 @@ def export_landing(spark: SparkSession, sf_dir: str, *specs: TableSpec) -> str:
     return folder
 
 
-def curated_copy(spark: SparkSession, sf_dir: str, spec: TableSpec) -> ParquetTable:
-    """Curate an archived table's source columns into a new folder."""
+def curated_copy(
+    spark: SparkSession, sf_dir: str, spec: TableSpec, folder: str, layout: Sequence[str] = BY_LOT
+) -> ParquetTable:
+    """Curate an archived table's source columns into ``folder/NAME``."""
     landed = archived(spark, sf_dir, spec).select(*spec.columns)
-    return load_curated(landed, spec, f"{new_folder(spark, 'curated')}/{spec.name}").table
-
-
-def registered_copies(spark: SparkSession, sf_dir: str, *specs: TableSpec) -> str:
-    """Curate archived tables, register them in a new database and return its name."""
-    database = unique_name("curated")
-    for spec in specs:
-        register_table(curated_copy(spark, sf_dir, spec), database, spec.name)
-    return database
-
-
-def report_frame(spark: SparkSession, lines: list[dict], schema: str) -> DataFrame:
-    """A job's few lines of figures, their keys in the order of ``schema``, as a DataFrame."""
-    return spark.createDataFrame(pa.Table.from_pylist(lines), schema)
+    return load_curated(landed, spec, f"{folder}/{spec.name}", layout=layout).table

@@ -12,7 +12,7 @@ from zaranda.queries import sql
 from zaranda.queries.common import archived, export_landing, for_both_tables
 from zaranda.sources.landing import read_csv
 from zaranda.sources.workspace import new_folder
-from zaranda.tables import CLIMA, RINDE, TableSpec
+from zaranda.tables import BY_CAMPAIGN, CLIMA, RINDE, TableSpec
 
 
 def scan_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,7 +163,8 @@ def repair_and_replay_clima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover weather rows rejected for decimal commas or slashed dates; replay it twice."""
     folder = new_folder(spark, "repair")
     landed = archived(spark, sf_dir, CLIMA).drop("recibido")
-    table = load_curated(quarantine.with_repair_record(landed), CLIMA, f"{folder}/curated").table
+    repairable = quarantine.with_repair_record(landed)
+    table = load_curated(repairable, CLIMA, f"{folder}/curated", layout=BY_CAMPAIGN).table
     rejects = quarantine.quarantine_rejects(landed, CLIMA, f"{folder}/quarantine")
     for _ in range(2):
         quarantine.replay_repairs(rejects, table, CLIMA)

@@ -33,7 +33,8 @@ FROM clima_diario WHERE lote_id <> '' AND fecha <> '' GROUP BY lote_id, fecha HA
 
 def resent_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find deliveries that repeat an earlier one line for line."""
-    return for_both_tables(spark, sf_dir, deliveries.resent_deliveries)
+    fingerprinted = for_both_tables(spark, sf_dir, deliveries.fingerprints)
+    return deliveries.resent_deliveries(fingerprinted, "table_name")
 
 
 RESENT_DELIVERIES_SQL = """

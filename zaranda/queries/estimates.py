@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zaranda.operators import estimates
 from zaranda.operators.curation import curate
+from zaranda.operators.frames import union_all
 from zaranda.queries import sql
 from zaranda.queries.common import archived, for_both_tables
 from zaranda.sources.parquet import save
 from zaranda.sources.workspace import new_folder
-from zaranda.tables import CLIMA
+from zaranda.tables import CLIMA, SPECS
 
 
 def approx_distinct_lots(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,9 +22,10 @@ def approx_distinct_lots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate percentiles of every measure per campaign, to review the validation ranges."""
-    return for_both_tables(
-        spark, sf_dir, lambda landed, spec: estimates.measure_percentiles(curate(landed, spec), spec)
-    ).drop("table_name")
+    return union_all(
+        estimates.measure_percentiles(curate(archived(spark, sf_dir, spec), spec), spec)
+        for spec in SPECS.values()
+    )
 
 
 def approx_hot_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:

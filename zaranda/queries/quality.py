@@ -14,17 +14,19 @@ from zaranda.sources import catalog
 from zaranda.sources.archive import archive_path
 from zaranda.sources.parquet import ParquetTable, save
 from zaranda.sources.workspace import new_folder
-from zaranda.tables import CLIMA, RINDE, SPECS, TableSpec
+from zaranda.tables import BY_CAMPAIGN, CLIMA, RINDE, SPECS, TableSpec
 
 
 def _check_before_and_after(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
+    folder = new_folder(spark, "dq")
+    landed = archived(spark, sf_dir, spec)
     tables = {
-        "landing": ParquetTable.like(archived(spark, sf_dir, spec), archive_path(sf_dir, spec.name)),
-        "curated": curated_copy(spark, sf_dir, spec),
+        "landing": ParquetTable.like(landed, archive_path(sf_dir, spec.name)),
+        "curated": curated_copy(spark, sf_dir, spec, f"{folder}/curated", BY_CAMPAIGN),
     }
     reports = []
     for database, table in tables.items():
-        results = new_folder(spark, database)
+        results = f"{folder}/{database}"
         catalog.create_database(spark, database, f"{results}/_database")
         catalog.register_table(table, database, spec.name)
         reports.append(check_table(spark, suite_for(spec.name).name, database, spec.name, results))

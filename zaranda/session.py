@@ -6,16 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 _DEFAULTS = {
     # One lot can hold a third of a table: split its join partitions even at an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load still opens thousands of files, so it should not collapse into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state is never evicted, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of that state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    # On a local disk the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -29,9 +39,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     settings = dict(_DEFAULTS)
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
+        settings.update(_LOCAL_DEFAULTS)
         settings["spark.sql.shuffle.partitions"] = cores
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-        settings["spark.sql.files.openCostInBytes"] = "256k"
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -7,10 +7,18 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Writer options for Parquet, which checksums its own pages and needs no .crc twin on local disks.
+PARQUET_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+    # Every open file allocates a page buffer, and a load opens thousands of files.
+    "parquet.page.size": 128 * 1024,
+}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a location, under the session's settings."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -19,15 +19,7 @@ from zaranda.sources.workspace import unique_name
 FILE_NUMBER = "file number"
 
 # Up to this many partitions are opened by name; more are picked out by a join.
-MAX_NAMED_PARTITIONS = 256
-
-_WRITE_OPTIONS = {
-    # Every open file allocates a page buffer, and a load opens thousands of files.
-    "parquet.page.size": 128 * 1024,
-    # Parquet checksums its own pages, so local disks need no .crc twin of each file.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+MAX_NAMED_PARTITIONS = 1000
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -49,6 +41,13 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
     max_rows_per_file: int = 0
 
+    @classmethod
+    def declared(
+        cls, spark: SparkSession, path: str, columns: str, partition_by: Sequence[str] = ()
+    ) -> ParquetTable:
+        """The table at ``path`` whose ``columns`` are given as in ``CREATE TABLE``."""
+        return cls(spark, path, StructType.fromDDL(columns), tuple(partition_by))
+
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetTable:
         """The table at ``path`` that holds rows shaped like ``rows``."""
@@ -92,8 +91,8 @@ class ParquetTable:
             return self._no_rows()
         levels = list(takewhile(lambda level: level in rows.columns, self.partition_by))
         touched = rows.select(*levels).distinct()
-        named = touched.take(MAX_NAMED_PARTITIONS + 1)
-        plain = all(_is_plain_folder_name(value) for values in named for value in values)
+        named = touched.coalesce(1).take(MAX_NAMED_PARTITIONS + 1)
+        plain = all(is_plain_folder_name(value) for values in named for value in values)
         if len(named) > MAX_NAMED_PARTITIONS or not plain:
             return self.read().join(touched, levels, "left_semi")
         return self.read_partitions(named)
@@ -129,8 +128,8 @@ class ParquetTable:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table, its rows grouped as they come."""
-        writer = rows.writeStream.format("parquet").options(**_WRITE_OPTIONS, path=self.path)
-        return writer.partitionBy(*self.partition_by)
+        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
+        return writer.options(**files.PARQUET_OPTIONS, path=self.path)
 
     def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace partitions with rows that were derived from this very table.
@@ -142,7 +141,7 @@ class ParquetTable:
         """
         self.recover()
         staging = f"{self._staging_root}/{unique_name('rewrite')}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(staging)
+        rows.write.options(**files.PARQUET_OPTIONS).parquet(staging)
         staged = self.spark.read.schema(rows.schema).parquet(staging)
         if check:
             check(staged)
@@ -188,10 +187,12 @@ class ParquetTable:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
-        writer = rows.write.mode(mode).options(
-            **_WRITE_OPTIONS, partitionOverwriteMode=scope, maxRecordsPerFile=self.max_rows_per_file
-        )
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = rows.write.mode(mode).partitionBy(*self.partition_by)
+        writer.options(
+            **files.PARQUET_OPTIONS,
+            partitionOverwriteMode=scope,
+            maxRecordsPerFile=self.max_rows_per_file,
+        ).parquet(self.path)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -201,7 +202,7 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return table.read()
 
 
-def _is_plain_folder_name(value: object) -> bool:
+def is_plain_folder_name(value: object) -> bool:
     """Whether Spark writes this partition value into a folder name without escaping it."""
     return value is not None and re.fullmatch(r"[\w-]+", str(value), re.ASCII) is not None
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zaranda.session import is_local
+from zaranda.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +37,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a folder that must not exist yet, and return them as stored."""
+    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage.
 
     A written table, unlike a checkpoint, tells Spark its true size, so Spark broadcasts it in a
     join exactly when it is small enough.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_new(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for jobs that run every day: its tables last only for the block."""
+    made_here = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: write_new(rows, f"{made_here}/{unique_name('step')}")
+    finally:
+        file_system, location = files.hadoop_path(spark, made_here)
+        file_system.delete(location, True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zaranda.operators.curation import is_curated, with_partition_columns
 from zaranda.streaming.job import StreamJob, append_job
-from zaranda.tables import PARTITION_COLUMNS, TableSpec
+from zaranda.tables import BY_LOT, TableSpec
 
 
 def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
@@ -17,13 +17,13 @@ def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
     """
     kept = F.col("is kept")
     flagged = with_partition_columns(landed.withColumn("is kept", is_curated(spec)), spec)
-    counted = flagged.hint("rebalance", *PARTITION_COLUMNS).observe(
+    counted = flagged.hint("rebalance", *BY_LOT).observe(
         "curation",
         F.count("*").alias("rows_read"),
         F.count_if(kept).alias("rows_kept"),
         F.count_if(~kept).alias("rows_dropped"),
     )
-    return append_job(counted.where(kept).drop(kept), folder, PARTITION_COLUMNS)
+    return append_job(counted.where(kept).drop(kept), folder, BY_LOT)
 
 
 def dedupe_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:

@@ -15,6 +15,9 @@ from zaranda.sources.parquet import ParquetTable
 
 log = logging.getLogger(__name__)
 
+# Bounds what a batch takes in, and so what a failure can cost.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -47,7 +50,10 @@ class StreamJob:
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -88,6 +94,8 @@ def upsert_job(changes: DataFrame, folder: str, keys: Sequence[str], part: Colum
     """Keep ``folder/table`` at the latest row per key, partitioned by ``part`` of the keys."""
     changes = changes.withColumn("part", part)
     table = ParquetTable.like(changes, f"{folder}/table", ["part"])
-    return update_job(
-        changes, folder, lambda batch, _: table.upsert(batch, keys), lambda: table.read().drop("part")
-    )
+
+    def apply(batch: DataFrame, _: int) -> None:
+        table.upsert(batch, keys)
+
+    return update_job(changes, folder, apply, lambda: table.read().drop("part"))

@@ -39,7 +39,8 @@ def null_rate_alarm(points: DataFrame, folder: str) -> StreamJob:
     Alerts go to ``folder/alerts``, one partition per batch. They are written before the periods
     are updated, so a batch that is run again either repeats them in place or finds none to add.
     """
-    periods = metrics.null_rate_windows(points).withColumn("day", F.col("window_start").cast("date"))
+    day = F.col("window_start").cast("date")
+    periods = metrics.null_rate_windows(points).withColumn("day", day)
     table = ParquetTable.like(periods, f"{folder}/table", ["day"])
 
     def apply(changed: DataFrame, batch_id: int) -> None:

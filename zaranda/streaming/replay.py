@@ -3,32 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from zaranda.operators.arrivals import equal_periods
 from zaranda.sources import files
-from zaranda.streaming.job import StreamJob, read_inbox
+from zaranda.sources.parquet import ParquetTable
+from zaranda.streaming.job import FILES_PER_BATCH, StreamJob, read_inbox
 
 
 def replay(
     job: Callable[..., StreamJob],
     *archived: DataFrame,
     folder: str,
-    sittings: int = 2,
-    batches_per_sitting: int = 2,
+    sittings: Sequence[int] = (2, 1),
 ) -> DataFrame:
     """Feed archived tables to ``job(*streams, folder=...)`` and return its final output.
 
-    History is delivered to an inbox per table in ``sittings`` parts. After each the job runs
-    until it has caught up and stops, so every later sitting resumes from the saved progress.
-    ``folder`` must be new.
+    History is cut into equal periods, and ``sittings`` says how many of them land in each table's
+    inbox before each start of the job. The job takes them in a batch or more each and then stops,
+    so every later sitting resumes from the saved progress. ``folder`` must be new.
     """
-    periods = [equal_periods(rows, sittings * batches_per_sitting) for rows in archived]
-    for first in range(0, sittings * batches_per_sitting, batches_per_sitting):
+    periods = [iter(equal_periods(rows, sum(sittings))) for rows in archived]
+    for count in sittings:
         streams = [
-            _deliver(loads[first : first + batches_per_sitting], f"{folder}/inbox_{n}")
+            _deliver(list(islice(loads, count)), f"{folder}/inbox_{n}")
             for n, loads in enumerate(periods)
         ]
         sitting = job(*streams, folder=folder)
@@ -36,11 +37,12 @@ def replay(
     return sitting.read()
 
 
-def _deliver(loads: list[DataFrame], inbox: str) -> DataFrame:
-    """Land the loads and return the inbox as a stream that takes about one per batch."""
-    spark, pattern = loads[0].sparkSession, f"{inbox}/*.parquet"
-    landed_before = files.count_matches(spark, pattern)
+def _deliver(loads: list[DataFrame], path: str) -> DataFrame:
+    """Land the loads and return the inbox as a stream that takes at most one per batch."""
+    inbox, pattern = ParquetTable.like(loads[0], path), f"{path}/*.parquet"
+    landed_before = files.count_matches(inbox.spark, pattern)
     for load in loads:
-        load.write.parquet(inbox, mode="append")
-    new_files = files.count_matches(spark, pattern) - landed_before
-    return read_inbox(spark, inbox, loads[0].schema, math.ceil(new_files / len(loads)))
+        inbox.append(load)
+    files_per_load = (files.count_matches(inbox.spark, pattern) - landed_before) / len(loads)
+    files_per_batch = min(math.ceil(files_per_load), FILES_PER_BATCH)
+    return read_inbox(inbox.spark, path, inbox.schema, files_per_batch)

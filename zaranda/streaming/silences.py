@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from zaranda.functions.values import is_not_blank
 from zaranda.sources.parquet import ParquetTable
 from zaranda.streaming.job import StreamJob, bucket_of, update_job
 
-_SCHEMA = (
+_STRETCHES = (
     "lote_id string, first_heard timestamp_ntz, last_heard timestamp_ntz, "
     "heard_again timestamp_ntz, part bigint"
 )
@@ -25,9 +24,7 @@ def lot_silences(landed: DataFrame, folder: str, hours: int = 360, buckets: int
     last stretch shows as an open silence once the newest arrival is far enough ahead. Rows
     without a lot are stored under a null id, since they too move that clock.
     """
-    table = ParquetTable(
-        landed.sparkSession, f"{folder}/table", StructType.fromDDL(_SCHEMA), ("part",)
-    )
+    table = ParquetTable.declared(landed.sparkSession, f"{folder}/table", _STRETCHES, ["part"])
     limit = F.make_dt_interval(hours=F.lit(hours))
     lot = F.when(is_not_blank("lote_id"), F.col("lote_id")).alias("lote_id")
     signs = landed.select(lot, "recibido").withColumn("part", bucket_of("lote_id", buckets))

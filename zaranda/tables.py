@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-PARTITION_COLUMNS = ("campana", "lote")
+# The two folder layouts of a curated table. A folder per lot is the usual one. By campaign alone,
+# the lots are sorted within a few large files, which stays workable with millions of lots.
+BY_LOT = ("campana", "lote")
+BY_CAMPAIGN = ("campana",)
 
 # Share of missing values, in percent, above which a column or a delivery needs attention.
 NULL_LIMIT_PCT = 5
@@ -38,8 +41,8 @@ class TableSpec:
     @property
     def curated_columns(self) -> tuple[str, ...]:
         """Columns of the curated table in stored order, partition columns last."""
-        data = tuple(name for name in self.columns if name not in PARTITION_COLUMNS)
-        return data + PARTITION_COLUMNS
+        data = tuple(name for name in self.columns if name not in BY_LOT)
+        return data + BY_LOT
 
 
 # Yield of one harvester pass, in kg/ha.
