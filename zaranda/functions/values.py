@@ -50,7 +50,8 @@ def is_present(value: Column | str) -> Column:
 def is_not_blank(value: Column | str) -> Column:
     """Holds something other than Unicode white space, which includes the no-break space."""
     text = _column(value)
-    return text.isNotNull() & text.rlike(r"\P{IsWhite_Space}")
+    # Nearly all values begin with a visible ASCII character and need no pattern matching.
+    return text.isNotNull() & (text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def to_number(value: Column | str) -> Column:
@@ -111,6 +112,11 @@ def month_of(value: Column | str) -> Column:
     return F.trunc(_column(value).cast("date"), "month")
 
 
+def month_text(value: Column | str) -> Column:
+    """The ``dddd-dd`` of a date-shaped text, be it a possible month or not."""
+    return F.substring(_column(value), 1, 7)
+
+
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null when ``whole`` is 0."""
     return F.try_divide(_column(part) * 100.0, _column(whole))

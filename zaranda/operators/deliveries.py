@@ -13,19 +13,37 @@ _FINGERPRINT_LANES = 3
 
 
 def duplicate_keys(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keys reported more than once, and whether their readings conflict as text."""
-    reading = [F.coalesce(r.column, F.lit("")) for r in spec.ranges]
-    keyed = landed.where(V.all_of(V.is_present(key) for key in spec.keys))
-    versions = F.count_distinct(*reading)
-    repeats = keyed.groupBy(*spec.keys).agg(
+    """Keys reported more than once, and whether their readings conflict as text.
+
+    Distinct counts multiply the rows that are shuffled, so they are taken only for the keys that
+    a plain count has shown to repeat.
+    """
+    keys = list(spec.keys)
+    keyed = landed.where(V.all_of(V.is_present(key) for key in keys))
+    counted = keyed.groupBy(keys).agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("entrega_id").alias("n_deliveries"),
-        versions.alias("n_versions"),
-        (versions > 1).alias("conflicting"),
         F.min("recibido").alias("first_received"),
         F.max("recibido").alias("last_received"),
     )
-    return repeats.where(F.col("n_rows") > 1)
+    repeated = materialize(counted.where(F.col("n_rows") > 1))
+    reading = [F.coalesce(r.column, F.lit("")) for r in spec.ranges]
+    described = (
+        keyed.join(repeated, keys)
+        .groupBy(repeated.columns)
+        .agg(
+            F.count_distinct("entrega_id").alias("n_deliveries"),
+            F.count_distinct(*reading).alias("n_versions"),
+        )
+    )
+    return described.select(
+        *keys,
+        "n_rows",
+        "n_deliveries",
+        "n_versions",
+        (F.col("n_versions") > 1).alias("conflicting"),
+        "first_received",
+        "last_received",
+    )
 
 
 def fingerprints(landed: DataFrame, spec: TableSpec) -> DataFrame:

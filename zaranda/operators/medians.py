@@ -8,19 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaranda.operators.skew import split_by_group_size
+from zaranda.sources.workspace import materialize
 
 
 def exact_medians(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    bin_width: float,
-    max_rows_in_task: int = 100_000,
+    rows: DataFrame, keys: Sequence[str], value: str, max_rows_in_task: int = 100_000
 ) -> DataFrame:
     """``n_rows`` and ``median`` per group, where most groups are small.
 
     Spark's ``median`` gathers a group's values in one buffer, so it is given only the groups of
-    up to ``max_rows_in_task`` rows. The others go to :func:`binned_medians`.
+    up to ``max_rows_in_task`` rows. The others go to :func:`large_group_medians`.
     """
     small, large = split_by_group_size(rows, keys, max_rows_in_task)
     medians = small.groupBy(*keys).agg(
@@ -28,28 +25,31 @@ def exact_medians(
     )
     if large is None:
         return medians
-    return medians.unionByName(binned_medians(large, keys, value, bin_width))
+    return medians.unionByName(large_group_medians(large, keys, value))
 
 
-def binned_medians(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
+def large_group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``n_rows`` and ``median`` per group, without gathering any group.
 
-    A histogram, at most range / ``bin_width`` rows per group, locates the one or two bins that
-    hold the middle ranks, and only the distinct values inside those bins are put in order.
+    The distinct values are counted and cut into ordered slices of about equal size. The slices'
+    totals locate the one or two that hold a group's middle ranks, and only those are sorted.
     """
-    counted = rows.groupBy(*keys, value).count()
-    counted = counted.withColumn("bin", F.floor(F.col(value) / bin_width))
+    ordered = rows.groupBy(*keys, value).count().repartitionByRange(*keys, value)
+    # Stored, because the cuts come from a sample and both uses below must see the same ones.
+    values = materialize(ordered.withColumn("slice", F.spark_partition_id()))
+
     group = Window.partitionBy(*keys)
-    size, total = F.col("size"), F.col("n_rows")
-    histogram = counted.groupBy(*keys, "bin").agg(F.sum("count").alias("size"))
-    histogram = histogram.withColumns(
-        {"below": F.sum(size).over(group.orderBy("bin")) - size, "n_rows": F.sum(size).over(group)}
+    size, below, total = F.col("size"), F.col("below"), F.col("n_rows")
+    middle_slices = (
+        values.groupBy(*keys, "slice")
+        .agg(F.sum("count").alias("size"))
+        .withColumn("below", F.sum(size).over(group.orderBy("slice")) - size)
+        .withColumn("n_rows", F.sum(size).over(group))
+        .where((below * 2 <= total) & ((below + size) * 2 >= total))
     )
-    below = F.col("below")
-    middle_bins = histogram.where((below * 2 <= total) & ((below + size) * 2 >= total))
-    within_bin = Window.partitionBy(*keys, "bin").orderBy(value)
-    ranked = counted.join(middle_bins, [*keys, "bin"]).withColumn(
-        "reached", below + F.sum("count").over(within_bin)
+    within_slice = Window.partitionBy(*keys, "slice").orderBy(value)
+    ranked = values.join(middle_slices, [*keys, "slice"]).withColumn(
+        "reached", below + F.sum("count").over(within_slice)
     )
 
     def least_where(condition: Column) -> Column:

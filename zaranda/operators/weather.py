@@ -112,18 +112,26 @@ def dry_spells(landed: DataFrame) -> DataFrame:
 
 
 def running_totals(landed: DataFrame) -> DataFrame:
-    """For every lot-day, the rain of the last 7 and 30 days and the year's degree days so far."""
+    """For every lot-day, the rain of the last 7 and 30 days and the year's degree days so far.
+
+    Spark adds up a sliding frame afresh for every row, so a period's total is taken as the
+    difference of two running totals, which cost one addition per row.
+    """
     days = lot_days(landed).withColumn("day_no", F.unix_date("fecha"))
     calendar = Window.partitionBy("lote_id").orderBy("day_no")
-    week, month = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-29, 0)
     year_so_far = Window.partitionBy("lote_id", F.year("fecha")).orderBy("day_no")
     warmth = F.greatest(F.col("temperatura") - GROWTH_THRESHOLD, F.lit(0.0))
+
+    def in_last(n_days: int, total: Column) -> Column:
+        earlier = total.over(calendar.rangeBetween(Window.unboundedPreceding, -n_days))
+        return total.over(calendar) - F.coalesce(earlier, F.lit(0))
+
     return days.select(
         "lote_id",
         "fecha",
-        F.sum("precipitacion").over(week).alias("rain_7d"),
-        F.sum("precipitacion").over(month).alias("rain_30d"),
-        F.count("*").over(month).cast("int").alias("days_30d"),
+        in_last(7, F.sum("precipitacion")).alias("rain_7d"),
+        in_last(30, F.sum("precipitacion")).alias("rain_30d"),
+        in_last(30, F.count("*")).cast("int").alias("days_30d"),
         F.sum(warmth).over(year_so_far).alias("degree_days"),
     )
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from zaranda.functions import values as V
 from zaranda.operators.curation import curate, valid_rows
 from zaranda.operators.frames import record, rows_of
-from zaranda.operators.medians import binned_medians, exact_medians
+from zaranda.operators.medians import exact_medians, large_group_medians
 from zaranda.sources.workspace import materialize
 from zaranda.tables import RINDE
 
-# In kg/ha; curated yields then fall in at most 2,001 bins.
-_MEDIAN_BIN_WIDTH = 10
+# Drift compares histograms of this many bins, each this many kg/ha wide.
 _DRIFT_BINS = 10
 _DRIFT_BIN_WIDTH = 2000
 # Stands for all campaigns together; no curated campaign is empty text.
@@ -57,7 +56,7 @@ def campaign_summary(landed: DataFrame) -> DataFrame:
         F.min("rinde").alias("rinde_min"),
         F.max("rinde").alias("rinde_max"),
     )
-    medians = binned_medians(yields, ["scope"], "rinde", _MEDIAN_BIN_WIDTH)
+    medians = large_group_medians(yields, ["scope"], "rinde")
     return moments.join(medians, "scope").select(
         F.nullif("scope", F.lit(_OVERALL)).alias("campana"),
         "n_rows",
@@ -77,7 +76,7 @@ def top_lots(landed: DataFrame, places: int = 10) -> DataFrame:
     campaign, which is why the number of lots is counted apart.
     """
     yields = curated_yields(landed)
-    medians = materialize(exact_medians(yields, RINDE.keys, "rinde", _MEDIAN_BIN_WIDTH))
+    medians = materialize(exact_medians(yields, RINDE.keys, "rinde"))
     rank = F.rank().over(Window.partitionBy("campana").orderBy(F.desc("median")))
     leaders = medians.withColumn("lot_rank", rank).where(F.col("lot_rank") <= places)
     sizes = medians.groupBy("campana").agg(F.count("*").alias("lots_ranked"))

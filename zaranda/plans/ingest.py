@@ -90,5 +90,6 @@ def _append_lines(lines: DataFrame, spec: TableSpec, path: str, resumed: bool) -
     kept = curate(lines, spec)
     table = ParquetTable.like(kept, path, BY_LOT)
     if resumed:
-        kept = kept.join(table.read_partitions_of(kept), _LINE, "left_anti").select(*kept.columns)
-    table.append(kept)
+        table.insert_missing(kept, _LINE)
+    else:
+        table.append(kept)

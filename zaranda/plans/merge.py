@@ -6,9 +6,8 @@ Which row wins follows from the rows alone, so loads may be repeated or applied
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zaranda.functions.values import sanitize
+from zaranda.functions.values import month_text, sanitize
 from zaranda.operators import deliveries
 from zaranda.operators.curation import curate, with_numbers
 from zaranda.sources import files
@@ -39,7 +38,7 @@ class LatestWeather:
 
     def merge(self, landed: DataFrame) -> None:
         """Insert the load's new days and correct those for which it has a later reading."""
-        month = F.substring("fecha", 1, 7)
+        month = month_text("fecha")
         readings = with_numbers(curate(landed, CLIMA), CLIMA).withColumn("month", month)
         with scratch_tables(self.table.spark) as keep:
             incoming = keep(readings.select(*self.table.schema.names))

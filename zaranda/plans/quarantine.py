@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from zaranda.functions import values as V
 from zaranda.operators import curation
@@ -15,6 +17,8 @@ from zaranda.tables import BY_CAMPAIGN, NULL_LIMIT_PCT, TableSpec
 
 log = logging.getLogger(__name__)
 
+_REPAIRED = StructField("repaired", ArrayType(StringType()))
+
 
 def quarantine_rejects(landed: DataFrame, spec: TableSpec, path: str) -> ParquetTable:
     """Store the rows that curation drops, and make sure that no row is unaccounted for."""
@@ -32,31 +36,37 @@ def quarantine_rejects(landed: DataFrame, spec: TableSpec, path: str) -> Parquet
     return quarantine
 
 
-def with_repair_record(landed: DataFrame) -> DataFrame:
-    """Add the ``repaired`` column, null so far, that a table needs to take replayed rows."""
-    return landed.withColumn("repaired", F.lit(None).cast("array<string>"))
-
-
 def replay_repairs(quarantine: ParquetTable, curated: ParquetTable, spec: TableSpec) -> int:
     """Move quarantined rows that only used local notation into the curated table.
 
     Returns how many rows left the quarantine. They are added before they are released, less any
     that the table already holds, so a stopped or repeated replay neither loses nor doubles them.
     """
+    curated = _with_repair_record(curated)
     quarantine.recover()
-    held = quarantine.read()
-    tried = curation.repair_notation(held.withColumn("as held", F.struct("*")), spec)
+    tried = curation.repair_notation(quarantine.read().withColumn("as held", F.struct("*")), spec)
     with scratch_tables(curated.spark) as keep:
-        recovered = keep(curation.curate(tried, spec).select(*curated.schema.names))
+        recovered = keep(curation.curate(tried, spec).to(curated.schema))
         released = recovered.count()
         if released:
-            replayed = curated.read_partitions_of(recovered).where(F.col("repaired").isNotNull())
-            curated.append(recovered.exceptAll(replayed.select(*recovered.columns)))
+            replayed = curated.read_partitions_of(recovered).dropna(subset=_REPAIRED.name)
+            curated.append(recovered.exceptAll(replayed.to(curated.schema)))
             quarantine.rewrite(tried.where(~curation.is_curated(spec)).select("`as held`.*"))
     log.info("%s: recovered %d rows from quarantine", spec.name, released)
     return released
 
 
+def repaired_rows(curated: ParquetTable) -> DataFrame:
+    """The rows that replays added to a table; ``repaired`` names the columns that were changed."""
+    return _with_repair_record(curated).read().dropna(subset=_REPAIRED.name)
+
+
+def _with_repair_record(table: ParquetTable) -> ParquetTable:
+    """The table with its ``repaired`` column, which reads as null from files that lack it."""
+    others = [field for field in table.schema if field.name != _REPAIRED.name]
+    return replace(table, schema=StructType([*others, _REPAIRED]))
+
+
 def gate_deliveries(
     landed: DataFrame,
     spec: TableSpec,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zaranda.operators import curation
 from zaranda.plans import quarantine
@@ -163,13 +162,11 @@ def repair_and_replay_clima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover weather rows rejected for decimal commas or slashed dates; replay it twice."""
     folder = new_folder(spark, "repair")
     landed = archived(spark, sf_dir, CLIMA).drop("recibido")
-    repairable = quarantine.with_repair_record(landed)
-    table = load_curated(repairable, CLIMA, f"{folder}/curated", layout=BY_CAMPAIGN).table
+    table = load_curated(landed, CLIMA, f"{folder}/curated", layout=BY_CAMPAIGN).table
     rejects = quarantine.quarantine_rejects(landed, CLIMA, f"{folder}/quarantine")
     for _ in range(2):
         quarantine.replay_repairs(rejects, table, CLIMA)
-    recovered = table.read().where(F.col("repaired").isNotNull())
-    return recovered.select(*CLIMA.curated_columns, "entrega_id", "repaired")
+    return quarantine.repaired_rows(table).select(*CLIMA.curated_columns, "entrega_id", "repaired")
 
 
 REPAIR_AND_REPLAY_CLIMA_SQL = rf"""

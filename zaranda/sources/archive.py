@@ -33,6 +33,11 @@ def archive_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder, such as one day's load, under the schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_archive(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the archive, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(archive_path(folder, name))
+    """One table of the archive."""
+    return read_table(spark, archive_path(folder, name), name)

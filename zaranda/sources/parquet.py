@@ -126,6 +126,16 @@ class ParquetTable:
         self.recover()
         self._write(self.cluster(rows), "append", "static")
 
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys the table lacks, which makes a repeat harmless.
+
+        The keys must determine the partition and may not be null. Stored rows are first narrowed
+        to those offered, so a few rows are checked without shuffling the partitions they fall in.
+        """
+        offered = rows.select(*keys)
+        known = self.read_partitions_of(rows).select(*keys).join(offered, list(keys), "left_semi")
+        self.append(rows.join(known, list(keys), "left_anti").select(*rows.columns))
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table, its rows grouped as they come."""
         writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)

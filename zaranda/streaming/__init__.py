@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Corrections arrive months late and must still count, so no job sets a watermark. State is instead
-kept small per key and on disk, and every job resumes from its checkpoint without losing or
-repeating rows.
+Corrections arrive months late and must still count, so no job sets a watermark. A job remembers
+either a few figures per key, in Spark's state store, or nothing beyond the table that it keeps.
+Every job resumes from its checkpoint without losing or repeating rows.
 """

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zaranda.functions.values import month_text
 from zaranda.operators.curation import is_curated, with_partition_columns
-from zaranda.streaming.job import StreamJob, append_job
+from zaranda.sources.parquet import ParquetTable
+from zaranda.streaming.job import StreamJob, append_job, update_job
 from zaranda.tables import BY_LOT, TableSpec
 
 
@@ -27,6 +29,20 @@ def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
 
 
 def dedupe_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
-    """Append each curated line the first time that it is seen, in whichever delivery."""
-    lines = landed.where(is_curated(spec)).select(*spec.columns)
-    return append_job(lines.dropDuplicates(), folder)
+    """Append each curated line the first time that it is seen, in whichever delivery.
+
+    A line may come again years later, so stream state would grow into a second copy of the table.
+    The table is the memory instead: a batch is compared with the months that it has lines for,
+    which also makes a batch that is run again add nothing.
+    """
+    month = month_text(spec.date_column).alias("month")
+    lines = landed.where(is_curated(spec)).select(*spec.columns, month)
+    table = ParquetTable.like(lines, f"{folder}/table", ["month"])
+
+    def apply(batch: DataFrame, _: int) -> None:
+        table.insert_missing(batch, table.schema.names)
+
+    def read() -> DataFrame:
+        return table.read().drop("month")
+
+    return update_job(lines, folder, apply, read, condense=lambda batch: batch.distinct())

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from zaranda.sources.parquet import ParquetTable
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 
 # Bounds what a batch takes in, and so what a failure can cost.
 FILES_PER_BATCH = 10_000
+# Spark remembers only a job's latest batches, so they are reported while it runs.
+_POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -33,20 +36,32 @@ class StreamJob:
         return writer.trigger(**trigger).start()
 
     def drain(self) -> list[dict]:
-        """Process what has arrived since the last run, stop, and report on the latest batches."""
-        query = self.start(availableNow=True)
+        """Process what has arrived since the last run, stop, and report on each batch."""
+        return list(self._run(availableNow=True))
+
+    def follow(self, interval: str) -> Iterator[dict]:
+        """Look for new files every ``interval`` until interrupted, reporting on each batch."""
+        return self._run(processingTime=interval)
+
+    def _run(self, **trigger: str | bool) -> Iterator[dict]:
+        query = self.start(**trigger)
+        reported, ended = -1, False
         try:
-            query.awaitTermination()
+            while not ended:
+                ended = query.awaitTermination(_POLL_SECONDS)
+                for progress in query.recentProgress:
+                    if progress.batchId > reported and progress.numInputRows:
+                        reported = progress.batchId
+                        yield self._report(progress)
         finally:
             query.stop()
-        reports = []
-        for progress in query.recentProgress:
-            report = {"batch_id": progress.batchId}
-            for figures in progress.observedMetrics.values():
-                report.update(figures.asDict())
-            log.info("%s: %s", self.folder, report)
-            reports.append(report)
-        return reports
+
+    def _report(self, progress: StreamingQueryProgress) -> dict:
+        report = {"batch_id": progress.batchId, "rows_read": progress.numInputRows}
+        for figures in progress.observedMetrics.values():
+            report.update(figures.asDict())
+        log.info("%s: %s", self.folder, report)
+        return report
 
 
 def read_inbox(
@@ -76,12 +91,13 @@ def update_job(
     folder: str,
     apply: Callable[[DataFrame, int], None],
     read: Callable[[], DataFrame],
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
-    """Hand each batch of changed rows to ``apply``, which must be safe to repeat."""
+    """Hand each batch, reduced by ``condense``, to ``apply``, which must be safe to repeat."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Cached, so that ``apply`` can reread it without running the stateful steps again.
-        batch.persist()
+        batch = condense(batch).persist()
         try:
             apply(batch, batch_id)
         finally:

@@ -29,12 +29,14 @@ def lot_silences(landed: DataFrame, folder: str, hours: int = 360, buckets: int
     lot = F.when(is_not_blank("lote_id"), F.col("lote_id")).alias("lote_id")
     signs = landed.select(lot, "recibido").withColumn("part", bucket_of("lote_id", buckets))
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def stretches_of(batch: DataFrame) -> DataFrame:
         # No silence fits inside a period as long as the limit, so its ends say all there is.
-        heard = batch.groupBy("lote_id", "part", F.window("recibido", f"{hours} hours")).agg(
+        return batch.groupBy("lote_id", "part", F.window("recibido", f"{hours} hours")).agg(
             F.min("recibido").alias("first_heard"), F.max("recibido").alias("last_heard")
         )
-        stored = table.read_partitions_of(batch).drop("heard_again")
+
+    def apply(heard: DataFrame, _: int) -> None:
+        stored = table.read_partitions_of(heard).drop("heard_again")
         table.rewrite(_merge_stretches(stored.unionByName(heard.drop("window")), limit))
 
     def read() -> DataFrame:
@@ -44,7 +46,7 @@ def lot_silences(landed: DataFrame, folder: str, hours: int = 360, buckets: int
         silences = stretches.where(F.col("lote_id").isNotNull() & silent)
         return silences.select("lote_id", "last_heard", "heard_again")
 
-    return update_job(signs, folder, apply, read)
+    return update_job(signs, folder, apply, read, condense=stretches_of)
 
 
 def _merge_stretches(stretches: DataFrame, limit: Column) -> DataFrame:
