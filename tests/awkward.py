@@ -40,7 +40,7 @@ ARRIVALS = [
 WEATHER_HEADER = "lote_id,fecha,temperatura,precipitacion"
 YIELD_HEADER = "lote_id,campana,rinde,fecha_cosecha"
 UPLOADS = [
-    ("clima_diario_1.csv", f"﻿\n \t\n{WEATHER_HEADER}\r\nA,2023-01-01,1,2\rB,,60,\n\n"),
+    ("clima_diario_1.csv", f"\ufeff\n \t\n{WEATHER_HEADER}\r\nA,2023-01-01,1,2\rB,,60,\n\n"),
     ("clima_diario_2.csv", f'{WEATHER_HEADER}\nA\n{WEATHER_HEADER}\n"",x,"1,5", 2 ,,\n,,,\n\xa0'),
     ("clima_diario_3.csv", '"Fecha", LOTE ID ,precipitacion,temperatura\n2023-01-01,"A,1",0,5'),
     ("clima_diario_4.csv", f"{WEATHER_HEADER},Lote ID\n,2023-01-01,NaN,1,B"),

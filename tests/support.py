@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +55,45 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_order)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> dict:
+    """What a column function makes of each text."""
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows.select("text", function(F.col("text"))).collect())
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files under a folder, by their paths within it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
+
+
+def write_text(path: str, text: str) -> str:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(text.encode())
+    return path
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stopping_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Expect the block to be stopped by a call of ``owner.name`` with arguments that fit."""
+    original = getattr(owner, name)
+
+    def guarded(*args, **options):
+        if when(*args):
+            raise Stopped
+        return original(*args, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception) as caught:
+        patch.setattr(owner, name, guarded)
+        yield
+    assert caught.type is Stopped or "Stopped" in str(caught.value)
+
+
 def run_sql(archive: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an archive folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -66,14 +109,16 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         for field in expected.schema
     ]
     assert actual.dtypes == types
-    found, wanted = (
-        sorted(zip(*table.to_pydict().values()), key=_order) for table in (actual.toArrow(), expected)
-    )
+    found, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
     assert len(found) == len(wanted)
     for row, other in zip(found, wanted):
         assert row == other or all(map(_close, row, other)), f"{row} != {other}"
 
 
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return sorted(zip(*table.to_pydict().values()), key=_order)
+
+
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

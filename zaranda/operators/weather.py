@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
 from zaranda.operators.curation import valid_rows, with_types
-from zaranda.operators.frames import consecutive_days, record
+from zaranda.operators.frames import record
 from zaranda.tables import CLIMA
 
 # Degrees Celsius above which crops are taken to grow.
@@ -74,7 +74,7 @@ def stuck_sensor_runs(landed: DataFrame, shortest_run: int = 5) -> DataFrame:
         .agg(F.min("temperatura").alias("temperatura"), F.max("temperatura").alias("highest"))
     )
     flat = days.where(F.col("temperatura") == F.col("highest"))
-    runs = consecutive_days(flat, ["lote_id", "temperatura"])
+    runs = _runs_of_days(flat, "temperatura")
     return runs.where(F.col("n_days") >= shortest_run).select(
         "lote_id",
         F.col("first_day").alias("run_start"),
@@ -91,7 +91,7 @@ def dry_spells(landed: DataFrame) -> DataFrame:
         .groupBy(*CLIMA.keys)
         .agg((F.max("precipitacion") == 0).alias("dry"))
     )
-    runs = consecutive_days(days.withColumn("year", F.year("fecha")), ["lote_id", "year", "dry"])
+    runs = _runs_of_days(days.withColumn("year", F.year("fecha")), "year", "dry")
     dry, length = F.col("dry"), F.col("n_days")
     spell = record(order=-length, start=F.col("first_day"), end=F.col("last_day"))
     years = runs.groupBy("lote_id", "year").agg(
@@ -184,3 +184,21 @@ def preharvest_weather(landed: DataFrame, harvests: DataFrame, days: int = 90) -
             F.sum(F.when(within, F.col("precipitacion"))).alias("precipitacion_total"),
         )
     )
+
+
+def _runs_of_days(days: DataFrame, *alike: str) -> DataFrame:
+    """Each lot's maximal runs of consecutive days that agree in the columns ``alike``.
+
+    Within a run, the date and the row's position grow in step, so their difference names it.
+    """
+    position = F.row_number().over(Window.partitionBy("lote_id").orderBy(*alike, "fecha"))
+    return (
+        days.withColumn("run", F.unix_date("fecha") - position)
+        .groupBy("lote_id", *alike, "run")
+        .agg(
+            F.min("fecha").alias("first_day"),
+            F.max("fecha").alias("last_day"),
+            F.count("*").cast("int").alias("n_days"),
+        )
+        .drop("run")
+    )
