@@ -74,9 +74,26 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for n, value in enumerate(["0", "-0", "0.0"] * 3)
     ]
     steady = [("S", *row[1:]) for row in stuck]
+    # Months with just enough days to be compared, and one with a day too few.
+    monthly = [
+        ("M", str(first + timedelta(n)), str(n % 7 + days), str(n % 3), 97, ARRIVALS[3])
+        for first, days in (
+            (date(2020, 1, 1), 19),
+            (date(2021, 1, 1), 20),
+            (date(2022, 1, 1), 21),
+            (date(2022, 2, 1), 22),
+        )
+        for n in range(days)
+    ]
+    foreign = [
+        ("F", fecha, degrees, "0", 98, ARRIVALS[3])
+        for fecha in ("2023-15-01", "2023-02-01", "2023-01-01", "2022-17-12", "2022-16-12")
+        for degrees in ("122", "122.1", "68", "50.5", "41")
+    ]
+    series = stuck + steady + monthly + foreign
     return {
         "rinde_lotes": _deliveries(draw, LOTS, CAMPAIGNS, NUMBERS, DATES),
-        "clima_diario": _deliveries(draw, LOTS, DATES, NUMBERS, NUMBERS) + stuck + steady,
+        "clima_diario": _deliveries(draw, LOTS, DATES, NUMBERS, NUMBERS) + series,
         "archivos_landing": [
             (n, name, draw.choice(ARRIVALS), text) for n, (name, text) in enumerate(UPLOADS)
         ],

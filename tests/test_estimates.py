@@ -101,7 +101,7 @@ def test_medians_are_exact_however_a_group_is_cut(spark, settings, max_rows_in_t
     draw = random.Random(5)
     groups = {str(size): [draw.random() for _ in range(size)] for size in (1, 2, 9, 500, 501)}
     groups |= {"ties": [1.0] * 300 + [2.0] * 300, "zeros": [0.0, -0.0, 0.0, 5.0] * 20}
-    rows = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, [(key, x) for key in groups for x in groups[key]], "key string, x double")
 
-    found = exact_medians(frame(spark, rows, "key string, x double"), ["key"], "x", max_rows_in_task)
+    found = exact_medians(rows, ["key"], "x", max_rows_in_task)
     assert tuples(found) == sorted((key, len(v), statistics.median(v)) for key, v in groups.items())

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, run_sql, stopping_at, tuples
+from tests.support import data_files, frame, run_sql, stopping_at, tuples, write_text
 from zaranda.plans.compaction import compact
 from zaranda.queries.curation import CURATE_CLIMA_SQL
 from zaranda.queries.storage import compact_curated_files
@@ -42,6 +42,15 @@ def test_a_folder_is_discovered_with_text_partitions(spark, table):
     assert ParquetTable.discover(spark, table.path) == table
 
 
+def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, folder):
+    notes = write_text(f"{folder}/data [old]/notes.txt", "keep")
+
+    for path in (f"{folder}/data [old]", notes):
+        with pytest.raises(FileExistsError, match="other than a table"):
+            parquet.save(spark.range(1), path)
+    assert Path(notes).read_text() == "keep"
+
+
 def test_named_partitions_are_read_without_listing_the_others(table):
     rows = table.read_partitions([("007",), ("absent",)])
 
@@ -125,8 +134,8 @@ def test_compacted_weather_has_one_file_per_curated_partition(spark, request, ar
 
 
 def test_scratch_tables_live_in_the_shared_folder_for_one_block(spark):
-    with workspace.scratch_tables(spark) as keep:
-        name, *_ = keep(spark.range(3)).inputFiles()
+    with workspace.scratch_tables(spark) as store:
+        name, *_ = store(spark.range(3)).inputFiles()
         assert files.qualified(spark, name).startswith(workspace.shared_folder(spark))
     assert not files.exists(spark, name)
 

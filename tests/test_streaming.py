@@ -137,11 +137,11 @@ def test_a_row_out_of_order_splits_or_cancels_a_silence(spark, deliver):
 
 def test_a_replay_takes_several_batches_and_resumes_once(spark, folder):
     archive = weather(spark, [(*LINE, number, day(number)) for number in range(9)])
-    sittings = []
+    batches_at_start = []
 
     def build(stream, folder):
-        sittings.append(len(list(Path(folder).glob("checkpoint/commits/[0-9]"))))
+        batches_at_start.append(len(list(Path(folder).glob("checkpoint/commits/[0-9]"))))
         return curation.curate_stream(stream, CLIMA, folder)
 
     assert replay(build, archive, folder=folder).count() == 9
-    assert sittings == [0, 2]
+    assert batches_at_start == [0, 2]

@@ -6,10 +6,12 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zaranda.operators.curation import reconcile
 from zaranda.operators.history import flatten_reports
 from zaranda.plans import bi, monitoring, quarantine
 from zaranda.plans.compaction import MAX_ROWS_PER_FILE, compact
@@ -73,6 +75,13 @@ def _check(spark: SparkSession, args: Arguments) -> dict:
     return {"report": report.path, "all_success": report.all_success}
 
 
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare a curated table with its landed CSV, and save the state of each partition."""
+    spec, landed = SPECS[args.table], read_csv(spark, args.input, multiline=args.multiline)
+    states = reconcile(open_curated(spark, spec, args.path).read(), landed, spec)
+    return save(states, args.output).groupBy("state").count()
+
+
 def _daily(spark: SparkSession, args: Arguments) -> list[dict]:
     """Curate, register and check both tables."""
     where = args.landing, args.curated, args.database
@@ -96,7 +105,8 @@ def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load every new file of an upload folder exactly once."""
-    return ingest_uploads(read_uploads(spark, args.uploads), args.curated).groupBy("status").count()
+    ledger = ingest_uploads(read_uploads(spark, args.uploads, args.since), args.curated)
+    return ledger.groupBy("status").count()
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -243,11 +253,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("--fallback", help="folder to read if the catalog does not list the table")
 
+    _add_multiline(table_command(_reconcile, input=csv, path="the curated table", output=replaced))
     command(_publish, curated=curated, database=database)
     sub = command(_preview, database=database, table="table or view", output="new folder")
     sub.add_argument("--rows", type=int, default=10, help="how many (default: %(default)s)")
 
-    command(_ingest, uploads="folder of hand-made CSV files", curated=curated)
+    sub = command(_ingest, uploads="folder of hand-made CSV files", curated=curated)
+    sub.add_argument("--since", type=datetime.fromisoformat, help="open no older file; in UTC")
+
     _add_multiline(table_command(_quarantine, input=csv, output=replaced))
     table_command(_repair, quarantine="folder of rejected rows", output="curated table to add to")
     table_command(_gate, input=load, output=replaced, holding="folder for the held deliveries")

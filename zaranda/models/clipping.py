@@ -94,27 +94,42 @@ def _survivors(values: Column) -> Column:
 
 
 def _clip_by_aggregation(yields: DataFrame) -> DataFrame:
-    def describe(rows: DataFrame, *carry: Column | str) -> DataFrame:
-        return materialize(
-            rows.groupBy(*_GROUP, *carry).agg(
-                F.count("*").alias("rows_kept"),
-                F.avg("rinde").alias("clean_mean"),
-                F.stddev_pop("rinde").alias("deviation"),
-                F.min("rinde").alias("clean_min"),
-                F.max("rinde").alias("clean_max"),
-            )
-        )
-
-    yields = materialize(yields)
-    value, size, mean = F.col("rinde"), F.col("rows_kept"), F.col("clean_mean")
-    remains = value.between(F.col("clean_min"), F.col("clean_max"))
-    survives = remains & _is_near(value, mean, F.col("deviation"))
-    unchanged = size == F.col("rows_before")
-    active = describe(yields).withColumns({"n_rows": size, "raw_mean": mean})
+    """Equal yields share their fate, so the rounds go over counts of values instead of rows."""
+    values = materialize(yields.groupBy(*_GROUP, "rinde").count())
+    start = yields.groupBy(*_GROUP).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("rinde").alias("raw_mean"),
+        F.stddev_pop("rinde").alias("deviation"),
+        F.min("rinde").alias("clean_min"),
+        F.max("rinde").alias("clean_max"),
+    )
+    active = materialize(start).withColumns(
+        {"rows_kept": F.col("n_rows"), "clean_mean": F.col("raw_mean")}
+    )
+    unchanged = F.col("rows_kept") == F.col("rows_before")
     settled = []
     while not active.isEmpty():
-        survivors = yields.join(active, _GROUP).where(survives)
-        state = describe(survivors, "n_rows", "raw_mean", size.alias("rows_before"))
+        state = materialize(_clip_once(values, active))
         settled.append(state.where(unchanged).withColumn("n_rounds", F.lit(len(settled))))
         active = state.where(~unchanged).drop("rows_before")
     return union_all(settled).drop("rows_before", "deviation")
+
+
+def _clip_once(values: DataFrame, state: DataFrame) -> DataFrame:
+    """The state after one more round. Moments are taken around the last mean, for precision."""
+    value, copies, mean = F.col("rinde"), F.col("count"), F.col("clean_mean")
+    remains = value.between(F.col("clean_min"), F.col("clean_max"))
+    survives = remains & _is_near(value, mean, F.col("deviation"))
+    survivors = values.join(state, _GROUP).where(survives)
+
+    def moment(power: int) -> Column:
+        return F.sum(copies * (value - mean) ** power) / F.sum(copies)
+
+    rows_before = F.col("rows_kept").alias("rows_before")
+    return survivors.groupBy(*_GROUP, "n_rows", "raw_mean", rows_before).agg(
+        F.sum(copies).alias("rows_kept"),
+        (F.sum(copies * value) / F.sum(copies)).alias("clean_mean"),
+        F.sqrt(F.greatest(moment(2) - moment(1) ** 2, F.lit(0.0))).alias("deviation"),
+        F.min(value).alias("clean_min"),
+        F.max(value).alias("clean_max"),
+    )

@@ -7,31 +7,32 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zaranda.sources.workspace import write_pieces
+
 
 def arrived_before(moment: datetime) -> Column:
     """Whether ``recibido`` is earlier than a zoneless moment, whatever the session's zone."""
     return F.col("recibido") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def split_at(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
-    """The rows before, between and after rising moments; every row is in exactly one load."""
-    loads = []
-    for cut in cuts:
-        loads.append(rows.where(arrived_before(cut)))
-        rows = rows.where(~arrived_before(cut))
-    return [*loads, rows]
+def split_at(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows that arrived before a moment, and the others."""
+    return rows.where(arrived_before(moment)), rows.where(~arrived_before(moment))
 
 
-def equal_periods(rows: DataFrame, count: int) -> list[DataFrame]:
-    """``count`` loads that each cover the same length of time."""
+def period_number(rows: DataFrame, count: int) -> Column:
+    """In which of ``count`` equally long periods, numbered from 0, each of the rows arrived."""
     first, last = rows.agg(F.min("recibido"), F.max("recibido")).first()
-    if first is None:
-        return [rows] * count
-    return split_at(rows, *(first + (last - first) * n / count for n in range(1, count)))
+    cuts = [first + (last - first) * n / count for n in range(1, count)] if first else []
+    return sum(((~arrived_before(cut)).cast("int") for cut in cuts), F.lit(0))
+
+
+def loads_by(rows: DataFrame, number: Column) -> dict[int, DataFrame]:
+    """One load per value of ``number``, the lowest first. The archive is read only once."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return {value: reader.parquet(path) for value, path in write_pieces(rows, number).items()}
 
 
 def yearly_loads(rows: DataFrame) -> dict[int, DataFrame]:
-    """One load per calendar year of arrival, the earliest first."""
-    year = F.year("recibido")
-    years = sorted(found for (found,) in rows.select(year).distinct().collect())
-    return {found: rows.where(year == found) for found in years}
+    """One load per calendar year of arrival."""
+    return loads_by(rows, F.year("recibido"))

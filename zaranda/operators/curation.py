@@ -2,7 +2,7 @@
 
 There are two levels. *Curated* rows pass the rules of the daily jobs, which keep text as it is
 and do not look at the calendar. *Valid* rows also have a real date and keys that are not blank.
-Everything here works row by row, on batches and on streams alike, except the two that count.
+Everything here works row by row, on batches and on streams alike, except the last three.
 """
 
 from __future__ import annotations
@@ -11,16 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
+from zaranda.functions.checksums import content_checksum
 from zaranda.functions.names import quoted
 from zaranda.operators.frames import record, rows_of, select_once
-from zaranda.tables import TableSpec
+from zaranda.tables import BY_LOT, TableSpec
+
+
+def has_keys(spec: TableSpec) -> Column:
+    """Whether none of the row's keys is null or empty."""
+    return V.all_of(V.is_present(key) for key in spec.keys)
 
 
 def rules(spec: TableSpec) -> dict[str, Column]:
     """The conditions of a curated row by name, in the order in which they are applied."""
     return {
         **{f"{r.column}_range": V.is_in_range(r.column, r.low, r.high) for r in spec.ranges},
-        "null_key": V.all_of(V.is_present(key) for key in spec.keys),
+        "null_key": has_keys(spec),
         "date_format": V.is_date_shaped(spec.date_column),
     }
 
@@ -80,19 +86,21 @@ def valid_rows(landed: DataFrame, spec: TableSpec, *carry: str) -> DataFrame:
     return typed.where(in_range & F.col(spec.date_column).isNotNull())
 
 
-def rejected_rows(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that curation drops, unaltered, with every rule they break in ``reasons``."""
+def rejection_reasons(spec: TableSpec) -> Column:
+    """The names of all the rules that the row breaks; null for a row that curation keeps."""
     broken = {name: ~holds for name, holds in rules(spec).items()}
-    return landed.where(~is_curated(spec)).withColumn("reasons", V.names_where(broken))
+    return F.when(~is_curated(spec), V.names_where(broken))
 
 
 def strict_flags(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Every row with the verdict of each strict validator, beside that of curation."""
     flags = strict_rules(spec)
-    flagged = landed.select(*spec.columns).withColumns(flags)
-    return flagged.withColumns(
-        {"all_ok": V.all_of(map(F.col, flags)), "kept_by_job": is_curated(spec)}
-    )
+    shared = [*(f"{r.column}_ok" for r in spec.ranges), "fecha_format_ok"]
+    verdicts = {
+        "all_ok": V.all_of(map(F.col, flags)),
+        "kept_by_job": V.all_of(map(F.col, shared)) & has_keys(spec),
+    }
+    return landed.select(*spec.columns).withColumns(flags).withColumns(verdicts)
 
 
 def repair_notation(rejected: DataFrame, spec: TableSpec) -> DataFrame:
@@ -137,5 +145,28 @@ def funnel(landed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def reconcile(stored: DataFrame, landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Whether each partition of a stored text table holds exactly what the landed rows call for.
+
+    ``state`` is ``current``, ``stale`` (other rows), ``missing`` or ``orphaned`` (no longer called
+    for). Quality suites cannot tell: a table that has lost or doubled rows still passes them.
+    """
+
+    def contents(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*BY_LOT).agg(
+            F.count("*").alias(f"rows_{side}"), content_checksum(spec.columns).alias(side)
+        )
+
+    state = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("expected").isNull(), "orphaned")
+        .when(F.col("stored") == F.col("expected"), "current")
+        .otherwise("stale")
+    )
+    expected = contents(curate(landed, spec), "expected")
+    both = contents(stored, "stored").join(expected, list(BY_LOT), "full")
+    return both.withColumn("state", state).drop("stored", "expected").fillna(0)
+
+
 def _identifying_keys(spec: TableSpec) -> list[str]:
     return [key for key in spec.keys if key != spec.date_column]

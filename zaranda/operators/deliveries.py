@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zaranda.functions import values as V
+from zaranda.functions.checksums import content_checksum
+from zaranda.operators.curation import has_keys
 from zaranda.sources.workspace import materialize
 from zaranda.tables import CLIMA, RINDE, TableSpec
 
-_FINGERPRINT_LANES = 3
-
 
 def duplicate_keys(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys reported more than once, and whether their readings conflict as text.
@@ -19,7 +18,7 @@ def duplicate_keys(landed: DataFrame, spec: TableSpec) -> DataFrame:
     a plain count has shown to repeat.
     """
     keys = list(spec.keys)
-    keyed = landed.where(V.all_of(V.is_present(key) for key in keys))
+    keyed = landed.where(has_keys(spec))
     counted = keyed.groupBy(keys).agg(
         F.count("*").alias("n_rows"),
         F.min("recibido").alias("first_received"),
@@ -47,18 +46,11 @@ def duplicate_keys(landed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def fingerprints(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per delivery: when it began to arrive, ``n_rows``, and a ``fingerprint`` of its lines.
-
-    The fingerprint is three sums of differently seeded 64-bit line hashes, so it ignores the order
-    of lines but not their repeats. Sums combine before the shuffle, so no delivery is gathered in
-    one place, and 192 bits make it negligible that two different deliveries agree by chance.
-    """
-    line = [F.coalesce(name, F.lit("")) for name in spec.columns]
-    hashes = (F.xxhash64(F.lit(seed), *line) for seed in range(_FINGERPRINT_LANES))
+    """Per delivery: when it began to arrive, ``n_rows``, and a ``fingerprint`` of its lines."""
     return landed.groupBy("entrega_id").agg(
         F.min("recibido").alias("recibido"),
         F.count("*").alias("n_rows"),
-        F.array(*(F.sum(value.cast("decimal(28,0)")) for value in hashes)).alias("fingerprint"),
+        content_checksum(spec.columns).alias("fingerprint"),
     )
 
 

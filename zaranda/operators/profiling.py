@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
 from zaranda.operators.curation import is_curated
-from zaranda.operators.frames import record, rows_of, union_all
-from zaranda.tables import NULL_LIMIT_PCT, Range, TableSpec
+from zaranda.operators.frames import record, rows_of, select_once, union_all
+from zaranda.tables import CLIMA, NULL_LIMIT_PCT, Range, TableSpec
 
 LATE_AFTER_DAYS = 30
 
@@ -79,22 +79,66 @@ def _value_classes(landed: DataFrame, bounds: Range) -> DataFrame:
 
 def date_problems(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose date is missing, malformed, impossible, in the future or in another campaign."""
-    text, day = F.col(spec.date_column), V.to_real_date(spec.date_column)
-    campaign = F.col("campana") if "campana" in spec.columns else F.lit(None).cast("string")
+    has_campaign = "campana" in spec.columns
+    dated = select_once(
+        landed,
+        {
+            **{name: F.col(name) for name in ("entrega_id", "lote_id", "recibido")},
+            "campana": F.col("campana") if has_campaign else F.lit(None).cast("string"),
+            "date_text": V.empty_to_null(spec.date_column),
+            "day": V.to_real_date(spec.date_column),
+        },
+    )
+    text, day, campaign = F.col("date_text"), F.col("day"), F.col("campana")
     problem = (
-        F.when(~V.is_present(text), "missing")
-        .when(~V.is_date_shaped(text), "bad_format")
+        F.when(text.isNull(), "missing")
+        .when(day.isNull() & ~V.is_date_shaped(text), "bad_format")
         .when(day.isNull(), "impossible")
         .when(day > F.col("recibido").cast("date"), "future")
-        .when(V.is_year(campaign) & ~text.startswith(campaign), "campaign_mismatch")
+        .when(~text.startswith(campaign) & V.is_year(campaign), "campaign_mismatch")
+    )
+    return dated.withColumn("problem", problem).dropna(subset="problem").drop("recibido", "day")
+
+
+def swapped_dates(landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Dates that fit their arrival only when day and month change places, with the rows of each.
+
+    Such rows pass curation and then count for a wrong or impossible day. A date fits when the row
+    arrived on that day or up to ``LATE_AFTER_DAYS`` later.
+    """
+    text, arrival = F.col(spec.date_column), F.col("recibido").cast("date")
+    exchanged = F.regexp_replace(text, r"\A(\d{4})-(\d\d)-(\d\d)\z", "$1-$3-$2")
+    likely = V.to_real_date(exchanged)
+
+    def fits(day: Column) -> Column:
+        return F.datediff(arrival, day).isin(*range(LATE_AFTER_DAYS + 1))
+
+    suspects = landed.where(F.when(fits(V.to_real_date(text)), False).otherwise(fits(likely)))
+    return suspects.groupBy(
+        "entrega_id", "lote_id", text.alias("date_text"), likely.alias("likely_date")
+    ).agg(F.count("*").alias("n_rows"))
+
+
+def fahrenheit_deliveries(landed: DataFrame) -> DataFrame:
+    """Deliveries of a lot's weather in which most temperatures are in range only as Fahrenheit.
+
+    Curation drops those readings, and takes the colder ones, ``passed_as_celsius``, for hot days.
+    """
+    bounds = next(r for r in CLIMA.ranges if r.column == "temperatura")
+    written = F.col("written")
+    celsius = (written - 32) * 5 / 9
+    passes, converts = (value.between(bounds.low, bounds.high) for value in (written, celsius))
+    return (
+        landed.withColumn("written", V.to_number(bounds.column))
+        .groupBy("entrega_id", "lote_id")
+        .agg(
+            F.count(written).alias("n_readings"),
+            F.count_if(converts & ~passes).alias("only_as_fahrenheit"),
+            F.count_if(passes).alias("passed_as_celsius"),
+            F.avg(F.when(converts, celsius)).alias("celsius_mean"),
+        )
+        .where(F.col("only_as_fahrenheit") * 2 > F.col("n_readings"))
     )
-    return landed.select(
-        "entrega_id",
-        "lote_id",
-        campaign.alias("campana"),
-        V.empty_to_null(text).alias("date_text"),
-        problem.alias("problem"),
-    ).where(F.col("problem").isNotNull())
 
 
 def lot_scorecard(landed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -88,7 +88,7 @@ def top_lots(landed: DataFrame, places: int = 10) -> DataFrame:
 
 def year_over_year(landed: DataFrame) -> DataFrame:
     """Each lot's mean yield against its own of the year before and against the campaign's lots."""
-    means = yearly_lot_means(landed)
+    means = materialize(yearly_lot_means(landed))
     year_before = Window.partitionBy("lote_id").orderBy("year").rangeBetween(-1, -1)
     campaigns = means.groupBy("campana").agg(F.avg("rinde_mean").alias("campaign_mean"))
     return (

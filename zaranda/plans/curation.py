@@ -49,8 +49,9 @@ def load_curated(
     has rows; either way it is safe to repeat. ``strict`` applies the strict validators and stores
     dates and numbers instead of text.
 
-    The input is read once. Rows are counted after the shuffle, in the tasks that write them,
-    because Spark would count twice whatever an earlier stage recomputes for a lost executor.
+    The input is read once, and shuffled only for a folder per lot; campaigns are few enough for
+    every task to write its own files. Rows are counted in the tasks that write them, because
+    Spark would count twice whatever an earlier stage recomputes for a lost executor.
     """
     missing = [name for name in spec.columns if name not in landed.columns]
     if missing:
@@ -60,8 +61,10 @@ def load_curated(
     if strict:
         rows = curation.with_types(rows, spec)
     table = ParquetTable.like(rows.drop(_KEPT), output_path, layout)
+    if "lote" in layout:
+        rows = table.cluster(rows)
     counts = Observation()
-    counted = table.cluster(rows).observe(
+    counted = rows.observe(
         counts, F.count("*").alias("rows_read"), F.count_if(_KEPT).alias("rows_kept")
     )
     kept = counted.where(F.col(_KEPT)).drop(_KEPT).sortWithinPartitions(*BY_LOT)
@@ -102,8 +105,8 @@ def curate_uploads(files: DataFrame, spec: TableSpec, output_path: str, skipped_
     unnamed = F.when(F.array_contains("header", ""), "unnamed_column")
     described = uploads.uploads_of(files, spec)
     reason = F.coalesce(uploads.header_fault(), unnamed)
-    with scratch_tables(files.sparkSession) as keep:
-        verdicts = keep(described.select("archivo_id", "nombre", "header", reason.alias("reason")))
+    with scratch_tables(files.sparkSession) as store:
+        verdicts = store(described.select("archivo_id", "nombre", "header", reason.alias("reason")))
         skipped = save(verdicts.where(F.col("reason").isNotNull()), skipped_path)
         further = uploads.further_columns(verdicts.where(F.col("reason").isNull()), spec)
     log.info("%s: skipped %d files, listed in %s", spec.name, skipped.count(), skipped_path)

@@ -37,21 +37,21 @@ def ingest_uploads(files: DataFrame, curated_dir: str) -> DataFrame:
     """
     ledger = open_ledger(files.sparkSession, curated_dir)
     known = ledger.read()
-    unseen = uploads.describe_uploads(files.join(known, "archivo_id", "left_anti"))
-    unseen = unseen.withColumn("digest", F.sha2("contenido", 256))
+    unseen = files.join(known, "archivo_id", "left_anti")
+    if unseen.isEmpty():
+        return known
+    unseen = uploads.describe_uploads(unseen).withColumn("digest", F.sha2("contenido", 256))
     fault = uploads.header_fault().alias("header_fault")
-    with scratch_tables(files.sparkSession) as keep:
-        entries = keep(unseen.select("archivo_id", "nombre", "recibido", *_CONTENT, fault))
-        if entries.isEmpty():
-            return known
-        entries = keep(_with_status(entries, known))
+    with scratch_tables(files.sparkSession) as store:
+        entries = store(unseen.select("archivo_id", "nombre", "recibido", *_CONTENT, fault))
+        entries = store(_with_status(entries, known))
         loading = entries.where(F.col("status") == "loaded")
         resumed = _note_attempt(loading, curated_dir)
         accepted = files.join(loading.select("archivo_id", "digest"), "archivo_id")
         counts = []
         for spec in SPECS.values():
             own = uploads.uploads_of(accepted, spec)
-            lines = keep(uploads.parse_rows(own, spec.columns, ["archivo_id", *_LINE]))
+            lines = store(uploads.parse_rows(own, spec.columns, ["archivo_id", *_LINE]))
             _append_lines(lines, spec, f"{curated_dir}/{spec.name}", resumed)
             counts.append(audit(lines, spec, "archivo_id"))
         outcome = entries.join(union_all(counts), "archivo_id", "left")

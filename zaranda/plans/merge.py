@@ -40,8 +40,8 @@ class LatestWeather:
         """Insert the load's new days and correct those for which it has a later reading."""
         month = month_text("fecha")
         readings = with_numbers(curate(landed, CLIMA), CLIMA).withColumn("month", month)
-        with scratch_tables(self.table.spark) as keep:
-            incoming = keep(readings.select(*self.table.schema.names))
+        with scratch_tables(self.table.spark) as store:
+            incoming = store(readings.select(*self.table.schema.names))
             candidates = self.table.read_partitions_of(incoming).unionByName(incoming)
             self.table.rewrite(deliveries.latest_readings(candidates).withColumn("month", month))
 
@@ -67,9 +67,9 @@ class CurrentYields:
         keys = list(RINDE.keys)
         incoming = curate(landed, RINDE).select(*self.table.schema.names)
         applied = self.applied.read()
-        with scratch_tables(self.table.spark) as keep:
+        with scratch_tables(self.table.spark) as store:
             newer = deliveries.newer_deliveries(incoming, applied)
-            newer = keep(newer.withColumn("lote", sanitize("lote_id")))
+            newer = store(newer.withColumn("lote", sanitize("lote_id")))
             if newer.isEmpty():
                 return
 
@@ -94,7 +94,7 @@ class YieldVersions:
 
     def latest(self) -> int:
         """The number of the newest complete version; 0 when there is none."""
-        return files.count_matches(self.spark, f"{self.path}/v*.json")
+        return files.count_matches(self.spark, self.path, "v*.json")
 
     def publish(self, landed: DataFrame) -> int:
         """Write what all of ``landed`` amounts to as the next version, and return its number."""
@@ -102,8 +102,8 @@ class YieldVersions:
         table = self._table(version)
         yields = curate(landed, RINDE).select(*table.schema.names)
         # Spark splits a hot join key only if neither side comes straight out of an aggregation.
-        with scratch_tables(self.spark) as keep:
-            latest = keep(deliveries.latest_deliveries(yields))
+        with scratch_tables(self.spark) as store:
+            latest = store(deliveries.latest_deliveries(yields))
             table.overwrite(deliveries.rows_of_deliveries(yields, latest))
         files.write_json(self.spark, f"{table.path}.json", {"version": version})
         return version

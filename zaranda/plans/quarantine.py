@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from zaranda.functions import values as V
 from zaranda.operators import curation
+from zaranda.plans.curation import load_curated
 from zaranda.sources.parquet import ParquetTable, save
 from zaranda.sources.workspace import materialize, scratch_tables
 from zaranda.tables import BY_CAMPAIGN, NULL_LIMIT_PCT, TableSpec
@@ -22,11 +23,10 @@ _REPAIRED = StructField("repaired", ArrayType(StringType()))
 
 def quarantine_rejects(landed: DataFrame, spec: TableSpec, path: str) -> ParquetTable:
     """Store the rows that curation drops, and make sure that no row is unaccounted for."""
-    counts = Observation()
-    counted = landed.observe(
-        counts, F.count("*").alias("read"), F.count_if(curation.is_curated(spec)).alias("kept")
-    )
-    rejected = curation.rejected_rows(counted, spec)
+    counts, passes = Observation(), F.col("reasons").isNull()
+    judged = landed.withColumn("reasons", curation.rejection_reasons(spec))
+    counted = judged.observe(counts, F.count("*").alias("read"), F.count_if(passes).alias("kept"))
+    rejected = counted.where(~passes)
     quarantine = ParquetTable.like(rejected, path)
     quarantine.overwrite(rejected)
     read, kept, stored = counts.get["read"], counts.get["kept"], quarantine.read().count()
@@ -45,8 +45,8 @@ def replay_repairs(quarantine: ParquetTable, curated: ParquetTable, spec: TableS
     curated = _with_repair_record(curated)
     quarantine.recover()
     tried = curation.repair_notation(quarantine.read().withColumn("as held", F.struct("*")), spec)
-    with scratch_tables(curated.spark) as keep:
-        recovered = keep(curation.curate(tried, spec).to(curated.schema))
+    with scratch_tables(curated.spark) as store:
+        recovered = store(curation.curate(tried, spec).to(curated.schema))
         released = recovered.count()
         if released:
             replayed = curated.read_partitions_of(recovered).dropna(subset=_REPAIRED.name)
@@ -79,7 +79,7 @@ def gate_deliveries(
     Every delivery is judged before anything is written, so no held row is ever published.
     Returns each delivery's decision beside its rows as found in the two outputs.
     """
-    keyless = ~V.all_of(V.is_present(key) for key in spec.keys)
+    keyless = ~curation.has_keys(spec)
     too_many = V.exceeds_share("null_key_rows", "n_rows", limit_pct)
     decisions = materialize(
         landed.groupBy("entrega_id")
@@ -89,7 +89,7 @@ def gate_deliveries(
     refused = materialize(decisions.where(F.col("decision") == "held").select("entrega_id"))
     held = save(landed.join(refused, "entrega_id", "left_semi"), holding_path)
     accepted = landed.join(refused, "entrega_id", "left_anti")
-    published = save(curation.curate(accepted, spec), published_path, BY_CAMPAIGN)
+    published = load_curated(accepted, spec, published_path, layout=BY_CAMPAIGN).table.read()
     for stored, name in ((published, "rows_published"), (held, "rows_held")):
         found = stored.groupBy("entrega_id").agg(F.count("*").alias(name))
         decisions = decisions.join(found, "entrega_id", "left").fillna({name: 0})

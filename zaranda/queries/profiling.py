@@ -76,6 +76,37 @@ SELECT table_name, entrega_id, lote_id, campana, date_text,
 FROM dated WHERE problem IS NOT NULL"""
 
 
+def swapped_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find dates that make sense for their arrival only with day and month exchanged."""
+    return for_both_tables(spark, sf_dir, profiling.swapped_dates)
+
+
+SWAPPED_DATES_SQL = f"""
+WITH {_DATED}, exchanged AS (
+    SELECT *, {sql.real_date("(date_text[:4] || date_text[8:] || date_text[5:7])")} AS likely_date
+    FROM dated
+)
+SELECT table_name, entrega_id, lote_id, date_text, likely_date, count(*) AS n_rows
+FROM exchanged
+WHERE recibido::DATE - likely_date BETWEEN 0 AND 30
+  AND (recibido::DATE - day BETWEEN 0 AND 30) IS NOT TRUE
+GROUP BY ALL"""
+
+
+def fahrenheit_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the deliveries in which a station seems to report in Fahrenheit."""
+    return profiling.fahrenheit_deliveries(archived(spark, sf_dir, CLIMA))
+
+
+FAHRENHEIT_DELIVERIES_SQL = f"""
+WITH {sql.WEATHER}
+SELECT entrega_id, lote_id, count(t) AS n_readings,
+       count(*) FILTER (t > 50 AND t <= 122) AS only_as_fahrenheit,
+       count(*) FILTER (t_ok) AS passed_as_celsius,
+       avg((t - 32) / 1.8) FILTER (t BETWEEN -4 AND 122) AS celsius_mean
+FROM weather GROUP BY entrega_id, lote_id HAVING 2 * only_as_fahrenheit > n_readings"""
+
+
 def arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how late rows arrive, which tells how far back a load must reach."""
     return for_both_tables(spark, sf_dir, profiling.arrival_lateness)

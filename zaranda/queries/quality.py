@@ -18,6 +18,7 @@ from zaranda.tables import BY_CAMPAIGN, CLIMA, RINDE, SPECS, TableSpec
 
 
 def _check_before_and_after(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
+    """This points the table's entries in the databases ``landing`` and ``curated`` at its rows."""
     folder = new_folder(spark, "dq")
     landed = archived(spark, sf_dir, spec)
     tables = {
@@ -52,7 +53,7 @@ FROM counts WHERE total_rows > 0"""
 
 
 def dq_run_rinde(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check the yields as tables of the databases ``landing`` and ``curated``; save the reports."""
+    """Check the yields in the catalog before and after curation, and save both reports."""
     return _check_before_and_after(spark, sf_dir, RINDE)
 
 
@@ -65,7 +66,7 @@ DQ_RUN_RINDE_SQL = _suite_sql(
 
 
 def dq_run_clima(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check the weather as tables of the databases ``landing`` and ``curated``; save the reports."""
+    """Check the weather in the catalog before and after curation, and save both reports."""
     return _check_before_and_after(spark, sf_dir, CLIMA)
 
 
@@ -135,7 +136,8 @@ FROM judged WHERE len(expectations) > 0"""
 def dq_rule_table_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the checks that the rule table describes, each with its own tolerance."""
     landed = {spec: archived(spark, sf_dir, spec) for spec in SPECS.values()}
-    return check_rules(archived(spark, sf_dir, "reglas_dq"), landed, new_folder(spark, "dq_results"))
+    rules = archived(spark, sf_dir, "reglas_dq")
+    return check_rules(rules, landed, new_folder(spark, "dq_results"))
 
 
 DQ_RULE_TABLE_SUITE_SQL = f"""

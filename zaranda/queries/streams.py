@@ -34,7 +34,8 @@ def stream_dedupe_clima(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STREAM_DEDUPE_CLIMA_SQL = f"""
-WITH {sql.WEATHER} SELECT DISTINCT lote_id, fecha, temperatura, precipitacion FROM curated_weather"""
+WITH {sql.WEATHER}
+SELECT DISTINCT lote_id, fecha, temperatura, precipitacion FROM curated_weather"""
 
 
 def stream_null_rate_alarm(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ _DEFAULTS = {
     # One lot can hold a third of a table: split its join partitions even at an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load still opens thousands of files, so it should not collapse into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Stream state is never evicted, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -21,7 +21,10 @@ _DEFAULTS = {
 }
 
 _LOCAL_DEFAULTS = {
+    # What fits on one machine is small, and would never be split at a cluster's thresholds.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     # On a local disk the default manager starts several processes for each file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

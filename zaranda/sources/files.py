@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,37 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, location = hadoop_path(spark, pattern)
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths within a folder match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = hadoop_path(spark, f"{literal}/{pattern}")
     return len(file_system.globStatus(location) or ())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a table as Spark writes one.
+
+    Spark's overwrite mode empties whatever folder it is given, even one named by mistake.
+    """
+    file_system, location = hadoop_path(spark, path)
+    own = count_matches(spark, path, "{part-*,*=*,_*,.*}")
+    if file_system.isFile(location) or count_matches(spark, path, "*") > own:
+        raise FileExistsError(f"{path} holds something other than a table and is not replaced.")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, location = hadoop_path(spark, source)
+    if exists(spark, target) or not file_system.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write one small JSON document under an exact name."""
     file_system, location = hadoop_path(spark, path)

@@ -21,6 +21,9 @@ FILE_NUMBER = "file number"
 # Up to this many partitions are opened by name; more are picked out by a join.
 MAX_NAMED_PARTITIONS = 1000
 
+# In fewer shuffle partitions, ordinary folders would be cut up together with the hot ones.
+_FEWEST_CLUSTERS = 64
+
 
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema whose columns are all text."""
@@ -67,9 +70,13 @@ class ParquetTable:
         schema = StructType(stored.fields + text_schema(partition_by).fields)
         return cls(spark, path, schema, partition_by)
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        """All rows; none when nothing has been written yet."""
-        if not files.exists(self.spark, self.path):
+        """All rows, partition columns last; none when nothing has been written yet."""
+        if not self.exists():
             return self._no_rows()
         return self._reader().parquet(self.path)
 
@@ -87,7 +94,7 @@ class ParquetTable:
         ``rows`` may lack the inner partition columns, and then selects all of their values.
         """
         self.recover()
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return self._no_rows()
         levels = list(takewhile(lambda level: level in rows.columns, self.partition_by))
         touched = rows.select(*levels).distinct()
@@ -99,7 +106,8 @@ class ParquetTable:
 
     def count_partitions(self) -> int:
         """How many partition folders there are."""
-        return files.count_matches(self.spark, self._folder_of(["*"] * len(self.partition_by)))
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return files.count_matches(self.spark, self.path, pattern)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files.
@@ -108,15 +116,19 @@ class ParquetTable:
         """
         if FILE_NUMBER in rows.columns:
             return rows.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        clusters = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_CLUSTERS)
+        return rows.hint("rebalance", clusters, *self.partition_by)
 
     def overwrite(
         self, rows: DataFrame, *, touched_only: bool = False, clustered: bool = False
     ) -> None:
         """Replace the whole table, or with ``touched_only`` the partitions that ``rows`` fall in.
 
-        ``clustered`` says that the caller has applied :meth:`cluster` already.
+        ``clustered`` says that the rows need no :meth:`cluster`, or have had it already.
         """
+        files.require_replaceable(self.spark, self.path)
         self.recover()
         scope = "dynamic" if touched_only else "static"
         self._write(rows if clustered else self.cluster(rows), "overwrite", scope)
@@ -189,11 +201,17 @@ class ParquetTable:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, values))
         return "/".join((self.path, *levels))
 
+    def _stored_schema(self) -> StructType:
+        """Partition columns last. Spark puts them there too, but only while there are rows."""
+        data = [field for field in self.schema if field.name not in self.partition_by]
+        return StructType(data + [self.schema[name] for name in self.partition_by])
+
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema)
+        return self.spark.read.schema(self._stored_schema())
 
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        fields = self._stored_schema()
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from zaranda.session import is_local
 from zaranda.sources import files
@@ -52,6 +52,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_new(rows, new_folder(rows.sparkSession, "step"))
 
 
+def write_pieces(rows: DataFrame, number: Column) -> dict[int, str]:
+    """Sort the rows in one pass into a new folder for each of the few values of ``number``."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "pieces")
+    writer = rows.withColumn("piece", number).write.partitionBy("piece")
+    writer.options(**files.PARQUET_OPTIONS).parquet(path)
+    names = (name for name in files.child_names(spark, path) if name.startswith("piece="))
+    values = sorted(int(name.removeprefix("piece=")) for name in names)
+    return {value: f"{path}/piece={value}" for value in values}
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`materialize` for jobs that run every day: its tables last only for the block."""

@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from zaranda.functions.values import month_text
 from zaranda.operators.curation import is_curated, with_partition_columns
 from zaranda.sources.parquet import ParquetTable
-from zaranda.streaming.job import StreamJob, append_job, update_job
+from zaranda.streaming.job import StreamJob, update_job
 from zaranda.tables import BY_LOT, TableSpec
 
 
 def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
     """Append the curated rows, partitioned by campaign and lot.
 
-    Each batch reports ``rows_read``, ``rows_kept`` and ``rows_dropped`` in its progress.
+    Spark's file sink commits each batch exactly once. Each batch reports ``rows_read``,
+    ``rows_kept`` and ``rows_dropped`` in its progress.
     """
     kept = F.col("is kept")
     flagged = with_partition_columns(landed.withColumn("is kept", is_curated(spec)), spec)
-    counted = flagged.hint("rebalance", *BY_LOT).observe(
+    table = ParquetTable.like(flagged.drop(kept), f"{folder}/table", BY_LOT)
+    counted = table.cluster(flagged).observe(
         "curation",
         F.count("*").alias("rows_read"),
         F.count_if(kept).alias("rows_kept"),
         F.count_if(~kept).alias("rows_dropped"),
     )
-    return append_job(counted.where(kept).drop(kept), folder, BY_LOT)
+    return StreamJob(table.stream_writer(counted.where(kept).drop(kept)), folder, table.read)
 
 
 def dedupe_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:

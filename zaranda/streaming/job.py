@@ -70,9 +70,9 @@ def read_inbox(
     schema: StructType | str,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream."""
+    """The Parquet files that land anywhere under a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -80,12 +80,6 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def append_job(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
-    """Append a stream to ``folder/table``; Spark's file sink commits each batch exactly once."""
-    table = ParquetTable.like(rows, f"{folder}/table", partition_by)
-    return StreamJob(table.stream_writer(rows), folder, table.read)
-
-
 def update_job(
     changes: DataFrame,
     folder: str,

@@ -1,16 +1,15 @@
-"""Running a streaming job over archived rows, in the order in which they once arrived."""
+"""Running a streaming job over archived rows, period by period as they once arrived."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from zaranda.operators.arrivals import equal_periods
+from zaranda.operators.arrivals import period_number
 from zaranda.sources import files
-from zaranda.sources.parquet import ParquetTable
+from zaranda.sources.workspace import write_pieces
 from zaranda.streaming.job import FILES_PER_BATCH, StreamJob, read_inbox
 
 
@@ -18,31 +17,34 @@ def replay(
     job: Callable[..., StreamJob],
     *archived: DataFrame,
     folder: str,
-    sittings: Sequence[int] = (2, 1),
+    periods_per_run: Sequence[int] = (2, 1),
 ) -> DataFrame:
     """Feed archived tables to ``job(*streams, folder=...)`` and return its final output.
 
-    History is cut into equal periods, and ``sittings`` says how many of them land in each table's
-    inbox before each start of the job. The job takes them in a batch or more each and then stops,
-    so every later sitting resumes from the saved progress. ``folder`` must be new.
+    History is cut into equal periods, and ``periods_per_run`` says how many of them land in each
+    table's inbox before each start of the job. The job takes them in about a batch each and then
+    stops, so every later run resumes from the saved progress. ``folder`` must be new.
     """
-    periods = [iter(equal_periods(rows, sum(sittings))) for rows in archived]
-    for count in sittings:
+    waiting = [write_pieces(rows, period_number(rows, sum(periods_per_run))) for rows in archived]
+    landed = 0
+    for count in periods_per_run:
+        due = range(landed, landed + count)
         streams = [
-            _deliver(list(islice(loads, count)), f"{folder}/inbox_{n}")
-            for n, loads in enumerate(periods)
+            _land(rows, periods, due, f"{folder}/inbox_{n}")
+            for n, (rows, periods) in enumerate(zip(archived, waiting))
         ]
-        sitting = job(*streams, folder=folder)
-        sitting.drain()
-    return sitting.read()
-
-
-def _deliver(loads: list[DataFrame], path: str) -> DataFrame:
-    """Land the loads and return the inbox as a stream that takes at most one per batch."""
-    inbox, pattern = ParquetTable.like(loads[0], path), f"{path}/*.parquet"
-    landed_before = files.count_matches(inbox.spark, pattern)
-    for load in loads:
-        inbox.append(load)
-    files_per_load = (files.count_matches(inbox.spark, pattern) - landed_before) / len(loads)
-    files_per_batch = min(math.ceil(files_per_load), FILES_PER_BATCH)
-    return read_inbox(inbox.spark, path, inbox.schema, files_per_batch)
+        run = job(*streams, folder=folder)
+        run.drain()
+        landed += count
+    return run.read()
+
+
+def _land(rows: DataFrame, periods: Mapping[int, str], due: range, inbox: str) -> DataFrame:
+    """Move the periods that are due into the inbox, and return the inbox as a stream."""
+    spark, n_files = rows.sparkSession, 0
+    files.make_folder(spark, inbox)
+    for number in periods.keys() & due:
+        files.move(spark, periods[number], f"{inbox}/{number}")
+        n_files += files.count_matches(spark, f"{inbox}/{number}", "*.parquet")
+    files_per_batch = min(math.ceil(n_files / len(due)) or 1, FILES_PER_BATCH)
+    return read_inbox(spark, inbox, rows.schema, files_per_batch)
