@@ -1,13 +1,16 @@
 """From landed CSV to a partitioned table."""
 
+import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from tests.support import data_files, tuples, uploads, write_text, yields
+from tests.support import data_files, frame, tuples, uploads, write_text, yields
 from zaranda import CLIMA, RINDE
 from zaranda.plans.curation import curate_csv, curate_uploads, load_curated
 from zaranda.sources.curated import open_curated
+from zaranda.sources.landing import read_csv, write_csv
 from zaranda.tables import BY_CAMPAIGN
 
 HEADER = ",".join(RINDE.columns)
@@ -17,6 +20,18 @@ def partitions(path):
     return {str(Path(name).parent) for name in data_files(path)}
 
 
+def test_any_text_survives_a_round_trip_through_csv(spark, folder):
+    # Made-up values, drawn from the characters that CSV readers treat specially.
+    draw, characters = random.Random(1), 'a ,"\\#\n\r\t\x00\ufeff\u2028🌽'
+    rows = [
+        tuple("".join(draw.choices(characters, k=draw.randint(0, 4))) or None for _ in "abc")
+        for _ in range(3000)
+    ]
+    write_csv(frame(spark, rows, "a string, b string, c string"), f"{folder}/csv")
+
+    assert Counter(tuples(read_csv(spark, f"{folder}/csv", multiline=True))) == Counter(rows)
+
+
 def test_yields_keep_their_text_and_are_filed_by_campaign_and_lot(spark, landing, folder):
     load = curate_csv(spark, RINDE, f"{landing}/rinde_lotes.csv", f"{folder}/out")
 

@@ -113,6 +113,21 @@ def test_compaction_leaves_the_fewest_files_and_every_row(spark, table):
     assert tuples(sizes, "count") == [(1,), (3,), (10,), (10,)]
 
 
+def test_compaction_keeps_columns_that_only_some_files_have(spark, table):
+    table.append(frame(spark, [("d", 4, "7", "late")], f"{COLUMNS}, note string"))
+
+    compact(table)
+
+    stored = spark.read.parquet(f"{table.path}/part=7")
+    assert tuples(stored) == [("b", 2, None), ("c", 3, None), ("d", 4, "late")]
+
+
+def test_a_table_that_a_stream_keeps_a_log_of_is_not_compacted(table):
+    Path(table.path, "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        compact(table)
+
+
 def test_a_stop_during_compaction_loses_no_rows(spark, table):
     table.append(frame(spark, ROWS, COLUMNS))
     with stopping_at(ParquetTable, "_write"):

@@ -11,6 +11,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     # One lot can hold a third of a table: split its join partitions even at an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet shrinks these rows about tenfold; judged by their files, too many would be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A small load still opens thousands of files, so it should not collapse into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Stream state is never evicted, so it belongs on disk rather than on the heap.

@@ -50,13 +50,13 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but a table as Spark writes one.
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Refuse a path that holds anything but a table as Spark writes one in that file format.
 
     Spark's overwrite mode empties whatever folder it is given, even one named by mistake.
     """
     file_system, location = hadoop_path(spark, path)
-    own = count_matches(spark, path, "{part-*,*=*,_*,.*}")
+    own = count_matches(spark, path, f"{{part-*.{extension},*=*,_*,.*}}")
     if file_system.isFile(location) or count_matches(spark, path, "*") > own:
         raise FileExistsError(f"{path} holds something other than a table and is not replaced.")
 

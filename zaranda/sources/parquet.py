@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -70,6 +70,14 @@ class ParquetTable:
         schema = StructType(stored.fields + text_schema(partition_by).fields)
         return cls(spark, path, schema, partition_by)
 
+    def with_all_columns(self) -> ParquetTable:
+        """The table with every further column that any of its files holds; this opens them all."""
+        if _first_data_file(self.spark, self.path) is None:
+            return self
+        found = self.spark.read.parquet(self.path, mergeSchema=True).schema
+        further = [field for field in found if field.name not in self.schema.names]
+        return replace(self, schema=StructType(self.schema.fields + further))
+
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return files.exists(self.spark, self.path)
@@ -128,7 +136,7 @@ class ParquetTable:
 
         ``clustered`` says that the rows need no :meth:`cluster`, or have had it already.
         """
-        files.require_replaceable(self.spark, self.path)
+        files.require_replaceable(self.spark, self.path, "parquet")
         self.recover()
         scope = "dynamic" if touched_only else "static"
         self._write(rows if clustered else self.cluster(rows), "overwrite", scope)

@@ -37,19 +37,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a folder that must not exist yet, and return them as stored."""
-    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage.
 
-    A written table, unlike a checkpoint, tells Spark its true size, so Spark broadcasts it in a
-    join exactly when it is small enough.
+    A written table, unlike a checkpoint, tells Spark its size, so a join broadcasts it while it
+    is small and shuffles it when it is not.
     """
-    return write_new(rows, new_folder(rows.sparkSession, "step"))
+    return _write_new(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
 
 
 def write_pieces(rows: DataFrame, number: Column) -> dict[int, str]:
@@ -68,7 +62,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """A :func:`materialize` for jobs that run every day: its tables last only for the block."""
     made_here = new_folder(spark, "scratch")
     try:
-        yield lambda rows: write_new(rows, f"{made_here}/{unique_name('step')}")
+        yield lambda rows: _write_new(spark, rows, f"{made_here}/{unique_name('step')}")
     finally:
         file_system, location = files.hadoop_path(spark, made_here)
         file_system.delete(location, True)
+
+
+def _write_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

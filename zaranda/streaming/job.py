@@ -13,6 +13,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from zaranda.sources.parquet import ParquetTable
+from zaranda.sources.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -90,12 +91,9 @@ def update_job(
     """Hand each batch, reduced by ``condense``, to ``apply``, which must be safe to repeat."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Cached, so that ``apply`` can reread it without running the stateful steps again.
-        batch = condense(batch).persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Stored, so that ``apply`` can reread it without running the stateful steps again.
+        with scratch_tables(changes.sparkSession) as store:
+            apply(store(condense(batch)), batch_id)
 
     return StreamJob(changes.writeStream.outputMode("update").foreachBatch(on_batch), folder, read)
 
