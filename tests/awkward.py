@@ -139,7 +139,9 @@ def _reports(draw: random.Random) -> list[str]:
         changes.append({"timestamp": str(moment), "validations": entries[: draw.randint(1, 2)]})
     whole = json.dumps(sound)
     broken = ["", "null", whole[:-1], f"[{whole}]", f"{whole} x", f"{whole},{whole}", whole * 2]
-    return [json.dumps(sound | change, indent=2) + "\n" for change in changes] + broken
+    broken += [f"{whole}]}}", whole.replace('"', "'"), f'{whole[:-1]}, "status": [1 2]}}']
+    odd = [f'{whole[:-1]}, "nota": 1, "nota": 2}}', *broken]
+    return [json.dumps(sound | change, indent=2) + "\n" for change in changes] + odd
 
 
 def _points(draw: random.Random) -> list[tuple]:

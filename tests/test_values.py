@@ -82,6 +82,11 @@ def test_names_are_normalised_alike_in_python_and_in_spark(spark):
     assert evaluate(spark, names.normalized_name, written) == expected
 
 
+def test_a_long_run_of_spaces_within_a_name_is_kept(spark):
+    name = "a" + " " * 200_000 + "b"
+    assert list(evaluate(spark, names.trim_white_space, [f" {name} "]).values()) == [name]
+
+
 def test_folding_agrees_with_unicode_decomposition(spark):
     def fold(text):
         decomposed = unicodedata.normalize("NFD", text)

@@ -8,6 +8,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every character that ``str.strip`` removes; the last of them is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def quoted(*parts: str) -> str:
     """A dotted identifier whose parts may hold any character."""
@@ -21,7 +24,7 @@ def normalize_name(name: str) -> str:
 
 def trim_white_space(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def normalized_name(name: Column) -> Column:

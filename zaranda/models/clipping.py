@@ -38,6 +38,7 @@ def _is_near(value: Column, mean: Column, deviation: Column) -> Column:
 
 
 def _clip_within_tasks(yields: DataFrame) -> DataFrame:
+    """Gather each group's yields in an array and run its rounds as a fold over that array."""
     values = F.col("values")
 
     def within(state: Column) -> Column:
@@ -83,6 +84,8 @@ def _mean(values: Column) -> Column:
 
 
 def _survivors(values: Column) -> Column:
+    """The values of an array that one round leaves."""
+
     def around(mean: Column) -> Column:
         squares = F.transform(values, lambda value: (value - mean) * (value - mean))
         return _let(

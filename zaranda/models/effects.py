@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.operators.frames import small_frame
@@ -11,7 +11,7 @@ from zaranda.sources.workspace import materialize
 
 # The direct solution holds a square matrix with one row per campaign in memory.
 MAX_DIRECT_CAMPAIGNS = 200
-# Sweeps end once no campaign effect moves by this many kg/ha.
+# Iteration ends once every campaign effect is known to within this many kg/ha.
 _TOLERANCE = 1e-4
 
 
@@ -22,15 +22,16 @@ def lot_and_campaign_effects(
 
     The effects minimise the squared residuals of the ``rinde_mean`` cells plus their own squares.
     Given the campaign effects, each lot's effect follows from its own cells, so only the former
-    need solving for: directly while campaigns are few, and by alternating sweeps beyond that.
+    need solving for: directly while campaigns are few, and by iteration beyond that.
     """
     cells = materialize(lot_means.select("lote_id", "campana", "rinde_mean"))
     overall = cells.agg(F.avg("rinde_mean")).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("rinde_mean") - overall)
     names = [name for (name,) in cells.select("campana").distinct().take(max_direct_campaigns + 1)]
     is_small = len(names) <= max_direct_campaigns
-    campaigns = _solve_directly(cells, names) if is_small else _solve_by_sweeps(cells)
-    lots = _best_effects(cells, "lote_id", campaigns, "campana")
+    campaigns = _solve_directly(cells, names) if is_small else _solve_by_iteration(cells)
+    rest = cells.join(campaigns.select("campana", "effect"), "campana")
+    lots = _lot_effects(rest, F.col("excess") - F.col("effect"))
 
     def report(effects: DataFrame, factor: str, member: str) -> DataFrame:
         return effects.select(
@@ -43,13 +44,10 @@ def lot_and_campaign_effects(
     return report(lots, "lot", "lote_id").union(report(campaigns, "campaign", "campana"))
 
 
-def _best_effects(cells: DataFrame, factor: str, others: DataFrame, other: str) -> DataFrame:
-    """The optimal effects of one factor while those of the other are held fixed."""
-    unexplained = F.sum(F.col("excess") - F.col("effect"))
-    return (
-        cells.join(others.select(other, "effect"), other)
-        .groupBy(factor)
-        .agg(F.count("*").alias("n_cells"), (unexplained / (F.count("*") + 1)).alias("effect"))
+def _lot_effects(cells: DataFrame, value: Column) -> DataFrame:
+    """The lot effects that best explain a value of the cells."""
+    return cells.groupBy("lote_id").agg(
+        F.count("*").alias("n_cells"), (F.sum(value) / (F.count("*") + 1)).alias("effect")
     )
 
 
@@ -88,23 +86,34 @@ def _solve_directly(cells: DataFrame, names: list[str]) -> DataFrame:
     return small_frame(cells.sparkSession, solved, "campana string, n_cells bigint, effect double")
 
 
-def _solve_by_sweeps(cells: DataFrame) -> DataFrame:
-    """Alternate between the two factors, with all state in Spark.
+def _solve_by_iteration(cells: DataFrame) -> DataFrame:
+    """Solve the same equations by preconditioned conjugate gradients, with all vectors in Spark.
 
-    Sweeps alone are slow to trade a constant between lots and campaigns. At the optimum both sets
-    of effects have the same sum, so each sweep ends by making that trade outright.
+    The penalty keeps every eigenvalue at 1 or more, so no effect is further from its optimum than
+    the residual is long.
     """
-    campaigns = cells.select("campana").distinct().withColumn("effect", F.lit(0.0))
-    while True:
-        lots = materialize(_best_effects(cells, "lote_id", campaigns, "campana"))
-        before = campaigns.select("campana", F.col("effect").alias("before"))
-        swept = _best_effects(cells, "campana", lots, "lote_id")
-        swept = materialize(swept.join(before, "campana"))
-        totals = F.sum("effect"), F.count("*")
-        lot_sum, n_lots = lots.agg(*totals).first()
-        largest_step = F.max(F.abs(F.col("effect") - F.col("before")))
-        campaign_sum, n_campaigns, moved = swept.agg(*totals, largest_step).first()
-        trade = (lot_sum - campaign_sum) / (n_lots + n_campaigns)
-        campaigns = swept.withColumn("effect", F.col("effect") + trade)
-        if moved + abs(trade) < _TOLERANCE:
-            return campaigns
+    effect, residual, direction = map(F.col, ("effect", "residual", "direction"))
+    scaled = residual / (F.col("n_cells") + 1)
+    sizes = F.sum(residual * scaled), F.sqrt(F.sum(residual * residual))
+    state = materialize(_left_by_lots(cells, "excess")).withColumnRenamed("left", "residual")
+    state = state.withColumns({"effect": F.lit(0.0), "direction": scaled})
+    weight, length = state.agg(*sizes).first()
+    while length > _TOLERANCE:
+        tried = cells.join(state.select("campana", "direction"), "campana")
+        state = materialize(state.join(_left_by_lots(tried, "direction"), ["campana", "n_cells"]))
+        response = F.col("left") + direction
+        step = weight / state.agg(F.sum(direction * response)).first()[0]
+        moved = {"effect": effect + step * direction, "residual": residual - step * response}
+        state = state.withColumns(moved).drop("left")
+        earlier_weight, (weight, length) = weight, state.agg(*sizes).first()
+        state = state.withColumn("direction", scaled + weight / earlier_weight * direction)
+    return state
+
+
+def _left_by_lots(cells: DataFrame, value: str) -> DataFrame:
+    """Per campaign, the sum of what the best lot effects leave unexplained of a value."""
+    return (
+        cells.join(_lot_effects(cells, F.col(value)), "lote_id")
+        .groupBy("campana")
+        .agg(F.count("*").alias("n_cells"), F.sum(F.col(value) - F.col("effect")).alias("left"))
+    )

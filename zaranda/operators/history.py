@@ -6,13 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
-from zaranda.operators.frames import select_once
-
-REPORT_SCHEMA = (
-    "suite_name string, table string, database string, timestamp string, total_rows bigint, "
-    "status string, validations array<struct<expectation:string,column:string,success:boolean,"
-    "null_count:bigint,null_percentage:double,out_of_range:bigint>>"
-)
+from zaranda.operators.frames import record, rows_of, select_once
+
+_REPORT_FIELDS = {
+    "suite_name": "string",
+    "table": "string",
+    "database": "string",
+    "timestamp": "string",
+    "total_rows": "bigint",
+    "status": "string",
+    "validations": (
+        "array<struct<expectation:string,column:string,success:boolean,"
+        "null_count:bigint,null_percentage:double,out_of_range:bigint>>"
+    ),
+}
+REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _REPORT_FIELDS.items())
 
 # The fields that a readable report must have, and the JSON type of each.
 _REQUIRED = {
@@ -23,6 +31,7 @@ _REQUIRED = {
     "total_rows": "BIGINT",
     "validations": "ARRAY",
 }
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _SERIES = ("database_name", "table_name", "expectation")
 
@@ -107,23 +116,25 @@ def failure_streaks(checks: DataFrame, shortest: int = 2) -> DataFrame:
 def _parse(documents: DataFrame) -> DataFrame:
     """``ruta`` and the typed ``report``, null where the text is not a complete report.
 
-    ``from_json`` would turn any value into text and ignore what follows the closing brace.
-    A variant keeps the JSON types, and parsing inside brackets makes trailing text an error.
+    Left to itself, ``from_json`` turns any value into text and ignores what follows the closing
+    brace. The fields are therefore read as variants, which keep their JSON types, and the text is
+    put inside an envelope whose end is reached only if nothing trails the report.
     """
-    bracketed = F.try_parse_json(F.concat(F.lit("["), "documento", F.lit("]")))
-    closed = F.btrim("documento", F.lit(" \t\r\n")).endswith("}")
-    parsed = documents.select("ruta", F.when(closed, bracketed).alias("json"))
-
-    def json_type(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get("json", path, "variant"))
-
+    fields = ", ".join(f"{name}: variant" for name in _REPORT_FIELDS)
+    envelope = F.from_json(
+        F.concat(F.lit('{"reports": ['), "documento", F.lit('], "ended": true}')),
+        f"reports array<struct<{fields}>>, ended boolean, broken string",
+        {"columnNameOfCorruptRecord": "broken", **_STRICT_JSON},
+    )
+    parsed = documents.select("ruta", rows_of([envelope]))
+    found = F.get("reports", 0)
+    typed = {n: F.try_variant_get(found[n], "$", kind) for n, kind in _REPORT_FIELDS.items()}
+    complete = F.col("ended") & F.col("broken").isNull() & (F.size("reports") == 1)
     well_typed = V.all_of(
-        json_type(f"$[0].{name}").startswith(kind) for name, kind in _REQUIRED.items()
+        F.schema_of_variant(found[name]).startswith(kind) for name, kind in _REQUIRED.items()
     )
-    moment = _to_moment(F.try_variant_get("json", "$[0].timestamp", "string"))
-    readable = well_typed & moment.isNotNull() & json_type("$[1]").isNull()
-    report = F.when(readable, F.try_variant_get("json", "$[0]", REPORT_SCHEMA))
-    return select_once(parsed, {"ruta": F.col("ruta"), "report": report})
+    readable = complete & well_typed & _to_moment(typed["timestamp"]).isNotNull()
+    return select_once(parsed, {"ruta": F.col("ruta"), "report": F.when(readable, record(**typed))})
 
 
 def _to_moment(text: Column) -> Column:

@@ -69,7 +69,7 @@ def header_fault() -> Column:
     """Why a described upload's header cannot be trusted; null when it can."""
     return (
         F.when(F.col("header").isNull(), "no_header")
-        .when(F.size(colliding_columns()) > 0, "repeated_column")
+        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated_column")
         .when(F.size(missing_columns()) > 0, "missing_column")
     )
 

@@ -27,6 +27,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    # Listing a local disk takes less time than starting jobs to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     # On a local disk the default manager starts several processes for each file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -43,10 +45,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's preferred settings wherever the session has none of its own."""
     settings = dict(_DEFAULTS)
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
         settings.update(_LOCAL_DEFAULTS)
-        settings["spark.sql.shuffle.partitions"] = cores
-        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

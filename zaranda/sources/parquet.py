@@ -74,8 +74,8 @@ class ParquetTable:
         """The table with every further column that any of its files holds; this opens them all."""
         if _first_data_file(self.spark, self.path) is None:
             return self
-        found = self.spark.read.parquet(self.path, mergeSchema=True).schema
-        further = [field for field in found if field.name not in self.schema.names]
+        stored = self.spark.read.parquet(self.path, mergeSchema=True, recursiveFileLookup=True)
+        further = [field for field in stored.schema if field.name not in self.schema.names]
         return replace(self, schema=StructType(self.schema.fields + further))
 
     def exists(self) -> bool:
