@@ -24,6 +24,7 @@ _DEFAULTS = {
 
 _LOCAL_DEFAULTS = {
     # What fits on one machine is small, and would never be split at a cluster's thresholds.
+    "parquet.block.row.count.limit": "50000",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",

@@ -22,7 +22,7 @@ FILE_NUMBER = "file number"
 MAX_NAMED_PARTITIONS = 1000
 
 # In fewer shuffle partitions, ordinary folders would be cut up together with the hot ones.
-_FEWEST_CLUSTERS = 64
+_FEWEST_CLUSTERS = 512
 
 
 def text_schema(names: Sequence[str]) -> StructType:
