@@ -9,9 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from zaranda.session import is_local
+from zaranda.session import is_local, session_settings
 from zaranda.sources import files
 
+# Once rows are stored, the shuffle files behind them are of no more use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -69,5 +72,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _write_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.options(**files.PARQUET_OPTIONS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
