@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from zaranda.session import is_local, session_settings
 from zaranda.sources import files
 
-# Once rows are stored, the shuffle files behind them are of no more use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once rows are stored, the shuffle files behind them are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A hot key is split even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +76,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _write_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, _WHILE_STORING):
         rows.write.options(**files.PARQUET_OPTIONS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
