@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zaranda.llm import markov, mixing, quality, secret_scan
+from zaranda.llm import markov, mixing, quality, secret_scan, tokenization
+from zaranda.llm.byte_bpe import ByteBpe
+from zaranda.llm.embedding_duplicates import embedding_groups
+from zaranda.llm.html_extraction import extract_main_text
+from zaranda.llm.line_dedup import deduplicate_lines
+from zaranda.llm.minhash import MinHash
+from zaranda.llm.near_duplicates import near_duplicate_groups
 
 # The weights that sources get in turn, in the order of their names.
 WEIGHT_CYCLE = (5, 2, 1)
@@ -16,6 +22,35 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, and keep one of each."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=2))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded text."""
+    vocabulary = ByteBpe.load()
+    encoded = tokenization.encode_documents(read_table(spark, sf_dir, "documents"), vocabulary)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return tokenization.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the vectors of a label whose cosine is 0.93 or more, and keep one of each group."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the secrets of every document, with counts and a digest of those of known form."""
     docs = read_table(spark, sf_dir, "documents")
@@ -49,3 +84,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the quality of every document with a model learnt from four fifths of the labels."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return quality.classify_documents(docs, labels)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document without the lines that nearly repeat an earlier line of the corpus."""
+    cleaned = deduplicate_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("document.doc_id", "text", n_removed, "removed_lines")
