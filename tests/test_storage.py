@@ -34,7 +34,7 @@ def test_a_table_that_was_never_written_is_empty(spark, folder):
     table = ParquetTable.declared(spark, f"{folder}/absent", COLUMNS, ["part"])
 
     assert table.read().columns == ["key", "value", "part"]
-    assert table.read().count() == table.count_partitions() == 0
+    assert table.read().count() == 0
     assert ParquetTable.discover(spark, table.path) is None
 
 
@@ -58,9 +58,36 @@ def test_named_partitions_are_read_without_listing_the_others(table):
     assert all("part=007" in name for name in rows.inputFiles())
 
 
-@pytest.mark.parametrize("named", [0, 1000])
-def test_an_upsert_replaces_keys_and_leaves_other_partitions(spark, table, monkeypatch, named):
-    monkeypatch.setattr(parquet, "MAX_NAMED_PARTITIONS", named)
+def test_an_update_of_very_many_partitions_opens_no_other_partition(spark, table):
+    awkward = [None, "a/b: c", "100%", "[é]{x}", "*"]
+    table.append(frame(spark, [("d", 4, part) for part in awkward], COLUMNS))
+    (sample,) = Path(table.path, "part=007").glob("*.parquet")
+    many = [f"p{number}" for number in range(1100)]
+    for part in many:
+        Path(table.path, f"part={part}").mkdir()
+        Path(table.path, f"part={part}", sample.name).write_bytes(sample.read_bytes())
+
+    def stored(parts):
+        return table.read_partitions_of(frame(spark, [("e", 5, part) for part in parts], COLUMNS))
+
+    opened = stored([*many, *awkward, "absent"]).inputFiles()
+    assert len(opened) == len(many + awkward)
+    assert not any("part=007" in name or "part=7" in name for name in opened)
+    assert {part for (part,) in tuples(stored(awkward), "part")} == set(awkward)
+
+
+@pytest.mark.parametrize("description", ["whole", "cut short"])
+def test_a_table_is_discovered_with_columns_that_few_files_have(spark, table, description):
+    table.append(frame(spark, [("d", 4, "7", "late")], f"{COLUMNS}, note string"))
+    if description == "cut short":
+        files.hadoop_path(spark, table.path)[0].create(
+            files.hadoop_path(spark, f"{table.path}/_table.json")[1]
+        ).close()
+
+    assert ParquetTable.discover(spark, table.path).read().columns == ["key", "value", "note", "part"]
+
+
+def test_an_upsert_replaces_keys_and_leaves_other_partitions(spark, table):
     untouched = data_files(f"{table.path}/part=007")
 
     for value in (8, 9):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -35,21 +34,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none when it does not exist."""
     file_system, location = hadoop_path(spark, folder)
-    if file_system.isDirectory(location):
-        for status in file_system.listStatus(location):
-            yield status.getPath().getName()
+    if not file_system.isDirectory(location):
+        return []
+    # Fetched as one text, because every call into the JVM takes a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many paths within a folder match a glob pattern."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = hadoop_path(spark, f"{literal}/{pattern}")
+    file_system, location = hadoop_path(spark, f"{literal_pattern(folder)}/{pattern}")
     return len(file_system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
     """Refuse a path that holds anything but a table as Spark writes one in that file format.
 

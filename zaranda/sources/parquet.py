@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import takewhile
+from json import JSONDecodeError
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +16,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from zaranda.sources import files
+from zaranda.sources.versions import Versions
 from zaranda.sources.workspace import unique_name
 
 # Rows that carry this column go to one file per partition and value; it is not stored.
 FILE_NUMBER = "file number"
 
-# Up to this many partitions are opened by name; more are picked out by a join.
-MAX_NAMED_PARTITIONS = 1000
+# The file in which a table keeps its columns, and what Spark calls the folder of a null value.
+_DESCRIPTION = "_table.json"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # In fewer shuffle partitions, ordinary folders would be cut up together with the hot ones.
 _FEWEST_CLUSTERS = 512
@@ -58,25 +63,25 @@ class ParquetTable:
 
     @classmethod
     def discover(cls, spark: SparkSession, path: str) -> ParquetTable | None:
-        """Describe a folder from its first data file, partition columns as text.
+        """The table in a folder, with every column that was ever written to it.
 
-        Gives ``None`` when the folder holds no data file.
+        A folder that others wrote is described from all of its files, partition columns as text.
+        Gives ``None`` when it holds no data file.
         """
+        if described := cls._described(spark, path):
+            return described
         found = _first_data_file(spark, path)
         if found is None:
             return None
         partition_by = tuple(folder.partition("=")[0] for folder in found[:-1])
-        stored = spark.read.parquet("/".join((path, *found))).schema
-        schema = StructType(stored.fields + text_schema(partition_by).fields)
-        return cls(spark, path, schema, partition_by)
+        stored = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True).schema
+        data = [field for field in stored if field.name not in partition_by]
+        return cls(spark, path, StructType(data + text_schema(partition_by).fields), partition_by)
 
     def with_all_columns(self) -> ParquetTable:
-        """The table with every further column that any of its files holds; this opens them all."""
-        if _first_data_file(self.spark, self.path) is None:
-            return self
-        stored = self.spark.read.parquet(self.path, mergeSchema=True, recursiveFileLookup=True)
-        further = [field for field in stored.schema if field.name not in self.schema.names]
-        return replace(self, schema=StructType(self.schema.fields + further))
+        """The table with every further column that any of its files holds."""
+        stored = self.discover(self.spark, self.path)
+        return self._widened(stored.schema) if stored else self
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -90,8 +95,21 @@ class ParquetTable:
 
     def read_partitions(self, partitions: Sequence[Sequence]) -> DataFrame:
         """The rows under the given leading partition values; no other folder is even listed."""
-        folders = [self._folder_of(values) for values in partitions]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+
+        @cache
+        def subfolders(folder: str) -> dict[str, str]:
+            return {unquote(name): name for name in files.child_names(self.spark, folder)}
+
+        def folder_of(values: Sequence) -> str | None:
+            folder = self.path
+            for level, value in zip(self.partition_by, values):
+                wanted = f"{level}={_NULL_FOLDER if value in (None, '') else value}"
+                if wanted not in subfolders(folder):
+                    return None
+                folder = f"{folder}/{subfolders(folder)[wanted]}"
+            return files.literal_pattern(folder)
+
+        folders = sorted(set(map(folder_of, partitions)) - {None})
         if not folders:
             return self._no_rows()
         return self._reader().option("basePath", self.path).parquet(*folders)
@@ -104,18 +122,15 @@ class ParquetTable:
         self.recover()
         if not self.exists():
             return self._no_rows()
-        levels = list(takewhile(lambda level: level in rows.columns, self.partition_by))
-        touched = rows.select(*levels).distinct()
-        named = touched.coalesce(1).take(MAX_NAMED_PARTITIONS + 1)
-        plain = all(is_plain_folder_name(value) for values in named for value in values)
-        if len(named) > MAX_NAMED_PARTITIONS or not plain:
-            return self.read().join(touched, levels, "left_semi")
-        return self.read_partitions(named)
-
-    def count_partitions(self) -> int:
-        """How many partition folders there are."""
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        return files.count_matches(self.spark, self.path, pattern)
+        levels = takewhile(lambda level: level in rows.columns, self.partition_by)
+        touched = rows.select(*(F.col(level).cast("string") for level in levels)).distinct()
+        return self.read_partitions(touched.collect())
+
+    def extent(self) -> tuple[int, int]:
+        """How many partitions have rows, and the bytes of their files. No column is read."""
+        origins = self.read().select(*self.partition_by, "_metadata.file_name", "_metadata.file_size")
+        partitions = F.count_distinct(F.struct(*self.partition_by))
+        return tuple(origins.distinct().agg(partitions, F.zeroifnull(F.sum("file_size"))).first())
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files.
@@ -134,17 +149,23 @@ class ParquetTable:
     ) -> None:
         """Replace the whole table, or with ``touched_only`` the partitions that ``rows`` fall in.
 
-        ``clustered`` says that the rows need no :meth:`cluster`, or have had it already.
+        If the write fails, the table stays as it was. A table that is replaced as a whole is kept
+        among its :class:`Versions`. ``clustered`` says that the rows need no :meth:`cluster`, or
+        have had it already.
         """
         files.require_replaceable(self.spark, self.path, "parquet")
         self.recover()
-        scope = "dynamic" if touched_only else "static"
-        self._write(rows if clustered else self.cluster(rows), "overwrite", scope)
+        rows = rows if clustered else self.cluster(rows)
+        if touched_only:
+            self._write(rows, "overwrite")
+        else:
+            with Versions(self.spark, self.path).replacing() as staging:
+                replace(self, path=staging)._write(rows, "append")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.recover()
-        self._write(self.cluster(rows), "append", "static")
+        self._write(self.cluster(rows), "append")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table lacks, which makes a repeat harmless.
@@ -176,19 +197,20 @@ class ParquetTable:
         if check:
             check(staged)
         files.write_json(self.spark, f"{staging}/_READY", {})
-        self._write(self.cluster(staged), "overwrite", "dynamic")
+        self._write(self.cluster(staged), "overwrite")
         # The marker goes first: a half-removed copy must never be taken for a complete one.
         for made_here in (f"{staging}/_READY", staging):
             file_system, location = files.hadoop_path(self.spark, made_here)
             file_system.delete(location, True)
 
     def recover(self) -> None:
-        """Finish a :meth:`rewrite` that was stopped. Its staged copy is marked and kept."""
+        """Finish a write that was stopped. A rewrite's staged copy is marked and kept."""
+        Versions(self.spark, self.path).recover()
         for name in files.child_names(self.spark, self._staging_root):
             staging = f"{self._staging_root}/{name}"
             ready = files.exists(self.spark, f"{staging}/_READY")
             if ready and not files.exists(self.spark, f"{staging}/_APPLIED"):
-                self._write(self.cluster(self.spark.read.parquet(staging)), "overwrite", "dynamic")
+                self._write(self.cluster(self.spark.read.parquet(staging)), "overwrite")
                 files.write_json(self.spark, f"{staging}/_APPLIED", {})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -205,9 +227,30 @@ class ParquetTable:
     def _staging_root(self) -> str:
         return f"{self.path.rstrip('/')}.rewrites"
 
-    def _folder_of(self, values: Sequence) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.partition_by, values))
-        return "/".join((self.path, *levels))
+    @classmethod
+    def _described(cls, spark: SparkSession, path: str) -> ParquetTable | None:
+        """The table by its own description; ``None`` if that is absent or a stop cut it short."""
+        if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
+            return None
+        try:
+            stored = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+        except JSONDecodeError:
+            return None
+        return cls(spark, path, StructType.fromJson(stored["schema"]), tuple(stored["partition_by"]))
+
+    def _describe(self, written: StructType) -> None:
+        """Add the columns that are about to be written to the table's description."""
+        known = self.discover(self.spark, self.path)
+        table = (known or replace(self, schema=self._stored_schema()))._widened(written)
+        if table != known:
+            schema = table.schema.toNullable().jsonValue()
+            description = {"schema": schema, "partition_by": self.partition_by}
+            files.write_json(self.spark, f"{self.path}/{_DESCRIPTION}", description)
+
+    def _widened(self, other: StructType) -> ParquetTable:
+        names = set(self.schema.names)
+        further = [field for field in other if field.name not in names]
+        return replace(self, schema=StructType(self.schema.fields + further))
 
     def _stored_schema(self) -> StructType:
         """Partition columns last. Spark puts them there too, but only while there are rows."""
@@ -222,11 +265,12 @@ class ParquetTable:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._describe(rows.schema)
         writer = rows.write.mode(mode).partitionBy(*self.partition_by)
         writer.options(
             **files.PARQUET_OPTIONS,
-            partitionOverwriteMode=scope,
+            partitionOverwriteMode="dynamic",
             maxRecordsPerFile=self.max_rows_per_file,
         ).parquet(self.path)
 

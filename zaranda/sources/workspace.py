@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from zaranda.session import is_local, session_settings
 from zaranda.sources import files
 
+# Computes rows into the shared folder and returns them as stored there.
+Store = Callable[[DataFrame], DataFrame]
+
 _WHILE_STORING = {
     # Once rows are stored, the shuffle files behind them are of no more use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -48,9 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage.
 
     A written table, unlike a checkpoint, tells Spark its size, so a join broadcasts it while it
-    is small and shuffles it when it is not.
+    is small and shuffles it when it is not. The table is removed when the application ends.
     """
-    return _write_new(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+    made_here = new_folder(rows.sparkSession, "step")
+    stored = _write_new(rows.sparkSession, rows, made_here)
+    file_system, location = files.hadoop_path(rows.sparkSession, made_here)
+    file_system.deleteOnExit(location)
+    return stored
 
 
 def write_pieces(rows: DataFrame, number: Column) -> dict[int, str]:
@@ -65,7 +72,7 @@ def write_pieces(rows: DataFrame, number: Column) -> dict[int, str]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` for jobs that run every day: its tables last only for the block."""
     made_here = new_folder(spark, "scratch")
     try:
