@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.awkward import awkward_tables, write_archive
 from tests.support import write_text
 from zaranda import build_session
+from zaranda.session import session_settings
 from zaranda.sources.workspace import unique_name
 
 # Made-up deliveries. In each, three lines pass, one is out of range and one lacks a measure.
@@ -51,6 +53,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -84,16 +88,5 @@ def database() -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(session_settings(spark, values))

@@ -1,15 +1,18 @@
 """Streaming jobs under late rows, restarts and batches that are run twice."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import frame, tuples, weather, yields
+from tests.support import data_files, frame, tuples, weather, yields
 from zaranda import CLIMA
+from zaranda.queries.streams import stream_dq_rinde
 from zaranda.sources.archive import SCHEMAS
 from zaranda.streaming import conditions, curation, quality, silences
+from zaranda.streaming.changes import ChangeTable
 from zaranda.streaming.job import read_inbox
 from zaranda.streaming.replay import replay
 
@@ -98,6 +101,8 @@ def test_a_late_point_revises_its_period_and_alerts_when_the_alarm_begins(spark,
     assert drained_twice(job_with((1, 2.0), (2, 10.0))) == [(START, 2, 6.0, True)]
     assert drained(job_with((3, 9.0))) == [(START, 3, 7.0, True)]
     assert tuples(spark.read.parquet(f"{folder}/alerts")) == [(START, 2, 6.0, "high_null_rate", 1)]
+    # One store tells copies of points, the other holds the periods.
+    assert len(list(Path(folder).glob("checkpoint/state/[0-9]"))) == 2
 
 
 def test_late_and_future_dated_rows_do_not_spoil_the_latest_conditions(spark, deliver):
@@ -135,6 +140,37 @@ def test_a_row_out_of_order_splits_or_cancels_a_silence(spark, deliver):
     ]
 
 
+@pytest.mark.parametrize("build", [conditions.latest_conditions, silences.lot_silences])
+def test_a_small_batch_writes_only_its_own_lots(spark, deliver, folder, build):
+    deliver(build, weather(spark, [(f"lot {n}", *LINE[1:]) for n in range(500)])).drain()
+    written = data_files(f"{folder}/table")
+
+    deliver(build, weather(spark, [("lot 7", *LINE[1:])])).drain()
+
+    assert data_files(f"{folder}/table") > written
+    assert spark.read.parquet(f"{folder}/table").count() == 501
+
+
+def test_changes_are_compacted_and_their_slots_used_again(spark, folder):
+    columns, expected = "key string, value int", {}
+    table = ChangeTable(spark, f"{folder}/table", columns, "key", compact_every=3)
+    for batch_id, keys in enumerate(["aab", "c", [None], "", "a", "", "bb", [None]]):
+        rows = [(key, batch_id) for key in keys]
+        for _ in range(1 + (batch_id > 5)):
+            table.update(frame(spark, rows, columns), batch_id)
+
+        expected |= {key: [row for row in rows if row[0] == key] for key in keys}
+        assert Counter(tuples(table.read())) == Counter(sum(expected.values(), []))
+    assert len(list(Path(folder).glob("table/slot=*"))) == 3
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, awkward_archive):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    stream_dq_rinde(plain, awkward_archive).collect()
+    assert plain.conf.getAll == before
+
+
 def test_a_replay_takes_several_batches_and_resumes_once(spark, folder):
     archive = weather(spark, [(*LINE, number, day(number)) for number in range(9)])
     batches_at_start = []

@@ -16,6 +16,9 @@ from zaranda.functions.names import quoted
 from zaranda.operators.frames import record, rows_of, select_once
 from zaranda.tables import BY_LOT, TableSpec
 
+# Working columns. Normalised column names hold no space, so these cannot clash with a sender's.
+KEPT, MISSING = "is kept", "values missing"
+
 
 def has_keys(spec: TableSpec) -> Column:
     """Whether none of the row's keys is null or empty."""
@@ -78,6 +81,21 @@ def curate(landed: DataFrame, spec: TableSpec) -> DataFrame:
     return with_partition_columns(landed.where(is_curated(spec)), spec)
 
 
+def judge(landed: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame:
+    """Every row as it would be stored, whether it is ``KEPT``, and its ``MISSING`` source values.
+
+    A rejected row holds nothing else, so it can be counted after a shuffle at almost no cost.
+    """
+    verdict = {
+        KEPT: is_valid(spec) if strict else is_curated(spec),
+        MISSING: sum((~V.is_present(name)).cast("int") for name in spec.columns),
+    }
+    rows = with_partition_columns(landed.withColumns(verdict), spec)
+    rows = with_types(rows, spec) if strict else rows
+    stored = (name for name in rows.columns if name not in verdict)
+    return rows.select(*(F.when(F.col(KEPT), F.col(quoted(n))).alias(n) for n in stored), *verdict)
+
+
 def valid_rows(landed: DataFrame, spec: TableSpec, *carry: str) -> DataFrame:
     """The source columns of the valid rows as real dates and numbers, plus those in ``carry``."""
     named = landed.where(V.all_of(V.is_not_blank(key) for key in _identifying_keys(spec)))

@@ -15,10 +15,9 @@ def split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``max_rows`` rows, and those of the larger groups.
 
-    The second is ``None`` when no group is larger. Keys may not be null. The rows are stored
-    first, because they are read once to be counted and once for each side.
+    The second is ``None`` when no group is larger. Keys may not be null. Only the keys of the large
+    groups are stored; the rows are read once to be counted and once for each side.
     """
-    rows = materialize(rows)
     sizes = rows.groupBy(*keys).count()
     large = materialize(sizes.where(F.col("count") > max_rows).select(*keys))
     if large.isEmpty():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 
 from zaranda.operators.frames import union_all
 from zaranda.plans.curation import load_curated
-from zaranda.session import apply_defaults
 from zaranda.sources.archive import read_archive
 from zaranda.sources.landing import write_csv
 from zaranda.sources.parquet import ParquetTable
 from zaranda.sources.workspace import new_folder
-from zaranda.tables import BY_LOT, SPECS, TableSpec
+from zaranda.tables import SPECS, TableSpec
 
 # Where the archive is cut when a query replays it as an earlier and a later load.
 CUT_OVER = datetime(2023, 1, 1)
 
 
 def archived(spark: SparkSession, sf_dir: str, table: TableSpec | str) -> DataFrame:
-    """A table of the archive, in a session that has the library's default settings."""
+    """A table of the archive, by its spec or its name."""
     name = table if isinstance(table, str) else table.name
-    return read_archive(apply_defaults(spark), sf_dir, name)
+    return read_archive(spark, sf_dir, name)
 
 
 def for_both_tables(
@@ -45,9 +44,7 @@ def export_landing(spark: SparkSession, sf_dir: str, *specs: TableSpec) -> str:
     return folder
 
 
-def curated_copy(
-    spark: SparkSession, sf_dir: str, spec: TableSpec, folder: str, layout: Sequence[str] = BY_LOT
-) -> ParquetTable:
+def curated_copy(spark: SparkSession, sf_dir: str, spec: TableSpec, folder: str) -> ParquetTable:
     """Curate an archived table's source columns into ``folder/NAME``."""
     landed = archived(spark, sf_dir, spec).select(*spec.columns)
-    return load_curated(landed, spec, f"{folder}/{spec.name}", layout=layout).table
+    return load_curated(landed, spec, f"{folder}/{spec.name}").table

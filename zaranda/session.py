@@ -43,16 +43,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the library's preferred settings wherever the session has none of its own."""
+def missing_defaults(spark: SparkSession) -> dict[str, str]:
+    """The library's preferred settings for which the session has none of its own."""
     settings = dict(_DEFAULTS)
     if is_local(spark):
         settings.update(_LOCAL_DEFAULTS)
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
@@ -79,4 +76,7 @@ def build_session(
     builder = builder.config(map={"spark.ui.enabled": "false", **(config or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    for key, value in missing_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark

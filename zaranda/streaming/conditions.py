@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from zaranda.functions.values import month_of
 from zaranda.operators.curation import valid_rows
-from zaranda.streaming.job import StreamJob, bucket_of, upsert_job
+from zaranda.streaming.changes import COMPACT_EVERY
+from zaranda.streaming.job import StreamJob, keyed_job, upsert_job
 from zaranda.tables import CLIMA, RINDE
 
 
-def latest_conditions(weather: DataFrame, folder: str, buckets: int = 8) -> StreamJob:
+def latest_conditions(
+    weather: DataFrame, folder: str, compact_every: int = COMPACT_EVERY
+) -> StreamJob:
     """Keep each lot's most recent valid reading; one dated after its own arrival is ignored."""
     usable = valid_rows(weather, CLIMA, "entrega_id", "recibido").where(
         F.col("fecha") <= F.col("recibido").cast("date")
@@ -22,7 +25,7 @@ def latest_conditions(weather: DataFrame, folder: str, buckets: int = 8) -> Stre
     )
     shown = (f"latest.{name}" for name in ("fecha", "temperatura", "precipitacion", "recibido"))
     conditions = lots.select("lote_id", *shown, "rows_seen")
-    return upsert_job(conditions, folder, ["lote_id"], bucket_of("lote_id", buckets))
+    return keyed_job(conditions, folder, "lote_id", compact_every)
 
 
 def wet_harvests(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.functions.values import month_text
-from zaranda.operators.curation import is_curated, with_partition_columns
+from zaranda.operators.curation import KEPT, MISSING, is_curated, judge
 from zaranda.sources.parquet import ParquetTable
 from zaranda.streaming.job import StreamJob, update_job
 from zaranda.tables import BY_LOT, TableSpec
@@ -18,8 +18,7 @@ def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
     Spark's file sink commits each batch exactly once. Each batch reports ``rows_read``,
     ``rows_kept`` and ``rows_dropped`` in its progress.
     """
-    kept = F.col("is kept")
-    flagged = with_partition_columns(landed.withColumn("is kept", is_curated(spec)), spec)
+    kept, flagged = F.col(KEPT), judge(landed, spec).drop(MISSING)
     table = ParquetTable.like(flagged.drop(kept), f"{folder}/table", BY_LOT)
     counted = table.cluster(flagged).observe(
         "curation",
@@ -27,7 +26,8 @@ def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
         F.count_if(kept).alias("rows_kept"),
         F.count_if(~kept).alias("rows_dropped"),
     )
-    return StreamJob(table.stream_writer(counted.where(kept).drop(kept)), folder, table.read)
+    writer = table.stream_writer(counted.where(kept).drop(kept))
+    return StreamJob(table.spark, writer, folder, table.read)
 
 
 def dedupe_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:

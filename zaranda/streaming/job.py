@@ -12,8 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from zaranda.session import missing_defaults, session_settings
 from zaranda.sources.parquet import ParquetTable
 from zaranda.sources.workspace import scratch_tables
+from zaranda.streaming.changes import ChangeTable
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ _POLL_SECONDS = 5
 class StreamJob:
     """A streaming job, ready to start. ``read`` gives its output as it stands."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
@@ -34,7 +37,9 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job under a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A stream keeps a copy of the settings that it starts with.
+        with session_settings(self.spark, missing_defaults(self.spark)):
+            return writer.trigger(**trigger).start()
 
     def drain(self) -> list[dict]:
         """Process what has arrived since the last run, stop, and report on each batch."""
@@ -76,11 +81,6 @@ def read_inbox(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition number for tables whose keys have no natural one. Keep it fixed per table."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 def update_job(
     changes: DataFrame,
     folder: str,
@@ -95,7 +95,15 @@ def update_job(
         with scratch_tables(changes.sparkSession) as store:
             apply(store(condense(batch)), batch_id)
 
-    return StreamJob(changes.writeStream.outputMode("update").foreachBatch(on_batch), folder, read)
+    writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
+    return StreamJob(changes.sparkSession, writer, folder, read)
+
+
+def keyed_job(changes: DataFrame, folder: str, key: str, compact_every: int) -> StreamJob:
+    """Keep ``folder/table`` at the latest row per key, for keys with no natural partition."""
+    columns = changes.schema.toNullable().toDDL()
+    table = ChangeTable(changes.sparkSession, f"{folder}/table", columns, key, compact_every)
+    return update_job(changes, folder, table.update, table.read)
 
 
 def upsert_job(changes: DataFrame, folder: str, keys: Sequence[str], part: Column) -> StreamJob:

@@ -9,14 +9,12 @@ from zaranda.functions import values as V
 from zaranda.operators import metrics
 from zaranda.operators.suites import NotNull, WithinRange
 from zaranda.sources.parquet import ParquetTable
-from zaranda.streaming.job import StreamJob, bucket_of, update_job, upsert_job
+from zaranda.streaming.changes import COMPACT_EVERY
+from zaranda.streaming.job import StreamJob, keyed_job, update_job, upsert_job
 from zaranda.tables import RINDE
 
-# The copies of one point are spread over at most this many tasks.
-_SALTS = 64
 
-
-def yield_quality(landed: DataFrame, folder: str, buckets: int = 4) -> StreamJob:
+def yield_quality(landed: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> StreamJob:
     """Keep the yield suite's figures per raw campaign; rows without one form a failing group."""
     (bounds,) = RINDE.ranges
     counts = landed.groupBy(V.empty_to_null("campana").alias("campana")).agg(
@@ -33,7 +31,7 @@ def yield_quality(landed: DataFrame, folder: str, buckets: int = 4) -> StreamJob
         "out_of_range",
         (clean & F.col("campana").isNotNull()).alias("all_success"),
     )
-    return upsert_job(figures, folder, ["campana"], bucket_of("campana", buckets))
+    return keyed_job(figures, folder, "campana", compact_every)
 
 
 def null_rate_alarm(points: DataFrame, folder: str) -> StreamJob:
@@ -43,8 +41,7 @@ def null_rate_alarm(points: DataFrame, folder: str) -> StreamJob:
     are updated, so a batch that is run again either repeats them in place or finds none to add.
     """
     day = F.col("window_start").cast("date")
-    thinned = _thin_out_copies(metrics.usable_points(points, metrics.NULL_METRIC))
-    periods = metrics.null_rate_windows(thinned).withColumn("day", day)
+    periods = metrics.null_rate_windows(points).withColumn("day", day)
     table = ParquetTable.like(periods, f"{folder}/table", ["day"])
 
     def apply(changed: DataFrame, batch_id: int) -> None:
@@ -56,9 +53,3 @@ def null_rate_alarm(points: DataFrame, folder: str) -> StreamJob:
         table.upsert(changed, ["window_start"])
 
     return update_job(periods, folder, apply, lambda: table.read().drop("day"))
-
-
-def _thin_out_copies(points: DataFrame) -> DataFrame:
-    """Leave few copies of each point: a stream's ``distinct`` shuffles all of them to one task."""
-    salted = points.withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates(["punto_id", "salt"]).drop("salt")

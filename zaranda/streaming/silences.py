@@ -6,38 +6,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaranda.functions.values import is_not_blank
-from zaranda.sources.parquet import ParquetTable
-from zaranda.streaming.job import StreamJob, bucket_of, update_job
+from zaranda.streaming.changes import COMPACT_EVERY, ChangeTable
+from zaranda.streaming.job import StreamJob, update_job
 
 _STRETCHES = (
-    "lote_id string, first_heard timestamp_ntz, last_heard timestamp_ntz, "
-    "heard_again timestamp_ntz, part bigint"
+    "lote_id string, first_heard timestamp_ntz, last_heard timestamp_ntz, heard_again timestamp_ntz"
 )
 
 
-def lot_silences(landed: DataFrame, folder: str, hours: int = 360, buckets: int = 8) -> StreamJob:
+def lot_silences(
+    landed: DataFrame, folder: str, hours: int = 360, compact_every: int = COMPACT_EVERY
+) -> StreamJob:
     """Keep each lot's silences of more than ``hours``; ``heard_again`` is null while one lasts.
 
     A stored row is a stretch in which the lot was heard and the silence that follows it. The table
-    is the job's only state: a batch's stretches are merged into it, which splits or cancels
-    silences when rows come out of order, and changes nothing when a batch is run again. A lot's
-    last stretch shows as an open silence once the newest arrival is far enough ahead. Rows
+    is the job's only state: a batch's stretches are merged with those of its lots, which splits or
+    cancels silences when rows come out of order, and changes nothing when a batch is run again. A
+    lot's last stretch shows as an open silence once the newest arrival is far enough ahead. Rows
     without a lot are stored under a null id, since they too move that clock.
     """
-    table = ParquetTable.declared(landed.sparkSession, f"{folder}/table", _STRETCHES, ["part"])
+    spark = landed.sparkSession
+    table = ChangeTable(spark, f"{folder}/table", _STRETCHES, "lote_id", compact_every)
     limit = F.make_dt_interval(hours=F.lit(hours))
     lot = F.when(is_not_blank("lote_id"), F.col("lote_id")).alias("lote_id")
-    signs = landed.select(lot, "recibido").withColumn("part", bucket_of("lote_id", buckets))
+    signs = landed.select(lot, "recibido")
 
     def stretches_of(batch: DataFrame) -> DataFrame:
         # No silence fits inside a period as long as the limit, so its ends say all there is.
-        return batch.groupBy("lote_id", "part", F.window("recibido", f"{hours} hours")).agg(
+        return batch.groupBy("lote_id", F.window("recibido", f"{hours} hours")).agg(
             F.min("recibido").alias("first_heard"), F.max("recibido").alias("last_heard")
         )
 
-    def apply(heard: DataFrame, _: int) -> None:
-        stored = table.read_partitions_of(heard).drop("heard_again")
-        table.rewrite(_merge_stretches(stored.unionByName(heard.drop("window")), limit))
+    def apply(heard: DataFrame, batch_id: int) -> None:
+        stored = table.read_keys_of(heard).drop("heard_again")
+        table.update(_merge_stretches(stored.unionByName(heard.drop("window")), limit), batch_id)
 
     def read() -> DataFrame:
         stretches = table.read()
@@ -55,7 +57,6 @@ def _merge_stretches(stretches: DataFrame, limit: Column) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     reached = stretches.select(
         "lote_id",
-        "part",
         F.min("first_heard").over(so_far).alias("first_heard"),
         F.max("last_heard").over(so_far).alias("last_heard"),
         F.lead("first_heard").over(in_order).alias("heard_again"),
