@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
-from zaranda.operators.frames import record, rows_of, select_once
+from zaranda.operators.frames import record, select_once
 
 _REPORT_FIELDS = {
     "suite_name": "string",
@@ -15,21 +15,26 @@ _REPORT_FIELDS = {
     "timestamp": "string",
     "total_rows": "bigint",
     "status": "string",
-    "validations": (
-        "array<struct<expectation:string,column:string,success:boolean,"
-        "null_count:bigint,null_percentage:double,out_of_range:bigint>>"
-    ),
 }
-REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _REPORT_FIELDS.items())
+_ENTRY_FIELDS = {
+    "expectation": "string",
+    "column": "string",
+    "success": "boolean",
+    "null_count": "bigint",
+    "null_percentage": "double",
+    "out_of_range": "bigint",
+    "failing_rows": "bigint",
+}
+_ENTRIES = f"array<struct<{', '.join(map(' '.join, _ENTRY_FIELDS.items()))}>>"
+REPORT_SCHEMA = f"{', '.join(map(' '.join, _REPORT_FIELDS.items()))}, validations {_ENTRIES}"
 
-# The fields that a readable report must have, and the JSON type of each.
+# The fields that a readable report must have beside its validations, and the JSON type of each.
 _REQUIRED = {
     "suite_name": "STRING",
     "table": "STRING",
     "database": "STRING",
     "timestamp": "STRING",
     "total_rows": "BIGINT",
-    "validations": "ARRAY",
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -117,24 +122,31 @@ def _parse(documents: DataFrame) -> DataFrame:
     """``ruta`` and the typed ``report``, null where the text is not a complete report.
 
     Left to itself, ``from_json`` turns any value into text and ignores what follows the closing
-    brace. The fields are therefore read as variants, which keep their JSON types, and the text is
-    put inside an envelope whose end is reached only if nothing trails the report.
+    brace. Known values are therefore read as variants, which keep their JSON types. The text is put
+    in a list before its own hash, which is the list's second item only if nothing trails the report.
     """
-    fields = ", ".join(f"{name}: variant" for name in _REPORT_FIELDS)
-    envelope = F.from_json(
-        F.concat(F.lit('{"reports": ['), "documento", F.lit('], "ended": true}')),
-        f"reports array<struct<{fields}>>, ended boolean, broken string",
-        {"columnNameOfCorruptRecord": "broken", **_STRICT_JSON},
+    fields, entry_fields = (
+        ", ".join(f"{name} variant" for name in names) for names in (_REPORT_FIELDS, _ENTRY_FIELDS)
     )
-    parsed = documents.select("ruta", rows_of([envelope]))
-    found = F.get("reports", 0)
-    typed = {n: F.try_variant_get(found[n], "$", kind) for n, kind in _REPORT_FIELDS.items()}
-    complete = F.col("ended") & F.col("broken").isNull() & (F.size("reports") == 1)
-    well_typed = V.all_of(
+    schema = f"array<struct<{fields}, validations array<struct<{entry_fields}>>, seal string>>"
+    seal = F.sha2("documento", 256)
+    sealed = F.concat(F.lit("["), "documento", F.lit(', {"seal": "'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, schema, _STRICT_JSON)
+    parsed = select_once(documents, {"ruta": F.col("ruta"), "seal": seal, "items": items})
+
+    def typed(values: Column, kinds: dict[str, str]) -> dict[str, Column]:
+        return {name: F.try_variant_get(values[name], "$", kind) for name, kind in kinds.items()}
+
+    found = F.get("items", 0)
+    report = typed(found, _REPORT_FIELDS)
+    entries = F.transform(found["validations"], lambda entry: record(**typed(entry, _ENTRY_FIELDS)))
+    complete = (F.size("items") == 2) & (F.get("items", 1)["seal"] == F.col("seal"))
+    well_typed = found["validations"].isNotNull() & V.all_of(
         F.schema_of_variant(found[name]).startswith(kind) for name, kind in _REQUIRED.items()
     )
-    readable = complete & well_typed & _to_moment(typed["timestamp"]).isNotNull()
-    return select_once(parsed, {"ruta": F.col("ruta"), "report": F.when(readable, record(**typed))})
+    readable = complete & well_typed & _to_moment(report["timestamp"]).isNotNull()
+    whole = F.when(readable, record(**report, validations=entries))
+    return select_once(parsed, {"ruta": F.col("ruta"), "report": whole})
 
 
 def _to_moment(text: Column) -> Column:

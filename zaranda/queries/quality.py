@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +16,32 @@ from zaranda.sources import catalog
 from zaranda.sources.archive import archive_path
 from zaranda.sources.parquet import ParquetTable, save
 from zaranda.sources.workspace import new_folder
-from zaranda.tables import BY_CAMPAIGN, CLIMA, RINDE, SPECS, TableSpec
+from zaranda.tables import CLIMA, RINDE, SPECS, TableSpec
 
 
-def _check_before_and_after(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
+def _save_reports(
+    spark: SparkSession, sf_dir: str, spec: TableSpec, check_dates: bool = False
+) -> list[str]:
     """This points the table's entries in the databases ``landing`` and ``curated`` at its rows."""
     folder = new_folder(spark, "dq")
     landed = archived(spark, sf_dir, spec)
     tables = {
         "landing": ParquetTable.like(landed, archive_path(sf_dir, spec.name)),
-        "curated": curated_copy(spark, sf_dir, spec, f"{folder}/curated", BY_CAMPAIGN),
+        "curated": curated_copy(spark, sf_dir, spec, f"{folder}/curated"),
     }
-    reports = []
+    suite, paths = suite_for(spec.name).name, []
     for database, table in tables.items():
         results = f"{folder}/{database}"
         catalog.create_database(spark, database, f"{results}/_database")
         catalog.register_table(table, database, spec.name)
-        reports.append(check_table(spark, suite_for(spec.name).name, database, spec.name, results))
-    return read_checks(spark, *(report.path for report in reports))
+        report = check_table(spark, suite, database, spec.name, results, check_dates=check_dates)
+        paths.append(report.path)
+    return paths
+
+
+def _check_before_and_after(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
+    checks = read_checks(spark, *_save_reports(spark, sf_dir, spec))
+    return checks.drop("table_name", "failing_rows")
 
 
 def _suite_sql(rows: str, *checks: tuple[str, str, str]) -> str:
@@ -78,6 +88,45 @@ DQ_RUN_CLIMA_SQL = _suite_sql(
 )
 
 
+def dq_run_date_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check both tables before and after curation, the format and validity of dates included."""
+    paths = (_save_reports(spark, sf_dir, spec, check_dates=True) for spec in SPECS.values())
+    return read_checks(spark, *chain.from_iterable(paths)).select(
+        "database_name",
+        "table_name",
+        "check_no",
+        "expectation",
+        "column_name",
+        "total_rows",
+        F.coalesce("null_count", "out_of_range", "failing_rows").alias("failing_rows"),
+        "success",
+        "all_success",
+    )
+
+
+def _with_date_checks_sql(spec: TableSpec, rows: str, suite_sql: str) -> str:
+    dated = " UNION ALL ".join(
+        f"""
+    SELECT '{database}', '{spec.name}', {number}, 'date_{kind}_{spec.date_column}',
+           '{spec.date_column}', count(*), count(*) FILTER ({offends})
+    FROM {table}"""
+        for database, table in (("landing", rows), ("curated", f"curated_{rows}"))
+        for number, kind, offends in ((4, "format", "NOT shaped"), (5, "real", "day IS NULL"))
+    )
+    return f"""
+    SELECT database_name, '{spec.name}' AS table_name, check_no, expectation, column_name,
+           total_rows, coalesce(null_count, out_of_range) AS failing_rows
+    FROM ({suite_sql}) UNION ALL {dated}"""
+
+
+DQ_RUN_DATE_CHECKS_SQL = f"""
+SELECT *, failing_rows = 0 AS success,
+       max(failing_rows) OVER (PARTITION BY database_name, table_name) = 0 AS all_success
+FROM ({_with_date_checks_sql(RINDE, "yields", DQ_RUN_RINDE_SQL)}
+      UNION ALL {_with_date_checks_sql(CLIMA, "weather", DQ_RUN_CLIMA_SQL)})
+WHERE total_rows > 0"""
+
+
 def _check_landed(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
     report = run_suite(archived(spark, sf_dir, spec), suite_for(spec.name))
     return report.select(F.inline("validations"), "total_rows", "all_success")
