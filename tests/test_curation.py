@@ -8,10 +8,11 @@ import pytest
 
 from tests.support import data_files, frame, tuples, uploads, write_text, yields
 from zaranda import CLIMA, RINDE
+from zaranda.operators.curation import judge
 from zaranda.plans.curation import curate_csv, curate_uploads, load_curated
 from zaranda.sources.curated import open_curated
 from zaranda.sources.landing import read_csv, write_csv
-from zaranda.tables import BY_CAMPAIGN
+from zaranda.tables import BY_CAMPAIGN, BY_LOT
 
 HEADER = ",".join(RINDE.columns)
 
@@ -20,16 +21,37 @@ def partitions(path):
     return {str(Path(name).parent) for name in data_files(path)}
 
 
-def test_any_text_survives_a_round_trip_through_csv(spark, folder):
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_any_text_survives_a_round_trip_through_csv(spark, folder, line_breaks):
     # Made-up values, drawn from the characters that CSV readers treat specially.
-    draw, characters = random.Random(1), 'a ,"\\#\n\r\t\x00\ufeff\u2028🌽'
+    draw, characters = random.Random(1), 'a ,"\\#\t\x00\ufeff\u2028🌽' + line_breaks
     rows = [
         tuple("".join(draw.choices(characters, k=draw.randint(0, 4))) or None for _ in "abc")
         for _ in range(3000)
     ]
     write_csv(frame(spark, rows, "a string, b string, c string"), f"{folder}/csv")
 
-    assert Counter(tuples(read_csv(spark, f"{folder}/csv", multiline=True))) == Counter(rows)
+    assert Counter(tuples(read_csv(spark, f"{folder}/csv"))) == Counter(rows)
+
+
+def test_only_a_file_with_quoted_line_breaks_is_left_to_one_task(spark, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    large = write_text(f"{folder}/in/large 100%.csv", "a,b\n" + '"1,""5""",5" of rain\n' * 5000)
+    write_text(f"{folder}/in/notes [é].csv", 'a,b\n5" more,"two\nlines"\n')
+
+    assert read_csv(spark, large).rdd.getNumPartitions() >= 10
+    both = read_csv(spark, f"{folder}/in")
+    assert both.rdd.getNumPartitions() >= 11
+    assert Counter(tuples(both)) == {('1,"5"', '5" of rain'): 5000, ('5" more', "two\nlines"): 1}
+
+    write_text(f"{folder}/in/reordered.csv", "b,a\n1,2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, f"{folder}/in").collect()
+
+
+def test_a_rejected_row_carries_no_value_into_the_shuffle(spark):
+    judged = judge(yields(spark, [("A", None, "a long note", "")]), RINDE)
+    assert tuples(judged) == [(*[None] * 7, False, 2)]
 
 
 def test_yields_keep_their_text_and_are_filed_by_campaign_and_lot(spark, landing, folder):
@@ -85,16 +107,26 @@ def test_an_unusable_header_fails_the_run(spark, folder, header, complaint):
         curate_csv(spark, RINDE, write_text(f"{folder}/in.csv", header), f"{folder}/out")
 
 
-def test_a_read_error_fails_the_run_and_leaves_the_table_as_it_was(spark, landing, folder):
-    table = curate_csv(spark, RINDE, f"{landing}/rinde_lotes.csv", f"{folder}/out").table
+@pytest.mark.parametrize("touched_only", [False, True])
+@pytest.mark.parametrize("layout", [BY_LOT, BY_CAMPAIGN])
+def test_an_error_fails_the_run_and_leaves_the_table_as_it_was(
+    spark, landing, folder, layout, touched_only
+):
+    def load(path):
+        options = {"layout": layout, "touched_only": touched_only}
+        return curate_csv(spark, RINDE, path, f"{folder}/out", **options)
+
+    before = tuples(load(f"{landing}/rinde_lotes.csv").table.read())
+    # A made-up campaign, too long for the name of a folder.
+    write_text(f"{folder}/long.csv", f"{HEADER}\n007,2023,5,2023-01-01\nB,{'9' * 300},5,2023-01-01")
     write_text(f"{folder}/mixed/a.csv", f"{HEADER}\nA,2023,5,2023-01-01")
     write_text(f"{folder}/mixed/b.csv", "campana,lote_id,rinde,fecha_cosecha\n2023,B,5,2023-01-01")
 
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        curate_csv(spark, RINDE, f"{folder}/absent.csv", table.path)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        curate_csv(spark, RINDE, f"{folder}/mixed", table.path)
-    assert table.read().count() == 3
+    faults = {"absent.csv": "PATH_NOT_FOUND", "mixed": "FAILED_READ", "long.csv": "WRITE_FAILED"}
+    for name, complaint in faults.items():
+        with pytest.raises(Exception, match=complaint):
+            load(f"{folder}/{name}")
+        assert tuples(open_curated(spark, RINDE, f"{folder}/out").read()) == before
 
 
 def test_a_load_that_keeps_nothing_empties_the_table(spark, folder):
@@ -155,3 +187,16 @@ def test_uploads_widen_the_table_and_unusable_ones_are_listed(spark, folder):
         ("rinde_lotes_3.csv", "missing_column"),
         ("rinde_lotes_4.csv", "no_header"),
     ]
+
+
+def test_an_upload_with_thousands_of_columns_is_curated_beside_a_plain_one(spark, folder):
+    names = [f"sensor_{number:04}" for number in range(2001)]
+    further = ",".join(names)
+    files = uploads(
+        spark,
+        ("rinde_lotes_1.csv", f"{HEADER}\nA,2023,1,2023-01-01"),
+        ("rinde_lotes_2.csv", f"{HEADER},{further}\nB,2023,2,2023-01-01,{further}"),
+    )
+    load = curate_uploads(files, RINDE, f"{folder}/out", f"{folder}/skipped")
+
+    assert tuples(load.table.read(), "lote_id", *names) == [("A", *[None] * 2001), ("B", *names)]

@@ -61,5 +61,13 @@ def header_names(line: Column) -> Column:
 
 def field_named(fields: Column, header: Column, name: str) -> Column:
     """The field under the first header of that name; null if it is empty or not there."""
-    position = F.array_position(header, name).cast("int")
-    return empty_to_null(unquote(F.get(fields, position - 1)))
+    return _field_at(fields, F.array_position(header, name).cast("int") - 1)
+
+
+def fields_by_name(fields: Column, header: Column) -> Column:
+    """A map from each name of a header without repeats to its field, as in :func:`field_named`."""
+    return F.map_from_arrays(header, F.transform(header, lambda _, index: _field_at(fields, index)))
+
+
+def _field_at(fields: Column, index: Column) -> Column:
+    return empty_to_null(unquote(F.get(fields, index)))

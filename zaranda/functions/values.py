@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # The layout that curation asks of a date; it does not look at the calendar.
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 # Characters that may not appear in the name of a partition folder: all but a-z, A-Z and 0-9.
-# The JVM matches the named class about five times as fast as the three ranges.
+# The JVM matches the named class faster than the three ranges.
 UNSAFE_IN_PARTITION = r"\P{Alnum}"
 
 _EXACT_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"

@@ -16,9 +16,6 @@ from zaranda.functions.names import quoted
 from zaranda.operators.frames import select_once
 from zaranda.tables import BY_LOT, SPECS, TableSpec
 
-# A table wider than this points to data lines being taken for headers.
-MAX_FURTHER_COLUMNS = 2000
-
 
 def is_upload_of(spec: TableSpec) -> Column:
     """Whether the file's name routes it to this table."""
@@ -105,6 +102,18 @@ def parse_rows(
     return with_fields(lines.where("is_data"), columns, carry)
 
 
+def parse_wide_rows(described: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`parse_rows` for any number of columns, from headers without repeated names.
+
+    A line is parsed once, into a map of just the fields that its own file has.
+    """
+    lines = all_lines(described, "header").where("is_data")
+    split = {"header": F.col("header"), "fields": csv_text.split_fields(F.col("line_text"))}
+    by_name = csv_text.fields_by_name(F.col("fields"), F.col("header"))
+    parsed = select_once(select_once(lines, split), {"fields": by_name})
+    return parsed.select(*(F.col("fields")[name].alias(name) for name in columns))
+
+
 def header_drift(uploads: DataFrame) -> DataFrame:
     """Each header layout in use, how it departs from the table's columns, and when it was seen."""
     layouts = (
@@ -158,10 +167,7 @@ def further_columns(described: DataFrame, spec: TableSpec) -> list[str]:
     """Sorted names of the columns that these uploads add to the curated table."""
     known = [*spec.columns, *BY_LOT, *spec.discarded]
     names = described.select(F.explode(F.array_except("header", F.lit(known))).alias("name"))
-    found = names.distinct().take(MAX_FURTHER_COLUMNS + 1)
-    if len(found) > MAX_FURTHER_COLUMNS:
-        raise ValueError(f"The uploads name more than {MAX_FURTHER_COLUMNS} further columns.")
-    return sorted(row.name for row in found)
+    return sorted(row.name for row in names.distinct().collect())
 
 
 def fold_further_columns(curated: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zaranda.operators import curation, uploads
+from zaranda.operators.curation import KEPT, MISSING
+from zaranda.session import session_settings
+from zaranda.sources.catalog import register_table
+from zaranda.sources.curated import open_curated
 from zaranda.sources.landing import read_csv
 from zaranda.sources.parquet import ParquetTable, save
+from zaranda.sources.versions import Versions
 from zaranda.sources.workspace import scratch_tables
 from zaranda.tables import BY_LOT, TableSpec
 
 log = logging.getLogger(__name__)
 
-# Normalised column names hold no space, so this one cannot clash with a sender's.
-_KEPT = "is kept"
-
 
 @dataclass(frozen=True)
 class Load:
@@ -28,6 +30,7 @@ class Load:
     table: ParquetTable
     rows_read: int
     rows_kept: int
+    values_missing: int
 
     @property
     def rows_dropped(self) -> int:
@@ -46,8 +49,8 @@ def load_curated(
     """Validate landed rows and write those that pass, partitioned as ``layout`` says.
 
     The load replaces the whole output, or with ``touched_only`` just the partitions for which it
-    has rows; either way it is safe to repeat. ``strict`` applies the strict validators and stores
-    dates and numbers instead of text.
+    has rows; either way it is safe to repeat, and leaves the table as it was if it fails.
+    ``strict`` applies the strict validators and stores dates and numbers instead of text.
 
     The input is read once, and shuffled only for a folder per lot; campaigns are few enough for
     every task to write its own files. Rows are counted in the tasks that write them, because
@@ -56,18 +59,18 @@ def load_curated(
     missing = [name for name in spec.columns if name not in landed.columns]
     if missing:
         raise ValueError(f"The input of {spec.name} lacks the columns {', '.join(missing)}.")
-    keep = curation.is_valid(spec) if strict else curation.is_curated(spec)
-    rows = curation.with_partition_columns(landed.withColumn(_KEPT, keep), spec)
-    if strict:
-        rows = curation.with_types(rows, spec)
-    table = ParquetTable.like(rows.drop(_KEPT), output_path, layout)
+    rows = curation.judge(landed, spec, strict)
+    table = ParquetTable.like(rows.drop(KEPT, MISSING), output_path, layout)
     if "lote" in layout:
         rows = table.cluster(rows)
     counts = Observation()
     counted = rows.observe(
-        counts, F.count("*").alias("rows_read"), F.count_if(_KEPT).alias("rows_kept")
+        counts,
+        F.count("*").alias("rows_read"),
+        F.count_if(KEPT).alias("rows_kept"),
+        F.coalesce(F.sum(MISSING), F.lit(0)).alias("values_missing"),
     )
-    kept = counted.where(F.col(_KEPT)).drop(_KEPT).sortWithinPartitions(*BY_LOT)
+    kept = counted.where(F.col(KEPT)).drop(KEPT, MISSING).sortWithinPartitions(*BY_LOT)
     table.overwrite(kept, touched_only=touched_only, clustered=True)
     load = Load(table, **counts.get)
     log.info(
@@ -86,7 +89,7 @@ def curate_csv(
     input_path: str,
     output_path: str,
     *,
-    multiline: bool = False,
+    multiline: bool = True,
     **options,
 ) -> Load:
     """Curate a landed CSV file or folder, with the ``options`` of :func:`load_curated`.
@@ -97,6 +100,19 @@ def curate_csv(
     return load_curated(landed, spec, output_path, **options)
 
 
+def restore_curated(
+    spark: SparkSession, spec: TableSpec, path: str, version: int, database: str | None = None
+) -> ParquetTable:
+    """Make an earlier version the curated table again, and register it anew in ``database``."""
+    open_curated(spark, spec, path).recover()
+    Versions(spark, path).restore(version)
+    table = open_curated(spark, spec, path)
+    if database:
+        register_table(table, database, spec.name)
+    log.info("%s: restored version %d", spec.name, version)
+    return table
+
+
 def curate_uploads(files: DataFrame, spec: TableSpec, output_path: str, skipped_path: str) -> Load:
     """Curate uploads of differing layouts into one table that gains their further columns.
 
@@ -111,8 +127,10 @@ def curate_uploads(files: DataFrame, spec: TableSpec, output_path: str, skipped_
         further = uploads.further_columns(verdicts.where(F.col("reason").isNull()), spec)
     log.info("%s: skipped %d files, listed in %s", spec.name, skipped.count(), skipped_path)
     usable = described.join(skipped, "archivo_id", "left_anti")
-    rows = uploads.parse_rows(usable, [*spec.columns, *further], carry=())
-    return load_curated(rows, spec, output_path)
+    rows = uploads.parse_wide_rows(usable, [*spec.columns, *further])
+    # Inferring filters takes Spark a time that grows with the square of the number of columns.
+    with session_settings(files.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
+        return load_curated(rows, spec, output_path)
 
 
 def load_by_arrival_hour(landed: DataFrame, spec: TableSpec, output_path: str) -> DataFrame:

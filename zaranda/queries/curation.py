@@ -11,13 +11,13 @@ from zaranda.queries import sql
 from zaranda.queries.common import archived, export_landing, for_both_tables
 from zaranda.sources.landing import read_csv
 from zaranda.sources.workspace import new_folder
-from zaranda.tables import BY_CAMPAIGN, CLIMA, RINDE, TableSpec
+from zaranda.tables import CLIMA, RINDE, TableSpec
 
 
 def scan_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the landed weather CSV by its header: every value as written, empty fields null."""
     landed = f"{export_landing(spark, sf_dir, CLIMA)}/{CLIMA.name}.csv"
-    return read_csv(spark, landed, multiline=True)
+    return read_csv(spark, landed)
 
 
 SCAN_CSV_SQL = """
@@ -28,7 +28,7 @@ FROM clima_diario"""
 
 def _curate_from_csv(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
     landed = f"{export_landing(spark, sf_dir, spec)}/{spec.name}.csv"
-    load = curate_csv(spark, spec, landed, new_folder(spark, spec.name), multiline=True)
+    load = curate_csv(spark, spec, landed, new_folder(spark, spec.name))
     return load.table.read()
 
 
@@ -162,7 +162,7 @@ def repair_and_replay_clima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover weather rows rejected for decimal commas or slashed dates; replay it twice."""
     folder = new_folder(spark, "repair")
     landed = archived(spark, sf_dir, CLIMA).drop("recibido")
-    table = load_curated(landed, CLIMA, f"{folder}/curated", layout=BY_CAMPAIGN).table
+    table = load_curated(landed, CLIMA, f"{folder}/curated").table
     rejects = quarantine.quarantine_rejects(landed, CLIMA, f"{folder}/quarantine")
     for _ in range(2):
         quarantine.replay_repairs(rejects, table, CLIMA)
