@@ -45,6 +45,17 @@ def test_a_weather_load_rewrites_only_its_own_months(spark, folder):
     assert table.read().count() == 3
 
 
+def test_only_a_reading_that_wins_replaces_files(spark, folder):
+    table = LatestWeather(spark, f"{folder}/latest")
+    table.merge(weather(spark, WEATHER_LOADS[1]))
+    written = data_files(f"{folder}/latest")
+
+    table.merge(weather(spark, WEATHER_LOADS[1]))
+    assert data_files(f"{folder}/latest") == written
+    table.merge(weather(spark, WEATHER_LOADS[0]))
+    assert data_files(f"{folder}/latest") > written
+
+
 @ORDERS
 def test_a_redelivery_replaces_its_own_lot_and_not_one_in_the_same_folder(spark, folder, order):
     table = CurrentYields(spark, folder)

@@ -6,6 +6,7 @@ from tests.support import ARRIVED, stopping_at, tuples, weather
 from zaranda import CLIMA
 from zaranda.plans import quarantine
 from zaranda.plans.curation import load_curated
+from zaranda.sources.curated import open_curated
 from zaranda.sources.parquet import ParquetTable
 
 LANDED = [
@@ -37,6 +38,17 @@ def test_a_second_replay_adds_nothing(tables):
     assert_replayed_once(*tables)
 
 
+def test_equal_lines_of_two_quarantines_both_reach_the_table(spark, tables, folder):
+    first, curated = tables
+    second = quarantine.quarantine_rejects(weather(spark, LANDED[1:2]), CLIMA, f"{folder}/later")
+
+    recovered = [quarantine.replay_repairs(held, curated, CLIMA) for held in (first, second) * 2]
+
+    assert recovered == [2, 1, 0, 0]
+    reopened = open_curated(spark, CLIMA, curated.path).read().dropna(subset="repaired")
+    assert tuples(reopened, "fecha", "temperatura", "repaired") == REPAIRED[:1] * 3
+
+
 @pytest.mark.parametrize("step", ["append", "rewrite"])
 def test_a_stopped_replay_neither_loses_nor_doubles_rows(tables, step):
     with stopping_at(ParquetTable, step):

@@ -77,10 +77,14 @@ def delivery_order() -> Column:
     return F.struct("recibido", "entrega_id")
 
 
+def reading_order() -> Column:
+    """A value that sorts weather readings by delivery, the higher numbers breaking ties."""
+    return F.struct("recibido", "entrega_id", *(r.column for r in CLIMA.ranges))
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """One weather row per lot and day: the last delivered, the higher numbers breaking ties."""
-    reading = F.struct("recibido", "entrega_id", *(r.column for r in CLIMA.ranges))
-    latest = readings.groupBy(*CLIMA.keys).agg(F.max(reading).alias("latest"))
+    """One weather row per lot and day: the last in :func:`reading_order`."""
+    latest = readings.groupBy(*CLIMA.keys).agg(F.max(reading_order()).alias("latest"))
     return latest.select(*CLIMA.keys, "latest.*").select(*CLIMA.columns, "entrega_id", "recibido")
 
 

@@ -5,7 +5,10 @@ Which row wins follows from the rows alone, so loads may be repeated or applied
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zaranda.functions.values import month_text, sanitize
 from zaranda.operators import deliveries
@@ -30,20 +33,30 @@ class LatestWeather:
     """One weather reading per lot and day.
 
     The table is partitioned by the month of the reading: a load has rows for nearly all lots but
-    for few months, and only those are rewritten.
+    for few months. New days are appended, and a month is rewritten only to correct a reading.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = ParquetTable.declared(spark, path, _READINGS, ["month"])
 
     def merge(self, landed: DataFrame) -> None:
-        """Insert the load's new days and correct those for which it has a later reading."""
-        month = month_text("fecha")
-        readings = with_numbers(curate(landed, CLIMA), CLIMA).withColumn("month", month)
+        """Insert the load's new days and correct older readings. A replay writes nothing."""
+        keys, order = list(CLIMA.keys), deliveries.reading_order()
+        latest = deliveries.latest_readings(with_numbers(curate(landed, CLIMA), CLIMA))
         with scratch_tables(self.table.spark) as store:
-            incoming = store(readings.select(*self.table.schema.names))
-            candidates = self.table.read_partitions_of(incoming).unionByName(incoming)
-            self.table.rewrite(deliveries.latest_readings(candidates).withColumn("month", month))
+            offered = store(latest.withColumn("month", month_text("fecha")))
+            stored = self.table.read_partitions_of(offered).join(offered, keys, "left_semi")
+            compared = offered.join(stored.select(*keys, order.alias("stored")), keys, "left")
+            corrects = F.col("stored").isNotNull().alias("corrects")
+            wins = F.isnull("stored") | (order > F.col("stored"))
+            winners = store(compared.where(wins).select(*offered.columns, corrects))
+
+            months = dict(winners.groupBy("month").agg(F.bool_or("corrects")).collect())
+            in_corrected = F.col("month").isin([month for month in months if months[month]])
+            if any(months.values()):
+                self.table.upsert(winners.where(in_corrected).drop("corrects"), keys)
+            if not all(months.values()):
+                self.table.append(winners.where(~in_corrected).drop("corrects"))
 
     def read(self) -> DataFrame:
         """The current readings."""
@@ -60,16 +73,18 @@ class CurrentYields:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = ParquetTable.declared(spark, f"{path}/rows", _YIELDS, BY_LOT)
-        self.applied = ParquetTable.declared(spark, f"{path}/applied", _APPLIED)
+        self.applied = ParquetTable.declared(spark, f"{path}/applied", _APPLIED, BY_CAMPAIGN)
 
     def merge(self, landed: DataFrame) -> None:
         """Replace the lots and campaigns that the load delivers anew. A replay writes nothing."""
         keys = list(RINDE.keys)
         incoming = curate(landed, RINDE).select(*self.table.schema.names)
-        applied = self.applied.read()
+        lote = sanitize("lote_id")
         with scratch_tables(self.table.spark) as store:
-            newer = deliveries.newer_deliveries(incoming, applied)
-            newer = store(newer.withColumn("lote", sanitize("lote_id")))
+            offered = store(deliveries.latest_deliveries(incoming).withColumn("lote", lote))
+            applied = self.applied.read_partitions_of(offered)
+            applied = applied.join(offered, list(BY_LOT), "left_semi")
+            newer = store(deliveries.newer_deliveries(offered, applied).withColumn("lote", lote))
             if newer.isEmpty():
                 return
 
@@ -89,8 +104,8 @@ class CurrentYields:
 class YieldVersions:
     """Numbered snapshots of the current yields. A published version is never changed."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, layout: Sequence[str] = BY_CAMPAIGN) -> None:
+        self.spark, self.path, self.layout = spark, path, layout
 
     def latest(self) -> int:
         """The number of the newest complete version; 0 when there is none."""
@@ -119,4 +134,4 @@ class YieldVersions:
         return deliveries.diff_versions(self.read(before), self.read(after), RINDE)
 
     def _table(self, version: int) -> ParquetTable:
-        return ParquetTable.declared(self.spark, f"{self.path}/v{version}", _YIELDS, BY_CAMPAIGN)
+        return ParquetTable.declared(self.spark, f"{self.path}/v{version}", _YIELDS, self.layout)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
@@ -13,20 +14,24 @@ from zaranda.functions import values as V
 from zaranda.operators import curation
 from zaranda.plans.curation import load_curated
 from zaranda.sources.parquet import ParquetTable, save
-from zaranda.sources.workspace import materialize, scratch_tables
+from zaranda.sources.workspace import materialize, scratch_tables, unique_name
 from zaranda.tables import BY_CAMPAIGN, NULL_LIMIT_PCT, TableSpec
 
 log = logging.getLogger(__name__)
 
 _REPAIRED = StructField("repaired", ArrayType(StringType()))
+_QUARANTINE_ID = StructField("quarantine_id", StringType())
 
 
 def quarantine_rejects(landed: DataFrame, spec: TableSpec, path: str) -> ParquetTable:
-    """Store the rows that curation drops, and make sure that no row is unaccounted for."""
+    """Store the rows that curation drops, and make sure that no row is unaccounted for.
+
+    The rows get a new ``quarantine_id``, which tells them from equal lines of any other input.
+    """
     counts, passes = Observation(), F.col("reasons").isNull()
     judged = landed.withColumn("reasons", curation.rejection_reasons(spec))
     counted = judged.observe(counts, F.count("*").alias("read"), F.count_if(passes).alias("kept"))
-    rejected = counted.where(~passes)
+    rejected = counted.where(~passes).withColumn(_QUARANTINE_ID.name, F.lit(unique_name("held")))
     quarantine = ParquetTable.like(rejected, path)
     quarantine.overwrite(rejected)
     read, kept, stored = counts.get["read"], counts.get["kept"], quarantine.read().count()
@@ -40,7 +45,8 @@ def replay_repairs(quarantine: ParquetTable, curated: ParquetTable, spec: TableS
     """Move quarantined rows that only used local notation into the curated table.
 
     Returns how many rows left the quarantine. They are added before they are released, less any
-    that the table already holds, so a stopped or repeated replay neither loses nor doubles them.
+    that the table already has from this very quarantine, so a stopped or repeated replay neither
+    loses nor doubles them.
     """
     curated = _with_repair_record(curated)
     quarantine.recover()
@@ -62,9 +68,10 @@ def repaired_rows(curated: ParquetTable) -> DataFrame:
 
 
 def _with_repair_record(table: ParquetTable) -> ParquetTable:
-    """The table with its ``repaired`` column, which reads as null from files that lack it."""
-    others = [field for field in table.schema if field.name != _REPAIRED.name]
-    return replace(table, schema=StructType([*others, _REPAIRED]))
+    """The table with the columns of repaired rows, which read as null from files that lack them."""
+    added = {field.name: field for field in (_REPAIRED, _QUARANTINE_ID)}
+    others = [field for field in table.schema if field.name not in added]
+    return replace(table, schema=StructType([*others, *added.values()]))
 
 
 def gate_deliveries(
@@ -73,6 +80,7 @@ def gate_deliveries(
     published_path: str,
     holding_path: str,
     limit_pct: float = NULL_LIMIT_PCT,
+    layout: Sequence[str] = BY_CAMPAIGN,
 ) -> DataFrame:
     """Publish the deliveries in which few rows lack a key, and hold the others back whole.
 
@@ -89,7 +97,7 @@ def gate_deliveries(
     refused = materialize(decisions.where(F.col("decision") == "held").select("entrega_id"))
     held = save(landed.join(refused, "entrega_id", "left_semi"), holding_path)
     accepted = landed.join(refused, "entrega_id", "left_anti")
-    published = load_curated(accepted, spec, published_path, layout=BY_CAMPAIGN).table.read()
+    published = load_curated(accepted, spec, published_path, layout=layout).table.read()
     for stored, name in ((published, "rows_published"), (held, "rows_held")):
         found = stored.groupBy("entrega_id").agg(F.count("*").alias(name))
         decisions = decisions.join(found, "entrega_id", "left").fillna({name: 0})
