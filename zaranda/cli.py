@@ -15,7 +15,7 @@ from zaranda.operators.curation import reconcile
 from zaranda.operators.history import flatten_reports
 from zaranda.plans import bi, monitoring, quarantine
 from zaranda.plans.compaction import MAX_ROWS_PER_FILE, compact
-from zaranda.plans.curation import curate_csv
+from zaranda.plans.curation import curate_csv, restore_curated
 from zaranda.plans.daily import DailyRun, table_summaries
 from zaranda.plans.ingest import ingest_uploads
 from zaranda.plans.merge import CurrentYields, LatestWeather, YieldVersions
@@ -28,6 +28,7 @@ from zaranda.sources.catalog import register_table
 from zaranda.sources.curated import open_curated
 from zaranda.sources.landing import read_csv, read_report_files, read_uploads
 from zaranda.sources.parquet import ParquetTable, save
+from zaranda.sources.versions import Versions
 from zaranda.sources.workspace import unique_name
 from zaranda.streaming import conditions, curation, quality, silences
 from zaranda.streaming.job import FILES_PER_BATCH, read_inbox
@@ -68,10 +69,19 @@ def _curate(spark: SparkSession, args: Arguments) -> dict:
     return {name: getattr(load, name) for name in ("rows_read", "rows_kept", "rows_dropped")}
 
 
+def _restore(spark: SparkSession, args: Arguments) -> dict:
+    """List the versions that loads have replaced in a curated table, or put one of them back."""
+    if args.version is not None:
+        restore_curated(spark, SPECS[args.table], args.path, args.version, args.database)
+    versions = Versions(spark, args.path)
+    return {"current": versions.current(), "replaced": versions.records()}
+
+
 def _check(spark: SparkSession, args: Arguments) -> dict:
     """Run a quality suite on a table and save its report."""
     where = args.database, args.table, args.results
-    report = check_table(spark, args.suite, *where, fallback_path=args.fallback)
+    options = {"fallback_path": args.fallback, "check_dates": args.dates}
+    report = check_table(spark, args.suite, *where, **options)
     return {"report": report.path, "all_success": report.all_success}
 
 
@@ -177,8 +187,7 @@ def _nulls(spark: SparkSession, args: Arguments) -> DataFrame:
 def _alarms(spark: SparkSession, args: Arguments) -> dict:
     """Evaluate the null-rate and job-failure alarms and store their alerts."""
     points = read_table(spark, args.points, "metricas")
-    periods = monitoring.raise_null_rate_alerts(points, f"{args.output}/high_null_rate")
-    episodes = monitoring.raise_failure_alerts(points, f"{args.output}/job_failure")
+    periods, episodes = monitoring.raise_alerts(points, args.output)
     return {"high_null_rate": periods.where("alarm").count(), "job_failure": episodes.count()}
 
 
@@ -251,7 +260,12 @@ def _parser() -> argparse.ArgumentParser:
         table="table to check",
         results="folder under which dq_results is kept",
     )
-    sub.add_argument("--fallback", help="folder to read if the catalog does not list the table")
+    sub.add_argument("--fallback", help="folder to read if the catalog cannot give the table")
+    sub.add_argument("--dates", action="store_true", help="also check that dates are real")
+
+    sub = table_command(_restore, path="the curated table")
+    sub.add_argument("--version", type=int, help="the one to put back; without it, only list them")
+    sub.add_argument("--database", help=f"{database} in which to bring the table up to date")
 
     _add_multiline(table_command(_reconcile, input=csv, path="the curated table", output=replaced))
     command(_publish, curated=curated, database=database)
@@ -293,7 +307,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_multiline(sub: argparse.ArgumentParser) -> None:
-    sub.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+    sub.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="look for files with quoted line breaks first, or take every line for a row",
+    )
 
 
 def _add_layout(sub: argparse.ArgumentParser) -> None:
