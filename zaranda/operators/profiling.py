@@ -100,23 +100,33 @@ def date_problems(landed: DataFrame, spec: TableSpec) -> DataFrame:
     return dated.withColumn("problem", problem).dropna(subset="problem").drop("recibido", "day")
 
 
-def swapped_dates(landed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Dates that fit their arrival only when day and month change places, with the rows of each.
+def swapped_dates(landed: DataFrame, spec: TableSpec, near_days: int = 3) -> DataFrame:
+    """Dates that belong to their delivery only with day and month exchanged, with the rows of each.
 
-    Such rows pass curation and then count for a wrong or impossible day. A date fits when the row
-    arrived on that day or up to ``LATE_AFTER_DAYS`` later.
+    Such rows pass curation and then count for a wrong or impossible day. A date is reported when
+    the delivery has no other day of the lot within ``near_days`` of it, and more rows than its own
+    that near to the exchanged date. When the delivery arrived plays no part.
     """
-    text, arrival = F.col(spec.date_column), F.col("recibido").cast("date")
-    exchanged = F.regexp_replace(text, r"\A(\d{4})-(\d\d)-(\d\d)\z", "$1-$3-$2")
-    likely = V.to_real_date(exchanged)
-
-    def fits(day: Column) -> Column:
-        return F.datediff(arrival, day).isin(*range(LATE_AFTER_DAYS + 1))
-
-    suspects = landed.where(F.when(fits(V.to_real_date(text)), False).otherwise(fits(likely)))
-    return suspects.groupBy(
-        "entrega_id", "lote_id", text.alias("date_text"), likely.alias("likely_date")
-    ).agg(F.count("*").alias("n_rows"))
+    group, text = ["entrega_id", "lote_id"], F.col("date_text")
+    dates = landed.groupBy(*group, F.col(spec.date_column).alias("date_text")).count()
+    likely = V.to_real_date(F.regexp_replace(text, r"\A(\d{4})-(\d\d)-(\d\d)\z", "$1-$3-$2"))
+    readings = rows_of(
+        record(as_written=F.lit(as_written), day=F.unix_date(day))
+        for as_written, day in ((True, V.to_real_date(text)), (False, likely))
+    )
+    as_written, n_rows, near = F.col("as_written"), F.col("count"), F.col("near")
+    around = Window.partitionBy(*group).orderBy("day").rangeBetween(-near_days, near_days)
+    tells_of_swap = F.when(as_written, near == n_rows).otherwise(near > n_rows)
+    return (
+        dates.select("*", likely.alias("likely_date"), readings)
+        .dropna(subset="day")
+        .withColumn("near", F.sum(F.when(as_written, n_rows).otherwise(0)).over(around))
+        .dropna(subset="likely_date")
+        .groupBy(*group, text, "likely_date", n_rows.alias("n_rows"))
+        .agg(F.bool_and(tells_of_swap).alias("swapped"))
+        .where("swapped")
+        .drop("swapped")
+    )
 
 
 def fahrenheit_deliveries(landed: DataFrame) -> DataFrame:

@@ -77,20 +77,24 @@ FROM dated WHERE problem IS NOT NULL"""
 
 
 def swapped_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find dates that make sense for their arrival only with day and month exchanged."""
+    """Find dates that join the other days of their delivery only with day and month exchanged."""
     return for_both_tables(spark, sf_dir, profiling.swapped_dates)
 
 
 SWAPPED_DATES_SQL = f"""
-WITH {_DATED}, exchanged AS (
-    SELECT *, {sql.real_date("(date_text[:4] || date_text[8:] || date_text[5:7])")} AS likely_date
-    FROM dated
+WITH {_DATED}, dates AS (
+    SELECT table_name, entrega_id, lote_id, date_text, day,
+           {sql.real_date("(date_text[:4] || date_text[8:] || date_text[5:7])")} AS likely_date,
+           count(*) AS n_rows
+    FROM dated WHERE shaped GROUP BY ALL
 )
-SELECT table_name, entrega_id, lote_id, date_text, likely_date, count(*) AS n_rows
-FROM exchanged
-WHERE recibido::DATE - likely_date BETWEEN 0 AND 30
-  AND (recibido::DATE - day BETWEEN 0 AND 30) IS NOT TRUE
-GROUP BY ALL"""
+SELECT a.* EXCLUDE (day)
+FROM dates a JOIN dates b
+  ON a.table_name = b.table_name AND a.entrega_id = b.entrega_id
+ AND a.lote_id IS NOT DISTINCT FROM b.lote_id AND a.date_text <> b.date_text
+GROUP BY ALL
+HAVING count(*) FILTER (abs(b.day - a.day) <= 3) = 0
+   AND sum(b.n_rows) FILTER (abs(b.day - a.likely_date) <= 3) > a.n_rows"""
 
 
 def fahrenheit_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
