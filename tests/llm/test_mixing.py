@@ -53,8 +53,8 @@ def test_targets_are_capped_reshared_and_met_whatever_the_partitioning(spark):
 
     plan = planned(sourced(spark, rows), 0)
 
-    # Of 10,500 words, the small source gives 3 x 210; the other 9,870 are shared 1 to 2.
-    targets = {"big": 3290, "small": 630, None: 6580, "unweighted": 0, "wordless": 0}
+    # Of 10,500 words, the small source stops at 3 x 210, and its excess fills null to 3 x 2,100.
+    targets = {"big": 3570, "small": 630, None: 6300, "unweighted": 0, "wordless": 0}
     taken = Counter()
     for _, source, size, _, copies in plan:
         taken[source] += size * copies

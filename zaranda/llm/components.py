@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.operators.frames import record, rows_of
+from zaranda.sources.workspace import Store
 
 
-def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes but those smallest.
 
     ``links`` has two columns of ids; loops, repeats and links with a null are ignored. Every round

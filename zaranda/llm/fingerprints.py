@@ -46,7 +46,7 @@ class BottomK:
         hashes of a key before they meet, so a key may have any number of parts.
         """
         hashes = parts.select(F.col(key).alias("key"), F.explode_outer(sketch).alias("hash"))
-        place = F.row_number().over(Window.partitionBy("key").orderBy("hash"))
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
         smallest = hashes.distinct().withColumn("place", place).where(F.col("place") <= self.size)
         return smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash"))).toDF(key, sketch)
 
