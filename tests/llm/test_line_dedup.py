@@ -53,7 +53,10 @@ def test_removals_equal_brute_force(spark, monkeypatch, threshold, counters, hot
     assert tuples(found, "document.doc_id", "text", "removed_lines") == expected
 
 
-def test_documents_keep_their_columns_and_go_when_emptied_all_without_python(spark, monkeypatch):
+def test_documents_keep_their_columns_and_go_when_emptied_all_without_python(
+    spark, monkeypatch, settings
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
     plans, write = [], workspace._write_new
 
     def recorded(session, rows, path):
@@ -84,6 +87,9 @@ def test_documents_keep_their_columns_and_go_when_emptied_all_without_python(spa
         (5, "", 0),
     ]
     assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+    assert any("LeftSemi" in plan and "ReusedExchange" in plan for plan in plans)
+    # The levels are looked up in the subquery's result, not copied into every row.
+    assert not any(re.search(r"Subquery.* AS levels", plan) for plan in plans)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -12,20 +12,24 @@ Everything is built-in DataFrame functions:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zaranda.functions.values import all_of
 from zaranda.llm.set_join import JaccardFilters
-from zaranda.llm.text import WORD, let, words
+from zaranda.llm.text import WORD, let
 from zaranda.operators.frames import union_all
-from zaranda.sources.workspace import materialize, scratch_tables
+from zaranda.sources.workspace import Store, materialize, scratch_tables
 
+_OTHER_SPACE = "\t\v\f\r"
 # A token is a long: its level of frequency, two to a doubling, above 56 bits of its hash.
 _HASH_BITS = 56
-# Tokens from this value on may occur a million times, too many for one task of the semi join.
+_NO_WORD = -1
+# Tokens from this value on may occur a million times, too many to bring together in a task.
 _HOT_TOKEN = 40 << _HASH_BITS
+_LOTS = 4096
 # About so many lines of a bucket are tried in the first round, and so many times more in the next.
 _FIRST_PARTNERS, _GROWTH = 4, 64
 
@@ -37,7 +41,7 @@ def deduplicate_lines(
 
     Lines end at line feeds and come in the order of ``doc_id``, null first, and then of their
     place. The earlier line counts whether or not it stays itself. Words are compared exactly, by a
-    56-bit hash, and lines without words stay. Tokens share ``counters`` hashed counters; more of
+    56-bit hash, and lines without words stay. Tokens share ``counters``, a power of two; more of
     them order a larger vocabulary better, which changes the work but never the result.
 
     Returns for every row ``document`` (the whole input row), ``removed_lines`` (numbered from 0)
@@ -49,15 +53,10 @@ def deduplicate_lines(
     texts = docs.select(key, "text")
     with scratch_tables(docs.sparkSession) as store:
         levels = store(_frequency_levels(texts, counters))
-        lines = store(_summarised_lines(texts, levels, counters, filters)).where(F.col("size") > 0)
-        first = F.min(F.struct("line", "size", "half_parity", "prefix")).alias("first")
-        firsts = lines.groupBy("digest", "parity").agg(first, F.count("*").alias("copies"))
-        firsts = store(firsts.select("digest", "parity", "copies", "first.*"))
-
-        repeated = firsts.where(F.col("copies") > 1).withColumnRenamed("line", "first")
-        copies = lines.join(repeated, ["digest", "parity"]).where(F.col("line") != F.col("first"))
+        lines = store(_without_copies(_summarised_lines(texts, levels, counters, filters)))
+        firsts, copies = lines.where(~F.col("is_copy")), lines.where("is_copy").select("line")
         suspects = store(_suspect_postings(firsts, filters))
-        removed = union_all([copies.select("line"), *_later_matches(suspects, texts, filters, store)])
+        removed = union_all([copies, *_later_matches(suspects, texts, filters, store)])
         numbers = F.sort_array(F.collect_set("line.number")).alias("removed_lines")
         removed = materialize(removed.groupBy(F.col("line.key").alias("key")).agg(numbers))
 
@@ -85,8 +84,9 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
     """One row with an array that has the level of frequency of each counter."""
-    tokens = texts.select(F.explode(words("text")).alias("word"))
-    counts = tokens.groupBy((_hashed(F.col("word")) % counters).alias("id")).count()
+    lines = texts.select(F.explode(_spaced_lines()).alias("content"))
+    tokens = lines.select(F.explode(F.split("content", " ")).alias("word"))
+    counts = tokens.groupBy(_counter(F.col("word"), counters).alias("id")).count()
     level = F.zeroifnull(F.floor(2 * F.log2("count")))
     in_order = F.sort_array(F.collect_list(F.col("id") * 256 + level))
     every_counter = texts.sparkSession.range(counters).join(counts, "id", "left")
@@ -102,38 +102,50 @@ def _summarised_lines(
     ordered where they lie instead of being shuffled to their counts and back.
     """
 
-    def token(value: Column) -> Column:
-        level = F.zeroifnull(F.get("levels", (value % counters).cast("int"))).cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(value)
+    def token(word: Column) -> Column:
+        level = F.get("levels", _counter(word, counters)).cast("long")
+        ranked = F.shiftleft(level, _HASH_BITS).bitwiseOR(_hashed(word))
+        return F.coalesce(F.when(F.octet_length(word) > 0, ranked), F.lit(_NO_WORD))
 
-    tokens = F.sort_array(F.transform(_word_set(F.col("content")), token))
+    tokens = F.transform(F.split("content", " "), token)
+    in_order = F.sort_array(F.array_remove(F.array_distinct(tokens), _NO_WORD))
     return (
-        texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        texts.select("key", F.posexplode(_spaced_lines()).alias("number", "content"))
         .withColumn("levels", levels.scalar())
-        .select(F.struct("key", "number").alias("line"), tokens.alias("tokens"))
+        .select(F.struct("key", "number").alias("line"), in_order.alias("tokens"))
         .withColumns({"digest": F.xxhash64("tokens"), **filters.summary(F.col("tokens"))})
         .drop("tokens")
     )
 
 
+def _without_copies(lines: DataFrame) -> DataFrame:
+    """Mark a line ``is_copy``, and drop its prefix, if an earlier line has the same set.
+
+    A set has no more copies than its rarest token has occurrences. Where that could be too many,
+    they are dealt into lots, and the first lines of the lots are left to the join.
+    """
+    is_bounded = F.get("prefix", 0) < _HOT_TOKEN
+    lot = F.when(is_bounded, 0).otherwise(F.pmod(F.xxhash64("line"), F.lit(_LOTS)))
+    place = F.rank().over(Window.partitionBy("digest", "parity", lot).orderBy("line"))
+    marked = lines.withColumn("is_copy", (place > 1) & (F.col("size") > 0))
+    return marked.withColumn("prefix", F.when(~F.col("is_copy"), F.col("prefix")))
+
+
 def _suspect_postings(firsts: DataFrame, filters: JaccardFilters) -> DataFrame:
     """The postings that may have a partner. Those of hot tokens are not asked, and all go on."""
-    postings = filters.postings(firsts, "digest").where(F.col("token") < _HOT_TOKEN).drop("token")
+    postings = filters.postings(firsts, "digest").where(F.col("bucket") < _HOT_TOKEN)
     partnered = filters.may_match("a", "b") & (F.col("a.digest") != F.col("b.digest"))
     screened = postings.alias("a").join(postings.alias("b").hint("merge"), partnered, "semi")
     with_hot = firsts.where(F.array_max("prefix") >= _HOT_TOKEN)
-    hot = filters.postings(with_hot, "digest").where(F.col("token") >= _HOT_TOKEN).drop("token")
-    return screened.union(hot).join(firsts.select("digest", "parity", "line"), ["digest", "parity"])
+    hot = filters.postings(with_hot, "digest", "line").where(F.col("bucket") >= _HOT_TOKEN)
+    return screened.join(firsts.select("digest", "line"), "digest").unionByName(hot)
 
 
 def _later_matches(
-    suspects: DataFrame,
-    texts: DataFrame,
-    filters: JaccardFilters,
-    store: Callable[[DataFrame], DataFrame],
+    suspects: DataFrame, texts: DataFrame, filters: JaccardFilters, store: Store
 ) -> Iterator[DataFrame]:
     """Round by round, the suspects that turn out to match an earlier line."""
-    place = F.col("count") * F.pmod("digest", F.lit(1 << 40)) / (1 << 40)
+    place = F.col("count") * F.pmod(F.xxhash64("line"), F.lit(1 << 40)) / (1 << 40)
     turn = F.ceil(F.log(float(_GROWTH), F.greatest(place / _FIRST_PARTNERS, F.lit(1.0))))
     sized = suspects.join(suspects.groupBy("bucket").count(), "bucket")
     partners = store(sized.withColumn("round", turn))
@@ -161,18 +173,31 @@ def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     found = texts.join(by_document.hint("shuffle_hash"), "key")
-    sets = found.select("key", F.inline(let(F.split("text", "\n"), chosen)))
+    sets = found.select("key", F.inline(let(_spaced_lines(), chosen)))
     return sets.select(F.struct("key", "number").alias("line"), "words").distinct()
 
 
+def _spaced_lines() -> Column:
+    """The lines of ``text`` with all white space as spaces, which split without a regex."""
+    text = F.col("text")
+    plain = all_of(~text.contains(character) for character in _OTHER_SPACE)
+    spaced = F.translate(text, _OTHER_SPACE, " " * len(_OTHER_SPACE))
+    return F.split(F.when(plain, text).otherwise(spaced), "\n")
+
+
 def _word_set(line: Column) -> Column:
-    return F.array_distinct(F.transform(words(line), lambda word: _hashed(word)))
+    hashes = F.transform(F.split(line, " "), lambda word: _hashed(word))
+    return F.array_except(hashes, F.array(_hashed(F.lit(""))))
 
 
 def _hashed(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
 
 
+def _counter(word: Column, counters: int) -> Column:
+    return _hashed(word).bitwiseAND(counters - 1).cast("int")
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

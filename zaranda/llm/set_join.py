@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Above this many tokens, the differences that a match allows begin to fill one word of parities.
-_LONG_SET = 64
+_LONG_SET = 96
 
 
 class JaccardFilters:
@@ -37,25 +37,19 @@ class JaccardFilters:
         }
 
     def postings(self, summaries: DataFrame, *columns: str) -> DataFrame:
-        """A row for each prefix ``token`` of each set, in a ``bucket`` by token and class of size.
+        """A row for each ``position`` of each prefix, in a ``bucket`` by token and class of size.
 
-        A set also enters the class of its smallest possible partner. ``rest`` counts its tokens
-        from this one on.
+        A set also enters the class of its smallest possible partner. Buckets sort like tokens. They
+        come straight from a generator, so that both sides of a self-join share one shuffle.
         """
         size = F.col("size")
         own, lowest = (
             F.floor(F.log(value) / self._class_width) for value in (size, self._least_overlap(size))
         )
         classed = summaries.withColumn("size_class", F.explode(F.sequence(lowest, own)))
-        return classed.select("*", F.posexplode("prefix").alias("position", "token")).select(
-            "token",
-            F.xxhash64("token", "size_class").alias("bucket"),
-            *columns,
-            "parity",
-            "half_parity",
-            "size",
-            (size - F.col("position")).alias("rest"),
-        )
+        buckets = F.transform("prefix", lambda token: token.bitwiseXOR(F.col("size_class")))
+        entries = F.posexplode(buckets).alias("position", "bucket")
+        return classed.select(*columns, "size", "parity", "half_parity", entries)
 
     def may_match(self, left: str, right: str) -> Column:
         """The join condition for postings under two aliases; a match passes at its first token."""
@@ -75,7 +69,9 @@ class JaccardFilters:
         )
         by_parity = differing * (whole + part) <= total * (whole - part)
         by_length = F.least(size, other_size) * whole >= F.greatest(size, other_size) * part
-        by_position = F.least(*both("rest")) * (whole + part) >= total * part
+        position, other_position = both("position")
+        rest = F.least(size - position, other_size - other_position)
+        by_position = rest * (whole + part) >= total * part
         return (bucket == other_bucket) & by_parity & by_length & by_position
 
     def matches(self, left: Column, right: Column) -> Column:
