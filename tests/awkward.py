@@ -90,7 +90,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for fecha in ("2023-15-01", "2023-02-01", "2023-01-01", "2022-17-12", "2022-16-12")
         for degrees in ("122", "122.1", "68", "50.5", "41")
     ]
-    series = stuck + steady + monthly + foreign
+    swapped = [("W", f"2023-{d}", "5", "1", 96, ARRIVALS[3]) for d in ("01-10", "11-01", "01-12")]
+    series = stuck + steady + monthly + foreign + swapped
     return {
         "rinde_lotes": _deliveries(draw, LOTS, CAMPAIGNS, NUMBERS, DATES),
         "clima_diario": _deliveries(draw, LOTS, DATES, NUMBERS, NUMBERS) + series,

@@ -71,9 +71,9 @@ def test_running_totals_drop_the_eighth_and_the_thirty_first_day(spark):
 
 
 def test_a_month_needs_twenty_days_to_be_compared(spark):
-    years = {2020: (20, "10", "1"), 2021: (20, "12", "2"), 2022: (31, "20", "6"), 2023: (19, "40", "9")}
+    years = {2020: (20, 10, 1), 2021: (20, 12, 2), 2022: (31, 20, 6), 2023: (19, 40, 9)}
     rows = [
-        ("A", str(january(n + 1, year)), *measures)
+        ("A", str(january(n + 1, year)), *map(str, measures))
         for year, (n_days, *measures) in years.items()
         for n in range(n_days)
     ]
@@ -146,7 +146,8 @@ def test_yields_drift_only_when_they_change_their_bin(spark):
 
 
 def test_exactly_five_percent_of_nulls_is_within_the_limit(spark):
-    rows = weather(spark, [(None, "", " ", "0"), ("A", None, "5", "0"), *[("A", "x", "5", "0")] * 18])
+    complete = [("A", "x", "5", "0")] * 18
+    rows = weather(spark, [(None, "", " ", "0"), ("A", None, "5", "0"), *complete])
     assert tuples(profiling.null_profile(rows, CLIMA)) == [
         ("fecha", 20, 2, 0, 10, True),
         ("lote_id", 20, 1, 0, 5, False),
@@ -205,7 +206,8 @@ def test_a_delivery_is_in_fahrenheit_when_more_than_half_of_it_must_be(spark):
 
 def test_the_scorecard_counts_each_kind_of_fault(spark):
     day = "2023-01-01"
-    rows = [("A", day, "50", "500"), ("A", "1/1", "5", "0"), ("A", day, "", "501"), ("A", day, "51", "0")]
+    rows = [("A", day, "50", "500"), ("A", "1/1", "5", "0")]
+    rows += [("A", day, "", "501"), ("A", day, "51", "0")]
     scores = profiling.lot_scorecard(weather(spark, rows), CLIMA)
     assert tuples(scores) == [("A", ARRIVED.date(), 4, 1, 1, 1, 1, 1, 25)]
 
@@ -219,7 +221,8 @@ def test_a_row_is_late_after_thirty_days(spark):
 def test_repeated_keys_conflict_when_their_text_differs(spark):
     day, later = "2023-01-01", ARRIVED + timedelta(1)
     same = [("A", day, "5", None), ("A", day, "5", "", 2, later)]
-    rows = weather(spark, [*same, ("B", day, "5", "0"), ("B", day, "5.0", "0"), ("C", day, "5", "0")])
+    respelt = [("B", day, "5", "0"), ("B", day, "5.0", "0")]
+    rows = weather(spark, [*same, *respelt, ("C", day, "5", "0")])
     assert tuples(deliveries.duplicate_keys(rows, CLIMA)) == [
         ("A", day, 2, 2, 1, False, ARRIVED, later),
         ("B", day, 2, 1, 2, True, ARRIVED, ARRIVED),
@@ -254,7 +257,10 @@ def test_a_streak_needs_two_failed_runs_and_ends_at_the_next_pass(spark):
 def test_the_dashboard_counts_a_copied_point_once_and_cuts_at_five_minutes(spark):
     measured = [(1, "elapsedTime", 0, 2.0), (2, "elapsedTime", 299, 4.0), (3, "bytesRead", 1, 7.0)]
     measured += [measured[2], (4, "bytesRead", 2, None), (5, "ExecutionsFailed", 300, 1.0)]
-    rows = [(n, name, None, ARRIVED + timedelta(seconds=s), v, ARRIVED) for n, name, s, v in measured]
+    rows = [
+        (number, metric, None, ARRIVED + timedelta(seconds=second), value, ARRIVED)
+        for number, metric, second, value in measured
+    ]
     assert tuples(metrics.dashboard_series(frame(spark, rows, SCHEMAS["metricas"]))) == [
         (ARRIVED, 3, None, 7, None, None, None, None),
         (ARRIVED + timedelta(minutes=5), None, None, None, None, None, None, 1),

@@ -80,11 +80,11 @@ def test_an_update_of_very_many_partitions_opens_no_other_partition(spark, table
 def test_a_table_is_discovered_with_columns_that_few_files_have(spark, table, description):
     table.append(frame(spark, [("d", 4, "7", "late")], f"{COLUMNS}, note string"))
     if description == "cut short":
-        files.hadoop_path(spark, table.path)[0].create(
-            files.hadoop_path(spark, f"{table.path}/_table.json")[1]
-        ).close()
+        file_system, location = files.hadoop_path(spark, f"{table.path}/_table.json")
+        file_system.create(location).close()
 
-    assert ParquetTable.discover(spark, table.path).read().columns == ["key", "value", "note", "part"]
+    discovered = ParquetTable.discover(spark, table.path)
+    assert discovered.read().columns == ["key", "value", "note", "part"]
 
 
 def test_an_upsert_replaces_keys_and_leaves_other_partitions(spark, table):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaranda.functions import values as V
-from zaranda.operators.frames import record, select_once
+from zaranda.operators.frames import record, rows_of, select_once
 
 _REPORT_FIELDS = {
     "suite_name": "string",
@@ -122,25 +122,31 @@ def _parse(documents: DataFrame) -> DataFrame:
     """``ruta`` and the typed ``report``, null where the text is not a complete report.
 
     Left to itself, ``from_json`` turns any value into text and ignores what follows the closing
-    brace. Known values are therefore read as variants, which keep their JSON types. The text is put
-    in a list before its own hash, which is the list's second item only if nothing trails the report.
+    brace. Known values are therefore read as variants, which keep their JSON types, and the text is
+    put in a list between two copies of its own hash, which no text can forge.
     """
     fields, entry_fields = (
         ", ".join(f"{name} variant" for name in names) for names in (_REPORT_FIELDS, _ENTRY_FIELDS)
     )
-    schema = f"array<struct<{fields}, validations array<struct<{entry_fields}>>, seal string>>"
-    seal = F.sha2("documento", 256)
-    sealed = F.concat(F.lit("["), "documento", F.lit(', {"seal": "'), seal, F.lit('"}]'))
-    items = F.from_json(sealed, schema, _STRICT_JSON)
-    parsed = select_once(documents, {"ruta": F.col("ruta"), "seal": seal, "items": items})
+    item = f"struct<{fields}, validations array<struct<{entry_fields}>>, seal string>"
+    seal = F.concat(F.lit('{"seal": "'), "seal", F.lit('"}'))
+    listed = F.concat_ws(",", seal, "documento", seal)
+    envelope = F.from_json(
+        F.concat(F.lit('{"items": ['), listed, F.lit("]}")),
+        f"items array<{item}>, broken string",
+        {"columnNameOfCorruptRecord": "broken", **_STRICT_JSON},
+    )
+    sealed = documents.withColumn("seal", F.sha2("documento", 256))
+    parsed = sealed.select("ruta", "seal", rows_of([envelope]))
 
     def typed(values: Column, kinds: dict[str, str]) -> dict[str, Column]:
         return {name: F.try_variant_get(values[name], "$", kind) for name, kind in kinds.items()}
 
-    found = F.get("items", 0)
+    found = F.get("items", 1)
     report = typed(found, _REPORT_FIELDS)
     entries = F.transform(found["validations"], lambda entry: record(**typed(entry, _ENTRY_FIELDS)))
-    complete = (F.size("items") == 2) & (F.get("items", 1)["seal"] == F.col("seal"))
+    enclosed = V.all_of(F.get("items", end)["seal"] == F.col("seal") for end in (0, 2))
+    complete = enclosed & F.col("broken").isNull()
     well_typed = found["validations"].isNotNull() & V.all_of(
         F.schema_of_variant(found[name]).startswith(kind) for name, kind in _REQUIRED.items()
     )

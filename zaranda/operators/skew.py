@@ -1,10 +1,10 @@
-"""Telling the groups that fit in a task from the few that do not."""
+"""Keeping the few groups that do not fit in a task from being sent to one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.sources.workspace import materialize
@@ -23,3 +23,12 @@ def split_by_group_size(
     if large.isEmpty():
         return rows, None
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
+def totals_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates for each key, made to be joined back to rows of which one key may have very many.
+
+    Spark splits a hot join key only if both sides are shuffled for the join itself. Grouping by the
+    key's hash as well keeps it from using the aggregation's shuffle instead.
+    """
+    return rows.groupBy(key, F.hash(key).alias("key hash")).agg(*aggregates).drop("key hash")

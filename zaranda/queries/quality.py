@@ -120,6 +120,7 @@ def _with_date_checks_sql(spec: TableSpec, rows: str, suite_sql: str) -> str:
 
 
 DQ_RUN_DATE_CHECKS_SQL = f"""
+WITH {sql.BOTH}
 SELECT *, failing_rows = 0 AS success,
        max(failing_rows) OVER (PARTITION BY database_name, table_name) = 0 AS all_success
 FROM ({_with_date_checks_sql(RINDE, "yields", DQ_RUN_RINDE_SQL)}

@@ -128,7 +128,8 @@ class ParquetTable:
 
     def extent(self) -> tuple[int, int]:
         """How many partitions have rows, and the bytes of their files. No column is read."""
-        origins = self.read().select(*self.partition_by, "_metadata.file_name", "_metadata.file_size")
+        file = "_metadata.file_name", "_metadata.file_size"
+        origins = self.read().select(*self.partition_by, *file)
         partitions = F.count_distinct(F.struct(*self.partition_by))
         return tuple(origins.distinct().agg(partitions, F.zeroifnull(F.sum("file_size"))).first())
 
@@ -236,7 +237,8 @@ class ParquetTable:
             stored = files.read_json(spark, f"{path}/{_DESCRIPTION}")
         except JSONDecodeError:
             return None
-        return cls(spark, path, StructType.fromJson(stored["schema"]), tuple(stored["partition_by"]))
+        schema = StructType.fromJson(stored["schema"])
+        return cls(spark, path, schema, tuple(stored["partition_by"]))
 
     def _describe(self, written: StructType) -> None:
         """Add the columns that are about to be written to the table's description."""

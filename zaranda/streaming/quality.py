@@ -10,7 +10,7 @@ from zaranda.operators import metrics
 from zaranda.operators.suites import NotNull, WithinRange
 from zaranda.sources.parquet import ParquetTable
 from zaranda.streaming.changes import COMPACT_EVERY
-from zaranda.streaming.job import StreamJob, keyed_job, update_job, upsert_job
+from zaranda.streaming.job import StreamJob, keyed_job, update_job
 from zaranda.tables import RINDE
 
 
