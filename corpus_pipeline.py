@@ -5,12 +5,15 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zaranda.llm import line_dedup, mixing, near_duplicates, quality, tokenization
 from zaranda.llm.byte_bpe import ByteBpe
 from zaranda.llm.queries import WEIGHT_CYCLE, read_table
+from zaranda.session import build_session
 from zaranda.sources.workspace import materialize, scratch_tables
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
