@@ -17,7 +17,7 @@ TEMPLATES = {
     "semantic": (
         "<html><head><title>{title}</title><script>let end = '</p>';</script></head><body>"
         f"<header><h1>The Gazette</h1><nav>{MENU}</nav></header>"
-        '<div id="cookieNotice">{noise}</div><main class="with-sidebar"><article><h1>{title}</h1>'
+        '<div id="cookieNotice">{noise}</div><main class="sidebar-layout"><article><h1>{title}</h1>'
         '<div class="ad-slot">{noise}</div>{body}<form><p>{noise}</p></form></article>'
         '<section class="comments">{comments}</section><aside><p>{noise}</p></aside></main>'
         "<footer>{noise}</footer></body></html>"
@@ -82,8 +82,10 @@ def test_a_wrapper_accepts_every_page_that_it_was_inferred_from():
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href='x", "cut off"),
+        ('<article class="post tag-menu"><p>Soup', "Soup"),
+        (f"<div><h1>Title</h1><div><p>{'a' * 9000}", f"Title\n{'a' * 9000}"),
     ],
-    ids=["references", "markup", "hidden", "no article", "nested", "cut"],
+    ids=["references", "markup", "hidden", "no article", "nested", "cut", "topic", "long body"],
 )
 def test_a_page_alone(html, text):
     assert main_text(html) == text

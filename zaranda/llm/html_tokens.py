@@ -36,7 +36,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"\b[A-Za-z]*\d+[A-Za-z][A-Za-z\d]*")
+# Names that say nothing of what an element is: generated ones, topics, and states of the layout.
+_IDLE_NAME = re.compile(r"\b[A-Za-z]*\d+[A-Za-z][A-Za-z\d]*|\b(?:category|tag|has|no|with)-\S*")
 
 
 def read_page(html: str, numbered: bool = False) -> tuple[Term, list[str]]:
@@ -68,7 +69,7 @@ def _label(tag: str, attributes: str) -> str:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "role") or name == "id" and tag not in HEADINGS:
-            names.update(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub(" ", value))))
+            names.update(map(str.lower, _NAME_WORD.findall(_IDLE_NAME.sub(" ", value))))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             names.add("hidden")
     return ".".join([tag, *sorted(names)])

@@ -79,12 +79,13 @@ def _region(term: Term, page_chars: int, optional: bool) -> _Region:
     parts = []
     for child in term.children:
         for member in child.children if child.label == REPEAT else (child,):
-            # Names such as "with-sidebar" also stand on elements that hold the whole page.
+            # A form, or a name such as "sidebar-layout", may also hold the whole page.
             misnamed = is_furniture(member.label) and _holds_title(member)
             if not is_furniture(member.label) or misnamed and 2 * _chars(member) > page_chars:
                 parts.append(_region(member, page_chars, child.optional or member.optional))
     tag = term.label.partition(".")[0]
-    has_title = tag == "h1" or any(part.has_title for part in parts)
+    is_title = tag == "h1" and any(part.slot and not _is_fixed(part.slot) for part in parts)
+    has_title = is_title or any(part.has_title for part in parts)
     return _Region(tag, parts, sum(part.weight for part in parts), has_title, optional)
 
 
@@ -104,14 +105,17 @@ def _article(page: _Region) -> _Region | None:
 
 def _densest(region: _Region) -> _Region:
     """Descend into the container that has the title or most of the text, but leave no prose."""
-    while not any(part.tag in _PROSE and 100 * part.weight > region.weight for part in region.parts):
+
+    def is_prose(part: _Region) -> bool:
+        return part.tag in _PROSE and (part.has_title or 100 * part.weight > region.weight)
+
+    while not any(map(is_prose, region.parts)):
         containers = [part for part in region.parts if part.tag in _CONTAINERS]
-        titled = any(part.has_title and 500 * part.weight > region.weight for part in region.parts)
-        if titled:
+        if region.has_title:
             inner = [one for one in containers if one.has_title and 4 * one.weight > region.weight]
         else:
             inner = [one for one in containers if 3 * one.weight > 2 * region.weight]
-        if len(inner) != 1 or inner[0].optional and not titled:
+        if len(inner) != 1 or inner[0].optional and not region.has_title:
             break
         region = inner[0]
     return region
