@@ -24,7 +24,7 @@ def test_chains_hubs_and_random_links_reach_their_smallest_node(spark):
     found = connected_components(frame(spark, links + odd, "a long, b long"), materialize)
 
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(found.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_components_within_a_task():

@@ -28,7 +28,8 @@ def exact(left, right):
 
 
 def test_sketches_that_are_not_full_are_exact(spark):
-    texts = [None, "", " \n", "one", "ONE ", "one two", "a b c d e f g", "b c d e f g h i", "x " * 99]
+    texts = [None, "", " \n", "one", "ONE ", "one two", "x " * 99]
+    texts += ["a b c d e f g", "b c d e f g h i"]
     pairs = [(left, right) for left in texts for right in texts]
     assert compared(spark, BottomK(), pairs) == [exact(*pair) for pair in pairs]
 
@@ -48,8 +49,9 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
     sketcher, words = BottomK(size=32), prose(random.Random(11), 2004)
     parts = [(None, " ".join(words[start : start + 54])) for start in range(0, 2000, 50)]
     rows = [*parts, *parts[:3], (1, " ".join(words)), (1, None), (2, "")]
+    sketched = fingerprint_documents(documents(spark, rows), sketcher)
 
-    merged = tuples(sketcher.merge_parts(fingerprint_documents(documents(spark, rows), sketcher), "doc_id"))
+    merged = tuples(sketcher.merge_parts(sketched, "doc_id"))
 
     assert [len(sketch) for _, sketch in merged] == [32, 32, 0]
     assert merged[0][1] == merged[1][1]

@@ -30,7 +30,8 @@ def test_groups_equal_brute_force_on_chains_crowds_and_odd_texts(spark):
     texts += [edited(dice, base, dice.randint(1, 6)) for _ in range(150)] + [base] * 20
     texts += [long_text, edited(dice, long_text, 500), long_text[:30_000]]
     texts = [" ".join(words) for words in texts]
-    texts += [None, None, "", " \t\n", "One", "oNE\n", "É", "é", "a b c d e", "a b c d e f", "a\xa0b"]
+    texts += [None, None, "", " \t\n", "One", "oNE\n", "É", "é", "a\xa0b"]
+    texts += ["a b c d e", "a b c d e f"]
     rows = list(zip(dice.sample(range(-500, 500), len(texts)), texts))
     rows += rows[:3]
 

@@ -61,7 +61,8 @@ def test_scores_follow_the_regularised_densities(spark):
         covariance = 0.9 * covariance + (0.1 * np.trace(covariance) / size + 0.01) * np.eye(size)
         away = points - members.mean(axis=0)
         distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
-        weights.append((len(members) + 1) * np.exp(-distance / 2) / np.linalg.det(covariance) ** 0.5)
+        density = np.exp(-distance / 2) / np.linalg.det(covariance) ** 0.5
+        weights.append((len(members) + 1) * density)
     assert model.probabilities(points) == pytest.approx(weights[1] / sum(weights))
 
 
@@ -69,8 +70,9 @@ def test_scores_follow_the_regularised_densities(spark):
 def test_odd_rows_get_a_score_even_from_hardly_any_labels(spark, known):
     rows = [(1, "plain words"), (3, "#"), (4, None), (5, ""), (5, ""), (None, "😀 long " * 100_000)]
 
-    found = tuples(classify_documents(documents(spark, rows), labels(spark, known)), "doc_id", "score")
+    scored = classify_documents(documents(spark, rows), labels(spark, known))
 
+    found = tuples(scored, "doc_id", "score")
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, score in found)
     assert dict(found)[4] == dict(found)[5]
 

@@ -31,7 +31,7 @@ def test_equivalent_urls_get_one_spelling(spark):
     expected = {
         "HTTP://Example.ORG.:80": "http://example.org/",
         " <https://example.org:443/a/./b/../C?#top> ": "https://example.org/a/C",
-        "https://u@example.org:80/%7e%2f/%zz/x/..?B=%41&a": "https://u@example.org:80/~%2F/%zz/?B=A&a",
+        "https://u@a.example:80/%7e%2f/%zz/x/..?B=%41&a": "https://u@a.example:80/~%2F/%zz/?B=A&a",
         "http://[::1]:8080/../a//b": "http://[::1]:8080/a//b",
         **dict.fromkeys(["/relative", "http:///path", "", None]),
     }
@@ -93,7 +93,8 @@ def test_outcomes(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     url, body = "https://a.example/", b"long " * 500_000
-    stored = [("Content-Length", "9"), ("Vary", "a"), ("vary", "b"), ("Server", "s"), ("X-Hop", "1")]
+    stored = [("Content-Length", "9"), ("Vary", "a"), ("vary", "b")]
+    stored += [("Server", "s"), ("X-Hop", "1")]
     fresh = [("content-length", "0"), ("VARY", "c"), ("Connection", "close, x-hop"), ("X-Hop", "2")]
     fresh += [("Link", "d"), ("Link", "e")]
 

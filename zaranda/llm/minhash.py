@@ -33,7 +33,7 @@ class MinHash:
         seed: int = 0,
     ) -> None:
         self.shingle_words, self.bands, self.rows = shingle_words, bands, rows
-        self._threshold = Fraction(str(threshold))
+        self._part, self._whole = Fraction(str(threshold)).as_integer_ratio()
         size, random = bands * rows, np.random.default_rng(seed)
         self._factors, self._addends = random.integers(2**64, size=(2, size, 1), dtype=np.uint64)
         self._place_factors = random.integers(2**64, size=shingle_words, dtype=np.uint64) | 1
@@ -64,7 +64,7 @@ class MinHash:
         """The exact test, on two results of :meth:`shingles`."""
         both = np.sort(np.concatenate([left, right]), kind="stable")
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        return shared * self._threshold.denominator >= (len(both) - shared) * self._threshold.numerator
+        return shared * self._whole >= (len(both) - shared) * self._part
 
     def spanning_links(self, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         """Enough links between the ``component`` values of a tile to connect all that are linked.

@@ -60,9 +60,7 @@ def plan_mix(
     )
     with scratch_tables(docs.sparkSession) as store:
         lots = store(rows.groupBy(*_STRATUM, "lot").count())
-        sizes = lots.groupBy("source_key").agg(F.sum(lots["size"] * lots["count"]).alias("source_size"))
-        given = weights.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").alias("weight"))
-        targets = _targets(store(sizes.join(given, "source_key", "left")), share, max_epochs)
+        targets = _targets(store(_sources(lots, weights)), share, max_epochs)
         quotas = materialize(_lot_quotas(lots, targets, seed))
 
     place = F.row_number().over(Window.partitionBy(*_STRATUM, "lot").orderBy("luck"))
@@ -83,6 +81,13 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
+def _sources(lots: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``source_size`` of each source that has documents, and any ``weight`` given to it."""
+    words_in_all = F.sum(lots["size"] * lots["count"]).alias("source_size")
+    given = weights.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").alias("weight"))
+    return lots.groupBy("source_key").agg(words_in_all).join(given, "source_key", "left")
+
+
 def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its limit."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
@@ -111,7 +116,8 @@ def _lot_quotas(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         random = np.random.default_rng([seed, zlib.crc32(source["source_key"].encode())])
         usable, chosen = sizes > 0, np.zeros_like(counts)
         chosen[usable] = fit_budget(sizes[usable], counts[usable], budget, random)
-        return histogram.append_column("epochs", [usable * epochs]).append_column("chosen", [chosen])
+        histogram = histogram.append_column("epochs", [usable * epochs])
+        return histogram.append_column("chosen", [chosen])
 
     histogram = lots.groupBy(*_STRATUM).agg(F.sum("count").alias("documents"))
     histogram = histogram.join(targets, "source_key")

@@ -122,8 +122,8 @@ def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
     def last_before(order: str, *group: str) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("fetched").over(earlier)
+        in_order = Window.partitionBy(*group).orderBy(order)
+        return F.max("fetched").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     hours = instants.groupBy("url", "hour").agg(F.max("fetched").alias("fetched"))
     carried = hours.select("url", "hour", last_before("hour", "url").alias("carried"))

@@ -17,12 +17,11 @@ from zaranda.llm.text import or_empty
 RANDOM = "random"
 
 # Known forms: the pattern, the group that holds the secret, and the least length of that group.
+_ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KNOWN_FORMS = {
-    "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        6,
-    ),
+    "assign": (_ASSIGNMENT, 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }

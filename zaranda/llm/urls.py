@@ -49,7 +49,8 @@ def _plain_escapes(text: Column) -> Column:
         character = F.char(F.conv(code, 16, 10).cast("int"))
         escape = F.when(character.rlike("[A-Za-z0-9._~-]"), character)
         escape = escape.otherwise(F.concat(F.lit("%"), code))
-        return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.overlay(piece, escape, 1, 3)).otherwise(piece)
+        is_escape = piece.rlike(r"^%\p{XDigit}{2}")
+        return F.when(is_escape, F.overlay(piece, escape, 1, 3)).otherwise(piece)
 
     escaped = F.array_join(F.transform(F.split(text, "(?=%)"), rewritten), "")
     return F.when(text.contains("%"), escaped).otherwise(text)
