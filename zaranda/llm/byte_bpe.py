@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zaranda.llm.text import or_empty
 
 # The word pattern of byte-level BPE, with Unicode's meaning of white space.
-_WORD = r"(?U)'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD = r"(?U) ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _MERGED = -1
 
 

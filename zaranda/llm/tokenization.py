@@ -8,13 +8,13 @@ document, while the document itself travels only as the packed ranks of its freq
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,28 +52,41 @@ def encode_documents(
     with scratch_tables(docs.sparkSession) as store:
         table = store(word_table(docs, vocabulary))
         frequent = docs.sparkSession.sparkContext.broadcast(_frequent(table, max_broadcast_words))
-        ranked = _ranked(docs.select(key, vocabulary.split("text").alias("words")), frequent)
-        rare_words = ranked.select("key", F.posexplode("rare_words").alias("position", "word"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare_ids = materialize(
-            rare_words.join(table, "word").groupBy("key").agg(in_order.alias("rare_ids"))
-        )
-    return _assembled(ranked.drop("rare_words").join(rare_ids, "key", "left"), frequent)
+        split = docs.select(key, vocabulary.split("text").alias("words"))
+        rare_words = _rare_words(split, frequent).dropDuplicates(["key"])
+        placed = rare_words.select("key", F.posexplode("rare_words").alias("position", "word"))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+        by_document = placed.join(table, "word").repartition("key").groupBy("key")
+        rare_ids = materialize(by_document.agg(in_order.alias("rare_ids")))
+    return _assembled(_packed_ranks(split, frequent).join(rare_ids, "key", "left"), frequent)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """``doc_id``, ``token_ids`` and the ``text`` that they stand for, for every row.
 
     Special tokens are written out. Null and unknown ids add nothing, a null list is an empty one,
-    and bytes that are not UTF-8 become U+FFFD. The pieces, as many as the vocabulary has, are
-    broadcast, so each document's ids stay in order within its task and nothing is shuffled.
+    and bytes that are not UTF-8 become U+FFFD.
+
+    The table from id to piece has a row for each id of the vocabulary. It is broadcast, and joined
+    to the lists of ids where they lie, so that they need not be exploded into rows and regrouped.
     """
-    numbers = pa.array(vocabulary.pieces.keys(), pa.int32())
-    pieces = pa.table({"id": numbers, "piece": list(vocabulary.pieces.values())})
-    tokens = encoded.select("doc_id", F.posexplode_outer("token_ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return joined.mapInArrow(_gather_pieces, f"doc_id {id_type}, token_ids array<int>, text string")
+    n_ids = max(vocabulary.pieces) + 1
+    by_id = pa.array([vocabulary.pieces.get(number, b"") for number in range(n_ids + 1)])
+    pieces = encoded.sparkSession.sparkContext.broadcast(by_id)
+
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        texts = []
+        for piece in slices(pa.record_batch({"ids": lists}), lengths(lists), _WORDS_PER_BATCH):
+            ids = piece["ids"].flatten().fill_null(n_ids).to_numpy()
+            matched = pieces.value.take(np.where((0 <= ids) & (ids < n_ids), ids, n_ids))
+            by_document = pa.ListArray.from_arrays(offsets(lengths(piece["ids"])), matched)
+            contents = pc.binary_join(by_document, b"").to_pylist()
+            texts += (content.decode(errors="replace") for content in contents)
+        return pa.array(texts, pa.string())
+
+    token_ids = F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids")
+    return encoded.select("doc_id", token_ids, decoded("token_ids").alias("text"))
 
 
 def _frequent(table: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:
@@ -90,26 +103,43 @@ def _frequent(table: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:
     return chosen["word"].combine_chunks(), chosen["ids"].combine_chunks()
 
 
-def _ranked(split: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Replace ``words`` by their packed ``ranks``, from 1, and the ``rare_words`` that have none."""
+def _ranked(
+    batches: Iterator[pa.RecordBatch], frequent: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Documents, the ranks from 1 of all their words, and where each document's words begin."""
+    for batch in batches:
+        for piece in slices(batch, lengths(batch["words"]), 2 * _WORDS_PER_BATCH):
+            places = pc.index_in(piece["words"].flatten(), frequent.value[0])
+            yield piece, places.fill_null(-1).to_numpy() + 1, offsets(lengths(piece["words"]))
+
+
+def _rare_words(split: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The ``rare_words``, in order, of the documents that have any."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, ranks, starts in _ranked(batches, frequent):
+            rare = np.flatnonzero(ranks == _RARE)
+            words = docs["words"].flatten().take(rare)
+            lists = pa.ListArray.from_arrays(rare.searchsorted(starts), words)
+            yield pa.record_batch({"key": docs["key"], "rare_words": lists})
+
+    schema = f"key {split.schema['key'].dataType.simpleString()}, rare_words array<string>"
+    return split.mapInArrow(pick, schema).where(F.size("rare_words") > 0)
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, lengths(batch["words"]), _WORDS_PER_BATCH):
-                words, counts = piece["words"].flatten(), lengths(piece["words"])
-                ranks = pc.index_in(words, frequent.value[0]).fill_null(-1).to_numpy() + 1
-                starts, rare = offsets(counts), np.flatnonzero(ranks == _RARE)
-                columns = {
-                    "key": piece["key"],
-                    "n_words": counts,
-                    "ranks": [_pack(ranks[start:end]) for start, end in pairwise(starts)],
-                    "rare_words": pa.ListArray.from_arrays(rare.searchsorted(starts), words.take(rare)),
-                }
-                yield pa.record_batch(columns)
-
-    key_type = split.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, n_words long, ranks binary, rare_words array<string>"
-    return split.mapInArrow(rank, schema)
+
+def _packed_ranks(split: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Each document's ``n_words`` and their ``ranks``, in under two bytes for each on average."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for docs, ranks, starts in _ranked(batches, frequent):
+            # High bytes are mostly zero, so bytes are grouped by their significance.
+            digits = ranks.astype("<i4").view(np.uint8).reshape(-1, 4)
+            packed = [compressor.compress(digits[a:b].T.tobytes()) for a, b in pairwise(starts)]
+            yield pa.record_batch({"key": docs["key"], "n_words": np.diff(starts), "ranks": packed})
+
+    schema = f"key {split.schema['key'].dataType.simpleString()}, n_words long, ranks binary"
+    return split.mapInArrow(pack, schema)
 
 
 def _assembled(joined: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -131,42 +161,6 @@ def _assembled(joined: DataFrame, frequent: Broadcast) -> DataFrame:
     return joined.mapInArrow(assemble, f"doc_id {id_type}, token_ids array<int>")
 
 
-def _pack(ranks: np.ndarray) -> bytes:
-    """High bytes of ranks are mostly zero, so bytes are grouped by significance and deflated."""
-    return zlib.compress(ranks.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.frombuffer(planes.T.tobytes(), "<i4")
-
-
-def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a task's tokens into documents, holding back the one that may go on in the next batch."""
-    waiting = []
-    for batch in batches:
-        starts = _document_starts(batch)
-        if len(starts):
-            yield _documents(pa.concat_batches([*waiting, batch.slice(0, starts[-1])]))
-            waiting, batch = [], batch.slice(starts[-1])
-        waiting.append(batch)
-    if waiting:
-        yield _documents(pa.concat_batches(waiting))
-
-
-def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts = _document_starts(tokens)
-    doc_ids, bounds = tokens["doc_id"].take(starts), np.append(starts, len(tokens))
-    if tokens["position"].null_count:
-        real = np.flatnonzero(tokens["position"].is_valid())
-        tokens, bounds = tokens.take(real), real.searchsorted(bounds)
-    contents = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens["piece"].fill_null(b"")), b"")
-    texts = [content.decode(errors="replace") for content in contents.to_pylist()]
-    token_ids = pa.ListArray.from_arrays(bounds, tokens["id"])
-    return pa.record_batch(
-        {"doc_id": doc_ids, "token_ids": token_ids, "text": pa.array(texts, pa.string())}
-    )
