@@ -242,9 +242,10 @@ class ParquetTable:
 
     def _describe(self, written: StructType) -> None:
         """Add the columns that are about to be written to the table's description."""
-        known = self.discover(self.spark, self.path)
+        described = self._described(self.spark, self.path)
+        known = described or self.discover(self.spark, self.path)
         table = (known or replace(self, schema=self._stored_schema()))._widened(written)
-        if table != known:
+        if table != described:
             schema = table.schema.toNullable().jsonValue()
             description = {"schema": schema, "partition_by": self.partition_by}
             files.write_json(self.spark, f"{self.path}/{_DESCRIPTION}", description)
