@@ -37,6 +37,12 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     assert all(n_tokens >= 200 for _, _, n_tokens in result)
 
 
+def test_a_very_long_text_comes_through_whole_even_without_labels(spark, folder):
+    text = "\n".join(f"line{number} ends{number}" for number in range(30_000))
+    write_corpus(spark, folder, [(1, text, None), (2, text, "a"), (3, None, "a")], [])
+    assert tuples(corpus_pipeline.run(spark, folder), "doc_id", "text") == [(1, text)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     write_corpus(spark, folder, [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
