@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,7 +43,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def missing_defaults(spark: SparkSession) -> dict[str, str]:
+def _missing_defaults(spark: SparkSession) -> dict[str, str]:
     """The library's preferred settings for which the session has none of its own."""
     settings = dict(_DEFAULTS)
     if is_local(spark):
@@ -68,6 +68,11 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def preferred_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Lend a session, for one block, the settings that :func:`build_session` would have added."""
+    return session_settings(spark, _missing_defaults(spark))
+
+
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -77,6 +82,6 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for key, value in missing_defaults(spark).items():
+    for key, value in _missing_defaults(spark).items():
         spark.conf.set(key, value)
     return spark

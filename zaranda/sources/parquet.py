@@ -10,11 +10,12 @@ from itertools import takewhile
 from json import JSONDecodeError
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
+from zaranda.session import preferred_settings
 from zaranda.sources import files
 from zaranda.sources.versions import Versions
 from zaranda.sources.workspace import unique_name
@@ -91,7 +92,7 @@ class ParquetTable:
         """All rows, partition columns last; none when nothing has been written yet."""
         if not self.exists():
             return self._no_rows()
-        return self._reader().parquet(self.path)
+        return self._scan(self.path)
 
     def read_partitions(self, partitions: Sequence[Sequence]) -> DataFrame:
         """The rows under the given leading partition values; no other folder is even listed."""
@@ -112,7 +113,7 @@ class ParquetTable:
         folders = sorted(set(map(folder_of, partitions)) - {None})
         if not folders:
             return self._no_rows()
-        return self._reader().option("basePath", self.path).parquet(*folders)
+        return self._scan(*folders, basePath=self.path)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in, as the base of an update.
@@ -260,8 +261,10 @@ class ParquetTable:
         data = [field for field in self.schema if field.name not in self.partition_by]
         return StructType(data + [self.schema[name] for name in self.partition_by])
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self._stored_schema())
+    def _scan(self, *folders: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema()).options(**options)
+        with preferred_settings(self.spark):
+            return reader.parquet(*folders)
 
     def _no_rows(self) -> DataFrame:
         fields = self._stored_schema()
@@ -271,11 +274,13 @@ class ParquetTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         self._describe(rows.schema)
         writer = rows.write.mode(mode).partitionBy(*self.partition_by)
-        writer.options(
+        writer = writer.options(
             **files.PARQUET_OPTIONS,
             partitionOverwriteMode="dynamic",
             maxRecordsPerFile=self.max_rows_per_file,
-        ).parquet(self.path)
+        )
+        with preferred_settings(self.spark):
+            writer.parquet(self.path)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

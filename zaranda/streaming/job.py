@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from zaranda.session import missing_defaults, session_settings
+from zaranda.session import preferred_settings
 from zaranda.sources.parquet import ParquetTable
 from zaranda.sources.workspace import scratch_tables
 from zaranda.streaming.changes import ChangeTable
@@ -37,7 +37,7 @@ class StreamJob:
         """Start or resume the job under a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         # A stream keeps a copy of the settings that it starts with.
-        with session_settings(self.spark, missing_defaults(self.spark)):
+        with preferred_settings(self.spark):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> list[dict]:
