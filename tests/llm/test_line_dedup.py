@@ -44,7 +44,7 @@ def crowded_corpus():
 
 @pytest.mark.parametrize("threshold, counters, hot_level", [("0.8", 4096, 40), ("0.5", 64, 20)])
 def test_removals_equal_brute_force(spark, monkeypatch, threshold, counters, hot_level):
-    monkeypatch.setattr(line_dedup, "_HOT_TOKEN", hot_level << 56)
+    monkeypatch.setattr(line_dedup, "_HOT_LEVEL", hot_level)
     rows = crowded_corpus()
 
     found = deduplicate_lines(documents(spark, rows), float(threshold), counters)

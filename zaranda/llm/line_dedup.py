@@ -2,8 +2,8 @@
 
 Everything is built-in DataFrame functions:
 
-1. Tokens are counted over the whole corpus, and each line's distinct tokens ordered by rarity.
-2. Of lines with equal sets only the first goes on.
+1. Tokens are counted over the whole corpus.
+2. Of equal lines only the first goes on, with its distinct tokens ordered by rarity.
 3. A semi join on prefix tokens, under the filters of :mod:`zaranda.llm.set_join`, sets aside the
    great majority of lines, which can match nothing.
 4. The rest look for an earlier match among ever larger parts of their buckets and are verified on
@@ -23,14 +23,12 @@ from zaranda.llm.text import WORD, let
 from zaranda.operators.frames import union_all
 from zaranda.sources.workspace import Store, materialize, scratch_tables
 
-_OTHER_SPACE = "\t\v\f\r"
 # A token is a long: its level of frequency, two to a doubling, above 56 bits of its hash.
 _HASH_BITS = 56
-_NO_WORD = -1
-# Tokens from this value on may occur a million times, too many to bring together in a task.
-_HOT_TOKEN = 40 << _HASH_BITS
-_LOTS = 4096
-# About so many lines of a bucket are tried in the first round, and so many times more in the next.
+# From this level on there may be a million occurrences, too many to bring together in a task.
+_HOT_LEVEL = 40
+_COPIES_PER_LOT = 2048
+# About so many lines of a bucket are tried in the first pass, and so many times more in the next.
 _FIRST_PARTNERS, _GROWTH = 4, 64
 
 
@@ -53,12 +51,12 @@ def deduplicate_lines(
     texts = docs.select(key, "text")
     with scratch_tables(docs.sparkSession) as store:
         levels = store(_frequency_levels(texts, counters))
-        lines = store(_without_copies(_summarised_lines(texts, levels, counters, filters)))
+        lines = store(_summarised(_lines(texts, levels, counters), levels, counters, filters))
         firsts, copies = lines.where(~F.col("is_copy")), lines.where("is_copy").select("line")
         suspects = store(_suspect_postings(firsts, filters))
         removed = union_all([copies, *_later_matches(suspects, texts, filters, store)])
-        numbers = F.sort_array(F.collect_set("line.number")).alias("removed_lines")
-        removed = materialize(removed.groupBy(F.col("line.key").alias("key")).agg(numbers))
+        numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
+        removed = materialize(removed.select("line.*").groupBy("key").agg(numbers))
 
     text, gone = F.col("document.text"), F.col("removed_lines")
     rows = docs.select(key, F.struct("*").alias("document"))
@@ -79,123 +77,157 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("long"))
     survives = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
-    return cleaned.select(F.inline(F.when(survives, F.array(document))))
+    return cleaned.where(survives).select(document.alias("document")).select("document.*")
 
 
 def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
-    """One row with an array that has the level of frequency of each counter."""
+    """One row with the ``levels`` of frequency of the counters of words, then of those of lines.
+
+    It reaches every task as a scalar subquery, a byte for each counter, so that tokens are ordered
+    where they lie instead of being shuffled to their counts and back.
+    """
     lines = texts.select(F.explode(_spaced_lines()).alias("content"))
-    tokens = lines.select(F.explode(F.split("content", " ")).alias("word"))
-    counts = tokens.groupBy(_counter(F.col("word"), counters).alias("id")).count()
+    line_and_words = F.concat(F.array("content"), _words("content"))
+    items = lines.select(F.posexplode(line_and_words).alias("place", "item"))
+    counter = _counter(_hashed(F.col("item")), counters)
+    offset = F.when(F.col("place") == 0, counters).otherwise(0)
+    counts = items.groupBy((offset + counter).alias("id")).count()
     level = F.zeroifnull(F.floor(2 * F.log2("count")))
     in_order = F.sort_array(F.collect_list(F.col("id") * 256 + level))
-    every_counter = texts.sparkSession.range(counters).join(counts, "id", "left")
-    return every_counter.agg(F.transform(in_order, lambda v: (v % 256).cast("byte")).alias("levels"))
+    levels = F.transform(in_order, lambda packed: (packed % 256).cast("byte")).alias("levels")
+    return texts.sparkSession.range(2 * counters).join(counts, "id", "left").agg(levels)
 
 
-def _summarised_lines(
-    texts: DataFrame, levels: DataFrame, counters: int, filters: JaccardFilters
-) -> DataFrame:
-    """Each ``line`` with a ``digest`` of its set and what the filters need.
+def _lines(texts: DataFrame, levels: DataFrame, counters: int) -> DataFrame:
+    """Each ``line`` that has words, whether it ``is_copy`` of an earlier one, and else its content.
 
-    The levels reach every task as a scalar subquery, a byte for each counter, so that tokens are
-    ordered where they lie instead of being shuffled to their counts and back.
+    The copies of a hot line are dealt into lots, whose first lines are left to the join.
     """
+    content = F.col("content")
+    lines = texts.select("key", F.posexplode(_spaced_lines()).alias("number", "content"))
+    lines = lines.where(F.ltrim(content) != "").withColumn("line", F.struct("key", "number"))
+    level = F.get(levels.scalar(), counters + _counter(_hashed(content), counters))
+    n_lots = F.ceil(_occurrences(level) / _COPIES_PER_LOT)
+    lot = F.xxhash64(content, F.pmod(F.xxhash64("line"), n_lots))
+    dealt = lines.select("line", content, lot.alias("lot")).repartition("lot")
+    is_copy = F.rank().over(Window.partitionBy("lot", content).orderBy("line")) > 1
+    marked = dealt.select("line", content, is_copy.alias("is_copy"))
+    return marked.withColumn("content", F.when(F.col("is_copy"), "").otherwise(content))
+
+
+def _summarised(
+    lines: DataFrame, levels: DataFrame, counters: int, filters: JaccardFilters
+) -> DataFrame:
+    """Replace each line's content by what the filters need, and give it a short id, ``node``."""
 
-    def token(word: Column) -> Column:
-        level = F.get("levels", _counter(word, counters)).cast("long")
-        ranked = F.shiftleft(level, _HASH_BITS).bitwiseOR(_hashed(word))
-        return F.coalesce(F.when(F.octet_length(word) > 0, ranked), F.lit(_NO_WORD))
+    def token(hashed: Column) -> Column:
+        level = F.get("levels", _counter(hashed, counters)).cast("long")
+        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), F.lit(0))
 
-    tokens = F.transform(F.split("content", " "), token)
-    in_order = F.sort_array(F.array_remove(F.array_distinct(tokens), _NO_WORD))
+    tokens = F.sort_array(F.array_distinct(F.transform(_word_hashes("content"), token)))
     return (
-        texts.select("key", F.posexplode(_spaced_lines()).alias("number", "content"))
-        .withColumn("levels", levels.scalar())
-        .select(F.struct("key", "number").alias("line"), in_order.alias("tokens"))
-        .withColumns({"digest": F.xxhash64("tokens"), **filters.summary(F.col("tokens"))})
+        lines.withColumn("levels", levels.scalar())
+        .select("line", "is_copy", tokens.alias("tokens"))
+        .withColumns({"node": F.monotonically_increasing_id(), **filters.summary(F.col("tokens"))})
+        .withColumn("commonest", F.array_max("prefix"))
         .drop("tokens")
     )
 
 
-def _without_copies(lines: DataFrame) -> DataFrame:
-    """Mark a line ``is_copy``, and drop its prefix, if an earlier line has the same set.
+def _suspect_postings(firsts: DataFrame, filters: JaccardFilters) -> DataFrame:
+    """The postings that may have a partner, with the ``turn`` in which each serves as one.
 
-    A set has no more copies than its rarest token has occurrences. Where that could be too many,
-    they are dealt into lots, and the first lines of the lots are left to the join.
+    ``last_turn`` is that of the whole bucket. Postings of hot tokens all go on unasked, and their
+    level stands for the size of their bucket.
     """
-    is_bounded = F.get("prefix", 0) < _HOT_TOKEN
-    lot = F.when(is_bounded, 0).otherwise(F.pmod(F.xxhash64("line"), F.lit(_LOTS)))
-    place = F.rank().over(Window.partitionBy("digest", "parity", lot).orderBy("line"))
-    marked = lines.withColumn("is_copy", (place > 1) & (F.col("size") > 0))
-    return marked.withColumn("prefix", F.when(~F.col("is_copy"), F.col("prefix")))
+    bucket, hot_token = F.col("bucket"), _HOT_LEVEL << _HASH_BITS
+    postings = filters.postings(firsts, "node").where(bucket < hot_token)
+    partnered = filters.may_match("a", "b") & (F.col("a.node") != F.col("b.node"))
+    screened = (
+        postings.alias("a")
+        .join(postings.alias("b").hint("merge"), partnered, "semi")
+        .withColumn("crowd", F.count("*").over(Window.partitionBy(bucket)))
+        .join(firsts.select("node", "line").hint("shuffle_hash"), "node")
+    )
+    hot = (
+        filters.postings(firsts.where(F.col("commonest") >= hot_token), "node", "line")
+        .where(bucket >= hot_token)
+        .withColumn("crowd", _occurrences(F.shiftright(bucket, _HASH_BITS)))
+    )
 
+    def turn_at(share: Column | float) -> Column:
+        place = F.col("crowd") * share / _FIRST_PARTNERS
+        return F.ceil(F.log(float(_GROWTH), F.greatest(place, F.lit(1.0))))
 
-def _suspect_postings(firsts: DataFrame, filters: JaccardFilters) -> DataFrame:
-    """The postings that may have a partner. Those of hot tokens are not asked, and all go on."""
-    postings = filters.postings(firsts, "digest").where(F.col("bucket") < _HOT_TOKEN)
-    partnered = filters.may_match("a", "b") & (F.col("a.digest") != F.col("b.digest"))
-    screened = postings.alias("a").join(postings.alias("b").hint("merge"), partnered, "semi")
-    with_hot = firsts.where(F.array_max("prefix") >= _HOT_TOKEN)
-    hot = filters.postings(with_hot, "digest", "line").where(F.col("bucket") >= _HOT_TOKEN)
-    return screened.join(firsts.select("digest", "line"), "digest").unionByName(hot)
+    luck = F.pmod(F.xxhash64("line"), F.lit(1 << 40)) / (1 << 40)
+    turns = {"turn": turn_at(luck), "last_turn": turn_at(1.0)}
+    return screened.unionByName(hot).withColumns(turns).drop("crowd")
 
 
 def _later_matches(
     suspects: DataFrame, texts: DataFrame, filters: JaccardFilters, store: Store
 ) -> Iterator[DataFrame]:
-    """Round by round, the suspects that turn out to match an earlier line."""
-    place = F.col("count") * F.pmod(F.xxhash64("line"), F.lit(1 << 40)) / (1 << 40)
-    turn = F.ceil(F.log(float(_GROWTH), F.greatest(place / _FIRST_PARTNERS, F.lit(1.0))))
-    sized = suspects.join(suspects.groupBy("bucket").count(), "bucket")
-    partners = store(sized.withColumn("round", turn))
+    """Turn by turn, the ``line`` of each suspect that proves to match an earlier line."""
     sets = store(_word_sets(suspects, texts))
-    waiting = suspects
-    for (number,) in sorted(partners.select("round").distinct().collect()):
-        earlier = filters.may_match("a", "b") & (F.col("b.line") < F.col("a.line"))
-        pairs = waiting.alias("a").join(partners.where(F.col("round") == number).alias("b"), earlier)
-        pairs = pairs.select("a.line", F.col("b.line").alias("partner")).distinct()
-        filled = pairs.join(sets, "line").join(sets.toDF("partner", "partner_words"), "partner")
-        verified = filled.where(filters.matches(F.col("words"), F.col("partner_words")))
-        matched = store(verified.select("line"))
-        waiting = waiting.join(matched, "line", "anti")
-        yield matched
+    earlier = filters.may_match("a", "b") & (F.col("b.line") < F.col("a.line"))
+    turns = sorted(row.turn for row in suspects.select("turn").distinct().collect())
+    waiting = suspects.drop("turn")
+    for turn in turns:
+        pairs = waiting.alias("a").join(suspects.where(F.col("turn") == turn).alias("b"), earlier)
+        pairs = pairs.select("a.node", "a.line", F.col("b.node").alias("partner")).distinct()
+        filled = pairs.join(sets, "node").alias("own")
+        filled = filled.join(sets.alias("other"), F.col("partner") == F.col("other.node"))
+        verified = filled.where(filters.matches(F.col("own.words"), F.col("other.words")))
+        matched = store(verified.select("own.node", "line"))
+        yield matched.select("line")
+        if turn != turns[-1]:
+            waiting = waiting.where(F.col("last_turn") > turn)
+            waiting = store(waiting.join(matched.hint("shuffle_hash"), "node", "anti"))
 
 
 def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The whole set of ``words`` of each wanted ``line``."""
-    numbers = F.collect_set("line.number").alias("numbers")
-    by_document = wanted.groupBy(F.col("line.key").alias("key")).agg(numbers)
+    """The whole set of ``words`` of each wanted ``node``, fetched from its ``line``."""
+    places = F.collect_list(F.struct("node", "line.number")).alias("places")
+    lines = wanted.select("node", "line").distinct()
+    by_document = lines.groupBy(F.col("line.key").alias("key")).agg(places)
+
+    def sets_in(contents: Column) -> Column:
+        def with_words(place: Column) -> Column:
+            words = F.array_distinct(_word_hashes(contents[place["number"]]))
+            return F.struct(place["node"].alias("node"), words.alias("words"))
 
-    def chosen(lines: Column) -> Column:
-        return F.transform(
-            "numbers", lambda n: F.struct(n.alias("number"), _word_set(lines[n]).alias("words"))
-        )
+        return F.transform("places", with_words)
 
     found = texts.join(by_document.hint("shuffle_hash"), "key")
-    sets = found.select("key", F.inline(let(_spaced_lines(), chosen)))
-    return sets.select(F.struct("key", "number").alias("line"), "words").distinct()
+    return found.select(F.inline(let(_spaced_lines(), sets_in))).distinct()
 
 
 def _spaced_lines() -> Column:
-    """The lines of ``text`` with all white space as spaces, which split without a regex."""
+    """The lines of ``text`` with single spaces for white space, which split without a regex."""
     text = F.col("text")
-    plain = all_of(~text.contains(character) for character in _OTHER_SPACE)
-    spaced = F.translate(text, _OTHER_SPACE, " " * len(_OTHER_SPACE))
+    plain = all_of(~text.contains(other) for other in ("  ", *"\t\v\f\r"))
+    spaced = F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")
     return F.split(F.when(plain, text).otherwise(spaced), "\n")
 
 
-def _word_set(line: Column) -> Column:
-    hashes = F.transform(F.split(line, " "), lambda word: _hashed(word))
-    return F.array_except(hashes, F.array(_hashed(F.lit(""))))
+def _words(spaced_line: Column | str) -> Column:
+    return F.split(F.trim(spaced_line), " ")
+
+
+def _word_hashes(spaced_line: Column | str) -> Column:
+    return F.transform(_words(spaced_line), _hashed)
+
+
+def _hashed(text: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(text), 64 - _HASH_BITS)
 
 
-def _hashed(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+def _counter(hashed: Column, counters: int) -> Column:
+    return hashed.bitwiseAND(counters - 1).cast("int")
 
 
-def _counter(word: Column, counters: int) -> Column:
-    return _hashed(word).bitwiseAND(counters - 1).cast("int")
+def _occurrences(level: Column) -> Column:
+    return F.pow(2.0, level / 2)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
