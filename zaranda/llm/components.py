@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.operators.frames import record, rows_of
+from zaranda.operators.skew import totals_to_join
 from zaranda.sources.workspace import Store
 
 
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    return totals_to_join(edges, "high", F.min("low")).toDF(name, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from zaranda.llm.components import connected_components
 from zaranda.llm.minhash import MinHash
 from zaranda.llm.text import or_empty
 from zaranda.llm.tiles import cut_into_tiles, map_tiles
+from zaranda.operators.skew import totals_to_join
 from zaranda.sources.workspace import materialize, scratch_tables
 
 _TEXT_BYTES_PER_BATCH = 4 << 20
@@ -42,14 +43,15 @@ def near_duplicate_groups(
     linkable = (F.col("n_shingles") > 0) & F.col("node").isNotNull()
     with scratch_tables(docs.sparkSession) as store:
         sketches = store(_sketched(texts, minhash, with_sets=False))
-        originals = store(sketches.where(linkable).groupBy("digest").agg(F.min("node").alias("node")))
-        members = store(_shared_buckets(sketches.join(originals, originals.columns), minhash))
-        wanted = members.select("node").hint("shuffle_hash")
-        sets = store(_sketched(texts.join(wanted, "node", "semi"), minhash, with_sets=True))
+        equal = sketches.where(linkable).groupBy("digest", "n_shingles", "signature")
+        originals = store(equal.agg(F.min("node").alias("node")))
+        members = store(_shared_buckets(originals, minhash))
+        wanted = texts.join(members.select("node").hint("shuffle_hash"), "node", "semi")
+        sets = store(_sketched(wanted.distinct(), minhash, with_sets=True))
 
         def confirmed(tiles: DataFrame) -> DataFrame:
             placed = tiles.select("tile", "band", "node", "component", "is_probe", "is_target")
-            filled = placed.join(sets.select("node", "signature", "shingles").distinct(), "node")
+            filled = placed.join(sets.select("node", "signature", "shingles"), "node")
             return map_tiles(filled, minhash.spanning_links, "node", "component")
 
         components = connected_components(confirmed(_leader_tiles(members)), store)
@@ -61,7 +63,7 @@ def near_duplicate_groups(
         component = F.when(own_id.isNotNull(), F.coalesce("component", "node", own_id))
         return materialize(
             sketches.withColumnRenamed("node", "doc_id")
-            .join(originals, "digest", "left")
+            .join(originals.select("digest", "node"), "digest", "left")
             .join(components, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", own_id.eqNullSafe(F.col("component_id")))
@@ -108,7 +110,8 @@ def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         "node",
         (8 * F.col("n_shingles") + width * minhash.bands).alias("bytes"),
     )
-    ends = banded.groupBy("group").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    first, last = F.min("node").alias("leader"), F.max("node").alias("last")
+    ends = totals_to_join(banded, "group", first, last)
     return banded.join(ends.where(F.col("leader") < F.col("last")).drop("last"), "group")
 
 
@@ -127,7 +130,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_bytes: int
     followers = followers.withColumn("component", F.coalesce("component", "node"))
     shares = followers.groupBy("group", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = shares.groupBy("group").agg(largest, F.count("*").alias("n")).where(F.col("n") > 1)
+    mixed = totals_to_join(shares, "group", largest, F.count("*").alias("n")).where(F.col("n") > 1)
     marked = followers.join(mixed.drop("n"), "group")
     marked = marked.withColumn("active", F.col("component") != F.col("largest"))
     return cut_into_tiles(marked, F.col("bytes"), chunk_bytes)

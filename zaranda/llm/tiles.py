@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.llm.batches import runs
+from zaranda.operators.skew import totals_to_join
 
 _ROWS_PER_BATCH = 10_000
 
@@ -26,19 +27,19 @@ def cut_into_tiles(members: DataFrame, weight: Column, limit: int) -> DataFrame:
     def chunks(which: Column) -> Column:
         return F.ceil(F.sum(F.when(which, weight).otherwise(0)) / limit)
 
-    sizes = members.groupBy("group").agg(
-        chunks(active).alias("n_active"), chunks(~active).alias("n_idle"), F.count("*").alias("n")
-    )
+    totals = chunks(active).alias("n_active"), chunks(~active).alias("n_idle")
+    sizes = totals_to_join(members, "group", *totals, F.count("*").alias("n"))
     n_active, n_idle, chunk, other = map(F.col, ("n_active", "n_idle", "chunk", "other"))
     luck = F.xxhash64("node")
     own_chunk = F.when(active, F.pmod(luck, n_active)).otherwise(n_active + F.pmod(luck, n_idle))
     partners = F.sequence(F.lit(0), n_active + F.when(active, n_idle).otherwise(0) - 1)
+    tile = F.concat_ws(":", "group", F.least(chunk, other), F.greatest(chunk, other))
     return (
         members.join(sizes.where((n_active > 0) & (F.col("n") > 1)), "group")
         .select(*members.columns, own_chunk.alias("chunk"), F.explode(partners).alias("other"))
         .select(
             *members.columns,
-            F.concat_ws(":", "group", F.least(chunk, other), F.greatest(chunk, other)).alias("tile"),
+            tile.alias("tile"),
             (chunk <= other).alias("is_probe"),
             (chunk >= other).alias("is_target"),
         )
