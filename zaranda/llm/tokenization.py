@@ -19,12 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zaranda.llm.batches import lengths, offsets, slices
+from zaranda.llm.batches import lengths, offsets, prefer_small_batches, slices
 from zaranda.llm.byte_bpe import ByteBpe
 from zaranda.sources.workspace import materialize, scratch_tables
 
 _LONGEST_FREQUENT_WORD = 32
-_WORDS_PER_BATCH = 1 << 20
+# Every lookup hashes the frequent words anew, so it takes more at once than the other steps.
+_WORDS_PER_LOOKUP, _TOKENS_AT_ONCE = 1 << 21, 1 << 18
 _RARE = 0
 
 
@@ -47,7 +48,9 @@ def encode_documents(
     Null and empty texts have no tokens. Special tokens in a text get their ids, and none are added.
     Repeated rows, and rows with a shared or null id, are each encoded by their own text. At most
     ``max_broadcast_words`` words of up to 32 bytes are broadcast; that never changes the result.
+    A batch grows several times over on its way to ids, so the session is asked for small ones.
     """
+    prefer_small_batches(docs.sparkSession)
     key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
     with scratch_tables(docs.sparkSession) as store:
         table = store(word_table(docs, vocabulary))
@@ -58,7 +61,9 @@ def encode_documents(
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         by_document = placed.join(table, "word").repartition("key").groupBy("key")
         rare_ids = materialize(by_document.agg(in_order.alias("rare_ids")))
-    return _assembled(_packed_ranks(split, frequent).join(rare_ids, "key", "left"), frequent)
+    # A broadcast here would put packing, assembling and decoding, a worker each, into one task.
+    joined = _packed_ranks(split, frequent).join(rare_ids.hint("merge"), "key", "left")
+    return _assembled(joined, frequent)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -70,6 +75,7 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     The table from id to piece has a row for each id of the vocabulary. It is broadcast, and joined
     to the lists of ids where they lie, so that they need not be exploded into rows and regrouped.
     """
+    prefer_small_batches(encoded.sparkSession)
     n_ids = max(vocabulary.pieces) + 1
     by_id = pa.array([vocabulary.pieces.get(number, b"") for number in range(n_ids + 1)])
     pieces = encoded.sparkSession.sparkContext.broadcast(by_id)
@@ -77,7 +83,7 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         texts = []
-        for piece in slices(pa.record_batch({"ids": lists}), lengths(lists), _WORDS_PER_BATCH):
+        for piece in slices(pa.record_batch({"ids": lists}), lengths(lists), _TOKENS_AT_ONCE):
             ids = piece["ids"].flatten().fill_null(n_ids).to_numpy()
             matched = pieces.value.take(np.where((0 <= ids) & (ids < n_ids), ids, n_ids))
             by_document = pa.ListArray.from_arrays(offsets(lengths(piece["ids"])), matched)
@@ -108,9 +114,11 @@ def _ranked(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Documents, the ranks from 1 of all their words, and where each document's words begin."""
     for batch in batches:
-        for piece in slices(batch, lengths(batch["words"]), 2 * _WORDS_PER_BATCH):
+        for piece in slices(batch, lengths(batch["words"]), _WORDS_PER_LOOKUP):
             places = pc.index_in(piece["words"].flatten(), frequent.value[0])
             yield piece, places.fill_null(-1).to_numpy() + 1, offsets(lengths(piece["words"]))
+    # The worker lives on, and would keep the memory of its hash tables.
+    pa.default_memory_pool().release_unused()
 
 
 def _rare_words(split: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -147,7 +155,7 @@ def _assembled(joined: DataFrame, frequent: Broadcast) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, batch["n_words"].to_numpy(), _WORDS_PER_BATCH // 2):
+            for piece in slices(batch, batch["n_words"].to_numpy(), _TOKENS_AT_ONCE):
                 known = frequent.value[1]
                 ranks = np.concatenate([_unpack(packed) for packed in piece["ranks"].to_pylist()])
                 is_rare = ranks == _RARE
