@@ -14,13 +14,14 @@ from zaranda.llm.batches import lengths, offsets, slices
 from zaranda.llm.components import connected_components
 from zaranda.llm.pigeonhole import Pigeonhole
 from zaranda.llm.tiles import cut_into_tiles, map_tiles
+from zaranda.operators.skew import totals_to_join
 from zaranda.sources.workspace import materialize, scratch_tables
 
 _COMPONENTS_PER_BATCH = 1 << 18
 
 
 def embedding_groups(
-    embeddings: DataFrame, search: Pigeonhole = Pigeonhole(), chunk_rows: int = 1024
+    embeddings: DataFrame, search: Pigeonhole = Pigeonhole(), chunk_rows: int = 4096
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
@@ -30,12 +31,12 @@ def embedding_groups(
     empty, zero or hold a null or non-finite value, and vectors of different lengths are not linked.
     Repeated rows are linked with each other like any equal vectors.
 
-    Equal vectors are searched once, and a crowded cell is compared in tiles of about ``chunk_rows``
-    squared that return counts and a spanning forest instead of pairs.
+    Equal vectors are searched once, and a crowded cell is compared in tiles of two chunks, which
+    return counts and a spanning forest instead of pairs. A task holds about twice ``chunk_rows``
+    vectors; larger chunks mean fewer copies of each vector in the shuffle.
     """
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector")
-    )
+    vector = F.col("embedding").alias("vector")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector)
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = rows.dropna().where(finite & F.exists("vector", lambda value: value != 0))
     with scratch_tables(embeddings.sparkSession) as store:
@@ -76,7 +77,7 @@ def _placed(nodes: DataFrame, search: Pigeonhole, chunk_rows: int) -> DataFrame:
                 shapes = np.column_stack([lengths(piece["vector"]), piece["axes"]])
                 for dims, axes in np.unique(shapes, axis=0).tolist():
                     alike = piece.filter((shapes == (dims, axes)).all(axis=1))
-                    vectors = alike["vector"].flatten().to_numpy().reshape(-1, dims)
+                    vectors = np.asarray(alike["vector"].flatten(), float).reshape(-1, dims)
                     points = search.points(vectors, rotation(dims))
                     alike = alike.append_column("point", pa.array(list(points)))
                     yield alike.append_column("cells", _cell_lists(search, points, axes))
@@ -84,7 +85,7 @@ def _placed(nodes: DataFrame, search: Pigeonhole, chunk_rows: int) -> DataFrame:
     space = F.concat_ws("/", F.size("vector"), F.col("label").cast("string"))
     spaced = nodes.select(space.alias("space"), "node", "copies", "vector")
     doublings = F.greatest(F.ceil(F.log2(F.count("*") / chunk_rows)), F.lit(0))
-    sized = spaced.join(spaced.groupBy("space").agg(doublings.alias("axes")), "space")
+    sized = spaced.join(totals_to_join(spaced, "space", doublings.alias("axes")), "space")
     added = "point array<int>, cells array<struct<block: long, active: boolean, cell: long>>"
     return sized.mapInArrow(place, f"{sized.schema.toNullable().toDDL()}, {added}")
 

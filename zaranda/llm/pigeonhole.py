@@ -20,6 +20,7 @@ import pyarrow as pa
 from zaranda.llm.components import local_components
 
 _GRID_UNITS = 1 << 20
+_PROBES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,9 @@ class Pigeonhole:
         directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
         return np.rint(directions @ rotation * _GRID_UNITS).astype(np.int32)
 
-    def cells(self, points: np.ndarray, axes: int) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    def cells(
+        self, points: np.ndarray, axes: int
+    ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
         """Block, whether at home, rows and cell numbers for a grid on ``axes`` axes of each block.
 
         Cells are twice as wide as the block's range, so a point has one neighbouring cell on each
@@ -70,26 +73,39 @@ class Pigeonhole:
             np.asarray(tile[name].flatten(), float).reshape(len(tile), -1)
             for name in ("point", "vector")
         )
-        probes, targets = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
-        block = tile["block"][0].as_py()
-        found = self._in_range(points[probes], points[targets], block)
-        if np.array_equal(probes, targets):
-            found = np.triu(found, 1)
-        rows, columns = found.any(axis=1), found.any(axis=0)
-        probes, targets, found = probes[rows], targets[columns], found[rows][:, columns]
-        for earlier in range(block):
-            found &= ~self._in_range(points[probes], points[targets], earlier)
-        found &= _cosines(vectors[probes], vectors[targets]) >= self.threshold
-
-        rows, columns = np.nonzero(found)
-        left, right = probes[rows], targets[columns]
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        linked = np.zeros(len(tile), np.int64)
-        linked[probes] += found @ copies[targets]
-        linked[targets] += copies[probes] @ found
-        roots, some = local_components(len(tile), left, right), linked > 0
+        nodes, copies, block = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["block"][0]
+        linked, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for probes, targets, found in self._candidates(tile, points, block.as_py()):
+            found &= _cosines(vectors[probes], vectors[targets]) >= self.threshold
+            linked[probes] += found @ copies[targets]
+            linked[targets] += copies[probes] @ found
+            rows, columns = np.nonzero(found)
+            roots = local_components(len(tile), roots[probes[rows]], roots[targets[columns]])[roots]
+        some = linked > 0
         return zip(nodes[some].tolist(), nodes[roots[some]].tolist(), linked[some].tolist())
 
+    def _candidates(
+        self, tile: pa.RecordBatch, points: np.ndarray, block: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sweep the block's last axis: some probes, targets near them, and which are in range."""
+        columns, reach = self._block(block, points.shape[1])
+        along = points[:, columns.stop - 1]
+        order = np.argsort(along)
+        all_probes = order[np.array(tile["is_probe"])[order]]
+        all_targets = order[np.array(tile["is_target"])[order]]
+        meets_itself, stops = np.array_equal(all_probes, all_targets), along[all_targets]
+        for start in range(0, len(all_probes), _PROBES_AT_ONCE):
+            probes = all_probes[start : start + _PROBES_AT_ONCE]
+            low, high = stops.searchsorted(along[probes[[0, -1]]] + [-reach, reach + 1])
+            targets = all_targets[start if meets_itself else low : high]
+            found = self._in_range(points[probes], points[targets], block)
+            found = np.triu(found, 1) if meets_itself else found
+            rows, kept = found.any(axis=1), found.any(axis=0)
+            probes, targets, found = probes[rows], targets[kept], found[rows][:, kept]
+            for earlier in range(block):
+                found &= ~self._in_range(points[probes], points[targets], earlier)
+            yield probes, targets, found
+
     def _block(self, block: int, dims: int) -> tuple[slice, int]:
         """A block's columns, and its range in grid units with room for the rounding."""
         start = block * self.block_dims
