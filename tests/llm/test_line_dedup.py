@@ -34,7 +34,7 @@ def crowded_corpus():
             words = edited(dice, base, dice.randint(0, size // 8 + 1))
             lines.append(" ".join(words[dice.randint(0, size // 5) :]))
     lines += [" ".join(prose(dice, dice.randint(1, 8), 12)) for _ in range(300)]
-    lines += ["", " ", "\t", "a\tb\r", "b a a", "A b"] * 2
+    lines += ["", " ", "\t", "a\tb\r", " b  a a ", "A b"] * 2
     very_long = [f"w{number}" for number in range(20_000)]
     lines += [" ".join(very_long), " ".join(edited(dice, very_long, 100))]
     dice.shuffle(lines)

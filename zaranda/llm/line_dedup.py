@@ -23,6 +23,7 @@ from zaranda.llm.text import WORD, let
 from zaranda.operators.frames import union_all
 from zaranda.sources.workspace import Store, materialize, scratch_tables
 
+_OTHER_SPACE = "\t\v\f\r"
 # A token is a long: its level of frequency, two to a doubling, above 56 bits of its hash.
 _HASH_BITS = 56
 # From this level on there may be a million occurrences, too many to bring together in a task.
@@ -87,7 +88,7 @@ def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
     where they lie instead of being shuffled to their counts and back.
     """
     lines = texts.select(F.explode(_spaced_lines()).alias("content"))
-    line_and_words = F.concat(F.array("content"), _words("content"))
+    line_and_words = F.concat(F.array("content"), F.split("content", " "))
     items = lines.select(F.posexplode(line_and_words).alias("place", "item"))
     counter = _counter(_hashed(F.col("item")), counters)
     offset = F.when(F.col("place") == 0, counters).otherwise(0)
@@ -203,19 +204,15 @@ def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _spaced_lines() -> Column:
-    """The lines of ``text`` with single spaces for white space, which split without a regex."""
+    """The lines of ``text`` with all white space as spaces, which split without a regex."""
     text = F.col("text")
-    plain = all_of(~text.contains(other) for other in ("  ", *"\t\v\f\r"))
-    spaced = F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")
+    plain = all_of(~text.contains(character) for character in _OTHER_SPACE)
+    spaced = F.regexp_replace(text, f"[{_OTHER_SPACE}]", " ")
     return F.split(F.when(plain, text).otherwise(spaced), "\n")
 
 
-def _words(spaced_line: Column | str) -> Column:
-    return F.split(F.trim(spaced_line), " ")
-
-
 def _word_hashes(spaced_line: Column | str) -> Column:
-    return F.transform(_words(spaced_line), _hashed)
+    return F.transform(F.array_remove(F.split(spaced_line, " "), ""), _hashed)
 
 
 def _hashed(text: Column) -> Column:
