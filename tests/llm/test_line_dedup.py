@@ -42,8 +42,14 @@ def crowded_corpus():
     return [*enumerate(texts, -20), (1000, None), (1001, "")]
 
 
-@pytest.mark.parametrize("threshold, counters, hot_level", [("0.8", 4096, 40), ("0.5", 64, 20)])
-def test_removals_equal_brute_force(spark, monkeypatch, threshold, counters, hot_level):
+@pytest.mark.parametrize(
+    "threshold, counters, common_level, hot_level",
+    [("0.8", 4096, 16, 40), ("0.5", 64, 16, 20), ("0.8", 4096, 9, 12)],
+)
+def test_removals_equal_brute_force(
+    spark, monkeypatch, threshold, counters, common_level, hot_level
+):
+    monkeypatch.setattr(line_dedup, "_COMMON_LEVEL", common_level)
     monkeypatch.setattr(line_dedup, "_HOT_LEVEL", hot_level)
     rows = crowded_corpus()
 

@@ -21,17 +21,27 @@ from zaranda.functions.values import all_of
 from zaranda.llm.set_join import JaccardFilters
 from zaranda.llm.text import WORD, let
 from zaranda.operators.frames import union_all
+from zaranda.session import session_settings
 from zaranda.sources.workspace import Store, materialize, scratch_tables
 
 _OTHER_SPACE = "\t\v\f\r"
-# A token is a long: its level of frequency, two to a doubling, above 56 bits of its hash.
-_HASH_BITS = 56
+# A token is a long: its level of frequency, two to a doubling, above 40 bits of its hash.
+_HASH_BITS = 40
+# From this level on, 256 occurrences, the lines of a token are kept apart by their size.
+_COMMON_LEVEL = 16
 # From this level on there may be a million occurrences, too many to bring together in a task.
 _HOT_LEVEL = 40
 _COPIES_PER_LOT = 2048
 # About so many lines of a bucket are tried in the first pass, and so many times more in the next.
 _FIRST_PARTNERS, _GROWTH = 4, 64
 
+_WHILE_COUNTING = {
+    # A task sends on nearly every counter, however little it has read.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # The aggregation's fast table would otherwise hold only 65,536 of them.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+}
+
 
 def deduplicate_lines(
     docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 19
@@ -40,7 +50,7 @@ def deduplicate_lines(
 
     Lines end at line feeds and come in the order of ``doc_id``, null first, and then of their
     place. The earlier line counts whether or not it stays itself. Words are compared exactly, by a
-    56-bit hash, and lines without words stay. Tokens share ``counters``, a power of two; more of
+    64-bit hash, and lines without words stay. Tokens share ``counters``, a power of two; more of
     them order a larger vocabulary better, which changes the work but never the result.
 
     Returns for every row ``document`` (the whole input row), ``removed_lines`` (numbered from 0)
@@ -51,7 +61,8 @@ def deduplicate_lines(
     key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
     texts = docs.select(key, "text")
     with scratch_tables(docs.sparkSession) as store:
-        levels = store(_frequency_levels(texts, counters))
+        with session_settings(docs.sparkSession, _WHILE_COUNTING):
+            levels = store(_frequency_levels(texts, counters))
         lines = store(_summarised(_lines(texts, levels, counters), levels, counters, filters))
         firsts, copies = lines.where(~F.col("is_copy")), lines.where("is_copy").select("line")
         suspects = store(_suspect_postings(firsts, filters))
@@ -90,13 +101,14 @@ def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
     lines = texts.select(F.explode(_spaced_lines()).alias("content"))
     line_and_words = F.concat(F.array("content"), F.split("content", " "))
     items = lines.select(F.posexplode(line_and_words).alias("place", "item"))
-    counter = _counter(_hashed(F.col("item")), counters)
+    counter = _counter(F.xxhash64("item"), counters)
     offset = F.when(F.col("place") == 0, counters).otherwise(0)
-    counts = items.groupBy((offset + counter).alias("id")).count()
-    level = F.zeroifnull(F.floor(2 * F.log2("count")))
+    each_once = texts.sparkSession.range(2 * counters)
+    counts = each_once.union(items.select(offset + counter)).groupBy("id").count()
+    level = F.floor(2 * F.log2("count"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 256 + level))
     levels = F.transform(in_order, lambda packed: (packed % 256).cast("byte")).alias("levels")
-    return texts.sparkSession.range(2 * counters).join(counts, "id", "left").agg(levels)
+    return counts.agg(levels)
 
 
 def _lines(texts: DataFrame, levels: DataFrame, counters: int) -> DataFrame:
@@ -107,7 +119,7 @@ def _lines(texts: DataFrame, levels: DataFrame, counters: int) -> DataFrame:
     content = F.col("content")
     lines = texts.select("key", F.posexplode(_spaced_lines()).alias("number", "content"))
     lines = lines.where(F.ltrim(content) != "").withColumn("line", F.struct("key", "number"))
-    level = F.get(levels.scalar(), counters + _counter(_hashed(content), counters))
+    level = levels.scalar()[counters + _counter(F.xxhash64(content), counters)]
     n_lots = F.ceil(_occurrences(level) / _COPIES_PER_LOT)
     lot = F.xxhash64(content, F.pmod(F.xxhash64("line"), n_lots))
     dealt = lines.select("line", content, lot.alias("lot")).repartition("lot")
@@ -122,10 +134,11 @@ def _summarised(
     """Replace each line's content by what the filters need, and give it a short id, ``node``."""
 
     def token(hashed: Column) -> Column:
-        level = F.get("levels", _counter(hashed, counters)).cast("long")
-        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), F.lit(0))
+        level = F.shiftleft(F.col("levels")[_counter(hashed, counters)].cast("long"), _HASH_BITS)
+        # Known to hold no null, an array is sorted without boxing.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS)), F.lit(0))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_word_hashes("content"), token)))
+    tokens = F.sort_array(F.transform(_word_set("content"), token))
     return (
         lines.withColumn("levels", levels.scalar())
         .select("line", "is_copy", tokens.alias("tokens"))
@@ -141,19 +154,22 @@ def _suspect_postings(firsts: DataFrame, filters: JaccardFilters) -> DataFrame:
     ``last_turn`` is that of the whole bucket. Postings of hot tokens all go on unasked, and their
     level stands for the size of their bucket.
     """
-    bucket, hot_token = F.col("bucket"), _HOT_LEVEL << _HASH_BITS
-    postings = filters.postings(firsts, "node").where(bucket < hot_token)
+    token = F.col("token")
+    common_token, hot_token = _COMMON_LEVEL << _HASH_BITS, _HOT_LEVEL << _HASH_BITS
+    postings = filters.postings(firsts, common_token, "node").where(token < hot_token).drop("token")
     partnered = filters.may_match("a", "b") & (F.col("a.node") != F.col("b.node"))
     screened = (
         postings.alias("a")
         .join(postings.alias("b").hint("merge"), partnered, "semi")
-        .withColumn("crowd", F.count("*").over(Window.partitionBy(bucket)))
+        .withColumn("crowd", F.count("*").over(Window.partitionBy("bucket")))
         .join(firsts.select("node", "line").hint("shuffle_hash"), "node")
     )
+    with_hot_tokens = firsts.where(F.col("commonest") >= hot_token)
     hot = (
-        filters.postings(firsts.where(F.col("commonest") >= hot_token), "node", "line")
-        .where(bucket >= hot_token)
-        .withColumn("crowd", _occurrences(F.shiftright(bucket, _HASH_BITS)))
+        filters.postings(with_hot_tokens, common_token, "node", "line")
+        .where(token >= hot_token)
+        .withColumn("crowd", _occurrences(F.shiftright(token, _HASH_BITS)))
+        .drop("token")
     )
 
     def turn_at(share: Column | float) -> Column:
@@ -194,7 +210,7 @@ def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
     def sets_in(contents: Column) -> Column:
         def with_words(place: Column) -> Column:
-            words = F.array_distinct(_word_hashes(contents[place["number"]]))
+            words = _word_set(contents[place["number"]])
             return F.struct(place["node"].alias("node"), words.alias("words"))
 
         return F.transform("places", with_words)
@@ -211,16 +227,14 @@ def _spaced_lines() -> Column:
     return F.split(F.when(plain, text).otherwise(spaced), "\n")
 
 
-def _word_hashes(spaced_line: Column | str) -> Column:
-    return F.transform(F.array_remove(F.split(spaced_line, " "), ""), _hashed)
-
-
-def _hashed(text: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(text), 64 - _HASH_BITS)
+def _word_set(spaced_line: Column | str) -> Column:
+    """The distinct hashes of a line's words."""
+    hashes = F.transform(F.split(spaced_line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _counter(hashed: Column, counters: int) -> Column:
-    return hashed.bitwiseAND(counters - 1).cast("int")
+    return hashed.bitwiseAND(counters - 1)
 
 
 def _occurrences(level: Column) -> Column:

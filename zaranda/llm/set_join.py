@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 # Above this many tokens, the differences that a match allows begin to fill one word of parities.
 _LONG_SET = 96
+_SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
 
 
 class JaccardFilters:
-    """For sets given as ascending arrays of longs, where smaller means rarer."""
+    """For sets given as ascending arrays of tokens: longs, where smaller means rarer.
+
+    Members may share a token, which then comes once for each. That only lets more pairs pass.
+    """
 
     def __init__(self, threshold: float) -> None:
         if not 0 < threshold <= 1:
@@ -28,28 +32,33 @@ class JaccardFilters:
     def summary(self, tokens: Column) -> dict[str, Column]:
         """All that the filters need to know of a set: ``size``, ``prefix`` and two parity words."""
         size = F.size(tokens).cast("long")
-        upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) != 0)
         return {
             "size": size,
-            "parity": _parities(tokens),
-            "half_parity": F.when(size > _LONG_SET, _parities(upper_half)),
+            "parity": _parities(tokens, _SINGLE_BITS),
+            "half_parity": F.when(size > _LONG_SET, _parities(tokens, [0] * 64 + _SINGLE_BITS)),
             "prefix": F.slice(tokens, 1, (size - self._least_overlap(size) + 1).cast("int")),
         }
 
-    def postings(self, summaries: DataFrame, *columns: str) -> DataFrame:
-        """A row for each ``position`` of each prefix, in a ``bucket`` by token and class of size.
+    def postings(self, summaries: DataFrame, common_token: int, *columns: str) -> DataFrame:
+        """A row for each ``position`` and ``token`` of each prefix, with the token's ``bucket``.
 
-        A set also enters the class of its smallest possible partner. Buckets sort like tokens. They
-        come straight from a generator, so that both sides of a self-join share one shuffle.
+        From ``common_token`` on, a token has a bucket for each class of size, and a set also enters
+        the class of its smallest possible partner. For rarer tokens those rows would cost more than
+        the comparisons that they save. Buckets come straight from a generator, so that both sides
+        of a self-join share one shuffle.
         """
-        size = F.col("size")
+        size, token = F.col("size"), F.col("token")
         own, lowest = (
             F.floor(F.log(value) / self._class_width) for value in (size, self._least_overlap(size))
         )
-        classed = summaries.withColumn("size_class", F.explode(F.sequence(lowest, own)))
-        buckets = F.transform("prefix", lambda token: token.bitwiseXOR(F.col("size_class")))
-        entries = F.posexplode(buckets).alias("position", "bucket")
-        return classed.select(*columns, "size", "parity", "half_parity", entries)
+        classed = summaries.withColumns({"own_class": own, "lowest_class": lowest})
+        entries = classed.select("*", F.posexplode("prefix").alias("position", "token"))
+        first, last = (
+            F.when(token < common_token, token).otherwise(token + F.col(size_class))
+            for size_class in ("lowest_class", "own_class")
+        )
+        kept = [*columns, "size", "parity", "half_parity", "position", "token"]
+        return entries.select(*kept, F.explode(F.sequence(first, last)).alias("bucket"))
 
     def may_match(self, left: str, right: str) -> Column:
         """The join condition for postings under two aliases; a match passes at its first token."""
@@ -77,17 +86,18 @@ class JaccardFilters:
     def matches(self, left: Column, right: Column) -> Column:
         """Whether the Jaccard similarity of two whole sets reaches the threshold."""
         shared = F.size(F.array_intersect(left, right)).cast("long")
-        return shared * self._whole >= (F.size(left) + F.size(right) - shared) * self._part
+        total = F.size(left).cast("long") + F.size(right)
+        return shared * (self._whole + self._part) >= total * self._part
 
     def _least_overlap(self, size: Column) -> Column:
         return F.ceil(size * self._part / self._whole)
 
 
-def _parities(tokens: Column) -> Column:
-    """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
-    one = F.lit(1).cast("long")
+def _parities(tokens: Column, flips: list[int]) -> Column:
+    """A token flips one bit at most, so two sets differ in at least as many tokens as bits."""
+    by_remainder = F.lit(flips)
 
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
+        return bits.bitwiseXOR(by_remainder[token.bitwiseAND(len(flips) - 1)])
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
