@@ -62,6 +62,15 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, vocabulary, l
     assert "hashpartitioning" not in physical_plan(decoded)
 
 
+def test_words_encoded_together_get_the_ids_that_they_get_alone(vocabulary):
+    dice = random.Random(8)
+    words = ["", "<|endoftext|>", "\0\0", *prose(dice, 2000)]
+    words += [letter * size for letter in "a =é" for size in range(1, 70)]
+    words += ["".join(dice.choices("thein 中", k=dice.randint(1, 70))) for _ in range(1000)]
+    assert vocabulary.encode_words(words) == list(map(vocabulary.encode_word, words))
+    assert vocabulary.encode_words([]) == []
+
+
 def test_each_distinct_word_is_listed_once(spark, vocabulary):
     table = word_table(documents(spark, [(1, "to be or to be"), (2, "to be")]), vocabulary)
     assert tuples(table, "word", "count") == [(" be", 3), (" or", 1), (" to", 1), ("to", 2)]

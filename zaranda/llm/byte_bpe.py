@@ -1,14 +1,18 @@
-"""A byte-level BPE vocabulary: how it splits a text into words and encodes one word."""
+"""A byte-level BPE vocabulary: how it splits a text into words and encodes them."""
 
 from __future__ import annotations
 
 import heapq
 import json
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from zaranda.llm.text import or_empty
 # The word pattern of byte-level BPE, with Unicode's meaning of white space.
 _WORD = r"(?U) ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _MERGED = -1
+# Merging in a matrix takes time with the square of a word's bytes, so longer words go one by one.
+_WIDEST_MATRIX = 64
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,30 @@ class ByteBpe:
         mixed = F.flatten(F.transform(parts, special_or_plain))
         return F.when(text.rlike(special), mixed).otherwise(plain(text))
 
+    def encode_words(self, words: Sequence[str]) -> list[list[int]]:
+        """What :meth:`encode_word` gives for each word, but for many words at a time.
+
+        Words with equally many symbols are the rows of a matrix. A step makes the best merge of
+        every row, and the rows that had one join the words that are a symbol shorter.
+        """
+        contents = np.array([word.encode() for word in words], object)
+        sizes = np.fromiter(map(len, contents), int)
+        encoded: list[list[int]] = [[] for _ in words]
+        places, symbols = np.empty(0, int), np.empty((0, _WIDEST_MATRIX), int)
+        for width in range(_WIDEST_MATRIX, 0, -1):
+            joining = np.flatnonzero(sizes == width)
+            raw = np.frombuffer(b"".join(contents[joining]), np.uint8).reshape(-1, width)
+            places = np.concatenate([places, joining])
+            symbols = np.concatenate([symbols, np.take(self.byte_ids, raw)])
+            merging, shorter = self._merge_once(symbols)
+            for place, ids in zip(places[~merging].tolist(), symbols[~merging].tolist()):
+                encoded[place] = ids
+            places, symbols = places[merging], shorter
+        return [
+            ids if ids and word not in self.special_ids else self.encode_word(word)
+            for word, ids in zip(words, encoded)
+        ]
+
     def encode_word(self, word: str) -> list[int]:
         """Merge the word's bytes by rank, leftmost first, in n log n steps."""
         if word in self.special_ids:
@@ -93,6 +123,28 @@ class ByteBpe:
                     heapq.heappush(queue, (merge, start))
         return [number for number in ids if number != _MERGED]
 
+    def _merge_once(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows hold a pair that merges, and those rows after their best merge."""
+        pairs, results = self._merges_by_rank
+        adjacent = symbols[:, :-1] << 32 | symbols[:, 1:]
+        ranks = pairs.get_indexer(adjacent.ravel()).reshape(adjacent.shape)
+        merging = (ranks >= 0).any(axis=1)
+        symbols, ranks = symbols[merging], ranks[merging]
+        if not len(symbols):
+            return merging, symbols[:, 1:]
+        rows, best = np.arange(len(ranks)), np.where(ranks < 0, len(pairs), ranks).argmin(axis=1)
+        before_best = np.arange(ranks.shape[1]) < best[:, None]
+        shorter = np.where(before_best, symbols[:, :-1], symbols[:, 1:])
+        shorter[rows, best] = results[ranks[rows, best]]
+        return merging, shorter
+
+    @cached_property
+    def _merges_by_rank(self) -> tuple[pd.Index, np.ndarray]:
+        """The pairs of ids that merge, each packed into one number, and the ids that they give."""
+        ranked = sorted(self.merges, key=self.merges.get)
+        pairs = pd.Index([left << 32 | right for left, right in ranked], np.int64)
+        return pairs, np.array([self.merges[pair][1] for pair in ranked])
+
 
 def _byte_alphabet() -> list[str]:
     """The character for each byte: itself if it is visible, else the next from U+0100 on."""

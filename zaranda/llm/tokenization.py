@@ -34,7 +34,7 @@ def word_table(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encoded(words: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary.encode_word, words.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(vocabulary.encode_words(words.to_pylist()), pa.list_(pa.int32()))
 
     words = docs.select(F.explode(vocabulary.split("text")).alias("word"))
     return words.groupBy("word").count().withColumn("ids", encoded("word"))
