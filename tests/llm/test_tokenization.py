@@ -85,6 +85,13 @@ def test_the_sample_corpus_has_the_digests_of_the_library(spark, sample_archive,
     assert tuples(bpe_round_trip(spark, sample_archive)) == expected
 
 
+def test_texts_of_no_token_or_one_have_plain_digests(spark, folder):
+    documents(spark, [(1, None), (2, ""), (3, "a")]).write.parquet(f"{folder}/documents.parquet")
+    nothing, one_id, letter = (hashlib.sha256(text).hexdigest() for text in (b"", b"64", b"a"))
+    expected = [(1, 0, nothing, nothing), (2, 0, nothing, nothing), (3, 1, one_id, letter)]
+    assert tuples(bpe_round_trip(spark, folder)) == expected
+
+
 def test_an_empty_table_has_no_tokens(spark, vocabulary):
     encoded = encode_documents(documents(spark, []), vocabulary)
     assert decode_documents(encoded, vocabulary).collect() == []

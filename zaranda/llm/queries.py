@@ -37,8 +37,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     vocabulary = ByteBpe.load()
     encoded = tokenization.encode_documents(read_table(spark, sf_dir, "documents"), vocabulary)
-    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return tokenization.decode_documents(encoded, vocabulary).select(
+    decoded = tokenization.decode_documents(encoded, vocabulary)
+    # JSON lists the ids between brackets without making a string of each.
+    bracketed = F.to_json("token_ids").cast("binary")
+    listed = F.substring("bracketed", 2, F.length("bracketed") - 2)
+    return decoded.withColumn("bracketed", bracketed).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
