@@ -103,6 +103,36 @@ def test_articles_are_found_in_templates_with_and_without_names(spark, max_terms
     assert tuples(found, "page_id", "text") == [(n, text) for n, (*_, text) in enumerate(made)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="NAME"><h1>{title}</h1>{body}</article>',
+        '<div class="site NAME"><article><h1>{title}</h1>{body}</article></div>',
+        '<div class="NAME"><h1>{title}</h1>{body}<div>Tell your friends</div></div>',
+        '<table class="NAME"><tr><td><h2>{title}</h2>{body}<td>{noise}</table>',
+    ],
+    ids=["article", "ancestor", "container", "untitled"],
+)
+def test_each_layout_of_a_host_gives_its_own_article(layout):
+    dice = random.Random(10)
+    template = f"<nav>{MENU}</nav>{layout}<section><p>{'{noise} ' * 7}</section>"
+    names = ["post"] * 90 + ["page"] * 10
+    made = [made_up_page(template.replace("NAME", name), dice) for name in names]
+    wrapper = wrapper_of(*(html for html, _ in made))
+
+    assert sum(main_text(html, wrapper) == text for html, text in made) == 100
+
+
+def test_a_long_box_on_some_pages_does_not_displace_their_article():
+    dice = random.Random(11)
+    texts = [" ".join(prose(dice, 40)) for _ in range(20)]
+    htmls = [f"<div><p>{text}</div>" for text in texts]
+    htmls[0] += f"<section><p>{' '.join(prose(dice, 400))}</section>"
+    wrapper = wrapper_of(*htmls)
+
+    assert all(text in main_text(html, wrapper) for html, text in zip(htmls, texts))
+
+
 def test_odd_rows_copies_and_very_long_pages(spark):
     lines = [f"line {number}" for number in range(20_000)]
     rows = [(None, None, "<p>lost"), (1, "https://a.example", None), (2, "no url", "")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from zaranda.llm.wrappers import REPEAT, Slot, Term
+from zaranda.llm.wrappers import REPEAT, Slot, Term, members
 
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _PROSE = HEADINGS | {"p"}
@@ -30,7 +30,12 @@ def is_furniture(label: str) -> bool:
 
 
 class _Region(NamedTuple):
-    """A term without its furniture, and how much varying, unlinked text a host has in it."""
+    """What the page in hand has of a term, without furniture.
+
+    ``weight`` is the mean of its varying, unlinked text where the host has it, so a rare layout
+    weighs as much as a common one. ``displaced`` is the mean text of the terms that other pages
+    have in its stead.
+    """
 
     tag: str
     parts: list[_Region]
@@ -38,15 +43,17 @@ class _Region(NamedTuple):
     has_title: bool
     optional: bool
     slot: Slot | None = None
+    displaced: float = 0.0
 
 
 def main_blocks(wrapper: Term) -> list[int]:
     """The numbers of the blocks that lie in the wrapper's slots for the article, ascending.
 
-    The article is the region where the pages of the host differ most. Within it, what every page
-    has as the same text, or as nothing but links, belongs to the template and is left out too.
+    Of the regions that hold blocks, the article is the one where the pages of the host differ most.
+    Within it, what every page has as the same text, or as nothing but links, belongs to the
+    template and is left out too.
     """
-    page = _region(wrapper, _chars(wrapper), optional=False)
+    page = _region(wrapper, _mean_chars(wrapper), optional=False, turns=1.0)
     slots = list(_slots(_article(page) or _densest(page), "page", always=True))
     fixed = [always and _is_fixed(slot) and tag != "h1" for slot, tag, always in slots]
     sizes = [slot.chars for slot, _, _ in slots]
@@ -68,21 +75,50 @@ def _chars(term: Term) -> int:
     return term.slot.chars - term.slot.link_chars if term.slot else sum(map(_chars, term.children))
 
 
+def _turns(member: Term, parent: Term) -> float:
+    """How often an element that has this member is expected to have it."""
+    return max(1.0, member.seen / parent.seen)
+
+
+def _mean_chars(term: Term) -> float:
+    """The unlinked text that one such element has on average in the slots that hold blocks."""
+    if term.slot:
+        return _chars(term) / term.seen if term.slot.blocks else 0.0
+    return sum(_turns(member, term) * _mean_chars(member) for member in members(term.children))
+
+
+def _holds_blocks(term: Term) -> bool:
+    return bool(term.slot.blocks) if term.slot else any(map(_holds_blocks, term.children))
+
+
 def _holds_title(term: Term) -> bool:
-    return term.label.partition(".")[0] in ("h1", "main") or any(map(_holds_title, term.children))
+    if term.label.partition(".")[0] in ("h1", "main"):
+        return _holds_blocks(term)
+    return any(map(_holds_title, term.children))
 
 
-def _region(term: Term, page_chars: int, optional: bool) -> _Region:
+def _region(term: Term, page_chars: float, optional: bool, turns: float) -> _Region:
     if term.slot:
-        weight = _chars(term) * (0.01 if _is_fixed(term.slot) else 1.0)
+        weight = turns * _mean_chars(term) * (0.01 if _is_fixed(term.slot) else 1.0)
         return _Region(term.label, [], weight, False, optional, term.slot)
-    parts = []
+    held, absent_chars = [], 0
     for child in term.children:
         for member in child.children if child.label == REPEAT else (child,):
-            # A form, or a name such as "sidebar-layout", may also hold the whole page.
-            misnamed = is_furniture(member.label) and _holds_title(member)
-            if not is_furniture(member.label) or misnamed and 2 * _chars(member) > page_chars:
-                parts.append(_region(member, page_chars, child.optional or member.optional))
+            if _holds_blocks(member):
+                held.append((member, child.optional or member.optional))
+            elif not is_furniture(member.label):
+                absent_chars += _chars(member)
+    parts = []
+    for member, is_optional in held:
+        times = turns * _turns(member, term)
+        # A form, or a name such as "sidebar-layout", may also hold the whole page.
+        if not is_furniture(member.label) or (
+            _holds_title(member) and 2 * times * _mean_chars(member) > page_chars
+        ):
+            part = _region(member, page_chars, is_optional, times)
+            if absent_chars and member.seen < term.seen:
+                part = part._replace(displaced=turns * absent_chars / (term.seen - member.seen))
+            parts.append(part)
     tag = term.label.partition(".")[0]
     is_title = tag == "h1" and any(part.slot and not _is_fixed(part.slot) for part in parts)
     has_title = is_title or any(part.has_title for part in parts)
@@ -115,7 +151,11 @@ def _densest(region: _Region) -> _Region:
             inner = [one for one in containers if one.has_title and 4 * one.weight > region.weight]
         else:
             inner = [one for one in containers if 3 * one.weight > 2 * region.weight]
-        if len(inner) != 1 or inner[0].optional and not region.has_title:
+        if len(inner) != 1:
+            break
+        # Where the pages without a container have little in its stead, their article is beside it.
+        is_extra = inner[0].optional and inner[0].displaced <= 2 * (region.weight - inner[0].weight)
+        if is_extra and not region.has_title:
             break
         region = inner[0]
     return region

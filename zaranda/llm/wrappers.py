@@ -38,12 +38,16 @@ class Slot(NamedTuple):
 
 
 class Term(NamedTuple):
-    """An element, a ``TEXT`` with its slot, or a ``REPEAT`` group of its children."""
+    """An element, a ``TEXT`` with its slot, or a ``REPEAT`` group of its children.
+
+    ``seen`` tells how many elements or texts of the pages the term stands for.
+    """
 
     label: str
     children: tuple[Term, ...] = ()
     optional: bool = False
     slot: Slot | None = None
+    seen: int = 1
 
     def __str__(self) -> str:
         inside = "".join(map(str, self.children))
@@ -67,21 +71,21 @@ class Term(NamedTuple):
     def from_json(cls, stored: str) -> Term:
         """The wrapper that :meth:`to_json` wrote."""
 
-        def built(label: str, children: list, optional: bool, slot: list | None) -> Term:
+        def built(label: str, children: list, optional: bool, slot: list | None, seen: int) -> Term:
             inside = tuple(built(*child) for child in children)
-            return cls(label, inside, optional, slot and Slot(*slot[:-1]))
+            return cls(label, inside, optional, slot and Slot(*slot[:-1]), seen)
 
         return built(*json.loads(stored))
 
 
 def generalise(left: Term, right: Term) -> Term:
     """A wrapper that accepts whatever either of two with the same label accepts."""
-    optional = left.optional or right.optional
+    optional, seen = left.optional or right.optional, left.seen + right.seen
     if left.slot:
-        return Term(TEXT, (), optional, left.slot.joined(right.slot))
+        return Term(TEXT, (), optional, left.slot.joined(right.slot), seen)
     if left.label == REPEAT:
         return _repeated([left, right])._replace(optional=optional)
-    return Term(left.label, _aligned(left.children, right.children), optional)
+    return Term(left.label, _aligned(left.children, right.children), optional, None, seen)
 
 
 def members(terms: Sequence[Term]) -> Iterator[Term]:
