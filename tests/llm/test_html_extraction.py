@@ -133,6 +133,28 @@ def test_a_long_box_on_some_pages_does_not_displace_their_article():
     assert all(text in main_text(html, wrapper) for html, text in zip(htmls, texts))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize("cause", ["long menu", "many layouts"])
+def test_every_page_counts_in_a_wrapper_beyond_max_terms(spark, cause, partitions):
+    dice, made = random.Random(12), []
+    for number in range(40):
+        name, links = ("a", 1500) if cause == "long menu" else ("abcdefgh"[number % 8], 200)
+        menu = "".join(f'<li><a href="/{link}">Topic {link}</a>' for link in range(links))
+        template = f'<div class="{name}"><ul>{menu}</ul>{TEMPLATES["unnamed"]}</div>'
+        made.append(("large", *made_up_page(template, dice)))
+    made += [("small", *made_up_page(TEMPLATES["unnamed"], dice)) for _ in range(5)]
+    rows = [(n, f"https://{host}.example/{n}", html) for n, (host, html, _) in enumerate(made)]
+    crawl = pages(spark, rows).repartition(partitions)
+
+    wrappers = infer_wrappers(crawl)
+    found = extract_main_text(crawl)
+
+    assert tuples(found, "page_id", "text") == [(n, text) for n, (*_, text) in enumerate(made)]
+    large, small = (Term.from_json(stored) for _, stored in tuples(wrappers))
+    assert (large.seen, small.seen) == (40, 5)
+    assert large.size() > 2000
+
+
 def test_odd_rows_copies_and_very_long_pages(spark):
     lines = [f"line {number}" for number in range(20_000)]
     rows = [(None, None, "<p>lost"), (1, "https://a.example", None), (2, "no url", "")]

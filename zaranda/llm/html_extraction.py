@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaranda.llm.html_tokens import read_page
+from zaranda.llm.layouts import Layouts
 from zaranda.llm.main_text import main_blocks
 from zaranda.llm.text import or_empty
 from zaranda.llm.urls import host_of
@@ -19,16 +20,19 @@ from zaranda.sources.workspace import materialize
 # A host's partial wrappers are generalised in this many lots before they meet in one task.
 _LOTS = 64
 _HOSTS_IN_MEMORY = 256
+# A longer wrapper is sent once to each lot of its host's pages, not along with every page.
+_JOINED_BYTES = 100_000
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     """For each ``host`` of the pages' ``url``, the ``wrapper`` of all their ``html``, as JSON.
 
     Each task aligns its own pages, so only wrappers are shuffled, however many pages a host has.
-    A wrapper does not grow beyond ``max_terms``. Pages that would take it further lose nothing,
-    because each page is aligned with the wrapper once more when its text is extracted.
+    Every page is counted. ``max_terms`` only keeps aligning cheap: a wrapper that outgrows it is
+    set aside while smaller pages go into a further one, and they are all joined in the end.
     """
     rows = pages.select(host_of(F.col("url")).alias("host"), or_empty("html").alias("wrapper"))
+    rows = rows.where(F.col("host") != "")
     wrappers = _generalised(rows, lambda html: read_page(html)[0], max_terms)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LOTS))], ["host"]):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
@@ -38,9 +42,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
     """The blocks of a page that fall into the wrapper's slots for the article, one to a line."""
-    own, blocks = read_page(html, numbered=True)
-    aligned = generalise(wrapper, own) if wrapper else own
-    return "\n".join(blocks[number] for number in main_blocks(aligned))
+    return _text(html, wrapper and Layouts(wrapper))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -51,40 +53,77 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrapper, or whose URL is null or names no host, is its own wrapper. Repeated rows come back
     each time, and copies of a page do not make its text look like part of the template.
     """
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = materialize(infer_wrappers(pages) if wrappers is None else wrappers)
 
     @F.arrow_udf("string")
     def extracted(htmls: pa.Array, stored: pa.Array) -> pa.Array:
-        parsed = lru_cache(_HOSTS_IN_MEMORY)(lambda text: text and Term.from_json(text))
-        texts = [main_text(html.as_py(), parsed(text.as_py())) for html, text in zip(htmls, stored)]
+        parsed = lru_cache(_HOSTS_IN_MEMORY)(lambda text: text and Layouts(Term.from_json(text)))
+        texts = [_text(html.as_py(), parsed(text.as_py())) for html, text in zip(htmls, stored)]
         return pa.array(texts, pa.string())
 
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    joined = rows.join(wrappers.where(F.col("host") != ""), "host", "left")
-    return joined.select("page_id", "url", extracted(or_empty("html"), "wrapper").alias("text"))
+    host, html = host_of(F.col("url")).alias("host"), or_empty("html").alias("html")
+    rows = pages.select("page_id", "url", html, host)
+    wrappers = wrappers.select("host", "wrapper").where(F.col("host") != "")
+    is_long = F.octet_length("wrapper") > _JOINED_BYTES
+    long_hosts = F.broadcast(wrappers.where(is_long).select("host"))
+    joined = rows.join(long_hosts, "host", "anti").join(wrappers.where(~is_long), "host", "left")
+    texts = joined.select("page_id", "url", extracted("html", "wrapper").alias("text"))
+    others = rows.join(long_hosts, "host", "semi")
+    return texts.union(_texts_by_lot(others, wrappers.where(is_long)))
+
+
+def _text(html: str, layouts: Layouts | None) -> str:
+    own, blocks = read_page(html, numbered=True)
+    aligned = generalise(layouts.of(own), own) if layouts else own
+    return "\n".join(blocks[number] for number in main_blocks(aligned))
+
+
+def _texts_by_lot(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Extract the pages of a host in lots, each of them preceded by one row with the wrapper."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: dict[str, Layouts] = {}
+        for batch in batches:
+            texts = []
+            for host, html, stored in zip(batch["host"], batch["html"], batch["wrapper"]):
+                if stored.is_valid:
+                    current = {host.as_py(): Layouts(Term.from_json(stored.as_py()))}
+                else:
+                    texts.append(_text(html.as_py(), current.get(host.as_py())))
+            found = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+            yield found.append_column("text", pa.array(texts, pa.string()))
+
+    rows = rows.withColumn("lot", F.pmod(F.xxhash64("page_id", "url"), F.lit(_LOTS)))
+    heads = rows.select("host", "lot").distinct().join(wrappers, "host")
+    lots = rows.unionByName(heads, allowMissingColumns=True).repartition("host", "lot")
+    schema = lots.select("page_id", "url", F.col("html").alias("text")).schema
+    return lots.sortWithinPartitions("host", F.isnull("wrapper")).mapInArrow(extract, schema)
 
 
 def _generalised(rows: DataFrame, parse: Callable[[str], Term], max_terms: int) -> DataFrame:
     """Fold the rows that each task has of a host into one wrapper."""
 
-    def stored(wrappers: dict[str, Term]) -> pa.RecordBatch:
-        texts = [wrapper.to_json() for wrapper in wrappers.values()]
-        return pa.record_batch({"host": list(wrappers), "wrapper": texts})
+    def add(pile: list[tuple[Term, int]], sample: Term) -> None:
+        """A large wrapper waits for one of half its size, so few pages pay for aligning it."""
+        size = sample.size()
+        while pile and pile[-1][1] <= max(max_terms, 2 * size):
+            sample = generalise(pile.pop()[0], sample)
+            size = sample.size()
+        pile.append((sample, size))
+
+    def stored(piles: dict[str, list[tuple[Term, int]]]) -> pa.RecordBatch:
+        wrappers = (reduce(generalise, (term for term, _ in pile)) for pile in piles.values())
+        return pa.record_batch({"host": list(piles), "wrapper": list(map(Term.to_json, wrappers))})
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, Term] = {}
+        piles: dict[str, list[tuple[Term, int]]] = {}
         for batch in batches:
             for host, source in zip(batch["host"].to_pylist(), batch["wrapper"]):
-                sample = parse(source.as_py())
-                if host in wrappers:
-                    known, wider = wrappers[host], generalise(wrappers[host], sample)
-                    fits = wider.size() <= max_terms
-                    sample = wider if fits else min(known, wider, key=Term.size)
-                elif len(wrappers) == _HOSTS_IN_MEMORY:
-                    yield stored(wrappers)
-                    wrappers = {}
-                wrappers[host] = sample
-        if wrappers:
-            yield stored(wrappers)
+                if host not in piles and len(piles) == _HOSTS_IN_MEMORY:
+                    yield stored(piles)
+                    piles = {}
+                add(piles.setdefault(host, []), parse(source.as_py()))
+        if piles:
+            yield stored(piles)
 
     return rows.mapInArrow(fold, "host string, wrapper string")

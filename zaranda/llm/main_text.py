@@ -29,6 +29,13 @@ def is_furniture(label: str) -> bool:
     return not _FURNITURE.isdisjoint(label.split("."))
 
 
+def unlinked_chars(term: Term) -> int:
+    """How much text outside links all pages together have in a term."""
+    if term.slot:
+        return term.slot.chars - term.slot.link_chars
+    return sum(map(unlinked_chars, term.children))
+
+
 class _Region(NamedTuple):
     """What the page in hand has of a term, without furniture.
 
@@ -71,10 +78,6 @@ def _is_fixed(slot: Slot) -> bool:
     return slot.constant is not None and slot.seen >= _TEMPLATE_SIGHTINGS
 
 
-def _chars(term: Term) -> int:
-    return term.slot.chars - term.slot.link_chars if term.slot else sum(map(_chars, term.children))
-
-
 def _turns(member: Term, parent: Term) -> float:
     """How often an element that has this member is expected to have it."""
     return max(1.0, member.seen / parent.seen)
@@ -83,7 +86,7 @@ def _turns(member: Term, parent: Term) -> float:
 def _mean_chars(term: Term) -> float:
     """The unlinked text that one such element has on average in the slots that hold blocks."""
     if term.slot:
-        return _chars(term) / term.seen if term.slot.blocks else 0.0
+        return unlinked_chars(term) / term.seen if term.slot.blocks else 0.0
     return sum(_turns(member, term) * _mean_chars(member) for member in members(term.children))
 
 
@@ -107,7 +110,7 @@ def _region(term: Term, page_chars: float, optional: bool, turns: float) -> _Reg
             if _holds_blocks(member):
                 held.append((member, child.optional or member.optional))
             elif not is_furniture(member.label):
-                absent_chars += _chars(member)
+                absent_chars += unlinked_chars(member)
     parts = []
     for member, is_optional in held:
         times = turns * _turns(member, term)
