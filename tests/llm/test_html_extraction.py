@@ -91,6 +91,29 @@ def test_a_page_alone(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("depth", [63, 70, 3000])
+@pytest.mark.parametrize(
+    "template",
+    [
+        '{down}<nav>menu</nav><p>Buy <span class="ad">shoes</span>bread<footer>end</footer>',
+        '<div class="comments">{down}first{up}second</div><p>Buy bread',
+        "{down}<aside>{down}also{up}read</aside><p>Buy bread",
+        "{down}<article>{down}<nav>menu</nav><p>Buy bread</article><p>By",
+        "{down}<form>{down}<h1>Buy bread</h1><nav>menu</nav></form>",
+        "{down}<header>{down}<h1>Us</h1></header><p>Buy bread",
+        "{down}<main>{down}<header><h1>Us</h1></header><p>Buy bread",
+        "<p>Buy bread</p>{down}{replies}",
+    ],
+    ids=["furniture", "end tags", "aside", "article", "form", "header", "main", "replies"],
+)
+def test_deep_elements_keep_their_meaning(template, depth):
+    replies = '<div class="reply">no' * depth
+    html = template.format(down="<div>" * depth, up="</div>" * depth, replies=replies)
+    stored = wrapper_of(html, html).to_json()
+
+    assert main_text(html) == main_text(html, Term.from_json(stored)) == "Buy bread"
+
+
 @pytest.mark.parametrize("max_terms", [2000, 60])
 def test_articles_are_found_in_templates_with_and_without_names(spark, max_terms):
     dice = random.Random(9)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,8 +27,10 @@ _WITHOUT_CONTENT = frozenset(
 # The open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(["td", "th"], {"td", "th"}) | dict.fromkeys(HEADINGS, HEADINGS)
-# Elements below this depth only separate texts.
-_DEEPEST = 64
+# Terms are walked by recursion, so of a very deep page only the outermost and innermost levels
+# stay as they are. Between them, elements that merely group give their content to their parent.
+_OUTER_LEVELS, _INNER_LEVELS = 64, 16
+_CONTENT = HEADINGS | {"article", "main", "p"}
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
@@ -75,11 +79,35 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(names)])
 
 
+def _has_meaning(label: str) -> bool:
+    return label.partition(".")[0] in _CONTENT or is_furniture(label)
+
+
+def _height(terms: Sequence[Term]) -> int:
+    return max((1 + _height(term.children) for term in terms if not term.slot), default=0)
+
+
+def _flattened(terms: Sequence[Term], levels: int, in_furniture: bool = False) -> Iterator[Term]:
+    """The texts within so many levels of elements with a meaning, and one more of furniture."""
+    for term in terms:
+        if term.slot:
+            yield term
+        elif levels and _has_meaning(term.label):
+            yield Term(term.label, tuple(_flattened(term.children, levels - 1)))
+        elif not in_furniture and is_furniture(term.label):
+            yield Term(term.label, tuple(_flattened(term.children, 0, in_furniture=True)))
+        else:
+            yield from _flattened(term.children, levels, in_furniture)
+
+
 @dataclass
 class _Element:
+    """An open element, whose terms begin at ``start`` and nest ``height`` elements deep."""
+
     tag: str
     label: str
-    terms: list[Term] = field(default_factory=list)
+    start: int = 0
+    height: int = 0
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -90,6 +118,8 @@ class _Page:
     def __init__(self, numbered: bool) -> None:
         self.blocks: list[str] = []
         self._open = [_Element("#page", "page")]
+        self._open_tags: Counter[str] = Counter()
+        self._terms: list[Term] = []
         self._numbered, self._in_link = numbered, False
 
     def add_text(self, source: str) -> None:
@@ -115,30 +145,38 @@ class _Page:
     def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-            return
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth].tag == tag:
-                while len(self._open) > depth:
-                    self._end_element()
-                return
-        if tag in _BLOCKS:
+        elif still_open := self._open_tags.get(tag):
+            while self._open_tags[tag] == still_open:
+                self._end_element()
+        elif tag in _BLOCKS:
             self._end_block()
 
     def finish(self) -> Term:
         while len(self._open) > 1:
             self._end_element()
         self._end_block()
-        return Term(self._open[0].label, tuple(self._open[0].terms))
+        return Term(self._open[0].label, tuple(self._terms))
 
     def _begin_element(self, tag: str, label: str) -> None:
-        if len(self._open) < _DEEPEST:
-            self._open.append(_Element(tag, label))
+        self._open.append(_Element(tag, label, len(self._terms)))
+        self._open_tags[tag] += 1
 
     def _end_element(self) -> None:
         self._end_block()
         element = self._open.pop()
-        if element.terms:
-            self._open[-1].terms.append(Term(element.label, tuple(element.terms)))
+        self._open_tags[element.tag] -= 1
+        if element.start == len(self._terms):
+            return
+        height = element.height
+        is_between = len(self._open) >= _OUTER_LEVELS and height >= _INNER_LEVELS
+        if not is_between or _has_meaning(element.label):
+            inside = tuple(self._terms[element.start :])
+            if is_between:
+                inside = tuple(_flattened(inside, _INNER_LEVELS // 2))
+                height = _height(inside)
+            self._terms[element.start :] = [Term(element.label, inside)]
+            height += 1
+        self._open[-1].height = max(self._open[-1].height, height)
 
     def _end_block(self) -> None:
         element = self._open[-1]
@@ -146,6 +184,6 @@ class _Page:
             number = (len(self.blocks),) if self._numbered else ()
             linked = min(element.link_chars, len(text))
             slot = Slot(1, len(text), linked, zlib.crc32(text.encode()), number)
-            element.terms.append(Term(TEXT, (), False, slot))
+            self._terms.append(Term(TEXT, (), False, slot))
             self.blocks.append(text)
         element.pieces, element.link_chars = [], 0
