@@ -2,6 +2,7 @@ import random
 import re
 from functools import reduce
 from html import unescape
+from itertools import permutations
 
 import pytest
 
@@ -146,6 +147,27 @@ def test_each_layout_of_a_host_gives_its_own_article(layout):
     assert sum(main_text(html, wrapper) == text for html, text in made) == 100
 
 
+@pytest.mark.parametrize(
+    "common, rare",
+    [
+        *permutations(TEMPLATES.values(), 2),
+        (
+            "<article><h1>{title}</h1>{body}</article>",
+            "<div><h1>{title}</h1>{body}</div><article><p>{noise}</article>",
+        ),
+    ],
+    ids=[*map("-".join, permutations(TEMPLATES, 2)), "teaser"],
+)
+def test_unrelated_templates_may_share_a_host(common, rare):
+    dice = random.Random(13)
+    made = [made_up_page(template, dice) for template in ([common] * 9 + [rare]) * 10]
+    htmls = [html for html, _ in made]
+    in_lots = reduce(generalise, (wrapper_of(*htmls[lot::7]) for lot in range(7)))
+
+    for wrapper in (wrapper_of(*htmls), in_lots):
+        assert sum(main_text(html, wrapper) == text for html, text in made) == 100
+
+
 def test_a_long_box_on_some_pages_does_not_displace_their_article():
     dice = random.Random(11)
     texts = [" ".join(prose(dice, 40)) for _ in range(20)]

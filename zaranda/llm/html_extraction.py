@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def _text(html: str, layouts: Layouts | None) -> str:
     own, blocks = read_page(html, numbered=True)
     aligned = generalise(layouts.of(own), own) if layouts else own
-    return "\n".join(blocks[number] for number in main_blocks(aligned))
+    return "\n".join(blocks[number] for number in main_blocks(aligned, blocks))
 
 
 def _texts_by_lot(rows: DataFrame, wrappers: DataFrame) -> DataFrame:

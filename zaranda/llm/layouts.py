@@ -6,7 +6,7 @@ from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
-from zaranda.llm.main_text import is_furniture, unlinked_chars
+from zaranda.llm.main_text import content_chars
 from zaranda.llm.wrappers import REPEAT, Slot, Term, members
 
 _OTHERS = "#others"
@@ -49,7 +49,7 @@ class Layouts:
 
     @cached_property
     def _chars(self) -> int:
-        return 0 if is_furniture(self._term.label) else unlinked_chars(self._term)
+        return content_chars(self._term)
 
     @cached_property
     def _inner_chars(self) -> int:

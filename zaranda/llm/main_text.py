@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from zaranda.llm.wrappers import REPEAT, Slot, Term, members
@@ -29,11 +29,9 @@ def is_furniture(label: str) -> bool:
     return not _FURNITURE.isdisjoint(label.split("."))
 
 
-def unlinked_chars(term: Term) -> int:
-    """How much text outside links all pages together have in a term."""
-    if term.slot:
-        return term.slot.chars - term.slot.link_chars
-    return sum(map(unlinked_chars, term.children))
+def content_chars(term: Term) -> int:
+    """How much unlinked text all pages together have in a term that may hold their article."""
+    return 0 if is_furniture(term.label) and not any(_titles(term)) else _chars(term)
 
 
 class _Region(NamedTuple):
@@ -53,7 +51,7 @@ class _Region(NamedTuple):
     displaced: float = 0.0
 
 
-def main_blocks(wrapper: Term) -> list[int]:
+def main_blocks(wrapper: Term, texts: Sequence[str]) -> list[int]:
     """The numbers of the blocks that lie in the wrapper's slots for the article, ascending.
 
     Of the regions that hold blocks, the article is the one where the pages of the host differ most.
@@ -61,7 +59,7 @@ def main_blocks(wrapper: Term) -> list[int]:
     template and is left out too.
     """
     page = _region(wrapper, _mean_chars(wrapper), optional=False, turns=1.0)
-    slots = list(_slots(_article(page) or _densest(page), "page", always=True))
+    slots = list(_slots(_article(page, texts) or _densest(page), "page", always=True))
     fixed = [always and _is_fixed(slot) and tag != "h1" for slot, tag, always in slots]
     sizes = [slot.chars for slot, _, _ in slots]
     # Where most of the text is fixed, the pages are copies of each other and show no template.
@@ -78,6 +76,10 @@ def _is_fixed(slot: Slot) -> bool:
     return slot.constant is not None and slot.seen >= _TEMPLATE_SIGHTINGS
 
 
+def _chars(term: Term) -> int:
+    return term.slot.chars - term.slot.link_chars if term.slot else sum(map(_chars, term.children))
+
+
 def _turns(member: Term, parent: Term) -> float:
     """How often an element that has this member is expected to have it."""
     return max(1.0, member.seen / parent.seen)
@@ -86,7 +88,7 @@ def _turns(member: Term, parent: Term) -> float:
 def _mean_chars(term: Term) -> float:
     """The unlinked text that one such element has on average in the slots that hold blocks."""
     if term.slot:
-        return unlinked_chars(term) / term.seen if term.slot.blocks else 0.0
+        return _chars(term) / term.seen if term.slot.blocks else 0.0
     return sum(_turns(member, term) * _mean_chars(member) for member in members(term.children))
 
 
@@ -94,10 +96,16 @@ def _holds_blocks(term: Term) -> bool:
     return bool(term.slot.blocks) if term.slot else any(map(_holds_blocks, term.children))
 
 
-def _holds_title(term: Term) -> bool:
+def _titles(term: Term) -> Iterator[Term]:
     if term.label.partition(".")[0] in ("h1", "main"):
-        return _holds_blocks(term)
-    return any(map(_holds_title, term.children))
+        yield term
+    else:
+        for child in term.children:
+            yield from _titles(child)
+
+
+def _holds_title(term: Term) -> bool:
+    return any(map(_holds_blocks, _titles(term)))
 
 
 def _region(term: Term, page_chars: float, optional: bool, turns: float) -> _Region:
@@ -109,8 +117,8 @@ def _region(term: Term, page_chars: float, optional: bool, turns: float) -> _Reg
         for member in child.children if child.label == REPEAT else (child,):
             if _holds_blocks(member):
                 held.append((member, child.optional or member.optional))
-            elif not is_furniture(member.label):
-                absent_chars += unlinked_chars(member)
+            else:
+                absent_chars += content_chars(member)
     parts = []
     for member, is_optional in held:
         times = turns * _turns(member, term)
@@ -128,7 +136,7 @@ def _region(term: Term, page_chars: float, optional: bool, turns: float) -> _Reg
     return _Region(tag, parts, sum(part.weight for part in parts), has_title, optional)
 
 
-def _article(page: _Region) -> _Region | None:
+def _article(page: _Region, texts: Sequence[str]) -> _Region | None:
     """The heaviest ``article`` element, unless it is a mere teaser."""
 
     def outermost(region: _Region) -> Iterator[_Region]:
@@ -138,7 +146,21 @@ def _article(page: _Region) -> _Region | None:
             for part in region.parts:
                 yield from outermost(part)
 
-    real = (one for one in outermost(page) if one.has_title or 4 * one.weight > page.weight)
+    def own_chars(region: _Region, only_optional: bool = False) -> float:
+        return sum(
+            len(texts[number]) * (1 - slot.link_chars / slot.chars)
+            for slot, _, always in _slots(region, region.tag, always=True)
+            if not _is_fixed(slot) and not (always and only_optional)
+            for number in slot.blocks
+        )
+
+    def is_teaser(one: _Region) -> bool:
+        """Light on the host, or on this page beside what only some layouts have."""
+        if 4 * one.weight <= page.weight:
+            return True
+        return 4 * own_chars(one) < own_chars(page, only_optional=True)
+
+    real = (one for one in outermost(page) if one.has_title or not is_teaser(one))
     return max(real, key=lambda one: (one.has_title, one.weight), default=None)
 
 

@@ -120,8 +120,8 @@ def _head(term: Term) -> str:
 def _families(left: Sequence[Term], right: Sequence[Term]) -> dict[str, str]:
     """The labels that repeat, each with a name for all those that it repeats together with."""
     ours, theirs = (Counter(map(_head, side)) for side in (left, right))
-    counts = (*ours.items(), *theirs.items())
-    family = {label: label for label, n in counts if n > 1 and ours[label] != theirs[label]}
+    # Terms that one side lacks altogether may be the distinct parts of another layout.
+    family = {label: label for label, n in ours.items() if theirs[label] not in (0, n)}
 
     def unite(terms: Sequence[Term]) -> bool:
         labels = [term.label for term in members(terms)]
