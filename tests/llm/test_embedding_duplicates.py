@@ -5,8 +5,10 @@ import pytest
 
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import frame, tuples
+from zaranda.llm import embedding_duplicates
 from zaranda.llm.embedding_duplicates import embedding_groups
 from zaranda.llm.pigeonhole import Pigeonhole
+from zaranda.llm.tiles import map_tiles
 
 
 def embeddings(spark, rows):
@@ -32,6 +34,26 @@ def test_links_and_groups_equal_brute_force(spark, dims, chunk_rows):
     assert tuples(found) == [(n, degree[n], first[n], first[n] == n) for n in range(600)]
 
 
+@pytest.mark.parametrize("chunk_rows", [100, 1500, 4096])
+def test_a_large_label_is_shuffled_only_a_few_times(spark, monkeypatch, chunk_rows):
+    random, size, shuffled = np.random.default_rng(0), 3000, []
+    centres = random.standard_normal((300, 32))[random.integers(300, size=size)]
+    vectors = centres + 0.27 * random.standard_normal(centres.shape)
+
+    def counting(tiles, *rest):
+        shuffled.append(tiles.count())
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(embedding_duplicates, "map_tiles", counting)
+    rows = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    found = embedding_groups(rows, chunk_rows=chunk_rows)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    degrees = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(degrees.tolist()))
+    assert size <= sum(shuffled) <= 6 * size
+
+
 def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

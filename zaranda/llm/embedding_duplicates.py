@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zaranda.llm.batches import lengths, offsets, slices
 from zaranda.llm.components import connected_components
 from zaranda.llm.pigeonhole import Pigeonhole
 from zaranda.llm.tiles import cut_into_tiles, map_tiles
-from zaranda.operators.skew import totals_to_join
 from zaranda.sources.workspace import materialize, scratch_tables
 
-_COMPONENTS_PER_BATCH = 1 << 18
+_CHUNKS_PER_LABEL = 6
+_COMPONENTS_PER_CHUNK = 1 << 22
 
 
 def embedding_groups(
@@ -31,9 +25,8 @@ def embedding_groups(
     empty, zero or hold a null or non-finite value, and vectors of different lengths are not linked.
     Repeated rows are linked with each other like any equal vectors.
 
-    Equal vectors are searched once, and a crowded cell is compared in tiles of two chunks, which
-    return counts and a spanning forest instead of pairs. A task holds about twice ``chunk_rows``
-    vectors; larger chunks mean fewer copies of each vector in the shuffle.
+    Equal vectors are searched once, and a label of more than ``chunk_rows`` vectors is compared in
+    tiles of two chunks, which return counts and a spanning forest instead of pairs.
     """
     vector = F.col("embedding").alias("vector")
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector)
@@ -42,11 +35,7 @@ def embedding_groups(
     with scratch_tables(embeddings.sparkSession) as store:
         equal = usable.groupBy("label", "vector")
         nodes = store(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        placed = store(_placed(nodes, search, chunk_rows))
-        members = placed.select("space", "node", "copies", "vector", "point", F.inline("cells"))
-        members = members.withColumn("group", F.concat_ws("/", "space", "block", "cell"))
-        tiles = cut_into_tiles(members.drop("space", "cell"), F.lit(1), chunk_rows)
-        links = store(map_tiles(tiles.drop("group"), search.links, "node", "root", "linked"))
+        links = store(map_tiles(_tiles(nodes, chunk_rows), search.links, "node", "root", "linked"))
         degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
         groups = nodes.join(degrees, "node", "left").join(
             connected_components(links.select("node", "root"), store), "node", "left"
@@ -63,35 +52,15 @@ def embedding_groups(
         )
 
 
-def _placed(nodes: DataFrame, search: Pigeonhole, chunk_rows: int) -> DataFrame:
-    """Add each vector's rotated ``point`` and the ``cells`` that it lives in or visits.
+def _tiles(nodes: DataFrame, chunk_rows: int) -> DataFrame:
+    """Deal out the vectors of each label and length to tiles, a copy for each chunk of the label.
 
-    A label's grid gets one more axis whenever its vectors double, since each axis halves the cells
-    but adds visits. The number of axes has no effect on the result.
+    Chunks grow with their label, so that the copies stay few. Only when they have grown to what a
+    task can hold does a label get more of them. Their size has no effect on the result.
     """
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation = cache(search.rotation)
-        for batch in batches:
-            for piece in slices(batch, lengths(batch["vector"]), _COMPONENTS_PER_BATCH):
-                shapes = np.column_stack([lengths(piece["vector"]), piece["axes"]])
-                for dims, axes in np.unique(shapes, axis=0).tolist():
-                    alike = piece.filter((shapes == (dims, axes)).all(axis=1))
-                    vectors = np.asarray(alike["vector"].flatten(), float).reshape(-1, dims)
-                    points = search.points(vectors, rotation(dims))
-                    alike = alike.append_column("point", pa.array(list(points)))
-                    yield alike.append_column("cells", _cell_lists(search, points, axes))
-
-    space = F.concat_ws("/", F.size("vector"), F.col("label").cast("string"))
-    spaced = nodes.select(space.alias("space"), "node", "copies", "vector")
-    doublings = F.greatest(F.ceil(F.log2(F.count("*") / chunk_rows)), F.lit(0))
-    sized = spaced.join(totals_to_join(spaced, "space", doublings.alias("axes")), "space")
-    added = "point array<int>, cells array<struct<block: long, active: boolean, cell: long>>"
-    return sized.mapInArrow(place, f"{sized.schema.toNullable().toDDL()}, {added}")
-
-
-def _cell_lists(search: Pigeonhole, points: np.ndarray, axes: int) -> pa.ListArray:
-    found = (np.broadcast_arrays(*some) for some in search.cells(points, axes))
-    blocks, at_home, rows, cells = map(np.concatenate, zip(*found))
-    entries = pa.StructArray.from_arrays([blocks, at_home, cells], ["block", "active", "cell"])
-    return pa.ListArray.from_arrays(offsets(np.bincount(rows)), entries.take(np.argsort(rows)))
+    dims = F.size("vector")
+    group = F.concat_ws("/", dims, F.col("label").cast("string")).alias("group")
+    members = nodes.select(group, "node", "copies", "vector", F.lit(True).alias("active"))
+    grown = F.least(F.ceil(F.count("*") / _CHUNKS_PER_LABEL), _COMPONENTS_PER_CHUNK / F.max(dims))
+    tiles = cut_into_tiles(members, F.lit(1), F.greatest(grown, F.lit(chunk_rows)))
+    return tiles.drop("group", "active")

@@ -4,15 +4,15 @@ Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t
 coordinates into blocks and give each block its proportional share of that budget: at least one
 block must stay within its share. A random rotation first spreads the distance evenly over the
 blocks. Rotated coordinates are rounded to integers, which makes every block distance exact, so
-that all tasks agree on the first block in which a pair is a candidate.
+that there is no doubt about the first block in which a pair is a candidate.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, field
+from itertools import chain, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from zaranda.llm.components import local_components
 
 _GRID_UNITS = 1 << 20
 _PROBES_AT_ONCE = 128
+_ROWS_PER_CELL = 1024
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,14 @@ class Pigeonhole:
     threshold: float = 0.93
     block_dims: int = 8
     seed: int = 0
+    _rotations: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rotation(self, dims: int) -> np.ndarray:
         """The seeded orthogonal matrix for vectors of this length."""
-        return np.linalg.qr(np.random.default_rng(self.seed).standard_normal((dims, dims)))[0]
+        if dims not in self._rotations:
+            gaussian = np.random.default_rng(self.seed).standard_normal((dims, dims))
+            self._rotations[dims] = np.linalg.qr(gaussian)[0]
+        return self._rotations[dims]
 
     @staticmethod
     def points(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
@@ -69,14 +74,15 @@ class Pigeonhole:
         Pairs that are within range in an earlier block are left to that block, so that the union
         of the candidates is verified, and counted, once.
         """
-        points, vectors = (
-            np.asarray(tile[name].flatten(), float).reshape(len(tile), -1)
-            for name in ("point", "vector")
-        )
-        nodes, copies, block = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["block"][0]
+        vectors = np.asarray(tile["vector"].flatten(), float).reshape(len(tile), -1)
+        points = self.points(vectors, self.rotation(vectors.shape[1]))
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         linked, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for probes, targets, found in self._candidates(tile, points, block.as_py()):
+        sweeps = (self._candidates(points, *sides) for sides in self._meetings(tile, points))
+        for probes, targets, found in chain.from_iterable(sweeps):
             found &= _cosines(vectors[probes], vectors[targets]) >= self.threshold
+            if not found.any():
+                continue
             linked[probes] += found @ copies[targets]
             linked[targets] += copies[probes] @ found
             rows, columns = np.nonzero(found)
@@ -84,26 +90,47 @@ class Pigeonhole:
         some = linked > 0
         return zip(nodes[some].tolist(), nodes[roots[some]].tolist(), linked[some].tolist())
 
+    def _meetings(
+        self, tile: pa.RecordBatch, points: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Block, probes and targets that meet in a cell, in the order of the block's last axis.
+
+        The grid gets one more axis whenever the rows double, since each axis halves the cells but
+        adds visits. The number of axes has no effect on the result.
+        """
+        is_probe, is_target = np.array(tile["is_probe"]), np.array(tile["is_target"])
+        one_chunk = np.array_equal(is_probe, is_target)
+        axes = max(math.ceil(math.log2(len(tile) / _ROWS_PER_CELL)), 0)
+        for block, entries in groupby(self.cells(points, axes), lambda entry: entry[0]):
+            placed = (np.broadcast_arrays(*entry[1:]) for entry in entries)
+            at_home, rows, cells = map(np.concatenate, zip(*placed))
+            columns, _ = self._block(block, points.shape[1])
+            order = np.lexsort((points[rows, columns.stop - 1], cells))
+            for cell in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+                members, home = rows[cell], at_home[cell]
+                probe, target = is_probe[members], is_target[members]
+                yield block, members[probe & home], members[home if one_chunk else target]
+                yield block, members[probe & ~home], members[target & home]
+
     def _candidates(
-        self, tile: pa.RecordBatch, points: np.ndarray, block: int
+        self, points: np.ndarray, block: int, all_probes: np.ndarray, all_targets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Sweep the block's last axis: some probes, targets near them, and which are in range."""
         columns, reach = self._block(block, points.shape[1])
         along = points[:, columns.stop - 1]
-        order = np.argsort(along)
-        all_probes = order[np.array(tile["is_probe"])[order]]
-        all_targets = order[np.array(tile["is_target"])[order]]
         meets_itself, stops = np.array_equal(all_probes, all_targets), along[all_targets]
         for start in range(0, len(all_probes), _PROBES_AT_ONCE):
             probes = all_probes[start : start + _PROBES_AT_ONCE]
             low, high = stops.searchsorted(along[probes[[0, -1]]] + [-reach, reach + 1])
             targets = all_targets[start if meets_itself else low : high]
-            found = self._in_range(points[probes], points[targets], block)
+            found = self._in_range(points, probes, targets, block)
             found = np.triu(found, 1) if meets_itself else found
+            if not found.any():
+                continue
             rows, kept = found.any(axis=1), found.any(axis=0)
             probes, targets, found = probes[rows], targets[kept], found[rows][:, kept]
             for earlier in range(block):
-                found &= ~self._in_range(points[probes], points[targets], earlier)
+                found &= ~self._in_range(points, probes, targets, earlier)
             yield probes, targets, found
 
     def _block(self, block: int, dims: int) -> tuple[slice, int]:
@@ -113,9 +140,11 @@ class Pigeonhole:
         reach = math.sqrt((2 - 2 * self.threshold) * width / dims) * _GRID_UNITS
         return slice(start, start + width), math.ceil(reach + math.sqrt(width)) + 1
 
-    def _in_range(self, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
-        columns, reach = self._block(block, left.shape[1])
-        left, right = left[:, columns], right[:, columns]
+    def _in_range(
+        self, points: np.ndarray, probes: np.ndarray, targets: np.ndarray, block: int
+    ) -> np.ndarray:
+        columns, reach = self._block(block, points.shape[1])
+        left, right = (points[rows, columns].astype(float) for rows in (probes, targets))
         distances = left @ (-2 * right.T)
         distances += np.square(right).sum(axis=1)
         return distances <= reach**2 - np.square(left).sum(axis=1, keepdims=True)

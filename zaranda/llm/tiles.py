@@ -15,12 +15,13 @@ from zaranda.operators.skew import totals_to_join
 _ROWS_PER_BATCH = 10_000
 
 
-def cut_into_tiles(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+def cut_into_tiles(members: DataFrame, weight: Column, limit: int | Column) -> DataFrame:
     """Deal out rows of ``group``, ``node`` and boolean ``active`` to tiles of two chunks each.
 
     A chunk weighs about ``limit`` at most. Two members of a group, at least one of them active,
     meet in exactly one ``tile``, one marked ``is_probe`` and the other ``is_target``. Where a chunk
-    meets itself its rows have both marks. Groups without such a pair give no rows.
+    meets itself its rows have both marks. Groups without such a pair give no rows. ``limit`` may be
+    an aggregate over the group.
     """
     active = F.col("active")
 
