@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zaranda.sources.archive import SCHEMAS, archive_path
+from zaranda.sources.workspace import unique_name
 
 ARRIVED = datetime(2025, 1, 1)
 
@@ -72,6 +73,20 @@ def write_text(path: str, text: str) -> str:
     return path
 
 
+@contextmanager
+def tasks_by_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the number of tasks of each of its stages."""
+    context, group, counts = spark.sparkContext, unique_name("counted"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        counts.extend(stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a job."""
 

@@ -6,7 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, run_sql, stopping_at, tuples, write_text
+from tests.support import (
+    data_files,
+    frame,
+    run_sql,
+    stopping_at,
+    tasks_by_stage,
+    tuples,
+    write_text,
+)
 from zaranda.plans.compaction import compact
 from zaranda.queries.curation import CURATE_CLIMA_SQL
 from zaranda.queries.storage import compact_curated_files
@@ -58,6 +66,17 @@ def test_named_partitions_are_read_without_listing_the_others(table):
     assert all("part=007" in name for name in rows.inputFiles())
 
 
+def test_folders_are_listed_by_a_few_tasks_for_each_core(spark, table, settings):
+    table.append(frame(spark, [("d", 4, f"p{number}") for number in range(60)], COLUMNS))
+    settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+
+    with tasks_by_stage(spark) as tasks:
+        rows = table.read()
+
+    assert sum(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert rows.count() == 63
+
+
 def test_an_update_of_very_many_partitions_opens_no_other_partition(spark, table):
     awkward = [None, "a/b: c", "100%", "[é]{x}", "*"]
     table.append(frame(spark, [("d", 4, part) for part in awkward], COLUMNS))
