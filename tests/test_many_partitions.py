@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, tuples
-from zaranda.sources import small_files
+from zaranda.plans.compaction import compact
+from zaranda.sources import parquet, small_files
 from zaranda.sources.catalog import SPARK_ERRORS
 from zaranda.sources.parquet import ParquetTable
 from zaranda.tables import BY_LOT
@@ -63,3 +64,37 @@ def test_a_large_partition_is_one_file_of_several_row_groups(spark, folder, monk
     (name,) = data_files(table.path)
     assert pq.read_metadata(Path(table.path, name)).num_row_groups > 1
     assert tuples(table.read(), "id") == [(n,) for n in range(45_000)]
+
+
+def test_a_crowded_table_reads_the_same_without_inferred_partitions(table, monkeypatch, capsys):
+    def reads():
+        return table.read(), table.read_partitions([("2023",), ("100%", "100%"), (None, None)])
+
+    inferred = [(rows.schema, tuples(rows)) for rows in reads()]
+    monkeypatch.setattr(parquet, "_MOST_INFERRED_PARTITIONS", 5)
+
+    assert [(rows.schema, tuples(rows)) for rows in reads()] == inferred
+    for rows in reads():
+        rows.where("lote = '7'").explain()
+        assert "PartitionFilters: []" in capsys.readouterr().out
+
+
+def test_a_filter_on_a_crowded_table_opens_no_other_partition(table, monkeypatch):
+    monkeypatch.setattr(parquet, "_MOST_INFERRED_PARTITIONS", 5)
+    for path in Path(table.path, "campana=2023").rglob("*.parquet"):
+        # Made-up damage, which fails any read of the file.
+        path.write_text("this is no Parquet file")
+
+    assert tuples(table.read().where("campana = '007'"), "n", "lote") == [(2, "007")]
+
+
+def test_a_crowded_table_can_be_compacted(spark, folder, monkeypatch):
+    monkeypatch.setattr(parquet, "_MOST_INFERRED_PARTITIONS", 1)
+    table = ParquetTable.declared(spark, f"{folder}/table", COLUMNS, BY_LOT)
+    for rows in (ROWS[4:7], ROWS[4:5]):
+        table.append(frame(spark, rows, COLUMNS))
+    before = tuples(table.read())
+
+    sizes = [("007", "007", 1, 1, 1), ("2023", "007", 2, 2, 1), ("2023", "7", 1, 1, 1)]
+    assert tuples(compact(table)) == sizes
+    assert tuples(table.read()) == before

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\\[\]^{]""")
@@ -14,5 +17,18 @@ def folder_name(level: str, value: str | None) -> str:
     return f"{_escape(level)}={_escape(value or NULL_FOLDER)}"
 
 
+def value_in_uri(uri: Column, level: str) -> Column:
+    """A partition's value, as text, from the URI of one of its files."""
+    rest = F.substring_index(uri, f"/{level}=", -1)
+    name = F.substring_index(rest, "/", 1)
+    # The folder's name escapes the value, and the URI escapes the name.
+    value = F.when(name.contains("%"), _unescape(_unescape(name))).otherwise(name)
+    return F.when(name != NULL_FOLDER, value)
+
+
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def _escape(text: str) -> str:
     return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)

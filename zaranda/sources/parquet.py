@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import takewhile
 from json import JSONDecodeError
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from zaranda.session import preferred_settings
 from zaranda.sources import files
-from zaranda.sources.folders import NULL_FOLDER
+from zaranda.sources.folders import NULL_FOLDER, value_in_uri
 from zaranda.sources.small_files import add_files
 from zaranda.sources.versions import Versions
 from zaranda.sources.workspace import unique_name
@@ -31,6 +31,9 @@ _DESCRIPTION = "_table.json"
 # In fewer shuffle partitions, ordinary folders would be cut up together with the hot ones.
 _FEWEST_CLUSTERS = 512
 
+# Inferring partitions takes Spark's driver a time that grows with the square of their number.
+_MOST_INFERRED_PARTITIONS = 10_000
+
 
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema whose columns are all text."""
@@ -93,7 +96,7 @@ class ParquetTable:
         """All rows, partition columns last; none when nothing has been written yet."""
         if not self.exists():
             return self._no_rows()
-        return self._scan(self.path)
+        return self._scan([self.path], self._is_crowded([(self.path, 0)]))
 
     def read_partitions(self, partitions: Sequence[Sequence]) -> DataFrame:
         """The rows under the given leading partition values; no other folder is even listed."""
@@ -109,12 +112,13 @@ class ParquetTable:
                 if wanted not in subfolders(folder):
                     return None
                 folder = f"{folder}/{subfolders(folder)[wanted]}"
-            return files.literal_pattern(folder)
+            return folder
 
-        folders = sorted(set(map(folder_of, partitions)) - {None})
-        if not folders:
+        depths = {folder: len(values) for values in partitions if (folder := folder_of(values))}
+        if not depths:
             return self._no_rows()
-        return self._scan(*folders, basePath=self.path)
+        patterns = sorted(map(files.literal_pattern, depths))
+        return self._scan(patterns, self._is_crowded(depths.items()), basePath=self.path)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in, as the base of an update.
@@ -262,10 +266,32 @@ class ParquetTable:
         data = [field for field in self.schema if field.name not in self.partition_by]
         return StructType(data + [self.schema[name] for name in self.partition_by])
 
-    def _scan(self, *folders: str, **options: str) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema()).options(**options)
+    def _is_crowded(self, folders: Iterable[tuple[str, int]]) -> bool:
+        """Whether folders, each given with its depth, hold more partitions than Spark may infer."""
+        waiting, found = list(folders), 0
+        while waiting and found + len(waiting) <= _MOST_INFERRED_PARTITIONS:
+            folder, depth = waiting.pop()
+            if depth >= len(self.partition_by):
+                found += 1
+            else:
+                names = files.child_names(self.spark, folder)
+                waiting += [(f"{folder}/{name}", depth + 1) for name in names if "=" in name]
+        return bool(waiting)
+
+    def _scan(self, folders: Sequence[str], crowded: bool, **options: str) -> DataFrame:
+        """Read folders. If they are ``crowded``, tasks take the partition values from the paths."""
+        schema = self._stored_schema()
         with preferred_settings(self.spark):
-            return reader.parquet(*folders)
+            if not (crowded and all(map(is_plain_folder_name, self.partition_by))):
+                return self.spark.read.schema(schema).options(**options).parquet(*folders)
+            data = StructType([field for field in schema if field.name not in self.partition_by])
+            rows = self.spark.read.schema(data).parquet(*folders, recursiveFileLookup=True)
+        return rows.withColumns(self._partition_values())
+
+    def _partition_values(self) -> dict[str, Column]:
+        uri = F.col("_metadata.file_path")
+        levels = (self.schema[name] for name in self.partition_by)
+        return {level.name: value_in_uri(uri, level.name).cast(level.dataType) for level in levels}
 
     def _no_rows(self) -> DataFrame:
         fields = self._stored_schema()
