@@ -159,6 +159,21 @@ def test_compaction_leaves_the_fewest_files_and_every_row(spark, table):
     assert tuples(sizes, "count") == [(1,), (3,), (10,), (10,)]
 
 
+def test_compaction_opens_tidy_partitions_only_to_count_them(spark, table, monkeypatch):
+    table.append(frame(spark, ROWS[1:], COLUMNS))
+    rewrite, opened = ParquetTable.rewrite, []
+
+    def noting(self, rows, check):
+        opened.extend(rows.inputFiles())
+        rewrite(self, rows, check)
+
+    monkeypatch.setattr(ParquetTable, "rewrite", noting)
+    report = compact(table)
+
+    assert tuples(report) == [("007", 1, 1, 1), ("7", 4, 2, 1)]
+    assert not any("part=007" in name for name in opened + report.inputFiles())
+
+
 def test_compaction_keeps_columns_that_only_some_files_have(spark, table):
     table.append(frame(spark, [("d", 4, "7", "late")], f"{COLUMNS}, note string"))
 
