@@ -98,3 +98,12 @@ def test_a_crowded_table_can_be_compacted(spark, folder, monkeypatch):
     sizes = [("007", "007", 1, 1, 1), ("2023", "007", 2, 2, 1), ("2023", "7", 1, 1, 1)]
     assert tuples(compact(table)) == sizes
     assert tuples(table.read()) == before
+
+
+def test_the_extent_of_a_table_is_found_without_opening_its_files(table):
+    n_partitions, names = table.read().select(*BY_LOT).distinct().count(), data_files(table.path)
+    for name in names:
+        # Made-up damage, which fails any read of the file.
+        Path(table.path, name).write_text("0123456789")
+
+    assert table.extent() == (n_partitions, 10 * len(names))
