@@ -107,3 +107,25 @@ def test_the_extent_of_a_table_is_found_without_opening_its_files(table):
         Path(table.path, name).write_text("0123456789")
 
     assert table.extent() == (n_partitions, 10 * len(names))
+
+
+def test_an_update_replaces_known_partitions_and_adds_new_ones_with_arrow(spark, table):
+    keys = [("2023", "7"), ("a/b: c", "a/b: c"), (None, None), ("2024", "new")]
+    update = [(-1, None, None, None, *key) for key in keys]
+    others = [row for row in tuples(table.read()) if row[-2:] not in keys]
+
+    table.overwrite(frame(spark, update, COLUMNS), touched_only=True)
+
+    assert tuples(table.read()) == tuples(frame(spark, others + update, COLUMNS))
+    (added,) = Path(table.path, "campana=2024").rglob("*.parquet")
+    assert "arrow" in pq.read_metadata(added).created_by
+
+
+def test_an_update_that_cannot_add_a_partition_replaces_none(spark, table):
+    before = data_files(table.path)
+    update = [(-1, None, None, None, "2023", lot) for lot in ("7", "z" * 2000)]
+
+    with pytest.raises(SPARK_ERRORS, match="lote=zzz"):
+        table.overwrite(frame(spark, update, COLUMNS), touched_only=True)
+
+    assert data_files(table.path) == before

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from itertools import takewhile
 from json import JSONDecodeError
 from urllib.parse import unquote
@@ -18,9 +18,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from zaranda.session import preferred_settings, session_settings
 from zaranda.sources import files
 from zaranda.sources.folders import NULL_FOLDER, value_in_uri
-from zaranda.sources.small_files import add_files
+from zaranda.sources.small_files import add_files, split_by_folder
 from zaranda.sources.versions import Versions
-from zaranda.sources.workspace import unique_name
+from zaranda.sources.workspace import scratch_tables, unique_name
 
 # Rows that carry this column go to one file per partition and value; it is not stored.
 FILE_NUMBER = "file number"
@@ -315,15 +315,29 @@ class ParquetTable:
         only_adds = mode == "append" or not self.exists()
         self._describe(rows.schema)
         with preferred_settings(self.spark):
-            if only_adds and self._has_small_local_files(rows):
+            if not self._has_small_local_files(rows):
+                self._write_with_hadoop(rows, mode)
+            elif only_adds:
                 add_files(rows, self.path, self.partition_by)
-                return
-            writer = rows.write.mode(mode).partitionBy(*self.partition_by)
-            writer.options(
-                **files.PARQUET_OPTIONS,
-                partitionOverwriteMode="dynamic",
-                maxRecordsPerFile=self.max_rows_per_file,
-            ).parquet(self.path)
+            else:
+                self._replace_or_add(rows)
+
+    def _replace_or_add(self, rows: DataFrame) -> None:
+        """Have Spark replace the partitions that exist, and add the others the faster way."""
+        with scratch_tables(self.spark) as store:
+            sides = split_by_folder(store(rows), self.path, self.partition_by, store)
+            known, new = map(self.cluster, sides)
+            replace_known = partial(self._write_with_hadoop, known, "overwrite")
+            add_files(new, self.path, self.partition_by, replace_known)
+
+    def _write_with_hadoop(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).partitionBy(*self.partition_by)
+        writer = writer.options(
+            **files.PARQUET_OPTIONS,
+            partitionOverwriteMode="dynamic",
+            maxRecordsPerFile=self.max_rows_per_file,
+        )
+        writer.parquet(self.path)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ import errno
 import os
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zaranda.functions.names import quoted
 from zaranda.sources import files, folders
-from zaranda.sources.workspace import unique_name
+from zaranda.sources.workspace import Store, unique_name
 
 _ROW_GROUP_BYTES = 32 << 20
 
@@ -32,11 +33,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(folders)
 
 
-def add_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def add_files(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    before_moving: Callable[[], None] = lambda: None,
+) -> None:
     """Add rows to an existing folder that all executors have mounted, partitioned by text columns.
 
     Every task attempt writes to a hidden folder of its own. Those of the attempts that succeeded
     are moved in once all rows are written, so a failed write or a repeated task adds nothing.
+    Neither is anything added if ``before_moving`` raises.
     """
     spark, name = rows.sparkSession, unique_name("_adding")
     table = files.mounted_path(spark, path)
@@ -47,6 +54,7 @@ def add_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
         in_order = rows.sortWithinPartitions(*map(quoted, partition_by))
         attempts = [row.folder for row in in_order.mapInArrow(write, "folder string").collect()]
         tasks = min(len(attempts), spark.sparkContext.defaultParallelism)
+        before_moving()
         if attempts:
             spark.sparkContext.parallelize(attempts, tasks).foreach(partial(_move_into, table))
     finally:
@@ -55,6 +63,22 @@ def add_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     spark.catalog.refreshByPath(path)
 
 
+def split_by_folder(
+    rows: DataFrame, path: str, partition_by: Sequence[str], store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose partition has a folder under ``path`` already, and the others."""
+    table = files.mounted_path(rows.sparkSession, path)
+
+    def has_folder(values: Sequence[str | None]) -> bool:
+        return os.path.isdir(os.path.join(table, *map(folders.folder_name, partition_by, values)))
+
+    on_disk = F.udf(has_folder, "boolean", useArrow=False).asNondeterministic()
+    partition, name = F.struct(*map(quoted, partition_by)), "partition values"
+    present = store(rows.select(partition.alias(name)).distinct().where(on_disk(name)))
+    same = partition == F.col(name)
+    return rows.join(present, same, "left_semi"), rows.join(present, same, "left_anti")
+
+
 def _write_attempt(
     parent: str, levels: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
