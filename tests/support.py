@@ -82,6 +82,7 @@ def tasks_by_stage(spark: SparkSession) -> Iterator[list[int]]:
         yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
         counts.extend(stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)

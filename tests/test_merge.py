@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import data_files, stopping_at, tuples, weather, yields
+from tests.support import data_files, stopping_at, tasks_by_stage, tuples, weather, yields
 from zaranda.plans.merge import CurrentYields, LatestWeather, YieldVersions
 from zaranda.plans.summary import MonthlyWeather
 from zaranda.sources.parquet import ParquetTable
@@ -56,6 +56,20 @@ def test_only_a_reading_that_wins_replaces_files(spark, folder):
     assert data_files(f"{folder}/latest") > written
 
 
+def test_a_weather_load_too_large_to_broadcast_needs_no_more_shuffles(spark, folder, settings):
+    def stages(name):
+        table = LatestWeather(spark, f"{folder}/{name}")
+        table.merge(weather(spark, WEATHER_LOADS[0]))
+        with tasks_by_stage(spark) as tasks:
+            table.merge(weather(spark, WEATHER_LOADS[1]))
+        return len(tasks)
+
+    small = stages("small")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    assert stages("large") == small
+
+
 @ORDERS
 def test_a_redelivery_replaces_its_own_lot_and_not_one_in_the_same_folder(spark, folder, order):
     table = CurrentYields(spark, folder)

@@ -88,6 +88,23 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest.select(*CLIMA.keys, "latest.*").select(*CLIMA.columns, "entrega_id", "recibido")
 
 
+def merge_readings(offered: DataFrame, stored: DataFrame, period: str) -> DataFrame:
+    """The latest reading per lot and day, whether it ``is_offered`` and its day ``was_stored``.
+
+    A stored reading wins a tie. The one shuffle also leaves the rows in the order of ``period``, a
+    column that the day determines, so that they can be written by it as they are.
+    """
+    keys, is_stored = [period, *CLIMA.keys], F.col("is_stored")
+    both = offered.withColumn("is_stored", F.lit(False)).unionByName(
+        stored.withColumn("is_stored", F.lit(True))
+    )
+    latest = F.max(F.struct(reading_order().alias("reading"), is_stored)).alias("latest")
+    days = both.repartitionByRange(*keys).groupBy(*keys)
+    return days.agg(latest, F.bool_or(is_stored).alias("was_stored")).select(
+        *keys, "latest.reading.*", (~F.col("latest.is_stored")).alias("is_offered"), "was_stored"
+    )
+
+
 def latest_deliveries(yields: DataFrame) -> DataFrame:
     """``recibido`` and ``entrega_id`` of the latest delivery of each lot and campaign."""
     deliveries = yields.select(*RINDE.keys, "recibido", "entrega_id")

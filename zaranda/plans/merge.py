@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zaranda.functions.values import month_text, sanitize
 from zaranda.operators import deliveries
 from zaranda.operators.curation import curate, with_numbers
+from zaranda.session import small_splits
 from zaranda.sources import files
 from zaranda.sources.parquet import ParquetTable
 from zaranda.sources.workspace import scratch_tables
@@ -41,22 +42,20 @@ class LatestWeather:
 
     def merge(self, landed: DataFrame) -> None:
         """Insert the load's new days and correct older readings. A replay writes nothing."""
-        keys, order = list(CLIMA.keys), deliveries.reading_order()
         latest = deliveries.latest_readings(with_numbers(curate(landed, CLIMA), CLIMA))
-        with scratch_tables(self.table.spark) as store:
+        columns = self.table.schema.names
+        with small_splits(self.table.spark), scratch_tables(self.table.spark) as store:
             offered = store(latest.withColumn("month", month_text("fecha")))
-            stored = self.table.read_partitions_of(offered).join(offered, keys, "left_semi")
-            compared = offered.join(stored.select(*keys, order.alias("stored")), keys, "left")
-            corrects = F.col("stored").isNotNull().alias("corrects")
-            wins = F.isnull("stored") | (order > F.col("stored"))
-            winners = store(compared.where(wins).select(*offered.columns, corrects))
+            stored = self.table.read_partitions_of(offered)
+            merged = store(deliveries.merge_readings(offered, stored, "month"))
 
-            months = dict(winners.groupBy("month").agg(F.bool_or("corrects")).collect())
+            winners = merged.where("is_offered")
+            months = dict(winners.groupBy("month").agg(F.bool_or("was_stored")).collect())
             in_corrected = F.col("month").isin([month for month in months if months[month]])
             if any(months.values()):
-                self.table.upsert(winners.where(in_corrected).drop("corrects"), keys)
+                self.table.rewrite(merged.where(in_corrected).select(*columns), clustered=True)
             if not all(months.values()):
-                self.table.append(winners.where(~in_corrected).drop("corrects"))
+                self.table.append(winners.where(~in_corrected).select(*columns), clustered=True)
 
     def read(self) -> DataFrame:
         """The current readings."""

@@ -173,10 +173,10 @@ class ParquetTable:
             with Versions(self.spark, self.path).replacing() as staging:
                 replace(self, path=staging)._write(rows, "append")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Add rows to the table; ``clustered`` is as in :meth:`overwrite`."""
         self.recover()
-        self._write(self.cluster(rows), "append")
+        self._write(rows if clustered else self.cluster(rows), "append")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table lacks, which makes a repeat harmless.
@@ -193,7 +193,13 @@ class ParquetTable:
         writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
         return writer.options(**files.PARQUET_OPTIONS, path=self.path)
 
-    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        *,
+        clustered: bool = False,
+    ) -> None:
         """Replace partitions with rows that were derived from this very table.
 
         Spark deletes a partition before it moves the new one in, so a stop between the two
@@ -208,7 +214,7 @@ class ParquetTable:
         if check:
             check(staged)
         files.write_json(self.spark, f"{staging}/_READY", {})
-        self._write(self.cluster(staged), "overwrite")
+        self._write(staged if clustered else self.cluster(staged), "overwrite")
         # The marker goes first: a half-removed copy must never be taken for a complete one.
         for made_here in (f"{staging}/_READY", staging):
             file_system, location = files.hadoop_path(self.spark, made_here)
