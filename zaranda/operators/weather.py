@@ -17,6 +17,8 @@ from zaranda.tables import CLIMA
 # Degrees Celsius above which crops are taken to grow.
 GROWTH_THRESHOLD = 10
 
+_ROWS_PER_TASK = 500_000
+
 
 def lot_days(landed: DataFrame) -> DataFrame:
     """Mean ``temperatura`` and ``precipitacion`` of each lot's valid rows per ``fecha``."""
@@ -68,13 +70,15 @@ def fill_gaps(landed: DataFrame, longest_gap: int = 7) -> DataFrame:
 
 def stuck_sensor_runs(landed: DataFrame, shortest_run: int = 5) -> DataFrame:
     """Runs of consecutive days on which every valid reading shows the same temperature."""
+    tasks = _tasks_for(landed)
     days = (
         valid_rows(landed, CLIMA)
+        .repartition(tasks, *CLIMA.keys)
         .groupBy(*CLIMA.keys)
         .agg(F.min("temperatura").alias("temperatura"), F.max("temperatura").alias("highest"))
     )
     flat = days.where(F.col("temperatura") == F.col("highest"))
-    runs = _runs_of_days(flat, "temperatura")
+    runs = _runs_of_days(flat, tasks, "temperatura")
     return runs.where(F.col("n_days") >= shortest_run).select(
         "lote_id",
         F.col("first_day").alias("run_start"),
@@ -86,12 +90,14 @@ def stuck_sensor_runs(landed: DataFrame, shortest_run: int = 5) -> DataFrame:
 
 def dry_spells(landed: DataFrame) -> DataFrame:
     """Each lot's longest run of rainless days per year; the earliest wins a tie."""
+    tasks = _tasks_for(landed)
     days = (
         valid_rows(landed, CLIMA)
+        .repartition(tasks, *CLIMA.keys)
         .groupBy(*CLIMA.keys)
         .agg((F.max("precipitacion") == 0).alias("dry"))
     )
-    runs = _runs_of_days(days.withColumn("year", F.year("fecha")), "year", "dry")
+    runs = _runs_of_days(days.withColumn("year", F.year("fecha")), tasks, "year", "dry")
     dry, length = F.col("dry"), F.col("n_days")
     spell = record(order=-length, start=F.col("first_day"), end=F.col("last_day"))
     years = runs.groupBy("lote_id", "year").agg(
@@ -186,14 +192,24 @@ def preharvest_weather(landed: DataFrame, harvests: DataFrame, days: int = 90) -
     )
 
 
-def _runs_of_days(days: DataFrame, *alike: str) -> DataFrame:
+def _tasks_for(landed: DataFrame) -> int:
+    """Enough tasks to group rows of which nearly each is a group of its own.
+
+    Spark sizes tasks by compressed bytes, and would give each many millions of such small rows.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    return max(cores, landed.count() // _ROWS_PER_TASK + 1)
+
+
+def _runs_of_days(days: DataFrame, tasks: int, *alike: str) -> DataFrame:
     """Each lot's maximal runs of consecutive days that agree in the columns ``alike``.
 
     Within a run, the date and the row's position grow in step, so their difference names it.
     """
     position = F.row_number().over(Window.partitionBy("lote_id").orderBy(*alike, "fecha"))
     return (
-        days.withColumn("run", F.unix_date("fecha") - position)
+        days.repartition(tasks, "lote_id")
+        .withColumn("run", F.unix_date("fecha") - position)
         .groupBy("lote_id", *alike, "run")
         .agg(
             F.min("fecha").alias("first_day"),
