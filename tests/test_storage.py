@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,6 +217,17 @@ def test_scratch_tables_live_in_the_shared_folder_for_one_block(spark):
     assert not files.exists(spark, name)
 
 
+def test_a_large_piece_can_be_read_by_several_tasks(spark):
+    rows = spark.range(1_200_000, numPartitions=1)
+
+    pieces = workspace.write_pieces(rows, F.col("id") % 2)
+
+    for path in (pieces[0], pieces[1]):
+        (file,) = Path(files.mounted_path(spark, path)).glob("*.parquet")
+        stored = pq.read_metadata(file)
+        assert (stored.num_rows, stored.num_row_groups) == (600_000, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A made-up stand-in for a session on a cluster.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zaranda.functions.values import month_of
 from zaranda.operators.curation import valid_rows
+from zaranda.session import small_splits
 from zaranda.sources.parquet import ParquetTable, is_plain_folder_name
 from zaranda.tables import CLIMA
 
@@ -39,7 +40,10 @@ class MonthlyWeather:
         """Take in a load and recompute the lots and months that it touches."""
         if not is_plain_folder_name(load_id):
             raise ValueError(f"A load id holds only letters, digits, _ and -, unlike {load_id!r}.")
-        months = self._store_totals(load_id, landed)
+        with small_splits(landed.sparkSession):
+            self._recompute(load_id, self._store_totals(load_id, landed))
+
+    def _recompute(self, load_id: str, months: list[date]) -> None:
         self.summary.recover()
         own = self.totals.read_partitions([(month, load_id) for month in months])
         touched = own.select(*_KEY).distinct()
