@@ -48,7 +48,7 @@ def test_a_failed_append_leaves_nothing_behind(spark, table):
     before = set(Path(table.path).rglob("*"))
     unwritable = (0, None, None, None, "2023", "z" * 2000)
 
-    with pytest.raises(SPARK_ERRORS, match="lote=zzz"):
+    with pytest.raises(SPARK_ERRORS, match="TASK_WRITE_FAILED.*campana=2023/lote=zzz"):
         table.append(frame(spark, [*ROWS, unwritable], COLUMNS))
 
     assert set(Path(table.path).rglob("*")) == before
