@@ -10,6 +10,7 @@ import pytest
 from tests.support import data_files, frame, tuples, weather, yields
 from zaranda import CLIMA
 from zaranda.queries.streams import stream_dq_rinde
+from zaranda.sources import parquet
 from zaranda.sources.archive import SCHEMAS
 from zaranda.streaming import conditions, curation, quality, silences
 from zaranda.streaming.changes import ChangeTable
@@ -55,6 +56,17 @@ def drained_twice(job):
     return tuples(job.read())
 
 
+def test_a_crowded_stream_table_is_read_by_its_log(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr(parquet, "_MOST_INFERRED_PARTITIONS", 1)
+    build = partial(curation.curate_stream, spec=CLIMA)
+    job = deliver(build, weather(spark, [LINE, ("007", *LINE[1:])]))
+    job.drain()
+    (committed,) = Path(folder, "table/campana=2023/lote=A").glob("*.parquet")
+    committed.with_name("part-uncommitted.parquet").write_bytes(committed.read_bytes())
+
+    assert tuples(job.read(), "campana", "lote") == [("2023", "007"), ("2023", "A")]
+
+
 def test_curation_reports_each_batch_and_writes_each_row_once(spark, deliver):
     build = partial(curation.curate_stream, spec=CLIMA)
     job = deliver(build, weather(spark, [LINE, LINE, (None, *LINE[1:])]))
