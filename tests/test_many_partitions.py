@@ -44,6 +44,14 @@ def test_files_written_by_arrow_lie_and_read_like_those_of_spark(spark, table, f
         assert "arrow" in pq.read_metadata(Path(table.path, name)).created_by
 
 
+def test_column_names_with_dots_and_backticks_are_stored_as_they_are(spark, folder):
+    rows = frame(spark, [(1, "2023", "7")], "n int, campana string, lote string")
+
+    stored = parquet.save(rows.toDF("a.b`c", *BY_LOT), f"{folder}/table", BY_LOT)
+
+    assert stored.first().asDict() == {"a.b`c": 1, "campana": "2023", "lote": "7"}
+
+
 def test_a_failed_append_leaves_nothing_behind(spark, table):
     before = set(Path(table.path).rglob("*"))
     unwritable = (0, None, None, None, "2023", "z" * 2000)

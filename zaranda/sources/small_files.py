@@ -50,9 +50,11 @@ def add_files(
     file_system, made_here = files.hadoop_path(spark, f"{path}/{name}")
     file_system.mkdirs(made_here)
     try:
-        write = partial(_write_attempt, f"{table}/{name}", list(partition_by))
+        write = partial(_write_attempt, f"{table}/{name}", rows.columns, list(partition_by))
         in_order = rows.sortWithinPartitions(*map(quoted, partition_by))
-        attempts = [row.folder for row in in_order.mapInArrow(write, "folder string").collect()]
+        # mapInArrow cannot take the dots and backticks that a sender's column names may hold.
+        numbered = in_order.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+        attempts = [row.folder for row in numbered.mapInArrow(write, "folder string").collect()]
         tasks = min(len(attempts), spark.sparkContext.defaultParallelism)
         before_moving()
         if attempts:
@@ -80,11 +82,12 @@ def split_by_folder(
 
 
 def _write_attempt(
-    parent: str, levels: list[str], batches: Iterable[pa.RecordBatch]
+    parent: str, columns: list[str], levels: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a file for each run of rows of one partition, and name the new folder that has them."""
     attempt, number = str(uuid.uuid4()), -1
-    runs = groupby(_pieces(batches, levels), lambda piece: piece[0])
+    named = (batch.rename_columns(columns) for batch in batches)
+    runs = groupby(_pieces(named, levels), lambda piece: piece[0])
     os.mkdir(f"{parent}/{attempt}")
     for number, (values, run) in enumerate(runs):
         names = list(map(folders.folder_name, levels, values))
