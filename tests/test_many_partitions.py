@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, tuples
+from tests.support import data_files, frame, tasks_by_stage, tuples
+from zaranda.plans.bi import preview
 from zaranda.plans.compaction import compact
 from zaranda.sources import parquet, small_files
-from zaranda.sources.catalog import SPARK_ERRORS
+from zaranda.sources.catalog import SPARK_ERRORS, register_table
 from zaranda.sources.parquet import ParquetTable
 from zaranda.tables import BY_LOT
 
@@ -137,3 +138,17 @@ def test_an_update_that_cannot_add_a_partition_replaces_none(spark, table):
         table.overwrite(frame(spark, update, COLUMNS), touched_only=True)
 
     assert data_files(table.path) == before
+
+
+def test_a_preview_lists_partitions_in_a_few_tasks(spark, folder, database, settings):
+    rows = spark.range(60).selectExpr("id", "'2023' AS campana", "string(id) AS lote")
+    table = ParquetTable.like(rows, f"{folder}/table", BY_LOT)
+    table.overwrite(rows)
+    register_table(table, database, "lots")
+    settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+
+    with tasks_by_stage(spark) as tasks:
+        answer = preview(spark, database, "lots", f"{folder}/answer")
+
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert answer.count() == 10
