@@ -152,3 +152,25 @@ def test_a_preview_lists_partitions_in_a_few_tasks(spark, folder, database, sett
 
     assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
     assert answer.count() == 10
+
+
+def test_a_scan_gives_the_rows_of_a_read_whoever_wrote_the_files(spark, table):
+    frame(spark, ROWS, COLUMNS).drop("day").write.parquet(table.path, "append", list(BY_LOT))
+
+    scanned = table.scan()
+
+    assert scanned.inputFiles() == []
+    assert (scanned.schema, tuples(scanned)) == (table.read().schema, tuples(table.read()))
+
+
+def test_a_scan_of_some_partitions_opens_no_other(spark, table):
+    keys = [("007", "007"), (None, ""), ("", None), ("100%", "100%"), ("2024", "absent")]
+    expected = tuples(table.read_partitions(keys))
+    for path in Path(table.path, "campana=2023").rglob("*.parquet"):
+        # Made-up damage, which fails any read of the file.
+        path.write_text("this is no Parquet file")
+
+    assert tuples(table.scan(frame(spark, keys, "campana string, lote string"))) == expected
+    assert len(expected) == 4
+    with pytest.raises(SPARK_ERRORS, match="FAILED_READ_FILE"):
+        table.scan().count()

@@ -38,6 +38,15 @@ def test_a_second_replay_adds_nothing(tables):
     assert_replayed_once(*tables)
 
 
+def test_a_replay_brings_no_partitions_or_files_to_one_process(tables, monkeypatch):
+    monkeypatch.delattr(ParquetTable, "read_partitions")
+
+    assert quarantine.replay_repairs(*tables, CLIMA) == 2
+
+    assert quarantine.repaired_rows(tables[1]).inputFiles() == []
+    assert_replayed_once(*tables)
+
+
 def test_equal_lines_of_two_quarantines_both_reach_the_table(spark, tables, folder):
     first, curated = tables
     second = quarantine.quarantine_rejects(weather(spark, LANDED[1:2]), CLIMA, f"{folder}/later")

@@ -55,7 +55,8 @@ def replay_repairs(quarantine: ParquetTable, curated: ParquetTable, spec: TableS
         recovered = store(curation.curate(tried, spec).to(curated.schema))
         released = recovered.count()
         if released:
-            replayed = curated.read_partitions_of(recovered).dropna(subset=_REPAIRED.name)
+            curated.recover()
+            replayed = curated.scan(within=recovered, having=_REPAIRED.name)
             curated.append(recovered.exceptAll(replayed.to(curated.schema)))
             quarantine.rewrite(tried.where(~curation.is_curated(spec)).select("`as held`.*"))
     log.info("%s: recovered %d rows from quarantine", spec.name, released)
@@ -64,7 +65,7 @@ def replay_repairs(quarantine: ParquetTable, curated: ParquetTable, spec: TableS
 
 def repaired_rows(curated: ParquetTable) -> DataFrame:
     """The rows that replays added to a table; ``repaired`` names the columns that were changed."""
-    return _with_repair_record(curated).read().dropna(subset=_REPAIRED.name)
+    return _with_repair_record(curated).scan(having=_REPAIRED.name)
 
 
 def _with_repair_record(table: ParquetTable) -> ParquetTable:

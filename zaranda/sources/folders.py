@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def folder_name(level: str, value: str | None) -> str:
     return f"{_escape(level)}={_escape(value or NULL_FOLDER)}"
 
 
+def folder_value(name: str) -> str | None:
+    """The partition value that a folder's name stands for."""
+    escaped = name.partition("=")[2]
+    return None if escaped == NULL_FOLDER else unquote(escaped)
+
+
 def value_in_uri(uri: Column, level: str) -> Column:
     """A partition's value, as text, from the URI of one of its files."""
     rest = F.substring_index(uri, f"/{level}=", -1)

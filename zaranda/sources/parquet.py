@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from zaranda.session import preferred_settings, session_settings
 from zaranda.sources import files
 from zaranda.sources.folders import NULL_FOLDER, value_in_uri
+from zaranda.sources.small_file_scan import list_files, read_files
 from zaranda.sources.small_files import add_files, split_by_folder
 from zaranda.sources.versions import Versions
 from zaranda.sources.workspace import scratch_tables, unique_name
@@ -128,9 +129,22 @@ class ParquetTable:
         self.recover()
         if not self.exists():
             return self._no_rows()
-        levels = takewhile(lambda level: level in rows.columns, self.partition_by)
-        touched = rows.select(*(F.col(level).cast("string") for level in levels)).distinct()
-        return self.read_partitions(touched.collect())
+        return self.read_partitions(self._partitions_of(rows).collect())
+
+    def scan(self, within: DataFrame | None = None, having: str | None = None) -> DataFrame:
+        """The rows of :meth:`read`, for a job that goes through all of them.
+
+        ``within`` narrows them to the partitions that its rows fall in, and ``having`` to those
+        with a value in that data column. Nested folders on a mounted disk are listed and read in
+        tasks, once the rows are computed. That is much faster, but later filters skip no file.
+        """
+        touched = None if within is None else self._partitions_of(within)
+        if self._has_small_local_files(self.schema) and self._described(self.spark, self.path):
+            listed = list_files(self.spark, self.path, self.partition_by, touched)
+            rows = read_files(listed, self.path, self._stored_schema(), self.partition_by, having)
+        else:
+            rows = self.read() if touched is None else self.read_partitions(touched.collect())
+        return rows.dropna(subset=having) if having else rows
 
     def extent(self) -> tuple[int, int]:
         """How many partitions have data files, and the bytes of those. No file is opened."""
@@ -276,6 +290,10 @@ class ParquetTable:
         data = [field for field in self.schema if field.name not in self.partition_by]
         return StructType(data + [self.schema[name] for name in self.partition_by])
 
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        levels = takewhile(lambda level: level in rows.columns, self.partition_by)
+        return rows.select(*(F.col(level).cast("string") for level in levels)).distinct()
+
     def _is_crowded(self, folders: Iterable[tuple[str, int]]) -> bool:
         """Whether folders, each given with its depth, hold more partitions than Spark may infer."""
         waiting, found = list(folders), 0
@@ -308,11 +326,12 @@ class ParquetTable:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _has_small_local_files(self, rows: DataFrame) -> bool:
-        """Whether the rows go to nested folders, such as campaign and lot, on a mounted disk."""
+    def _has_small_local_files(self, schema: StructType) -> bool:
+        """Whether such rows lie in nested folders, such as campaign and lot, on a mounted disk."""
+        texts = {field.name for field in schema if field.dataType == StringType()}
         return (
             len(self.partition_by) > 1
-            and all((level, "string") in rows.dtypes for level in self.partition_by)
+            and texts.issuperset(self.partition_by)
             and not self.max_rows_per_file
             and files.mounted_path(self.spark, self.path) is not None
         )
@@ -321,7 +340,7 @@ class ParquetTable:
         only_adds = mode == "append" or not self.exists()
         self._describe(rows.schema)
         with preferred_settings(self.spark):
-            if not self._has_small_local_files(rows):
+            if not self._has_small_local_files(rows.schema):
                 self._write_with_hadoop(rows, mode)
             elif only_adds:
                 add_files(rows, self.path, self.partition_by)
