@@ -5,13 +5,16 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, frame, tuples, weather, yields
+from tests.support import data_files, frame, stopping_at, tuples, weather, yields
 from zaranda import CLIMA
+from zaranda.plans.compaction import compact
 from zaranda.queries.streams import stream_dq_rinde
-from zaranda.sources import parquet
+from zaranda.sources import batch_log, files, parquet
 from zaranda.sources.archive import SCHEMAS
+from zaranda.sources.curated import open_curated
 from zaranda.streaming import conditions, curation, quality, silences
 from zaranda.streaming.changes import ChangeTable
 from zaranda.streaming.job import read_inbox
@@ -76,6 +79,41 @@ def test_curation_reports_each_batch_and_writes_each_row_once(spark, deliver):
     assert [row[:4] for row in drained_twice(deliver(build, weather(spark, [LINE])))] == [LINE] * 3
 
 
+@pytest.mark.parametrize(
+    "step",
+    [
+        (files, "move", lambda _, __, target: target.endswith("/1.json")),
+        (batch_log, "move_in"),
+        (files, "write_json", lambda _, path, __: path.endswith("/1.done")),
+    ],
+)
+def test_a_stopped_batch_stays_unseen_and_is_then_added_once(spark, deliver, folder, step):
+    build = partial(curation.curate_stream, spec=CLIMA)
+    before = drained(deliver(build, weather(spark, [LINE])))
+    job = deliver(build, weather(spark, [LINE, ("B", *LINE[1:])]))
+    with stopping_at(*step):
+        job.drain()
+    table = open_curated(spark, CLIMA, f"{folder}/table")
+    assert tuples(job.read()) == tuples(table.read()) == before
+
+    assert [row[0] for row in drained(job)] == ["A", "A", "B"]
+    assert spark.read.parquet(table.path).count() == 3
+    for name in data_files(table.path):
+        assert "arrow" in pq.read_metadata(Path(table.path, name)).created_by
+    with pytest.raises(ValueError, match="stream"):
+        compact(table)
+
+
+def test_a_table_begun_by_the_file_sink_goes_on_with_it(spark, deliver, folder):
+    build = partial(curation.curate_stream, spec=CLIMA)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "mounted_path", lambda *_: None)
+        deliver(build, weather(spark, [LINE])).drain()
+
+    assert [row[:4] for row in drained(deliver(build, weather(spark, [LINE])))] == [LINE] * 2
+    assert spark.read.parquet(f"{folder}/table").count() == 2
+
+
 def test_a_followed_job_reports_while_it_runs_and_stops_when_left(spark, deliver):
     job = deliver(partial(curation.curate_stream, spec=CLIMA), weather(spark, [LINE]))
     reports = job.follow("1 second")

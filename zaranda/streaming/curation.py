@@ -15,8 +15,8 @@ from zaranda.tables import BY_LOT, TableSpec
 def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
     """Append the curated rows, partitioned by campaign and lot.
 
-    Spark's file sink commits each batch exactly once. Each batch reports ``rows_read``,
-    ``rows_kept`` and ``rows_dropped`` in its progress.
+    Each batch is committed exactly once, and reports ``rows_read``, ``rows_kept`` and
+    ``rows_dropped`` in its progress.
     """
     kept, flagged = F.col(KEPT), judge(landed, spec).drop(MISSING)
     table = ParquetTable.like(flagged.drop(kept), f"{folder}/table", BY_LOT)
@@ -27,7 +27,7 @@ def curate_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
         F.count_if(~kept).alias("rows_dropped"),
     )
     writer = table.stream_writer(counted.where(kept).drop(kept))
-    return StreamJob(table.spark, writer, folder, table.read)
+    return StreamJob(table.spark, writer, folder, table.scan)
 
 
 def dedupe_stream(landed: DataFrame, spec: TableSpec, folder: str) -> StreamJob:
