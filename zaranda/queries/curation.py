@@ -29,7 +29,7 @@ FROM clima_diario"""
 def _curate_from_csv(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
     landed = f"{export_landing(spark, sf_dir, spec)}/{spec.name}.csv"
     load = curate_csv(spark, spec, landed, new_folder(spark, spec.name))
-    return load.table.read()
+    return load.table.scan()
 
 
 def curate_rinde(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ SELECT lote_id, fecha, temperatura, precipitacion, campana, lote FROM curated_we
 def curate_clima_strict_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Curate weather with the strict validators into real dates and numbers."""
     landed = archived(spark, sf_dir, CLIMA).select(*CLIMA.columns)
-    return load_curated(landed, CLIMA, new_folder(spark, CLIMA.name), strict=True).table.read()
+    return load_curated(landed, CLIMA, new_folder(spark, CLIMA.name), strict=True).table.scan()
 
 
 CURATE_CLIMA_STRICT_TYPED_SQL = f"""

@@ -67,7 +67,9 @@ def stage_files(
     files.make_folder(spark, f"{path}/{hidden}")
     parent = f"{files.mounted_path(spark, path)}/{hidden}"
     write = partial(_write_attempt, parent, tag, rows.columns, list(partition_by))
-    in_order = rows.sortWithinPartitions(*map(quoted, partition_by))
+    levels = [F.col(quoted(level)) for level in partition_by]
+    # One number sorts much faster than texts. Partitions that share it merely get more files.
+    in_order = rows.sortWithinPartitions(F.xxhash64(*levels, *map(F.isnull, levels)))
     # mapInArrow cannot take the dots and backticks that a sender's column names may hold.
     numbered = in_order.toDF(*(f"c{place}" for place in range(len(rows.columns))))
     written = numbered.mapInArrow(write, "folder string").collect()
