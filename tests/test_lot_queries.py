@@ -30,3 +30,7 @@ def assert_listed_in_tasks(spark, archive, query, statement):
 
 def test_curated_weather_is_listed_in_tasks(spark, archive):
     assert_listed_in_tasks(spark, archive, curation.curate_clima, curation.CURATE_CLIMA_SQL)
+
+
+def test_curated_yields_are_listed_in_tasks(spark, archive):
+    assert_listed_in_tasks(spark, archive, curation.curate_rinde, curation.CURATE_RINDE_SQL)
