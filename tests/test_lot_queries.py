@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 
 from tests.awkward import write_archive
-from tests.support import assert_same_table, run_sql
-from zaranda.queries import curation
+from tests.support import assert_same_table, run_sql, tasks_by_stage
+from zaranda import session
+from zaranda.queries import catalog, curation
 
 # Made-up deliveries: every lot reports once before the cut-over and once after it.
 DELIVERIES = [(f"L{n}", year, datetime(year, 6, 1)) for n in range(150) for year in (2022, 2023)]
@@ -21,6 +22,24 @@ def archive(spark, tmp_path_factory):
     return write_archive(str(tmp_path_factory.mktemp("lots")), tables)
 
 
+@pytest.fixture
+def assert_few_tasks(spark, archive, settings):
+    """Run a query as on a cluster whose session lacks the library's settings for files."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    unset = {f"{discovery}.parallelism": "1", "spark.sql.files.openCostInBytes": "1"}
+    settings({**unset, f"{discovery}.threshold": "32", "spark.sql.files.maxPartitionBytes": "16m"})
+    for key in unset:
+        spark.conf.unset(key)
+
+    def check(query, statement):
+        with pytest.MonkeyPatch.context() as patch, tasks_by_stage(spark) as tasks:
+            patch.setattr(session, "is_local", lambda _: False)
+            assert_same_table(query(spark, archive), run_sql(archive, statement))
+        assert max(tasks) <= 8 * spark.sparkContext.defaultParallelism
+
+    return check
+
+
 def assert_listed_in_tasks(spark, archive, query, statement):
     rows = query(spark, archive)
 
@@ -34,3 +53,9 @@ def test_curated_weather_is_listed_in_tasks(spark, archive):
 
 def test_curated_yields_are_listed_in_tasks(spark, archive):
     assert_listed_in_tasks(spark, archive, curation.curate_rinde, curation.CURATE_RINDE_SQL)
+
+
+def test_refreshed_partitions_are_counted_in_few_tasks(assert_few_tasks):
+    assert_few_tasks(
+        catalog.register_and_refresh_partitions, catalog.REGISTER_AND_REFRESH_PARTITIONS_SQL
+    )
