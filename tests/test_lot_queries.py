@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import write_archive
 from tests.support import assert_same_table, run_sql, tasks_by_stage
 from zaranda import session
-from zaranda.queries import catalog, curation, storage
+from zaranda.queries import catalog, curation, quality, storage
 
 # Made-up deliveries: every lot reports once before the cut-over and once after it.
 DELIVERIES = [(f"L{n}", year, datetime(year, 6, 1)) for n in range(150) for year in (2022, 2023)]
@@ -64,3 +64,7 @@ def test_refreshed_partitions_are_counted_in_few_tasks(assert_few_tasks):
 def test_a_reloaded_table_is_listed_in_tasks(spark, archive):
     statement = storage.RELOAD_WHOLE_TABLE_SQL
     assert_listed_in_tasks(spark, archive, storage.reload_whole_table, statement)
+
+
+def test_yields_are_checked_in_few_tasks(assert_few_tasks):
+    assert_few_tasks(quality.dq_run_rinde, quality.DQ_RUN_RINDE_SQL)
