@@ -68,3 +68,8 @@ def test_a_reloaded_table_is_listed_in_tasks(spark, archive):
 
 def test_yields_are_checked_in_few_tasks(assert_few_tasks):
     assert_few_tasks(quality.dq_run_rinde, quality.DQ_RUN_RINDE_SQL)
+
+
+def test_one_campaign_is_listed_in_tasks(spark, archive):
+    statement = storage.READ_CURATED_CAMPAIGN_SQL
+    assert_listed_in_tasks(spark, archive, storage.read_curated_campaign, statement)
