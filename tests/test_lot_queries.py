@@ -73,3 +73,7 @@ def test_yields_are_checked_in_few_tasks(assert_few_tasks):
 def test_one_campaign_is_listed_in_tasks(spark, archive):
     statement = storage.READ_CURATED_CAMPAIGN_SQL
     assert_listed_in_tasks(spark, archive, storage.read_curated_campaign, statement)
+
+
+def test_weather_is_checked_in_few_tasks(assert_few_tasks):
+    assert_few_tasks(quality.dq_run_clima, quality.DQ_RUN_CLIMA_SQL)
