@@ -77,3 +77,7 @@ def test_one_campaign_is_listed_in_tasks(spark, archive):
 
 def test_weather_is_checked_in_few_tasks(assert_few_tasks):
     assert_few_tasks(quality.dq_run_clima, quality.DQ_RUN_CLIMA_SQL)
+
+
+def test_the_view_is_read_in_few_tasks(assert_few_tasks):
+    assert_few_tasks(catalog.bi_view_lot_campaign, catalog.BI_VIEW_LOT_CAMPAIGN_SQL)
