@@ -81,3 +81,7 @@ def test_weather_is_checked_in_few_tasks(assert_few_tasks):
 
 def test_the_view_is_read_in_few_tasks(assert_few_tasks):
     assert_few_tasks(catalog.bi_view_lot_campaign, catalog.BI_VIEW_LOT_CAMPAIGN_SQL)
+
+
+def test_dates_are_checked_in_few_tasks(assert_few_tasks):
+    assert_few_tasks(quality.dq_run_date_checks, quality.DQ_RUN_DATE_CHECKS_SQL)
