@@ -85,3 +85,8 @@ def test_the_view_is_read_in_few_tasks(assert_few_tasks):
 
 def test_dates_are_checked_in_few_tasks(assert_few_tasks):
     assert_few_tasks(quality.dq_run_date_checks, quality.DQ_RUN_DATE_CHECKS_SQL)
+
+
+def test_reloaded_partitions_are_listed_in_tasks(spark, archive):
+    statement = storage.RELOAD_TOUCHED_PARTITIONS_SQL
+    assert_listed_in_tasks(spark, archive, storage.reload_touched_partitions, statement)

@@ -174,3 +174,17 @@ def test_a_scan_of_some_partitions_opens_no_other(spark, table):
     assert len(expected) == 4
     with pytest.raises(SPARK_ERRORS, match="FAILED_READ_FILE"):
         table.scan().count()
+
+
+def test_a_partition_is_replaced_by_several_tasks_and_its_old_files_are_kept(spark, table):
+    partition = "campana=2023/lote=7"
+    before = data_files(f"{table.path}/{partition}")
+    update = frame(spark, [(n, None, None, None, "2023", "7") for n in range(40)], COLUMNS)
+
+    table.overwrite(update.repartition(4), touched_only=True, clustered=True)
+
+    assert tuples(table.read_partitions([("2023", "7")])) == tuples(update)
+    writers = [pq.read_metadata(path).created_by for path in Path(table.path, partition).iterdir()]
+    assert len(writers) == 4 and all("arrow" in writer for writer in writers)
+    (kept,) = Path(f"{table.path}.replaced").iterdir()
+    assert data_files(kept) == {f"{partition}/{name}" for name in before}
