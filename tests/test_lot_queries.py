@@ -90,3 +90,8 @@ def test_dates_are_checked_in_few_tasks(assert_few_tasks):
 def test_reloaded_partitions_are_listed_in_tasks(spark, archive):
     statement = storage.RELOAD_TOUCHED_PARTITIONS_SQL
     assert_listed_in_tasks(spark, archive, storage.reload_touched_partitions, statement)
+
+
+def test_a_reconciled_table_is_listed_in_tasks(spark, archive):
+    statement = storage.RECONCILE_CURATED_RINDE_SQL
+    assert_listed_in_tasks(spark, archive, storage.reconcile_curated_rinde, statement)
