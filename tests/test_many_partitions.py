@@ -188,3 +188,16 @@ def test_a_partition_is_replaced_by_several_tasks_and_its_old_files_are_kept(spa
     assert len(writers) == 4 and all("arrow" in writer for writer in writers)
     (kept,) = Path(f"{table.path}.replaced").iterdir()
     assert data_files(kept) == {f"{partition}/{name}" for name in before}
+
+
+def test_only_partitions_with_many_rows_get_dictionaries(spark, folder):
+    lots = {"campana": F.lit("2023"), "lote": F.when(F.col("id") < 5, "few").otherwise("many")}
+    rows = spark.range(1000).withColumns(lots)
+
+    stored = parquet.save(rows, f"{folder}/table", BY_LOT)
+
+    assert tuples(stored) == tuples(rows)
+    assert {
+        path.parent.name: pq.read_metadata(path).row_group(0).column(0).has_dictionary_page
+        for path in Path(folder, "table").rglob("*.parquet")
+    } == {"lote=few": False, "lote=many": True}

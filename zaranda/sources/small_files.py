@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +29,9 @@ from zaranda.sources.workspace import unique_name
 
 _ROW_GROUP_BYTES = 32 << 20
 
+# Fewer rows fit in a disk block or two anyway, so dictionaries would only take time to set up.
+_FEWEST_DICTIONARY_ROWS = 128
+
 # Task functions travel with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(folders)
@@ -137,16 +140,27 @@ def _pieces(
 
 
 def _write_file(path: str, pieces: Iterator[pa.RecordBatch]) -> None:
+    groups = _row_groups(pieces)
+    first = next(groups)
+    options = {
+        "store_schema": False,
+        "write_page_checksum": True,
+        "use_dictionary": len(first) >= _FEWEST_DICTIONARY_ROWS,
+    }
+    with pa.OSFile(path, "w") as file, pq.ParquetWriter(file, first.schema, **options) as writer:
+        for group in chain([first], groups):
+            writer.write_table(group)
+
+
+def _row_groups(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     group, size = [next(pieces)], 0
-    options = {"store_schema": False, "write_page_checksum": True}
-    with pa.OSFile(path, "w") as file, pq.ParquetWriter(file, group[0].schema, **options) as writer:
-        for piece in pieces:
-            size += group[-1].nbytes
-            if size >= _ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(group))
-                group, size = [], 0
-            group.append(piece)
-        writer.write_table(pa.Table.from_batches(group))
+    for piece in pieces:
+        size += group[-1].nbytes
+        if size >= _ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(group)
+            group, size = [], 0
+        group.append(piece)
+    yield pa.Table.from_batches(group)
 
 
 def _move_into(tidy: bool, target: str, source: str) -> None:
