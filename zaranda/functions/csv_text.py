@@ -59,15 +59,16 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), column_name)
 
 
-def field_named(fields: Column, header: Column, name: str) -> Column:
-    """The field under the first header of that name; null if it is empty or not there."""
-    return _field_at(fields, F.array_position(header, name).cast("int") - 1)
+def place_in(header: Column, name: str) -> Column:
+    """Where the header first has that name, counted from 0; -1 if it is not there."""
+    return F.array_position(header, name).cast("int") - 1
 
 
 def fields_by_name(fields: Column, header: Column) -> Column:
-    """A map from each name of a header without repeats to its field, as in :func:`field_named`."""
-    return F.map_from_arrays(header, F.transform(header, lambda _, index: _field_at(fields, index)))
+    """A map from each name of a header without repeats to its field, as in :func:`field_at`."""
+    return F.map_from_arrays(header, F.transform(header, lambda _, index: field_at(fields, index)))
 
 
-def _field_at(fields: Column, index: Column) -> Column:
+def field_at(fields: Column, index: Column) -> Column:
+    """The unquoted field at that place; null if it is empty or not there."""
     return empty_to_null(unquote(F.get(fields, index)))

@@ -84,10 +84,19 @@ def all_lines(described: DataFrame, *carry: str) -> DataFrame:
     return numbered.select(*carry, "line_no", "line_text", is_data.alias("is_data"))
 
 
+def with_places(described: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``places`` of ``columns`` in each upload's header, so that no line has to search."""
+    places = F.array(*(csv_text.place_in(F.col("header"), name) for name in columns))
+    return described.withColumn("places", places)
+
+
 def with_fields(lines: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Replace each line by its values of ``columns``, matched by name in its own ``header``."""
+    """Replace each line by its values of ``columns``, found at its upload's ``places``."""
     split = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
-    fields = {n: csv_text.field_named(F.col("fields"), F.col("header"), n) for n in columns}
+    fields = {
+        name: csv_text.field_at(F.col("fields"), F.col("places")[index])
+        for index, name in enumerate(columns)
+    }
     return select_once(split, {**{name: F.col(name) for name in carry}, **fields})
 
 
@@ -98,7 +107,8 @@ def parse_rows(
 
     ``carry`` names the columns of the upload, and ``line_no``, that are put in front.
     """
-    lines = all_lines(described, "header", *(name for name in carry if name != "line_no"))
+    placed = with_places(described, columns)
+    lines = all_lines(placed, "places", *(name for name in carry if name != "line_no"))
     return with_fields(lines.where("is_data"), columns, carry)
 
 
