@@ -7,6 +7,7 @@ import pytest
 from tests.awkward import write_archive
 from tests.support import assert_same_table, run_sql, tasks_by_stage
 from zaranda import session
+from zaranda.plans import quality as quality_jobs
 from zaranda.queries import catalog, curation, quality, storage
 
 # Made-up deliveries: every lot reports once before the cut-over and once after it.
@@ -95,3 +96,17 @@ def test_reloaded_partitions_are_listed_in_tasks(spark, archive):
 def test_a_reconciled_table_is_listed_in_tasks(spark, archive):
     statement = storage.RECONCILE_CURATED_RINDE_SQL
     assert_listed_in_tasks(spark, archive, storage.reconcile_curated_rinde, statement)
+
+
+def test_checked_weather_is_listed_in_tasks(spark, archive, monkeypatch):
+    listed, run_suite = [], quality_jobs.run_suite
+
+    def recorded(rows, suite):
+        listed.append([name for name in rows.inputFiles() if "/lote=" in name])
+        return run_suite(rows, suite)
+
+    monkeypatch.setattr(quality_jobs, "run_suite", recorded)
+    checks = quality.dq_run_clima(spark, archive)
+
+    assert listed == [[], []]
+    assert_same_table(checks, run_sql(archive, quality.DQ_RUN_CLIMA_SQL))
