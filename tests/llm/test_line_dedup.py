@@ -1,13 +1,17 @@
+import math
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, physical_plan, prose, split_words
 from tests.support import tuples
 from zaranda.llm import line_dedup
 from zaranda.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from zaranda.llm.set_join import JaccardFilters
 from zaranda.sources import workspace
 
 
@@ -100,3 +104,39 @@ def test_documents_keep_their_columns_and_go_when_emptied_all_without_python(
 
 def test_an_empty_table_stays_empty(spark):
     assert deduplicate_lines(documents(spark, []), counters=16).collect() == []
+
+
+@pytest.mark.parametrize("counters", [1, 256])
+def test_every_word_and_line_is_counted_in_the_compiled_step_that_splits_it(
+    spark, settings, counters
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    dice = random.Random(3)
+    lines = [" ".join(prose(dice, 9)) for _ in range(20)] + ["a b a"] * 7
+    texts = documents(spark, [(1, "\n".join(lines)), (2, None)])
+
+    levels = line_dedup._frequency_levels(texts, counters)
+
+    items = [(0, word) for line in lines for word in line.split()]
+    items += [(counters, line) for line in lines]
+    hashed = spark.createDataFrame(items, "start int, item string")
+    hashed = hashed.select("start", F.xxhash64("item")).collect()
+    counts = Counter(start + value % counters for start, value in hashed)
+    expected = [math.floor(2 * math.log2(counts[each] + 1)) for each in range(2 * counters)]
+    assert levels.first().levels == expected
+    plan = physical_plan(levels)
+    (step,) = re.findall(r"\*\(\d+\)(?= HashAggregate.*partial_count)", plan)
+    assert f"{step} Generate posexplode" in plan
+
+
+def test_each_token_of_a_set_flips_one_parity_wherever_it_stands(spark):
+    whole = list(range(-50, 80))
+    sets = [whole, *(whole[:place] + whole[place + 1 :] for place in range(len(whole)))]
+    rows = spark.createDataFrame([(tokens,) for tokens in sets], "tokens array<long>")
+
+    first, *others = rows.withColumns(JaccardFilters(0.8).summary(F.col("tokens"))).collect()
+
+    def flipped(name):
+        return {((first[name] ^ other[name]) % 2**64).bit_count() for other in others}
+
+    assert (flipped("parity"), flipped("half_parity")) == ({1}, {0, 1})

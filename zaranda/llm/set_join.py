@@ -7,6 +7,7 @@ Sandes et al. (2017). None of them ever rejects a pair that reaches the threshol
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 # Above this many tokens, the differences that a match allows begin to fill one word of parities.
 _LONG_SET = 96
-_SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
+# Spark compiles plain expressions but interprets lambdas, so this many tokens get one each.
+_UNROLLED = 64
 
 
 class JaccardFilters:
@@ -32,10 +34,11 @@ class JaccardFilters:
     def summary(self, tokens: Column) -> dict[str, Column]:
         """All that the filters need to know of a set: ``size``, ``prefix`` and two parity words."""
         size = F.size(tokens).cast("long")
+        one = F.lit(1).cast("long")
         return {
             "size": size,
-            "parity": _parities(tokens, _SINGLE_BITS),
-            "half_parity": F.when(size > _LONG_SET, _parities(tokens, [0] * 64 + _SINGLE_BITS)),
+            "parity": _parities(tokens, lambda token: one),
+            "half_parity": F.when(size > _LONG_SET, _parities(tokens, one.bitwiseAND)),
             "prefix": F.slice(tokens, 1, (size - self._least_overlap(size) + 1).cast("int")),
         }
 
@@ -85,19 +88,25 @@ class JaccardFilters:
 
     def matches(self, left: Column, right: Column) -> Column:
         """Whether the Jaccard similarity of two whole sets reaches the threshold."""
-        shared = F.size(F.array_intersect(left, right)).cast("long")
-        total = F.size(left).cast("long") + F.size(right)
+        size = F.size(left).cast("long")
+        # Similar sets have a much smaller difference to build than intersection.
+        shared, total = size - F.size(F.array_except(left, right)), size + F.size(right)
         return shared * (self._whole + self._part) >= total * self._part
 
     def _least_overlap(self, size: Column) -> Column:
         return F.ceil(size * self._part / self._whole)
 
 
-def _parities(tokens: Column, flips: list[int]) -> Column:
-    """A token flips one bit at most, so two sets differ in at least as many tokens as bits."""
-    by_remainder = F.lit(flips)
+def _parities(tokens: Column, flips: Callable[[Column], Column]) -> Column:
+    """A token ``flips`` 1 bit or 0, so two sets differ in at least as many tokens as bits."""
 
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(by_remainder[token.bitwiseAND(len(flips) - 1)])
+    def bit(token: Column) -> Column:
+        # A long is shifted by the lowest six bits of the distance.
+        return F.call_function("shiftleft", flips(token), F.hash(token))
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    size, none = F.size(tokens), F.lit(0).cast("long")
+    rest = F.slice(tokens, _UNROLLED + 1, size)
+    parities = F.aggregate(rest, none, lambda bits, token: bits.bitwiseXOR(bit(token)))
+    for place in range(_UNROLLED):
+        parities = parities.bitwiseXOR(F.when(size > place, bit(tokens[place])).otherwise(none))
+    return parities
