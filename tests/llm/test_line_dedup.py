@@ -140,3 +140,43 @@ def test_each_token_of_a_set_flips_one_parity_wherever_it_stands(spark):
         return {((first[name] ^ other[name]) % 2**64).bit_count() for other in others}
 
     assert (flipped("parity"), flipped("half_parity")) == ({1}, {0, 1})
+
+
+def postings_of_nested_sets(spark, filters, sizes):
+    """Each set holds the smaller ones at its end, so that they meet as late as possible."""
+    sets = [(size, [100 * token for token in range(500 - size, 500)]) for size in sizes]
+    rows = spark.createDataFrame(sets, "node int, tokens array<long>")
+    summaries = rows.withColumns(filters.summary(F.col("tokens")))
+    return filters.postings(workspace.materialize(summaries), 0, "node")
+
+
+def test_a_late_token_stays_out_of_the_size_class_that_it_cannot_match(spark):
+    postings = postings_of_nested_sets(spark, JaccardFilters(0.8), [33])
+
+    buckets_per_token = Counter(token for (token,) in tuples(postings, "token"))
+
+    assert list(buckets_per_token.values()) == [2, 2, 2, 2, 2, 1, 1]
+    assert not any(field.nullable for field in postings.drop("node", "token").schema)
+
+
+@pytest.mark.parametrize("threshold", ["0.3", "0.8", "1"])
+def test_nested_sets_of_all_sizes_meet_exactly_when_they_match(spark, threshold):
+    filters, sizes = JaccardFilters(float(threshold)), range(1, 171)
+    postings = postings_of_nested_sets(spark, filters, sizes)
+
+    met = postings.alias("a").join(postings.alias("b"), filters.may_match("a", "b"))
+
+    found = {tuple(pair) for pair in met.select("a.node", "b.node").distinct().collect()}
+    least = Fraction(threshold)
+    assert found == {(a, b) for a in sizes for b in sizes if min(a, b) >= least * max(a, b)}
+
+
+def test_word_sets_come_once_for_repeated_rows_without_being_shuffled(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    texts = spark.createDataFrame([(7, "a\nb c b")] * 2, "key long, text string")
+    wanted = spark.createDataFrame([(3, (7, 1))], "node long, line struct<key: long, number: int>")
+
+    sets = line_dedup._word_sets(wanted, texts)
+
+    assert [(node, len(words)) for node, words in sets.collect()] == [(3, 2)]
+    assert not re.search(r"hashpartitioning\([^)]*words", physical_plan(sets))

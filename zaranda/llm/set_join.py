@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 _LONG_SET = 96
 # Spark compiles plain expressions but interprets lambdas, so this many tokens get one each.
 _UNROLLED = 64
+# Enough for any position in an array.
+_POSITION_BITS = 31
 
 
 class JaccardFilters:
@@ -43,25 +45,31 @@ class JaccardFilters:
         }
 
     def postings(self, summaries: DataFrame, common_token: int, *columns: str) -> DataFrame:
-        """A row for each ``position`` and ``token`` of each prefix, with the token's ``bucket``.
+        """A row for each ``token`` of each prefix, with its ``place`` and the token's ``bucket``.
 
-        From ``common_token`` on, a token has a bucket for each class of size, and a set also enters
-        the class of its smallest possible partner. For rarer tokens those rows would cost more than
-        the comparisons that they save. Buckets come straight from a generator, so that both sides
-        of a self-join share one shuffle.
+        From ``common_token`` on, a token has a bucket for each class of size, and two sets meet in
+        that of the smaller. A set enters only the classes whose sets it can still match from the
+        token's position on. For rarer tokens those rows would cost more than the comparisons that
+        they save. Buckets come straight from a generator, so that both sides of a self-join share
+        one shuffle.
+
+        Every comparison reads these columns, so they are few and never null: ``place`` holds the
+        set's size above the token's position.
         """
-        size, token = F.col("size"), F.col("token")
-        own, lowest = (
-            F.floor(F.log(value) / self._class_width) for value in (size, self._least_overlap(size))
-        )
-        classed = summaries.withColumns({"own_class": own, "lowest_class": lowest})
+        size, token, position = F.col("size"), F.col("token"), F.col("position")
+        classed = summaries.withColumn("lowest_class", self._size_class(self._least_overlap(size)))
         entries = classed.select("*", F.posexplode("prefix").alias("position", "token"))
+        largest_total = F.floor((size - position) * (self._whole + self._part) / self._part)
+        highest_class = self._size_class(F.least(size, largest_total - size))
         first, last = (
-            F.when(token < common_token, token).otherwise(token + F.col(size_class))
-            for size_class in ("lowest_class", "own_class")
+            F.when(token < common_token, token).otherwise(token + size_class)
+            for size_class in (F.col("lowest_class"), highest_class)
         )
-        kept = [*columns, "size", "parity", "half_parity", "position", "token"]
-        return entries.select(*kept, F.explode(F.sequence(first, last)).alias("bucket"))
+        place = F.shiftleft(size, _POSITION_BITS) + position
+        compared = {"place": place, "parity": F.col("parity"), "half_parity": F.col("half_parity")}
+        kept = [F.coalesce(value, F.lit(0)).alias(name) for name, value in compared.items()]
+        bucket = F.explode(F.sequence(first, last)).alias("bucket")
+        return entries.select(*columns, *kept, "token", bucket)
 
     def may_match(self, left: str, right: str) -> Column:
         """The join condition for postings under two aliases; a match passes at its first token."""
@@ -73,18 +81,22 @@ class JaccardFilters:
             ours, theirs = both(name)
             return ours.bitwiseXOR(theirs)
 
-        (bucket, other_bucket), (size, other_size) = both("bucket"), both("size")
+        (bucket, other_bucket), places = both("bucket"), both("place")
+        size, other_size = (F.shiftright(place, _POSITION_BITS) for place in places)
+        position, other_position = (place.bitwiseAND(2**_POSITION_BITS - 1) for place in places)
         part, whole, total = self._part, self._whole, size + other_size
-        upper, either = odd("half_parity"), odd("parity")
-        differing = F.coalesce(
-            F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(either)), F.bit_count(either)
-        )
-        by_parity = differing * (whole + part) <= total * (whole - part)
-        by_length = F.least(size, other_size) * whole >= F.greatest(size, other_size) * part
-        position, other_position = both("position")
+
+        def few(differing: Column) -> Column:
+            return differing * (whole + part) <= total * (whole - part)
+
+        upper, either, smaller = odd("half_parity"), odd("parity"), F.least(size, other_size)
+        by_parity = few(F.bit_count(either))
+        in_halves = F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(either))
+        by_halves = (smaller <= _LONG_SET) | few(in_halves)
+        by_length = smaller * whole >= F.greatest(size, other_size) * part
         rest = F.least(size - position, other_size - other_position)
         by_position = rest * (whole + part) >= total * part
-        return (bucket == other_bucket) & by_parity & by_length & by_position
+        return (bucket == other_bucket) & by_parity & by_halves & by_length & by_position
 
     def matches(self, left: Column, right: Column) -> Column:
         """Whether the Jaccard similarity of two whole sets reaches the threshold."""
@@ -96,6 +108,9 @@ class JaccardFilters:
     def _least_overlap(self, size: Column) -> Column:
         return F.ceil(size * self._part / self._whole)
 
+    def _size_class(self, size: Column) -> Column:
+        return F.floor(F.log(size) / self._class_width)
+
 
 def _parities(tokens: Column, flips: Callable[[Column], Column]) -> Column:
     """A token ``flips`` 1 bit or 0, so two sets differ in at least as many tokens as bits."""
